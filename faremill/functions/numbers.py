@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def doubles(values: Iterable[float]) -> str:
+    """SQL for an array of finite doubles; one call to Spark instead of one for each ``lit``."""
+    return f"array({', '.join(f'{float(value)!r}D' for value in values)})"
+
+
 def round_to(value: Column, places: int) -> Column:
     """Round the binary value rather than its decimal spelling: the double 1.005 gives 1.0."""
     scale = 10**places

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faremill.functions.numbers import doubles
 from faremill.sources.scratch import materialize_measured
 
 # The ridge penalty, in trips: a level seen less often than this keeps an effect near 0.
@@ -90,9 +91,9 @@ def _fit(cells: DataFrame, factors: Sequence[Factor], estimator: Estimator) -> C
     ]
     model = Pipeline(stages=stages).fit(cells).stages[-1]
 
-    coefficients = model.coefficients.toArray().tolist()
+    coefficients = model.coefficients.toArray()
     total = F.lit(model.intercept)
     for factor in factors:
         effects, coefficients = coefficients[: factor.size], coefficients[factor.size :]
-        total += F.expr(f"array({', '.join(f'{effect!r}D' for effect in effects)})")[factor.level]
+        total += F.expr(doubles(effects))[factor.level]
     return total

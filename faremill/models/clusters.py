@@ -1,66 +1,83 @@
-"""Types of pickup location, by when in the day their trips start."""
+"""Types of pickup location, by when in the day their trips start.
+
+MLlib's k-means ignores weights when it picks its first centres, and so spends them on quiet
+locations whose few trips look unusual. Here each new centre is the location that the centres so far
+fit worst by weight, and each of Lloyd's steps is one aggregate that returns ``k`` rows.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faremill.functions.numbers import doubles
 from faremill.sources.scratch import materialize
 
-MAX_ITERATIONS = 500
-MAX_STARTS = 20
+HOURS = [f"hour_{hour}" for hour in range(24)]
+MAX_STEPS = 1000
+
+Profile = Sequence[float]
 
 
-def demand_clusters(trips: DataFrame, k: int = 4, seed: int = 0) -> DataFrame:
+def demand_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
     """Each pickup location's k-means cluster over its 24 hourly shares, weighted by its trips.
 
     A cluster is named after its smallest location id. ``centre_distance`` is how far the location's
     shares lie from those of the cluster's trips pooled. There are fewer than ``k`` clusters only if
-    there are fewer distinct profiles.
+    there are fewer distinct profiles. The result does not depend on chance or partitioning.
     """
-    hours = [f"hour_{hour}" for hour in range(24)]
-    shares = F.expr(f"array({', '.join(f'{name} / trips' for name in hours)})")
+    locations = materialize(_profiles(trips))
+    clusters = _settle(locations, k)
+    names = F.lit(list(clusters)).cast("array<bigint>")
+    return _with_nearest(locations, list(clusters.values())).select(
+        "pickup_location_id", "trips", names[F.col("nearest")].alias("cluster_id"), "centre_distance"
+    )
+
+
+def _profiles(trips: DataFrame) -> DataFrame:
     located = trips.where("pickup_location_id IS NOT NULL")
     hourly = located.groupBy("pickup_location_id", "pickup_hour").count()
     counts = hourly.groupBy("pickup_location_id").agg(
         F.sum("count").alias("trips"),
-        *(F.expr(f"sum(IF(pickup_hour = {h}, count, 0)) AS {name}") for h, name in enumerate(hours)),
+        *(F.expr(f"sum(IF(pickup_hour = {h}, count, 0)) AS {name}") for h, name in enumerate(HOURS)),
     )
-    members = _assign(materialize(counts.withColumn("profile", shares)), k, seed)
+    return counts.selectExpr("*", f"array({', '.join(f'{n} / trips' for n in HOURS)}) AS profile")
 
-    pooled = members.groupBy("cluster").agg(
-        F.min("pickup_location_id").alias("cluster_id"),
-        *(F.expr(f"sum({name}) AS {name}") for name in ["trips", *hours]),
-    )
-    k_centres = pooled.select("cluster", "cluster_id", shares.alias("centre"))
-    squares = "zip_with(profile, centre, (a, b) -> (a - b) * (a - b))"
-    return members.join(F.broadcast(k_centres), "cluster").selectExpr(
-        "pickup_location_id",
-        "trips",
-        "cluster_id",
-        f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square)) AS centre_distance",
-    )
+
+def _settle(locations: DataFrame, k: int) -> dict[int, Profile]:
+    """Cluster id -> centre, once a step no longer moves any centre."""
+    pooled = F.expr(f"array({', '.join(f'sum({name}) / sum(trips)' for name in HOURS)})")
+    centres: list[Profile] = []
+    for _ in range(MAX_STEPS):
+        # This both starts the clusters and replaces one that has run empty.
+        while len(centres) < k and (profile := _worst_fitted(locations, centres)):
+            centres.append(profile)
+        members = _with_nearest(locations, centres).groupBy("nearest")
+        rows = sorted(members.agg(F.min("pickup_location_id"), pooled).collect())
+        clusters = {cluster_id: centre for _, cluster_id, centre in rows}
+        if list(clusters.values()) == centres:
+            return clusters
+        centres = list(clusters.values())
+    raise RuntimeError(f"k-means did not settle in {MAX_STEPS} steps")
 
 
-def _assign(locations: DataFrame, k: int, seed: int) -> DataFrame:
-    k = locations.select("profile").distinct().limit(k).count()
-    if k < 2:
-        return locations.withColumn("cluster", F.lit(0))
-    points = locations.withColumn("features", array_to_vector("profile"))
-    # Now and then a start leaves a cluster empty or does not settle; another one is then tried.
-    for start in range(MAX_STARTS):
-        model = KMeans(
-            weightCol="trips",
-            predictionCol="cluster",
-            k=k,
-            initSteps=k,
-            tol=1e-12,
-            maxIter=MAX_ITERATIONS,
-            seed=seed + start,
-        ).fit(points)
-        filled = sum(size > 0 for size in model.summary.clusterSizes)
-        if filled == k and model.summary.numIter < MAX_ITERATIONS:
-            return model.transform(points)
-    raise RuntimeError(f"k-means found no {k} settled clusters in {MAX_STARTS} starts")
+def _worst_fitted(locations: DataFrame, centres: Sequence[Profile]) -> Profile | None:
+    misfits = _with_nearest(locations, centres).where("centre_distance IS DISTINCT FROM 0")
+    misfit = F.expr("trips * coalesce(centre_distance * centre_distance, 1)")
+    worst = misfits.orderBy(misfit.desc(), "pickup_location_id").select("profile").first()
+    return worst and worst.profile
+
+
+def _with_nearest(locations: DataFrame, centres: Sequence[Profile]) -> DataFrame:
+    """Add the position of the ``nearest`` centre and the ``centre_distance``; null without any."""
+    distances = f"""transform(
+        CAST(array({", ".join(map(doubles, centres))}) AS array<array<double>>),
+        centre -> sqrt(aggregate(zip_with(profile, centre, (a, b) -> (a - b) * (a - b)),
+                                 0D, (total, square) -> total + square)))"""
+    return locations.selectExpr("*", f"{distances} AS distances").selectExpr(
+        "*",
+        "int(array_position(distances, array_min(distances))) - 1 AS nearest",
+        "array_min(distances) AS centre_distance",
+    )

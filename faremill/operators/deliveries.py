@@ -102,10 +102,7 @@ def quality_gate(
     return marked.withColumnRenamed(SOURCE_FILE, "source_file")
 
 
-def accepted_rows(
-    deliveries: DataFrame, zones: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """The rows of the deliveries that :func:`quality_gate` marks for loading."""
-    accepted = quality_gate(deliveries, zones, settings).where("to_load")
-    versions = accepted.select(F.col("source_file").alias(SOURCE_FILE), DELIVERED_AT)
+def accepted_rows(deliveries: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of the deliveries that the result of :func:`quality_gate` marks for loading."""
+    versions = verdicts.where("to_load").selectExpr(f"source_file AS {SOURCE_FILE}", DELIVERED_AT)
     return rows_of(deliveries, as_lookup(versions))

@@ -1,4 +1,4 @@
-"""Exact statements about whole distributions: percentiles, drift, outliers and peak load."""
+"""Exact statements about whole distributions: percentiles, drift and outliers."""
 
 from __future__ import annotations
 
@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.columns import ERA, ROUTE, SOURCE_FILE, TRIP_METRICS
-from faremill.functions.clock import minute_number
 from faremill.operators.joins import as_lookup
 from faremill.operators.ranks import exact_percentiles, running_totals
 from faremill.sources.scratch import materialize
@@ -63,48 +62,3 @@ def fare_outliers(trips: DataFrame, factor: float = 2.0, min_route_trips: int =
     return compared.where(F.col("fare_amount") > factor * F.col("median_fare")).select(
         "pickup_datetime", *ROUTE, "trip_distance", "fare_amount", "median_fare", "route_trips"
     )
-
-
-def concurrent_trips(silver: DataFrame) -> DataFrame:
-    """Per pickup borough and day: the most trips under way at once, when, and the cab hours.
-
-    Each trip adds one at its start and removes one at its end, cut at midnight. The load is the
-    running sum of those changes. It is summed within each minute first and then across a day's
-    minutes, so no task sorts more than one borough's minute.
-    """
-    day = ["pickup_borough", "trip_date"]
-    spans = silver.selectExpr(
-        "pickup_borough",
-        "pickup_datetime",
-        "dropoff_datetime",
-        """explode(sequence(unix_date(date(pickup_datetime)),
-                            unix_date(date(dropoff_datetime)))) AS day_number""",
-    ).withColumn("trip_date", F.date_from_unix_date("day_number"))
-    pieces = spans.selectExpr(
-        *day,
-        "greatest(pickup_datetime, CAST(trip_date AS timestamp_ntz)) AS starts",
-        "least(dropoff_datetime, CAST(trip_date + 1 AS timestamp_ntz)) AS ends",
-    )
-    events = pieces.selectExpr(*day, "posexplode(array(starts, ends)) AS (is_end, moment)")
-    changes = events.groupBy(*day, "moment").agg(F.expr("sum(1 - 2 * is_end) AS change"))
-
-    in_minute = Window.partitionBy(*day, "minute").orderBy("moment")
-    risen = changes.withColumn("minute", minute_number("moment")).withColumn(
-        "rise", F.sum("change").over(in_minute.rowsBetween(Window.unboundedPreceding, 0))
-    )
-    seconds = "CAST(moment - CAST(trip_date AS timestamp_ntz) AS decimal(12, 6))"
-    minutes = risen.groupBy(*day, "minute").agg(
-        F.sum("change").alias("change"),
-        F.expr("min(named_struct('fall', -rise, 'moment', moment)) AS peak"),
-        F.expr(f"sum(-change * {seconds}) AS cab_seconds"),
-    )
-
-    so_far = F.sum("change").over(Window.partitionBy(*day).orderBy("minute"))
-    loaded = minutes.withColumn("load", so_far - F.col("change") - F.col("peak.fall"))
-    days = loaded.groupBy(*day).agg(
-        F.max("load").alias("peak_trips"),
-        F.expr("min_by(peak.moment, struct(-load, minute)) AS peak_at"),
-        F.expr("double(sum(cab_seconds)) / 3600 AS cab_hours"),
-    )
-    # A trip that ends at midnight sharp leaves an empty piece on the next day.
-    return days.where("peak_trips > 0")

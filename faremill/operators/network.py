@@ -6,18 +6,21 @@ their number has no bound: every algorithm iterates with joins and stores its st
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.columns import ERA
-from faremill.operators.joins import as_lookup, broadcast_if_small, join_by_era
+from faremill.columns import ERA, ERAS
+from faremill.operators.joins import broadcast_if_small, join_by_era
 from faremill.operators.ranks import exact_percentiles
 from faremill.sources.scratch import materialize, materialize_measured
 
 LINK = [ERA, "from_id", "to_id"]
 LOCATION = [ERA, "location_id"]
 
-WALK_STEPS_PER_PASS = 8
 HOPS_PER_PASS = 4
 # A chain's cost is minutes * LEG_LIMIT + legs, so one minimum finds the quickest, then shortest.
 LEG_LIMIT = 2**24
@@ -38,67 +41,73 @@ def _locations(flows: DataFrame) -> DataFrame:
     )
 
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
+def _largest_era() -> Column:
+    return F.greatest(*(F.count_if(F.col(ERA) == era) for era in ERAS))
+
+
+def flow_rank(
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_size: int = 1024
+) -> DataFrame:
     """Weighted PageRank: where a cab spends its time if it follows trip after trip.
 
-    Random jumps pass through one extra state, the depot, which leads to every location alike. A
-    step of the walk is then one join and one sum, with no total over all locations. The walk ends
-    when a step moves less than ``tolerance`` of the probability.
+    This is block Jacobi iteration. Locations are hashed into blocks of about ``block_size``. In
+    each pass a join sums the flow between blocks, and a task then solves the flow within one block
+    exactly. A city that fits one block needs a single pass; otherwise passes end when they move
+    less than ``tolerance`` of the whole.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
     flows = materialize(_links(trips).groupBy(LINK).count())
-    locations = materialize(_locations(flows))
-    moves = as_lookup(_moves(flows, locations, damping))
+    locations, size = materialize_measured(_locations(flows), _largest_era())
+    blocks = max(1, math.ceil(size / block_size))
 
-    walker = moves.where("stays AND from_depot").selectExpr(
-        ERA, "from_id", "from_depot", "1D AS mass"
+    origins = locations.withColumnRenamed("location_id", "from_id")
+    moves = flows.join(broadcast_if_small(origins), [ERA, "from_id"]).selectExpr(
+        *LINK,
+        f"{damping}D * count / trips_out AS chance",
+        f"pmod(hash(from_id), {blocks}) AS block",
+        f"pmod(hash(to_id), {blocks}) AS to_block",
     )
-    moved = 1.0
-    while moved and moved > tolerance:
-        for _ in range(WALK_STEPS_PER_PASS):
-            arrivals = walker.join(moves, [ERA, "from_id", "from_depot"]).groupBy(
-                ERA, F.col("to_id").alias("from_id"), F.col("to_depot").alias("from_depot")
-            )
-            walker = arrivals.agg(
-                F.expr("sum(mass * chance) AS mass"), F.expr("sum(IF(stays, mass, 0)) AS earlier")
-            )
-        walker, moved = materialize_measured(walker, F.expr("sum(abs(mass - earlier))"))
-
-    visits = walker.where("NOT from_depot").withColumnRenamed("from_id", "location_id")
-    eras = visits.groupBy(ERA).agg(F.sum("mass").alias("era_mass"))
-    scored = join_by_era(locations.join(visits, LOCATION), eras)
-    return scored.selectExpr(*locations.columns, "mass / era_mass AS score")
+    moves = materialize(moves)
+    walker = locations.selectExpr("*", f"pmod(hash(location_id), {blocks}) AS block", "1D AS mass")
+    while True:
+        walker, moved = materialize_measured(
+            _walk(walker, moves, damping), F.expr("sum(abs(mass - earlier)) / sum(mass)")
+        )
+        if blocks == 1 or moved <= tolerance:
+            break
 
+    eras = walker.groupBy(ERA).agg(F.sum("mass").alias("era_mass"))
+    return join_by_era(walker, eras).selectExpr(*locations.columns, "mass / era_mass AS score")
 
-def _moves(flows: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
-    """Every move with its chance. ``stays`` marks a move of chance 0 that recalls the last mass."""
-    origins = locations.withColumnRenamed("location_id", "from_id")
-    eras = locations.groupBy(ERA).agg(F.count("*").alias("size"))
-    sized = join_by_era(locations, eras)
-    follow, jump = f"{damping}D", f"1 - {damping}D"
-
-    def move(rows: DataFrame, start: str, end: str, chance: str | None) -> DataFrame:
-        return rows.selectExpr(
-            ERA,
-            f"coalesce({start}, 0L) AS from_id",
-            f"isnull({start}) AS from_depot",
-            f"coalesce({end}, 0L) AS to_id",
-            f"isnull({end}) AS to_depot",
-            f"{chance or '0D'} AS chance",
-            f"{chance is None} AS stays",
-        )
 
-    depot, here = "NULL", "location_id"
-    trips = flows.join(origins, [ERA, "from_id"])
-    return (
-        move(trips, "from_id", "to_id", f"{follow} * count / trips_out")
-        .union(move(locations, here, depot, f"IF(trips_out > 0, {jump}, 1D)"))
-        .union(move(sized, depot, here, f"{follow} / size"))
-        .union(move(eras, depot, depot, jump))
-        .union(move(locations, here, here, None))
-        .union(move(eras, depot, depot, None))
+def _walk(walker: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
+    """One pass: each location's new ``mass`` beside its ``earlier`` one."""
+    jumps = walker.groupBy(ERA).agg(
+        F.expr(f"avg(mass * IF(trips_out > 0, 1 - {damping}D, 1)) AS jumped")
+    )
+    masses = broadcast_if_small(walker.selectExpr(ERA, "location_id AS from_id", "mass"))
+    crossing = moves.where("block != to_block").join(masses, [ERA, "from_id"])
+    arrivals = crossing.groupBy(ERA, F.col("to_id").alias("location_id")).agg(
+        F.expr("sum(mass * chance) AS arrived")
     )
+    inflow = join_by_era(walker.join(arrivals, LOCATION, "left"), jumps).selectExpr(
+        *LOCATION,
+        "trips_out",
+        "trips_in",
+        "block",
+        "mass AS earlier",
+        "jumped + coalesce(arrived, 0) AS mass",
+    )
+
+    def settle(block: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
+        position = pd.Index(block["location_id"]).get_indexer
+        balance = np.eye(len(block))
+        balance[position(inner["to_id"]), position(inner["from_id"])] -= inner["chance"].to_numpy()
+        return block.assign(mass=np.linalg.solve(balance, block["mass"]))
+
+    within = moves.where("block = to_block").groupBy(ERA, "block")
+    return inflow.groupBy(ERA, "block").cogroup(within).applyInPandas(settle, inflow.schema)
 
 
 def travel_times(trips: DataFrame) -> DataFrame:
@@ -148,8 +157,7 @@ def catchments(trips: DataFrame) -> DataFrame:
     ends = flows.selectExpr("*", "explode(array(from_id, to_id)) AS location_id")
     main = "min_by(to_id, struct(-count, to_id)) FILTER (WHERE location_id = from_id)"
     locations, size = materialize_measured(
-        ends.groupBy(LOCATION).agg(F.expr(main).alias("main_destination")),
-        F.expr(f"greatest(count_if({ERA} = 'before'), count_if({ERA} = 'after'))"),
+        ends.groupBy(LOCATION).agg(F.expr(main).alias("main_destination")), _largest_era()
     )
 
     # `ahead` is where a location's path is after `reach` steps; `lowest` the least id passed.

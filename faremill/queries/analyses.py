@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.operators import demand, distributions, estimates, impact, network
+from faremill.operators import demand, distributions, estimates, impact, network, traffic
 from faremill.plans import summaries
 from faremill.queries import inputs
 from faremill.sources.lakehouse import Lakehouse
@@ -62,7 +62,7 @@ def trip_percentiles(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def concurrent_trips(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The most trips under way at once, per pickup borough and day."""
-    return distributions.concurrent_trips(inputs.silver(spark, archive_dir))
+    return traffic.concurrent_trips(inputs.silver(spark, archive_dir))
 
 
 def approx_trip_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:

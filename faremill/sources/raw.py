@@ -8,12 +8,13 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.columns import LINEAGE, SOURCE_FILE, quoted
+from faremill.columns import DELIVERED_AT, LINEAGE, SOURCE_FILE, quoted
 from faremill.functions.file_names import FILE_SUFFIX
 from faremill.session import run_concurrently, small_table
 from faremill.settings import DEFAULTS
 from faremill.sources import files
 from faremill.sources.parquet import compatible_scans, stream_files, widening_union
+from faremill.sources.scratch import materialize
 from faremill.sources.zones import parse_zone_lines, read_zone_csv
 
 ZONE_FILE = "taxi_zone_lookup.csv"
@@ -54,8 +55,17 @@ class LandingFolder:
         return names
 
     def trips(self) -> DataFrame:
-        paths = [files.child(self.path, name) for name in self.names()]
-        return widening_union([self._named(scan) for scan in compatible_scans(self.spark, paths)])
+        return widening_union([self._named(scan) for scan in self._scans()])
+
+    def deliveries(self) -> DataFrame:
+        """:meth:`trips` with ``delivered_at``: the UTC time at which the file last changed."""
+        changed = "convert_timezone('UTC', _metadata.file_modification_time)"
+        rows = widening_union(
+            [self._named(scan).withColumn(DELIVERED_AT, F.expr(changed)) for scan in self._scans()]
+        )
+        # A month that comes as a folder is one delivery, as old as its newest part.
+        times = rows.groupBy(SOURCE_FILE).agg(F.max(DELIVERED_AT).alias(DELIVERED_AT))
+        return rows.drop(DELIVERED_AT).join(materialize(times), SOURCE_FILE)
 
     def zones(self) -> DataFrame:
         return read_zone_csv(self.spark, files.child(self.path, ZONE_FILE))
@@ -77,6 +87,9 @@ class LandingFolder:
         """:meth:`trips` as a stream over the files that have landed so far."""
         return self._named(stream_files(self.spark, self.path, self.names(), files_per_batch))
 
+    def _scans(self) -> list[DataFrame]:
+        return compatible_scans(self.spark, [files.child(self.path, n) for n in self.names()])
+
     def _named(self, scan: DataFrame) -> DataFrame:
         folder = files.child(files.encoded_path(self.spark, self.path), "")
         name = F.substring_index(F.substring_index("_metadata.file_path", folder, -1), "/", 1)
