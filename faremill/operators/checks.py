@@ -8,7 +8,7 @@ catch a mistake in those rules.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
@@ -133,16 +133,23 @@ def violation_counts(table: DataFrame, conditions: Mapping[str, str]) -> DataFra
 
 
 def bronze_checks(
-    bronze: DataFrame, file_names: DataFrame, settings: Settings = DEFAULTS
+    bronze: DataFrame, listed_files: Iterable[str] = (), settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Is there any input, and did the files of the fee's year bring the fee column?"""
-    of_fee_year = is_monthly_file(SOURCE_FILE, f"{settings.file_prefix}{settings.fee_start.year}-")
-    measured = _side_by_side(
-        bronze.agg(F.count("*").alias("rows"), F.count_distinct(SOURCE_FILE).alias("source_files")),
-        file_names.agg((F.count_if(of_fee_year) > 0).alias("has_2025_files")),
+    """Is there any input, and did the files of the fee's year bring the fee column?
+
+    The monthly files in ``listed_files`` count even if they left no row in Bronze.
+    """
+    fee_year = f"{settings.file_prefix}{settings.fee_start.year}-"
+    listed = any(name.startswith(fee_year) for name in listed_files)
+    loaded = F.count_if(is_monthly_file(SOURCE_FILE, fee_year)) > 0
+    per_file = bronze.groupBy(SOURCE_FILE).count()
+    measured = per_file.agg(
+        F.expr("coalesce(sum(count), 0) AS rows"),
+        F.count(SOURCE_FILE).alias("source_files"),
+        (loaded | F.lit(listed)).alias("has_2025_files"),
+        F.lit(has_column(bronze, FEE)).alias("has_cbd_congestion_fee"),
     )
-    has_fee = F.lit(has_column(bronze, FEE))
-    return _judge("bronze", measured.withColumn("has_cbd_congestion_fee", has_fee))
+    return _judge("bronze", measured)
 
 
 def silver_checks(silver: DataFrame, bronze: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

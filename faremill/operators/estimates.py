@@ -188,4 +188,6 @@ def _resampled_sums(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
     # Seeding by value makes the draws the same under any partitioning and on any retry.
     own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "metric", ERA, "value"), 1)
     schema = f"metric string, {ERA} string, trips array<double>, total array<double>"
-    return counts.withColumn("seed", own_seed).mapInArrow(draw, schema)
+    # The counts are few bytes but much work; left alone, Spark would give them to one task.
+    spread = counts.repartition(counts.sparkSession.sparkContext.defaultParallelism, "value")
+    return spread.withColumn("seed", own_seed).mapInArrow(draw, schema)

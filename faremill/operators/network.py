@@ -1,7 +1,7 @@
 """The city as a graph of locations linked by trips, one graph per era.
 
 Trips are reduced to links in one pass. Location ids are taken from the trips, not the lookup, so
-their number has no bound: every algorithm iterates with joins and stores its state between passes.
+their number has no bound: every algorithm spreads them over tasks and stores each pass's state.
 """
 
 from __future__ import annotations
@@ -45,6 +45,10 @@ def _largest_era() -> Column:
     return F.greatest(*(F.count_if(F.col(ERA) == era) for era in ERAS))
 
 
+def _block_of(location: str, blocks: int) -> str:
+    return f"pmod(hash({location}), {blocks})"
+
+
 def flow_rank(
     trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_size: int = 1024
 ) -> DataFrame:
@@ -65,11 +69,11 @@ def flow_rank(
     moves = flows.join(broadcast_if_small(origins), [ERA, "from_id"]).selectExpr(
         *LINK,
         f"{damping}D * count / trips_out AS chance",
-        f"pmod(hash(from_id), {blocks}) AS block",
-        f"pmod(hash(to_id), {blocks}) AS to_block",
+        f"{_block_of('from_id', blocks)} AS block",
+        f"{_block_of('to_id', blocks)} AS to_block",
     )
     moves = materialize(moves)
-    walker = locations.selectExpr("*", f"pmod(hash(location_id), {blocks}) AS block", "1D AS mass")
+    walker = locations.selectExpr("*", f"{_block_of('location_id', blocks)} AS block", "1D AS mass")
     while True:
         walker, moved = materialize_measured(
             _walk(walker, moves, damping), F.expr("sum(abs(mass - earlier)) / sum(mass)")
@@ -110,36 +114,26 @@ def _walk(walker: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
     return inflow.groupBy(ERA, "block").cogroup(within).applyInPandas(settle, inflow.schema)
 
 
-def travel_times(trips: DataFrame) -> DataFrame:
+def travel_times(trips: DataFrame, block_size: int = 512) -> DataFrame:
     """The quickest chain of links between every two connected locations.
 
-    A link takes the median duration of its trips. Each pass extends the best chains of exactly
-    ``legs`` links by every best chain known, which doubles the length covered, so even a long line
-    of locations needs few passes.
+    A link takes the median duration of its trips. This is the blocked Floyd-Warshall algorithm:
+    locations are hashed into blocks of about ``block_size``, and each pass lets chains change legs
+    in one more block. A task holds one tile of the matrix, so a hub that is linked to everything
+    costs no more than any other location.
     """
     between = _links(trips, "trip_duration_min").where("from_id != to_id")
-    medians = exact_percentiles(between, LINK, "trip_duration_min", [50])
-    best, longest = materialize_measured(
-        medians.selectExpr(*LINK, f"p50 * {LEG_LIMIT} + 1 AS cost", "p50 AS direct_minutes"),
-        F.max(F.col("cost") % LEG_LIMIT),
+    medians = exact_percentiles(between, LINK, "trip_duration_min", [50], few_values=True)
+    direct, size = materialize_measured(
+        medians.selectExpr(*LINK, "p50 AS direct_minutes"),
+        F.greatest(F.approx_count_distinct("from_id"), F.approx_count_distinct("to_id")),
     )
-    tasks = trips.sparkSession.sparkContext.defaultParallelism
-    legs = 1
-    while longest == legs:
-        # Chains are spread by their start, so that a task finds its minima before any shuffle.
-        heads = best.where(f"cost % {LEG_LIMIT} = {legs}").repartition(tasks, ERA, "from_id")
-        tails = best.selectExpr(ERA, "from_id AS to_id", "to_id AS end_id", "cost AS onward")
-        longer = heads.join(broadcast_if_small(tails), [ERA, "to_id"]).selectExpr(
-            ERA, "from_id", "end_id AS to_id", "cost + onward AS cost"
-        )
-        found = longer.where("from_id != to_id").groupBy(LINK).agg(F.min("cost").alias("cost"))
-        pairs = best.unionByName(found, allowMissingColumns=True).groupBy(LINK)
-        best, longest = materialize_measured(
-            pairs.agg(F.min("cost").alias("cost"), F.min("direct_minutes").alias("direct_minutes")),
-            F.max(F.col("cost") % LEG_LIMIT),
-        )
-        legs *= 2
-    return best.selectExpr(
+    blocks = max(1, math.ceil(size / block_size))
+    links = direct.selectExpr(*LINK, f"direct_minutes * {LEG_LIMIT} + 1 AS cost")
+    best = _chains_through(links, 0, blocks)
+    for via in range(1, blocks):
+        best = _chains_through(materialize(best), via, blocks)
+    return best.join(broadcast_if_small(direct), LINK, "left").selectExpr(
         *LINK,
         f"cost DIV {LEG_LIMIT} AS best_minutes",
         f"int(cost % {LEG_LIMIT}) AS legs",
@@ -147,6 +141,35 @@ def travel_times(trips: DataFrame) -> DataFrame:
     )
 
 
+def _chains_through(chains: DataFrame, via: int, blocks: int) -> DataFrame:
+    """The cheapest chains once they may also change legs at the locations of block ``via``."""
+    copies = chains
+    for end in ("from", "to"):
+        # A chain that starts or ends in that block can be part of one in any row or column.
+        own = _block_of(f"{end}_id", blocks)
+        tiles = f"IF({own} = {via}, sequence(0, {blocks - 1}), array({own}))"
+        copies = copies.selectExpr("*", f"{own} AS {end}_block", f"explode({tiles}) AS {end}_tile")
+
+    def relax(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
+        era, from_tile, to_tile = key
+        rows, starts = pd.factorize(tile["from_id"].to_numpy())
+        columns, ends = pd.factorize(tile["to_id"].to_numpy())
+        cost = np.full((len(starts), len(ends)), np.inf)
+        cost[rows, columns] = tile["cost"]
+        _, leaving, arriving = np.intersect1d(starts, ends, return_indices=True)
+        for row, column in zip(leaving, arriving, strict=True):
+            np.minimum(cost, cost[:, [column]] + cost[row], out=cost)
+
+        own_starts = np.isin(starts, tile["from_id"][tile["from_block"] == from_tile])
+        own_ends = np.isin(ends, tile["to_id"][tile["to_block"] == to_tile])
+        rows, columns = np.nonzero(np.isfinite(cost) & np.outer(own_starts, own_ends))
+        found = pd.DataFrame({ERA: era, "from_id": starts[rows], "to_id": ends[columns]})
+        return found.assign(cost=cost[rows, columns].astype("int64"))
+
+    relaxed = copies.groupBy(ERA, "from_tile", "to_tile").applyInPandas(relax, chains.schema)
+    return relaxed.where("from_id != to_id")
+
+
 def catchments(trips: DataFrame) -> DataFrame:
     """Travel areas: the locations that are connected by each one's main destination.
 

@@ -40,19 +40,30 @@ def running_totals(
 
 
 def exact_percentiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Sequence[int],
+    few_values: bool = False,
 ) -> DataFrame:
     """Per group, its size ``trips`` and ``p<percent>``: the value at that share of its rows.
 
     The position is rounded up and nothing is interpolated. Equal values are counted before the
-    shuffle, so only distinct values travel. ``value`` must not be null.
+    shuffle, so only distinct values travel. ``value`` must not be null. ``few_values`` promises
+    that it can take only some thousand values, so that a group's counts need not be cut in ranges.
     """
     counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n"))
+    if few_values:
+        group = Window.partitionBy(*keys)
+        ranked = counts.withColumns(
+            {"n_so_far": F.sum("n").over(group.orderBy(value)), "n_total": F.sum("n").over(group)}
+        )
+    else:
+        ranked = running_totals(counts, keys, value, ["n"])
     picks = (
         F.expr(f"min(IF(n_so_far * 100 >= n_total * {percent}, {value}, NULL)) AS p{percent}")
         for percent in percents
     )
-    ranked = running_totals(counts, keys, value, ["n"])
     return ranked.groupBy(*keys).agg(F.sum("n").alias("trips"), *picks)
 
 

@@ -7,9 +7,11 @@ from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faremill.columns import INGESTED_AT, SOURCE_FILE, quoted
 from faremill.functions.clock import wall_clock
+from faremill.functions.file_names import file_month
 from faremill.operators import cleaning, reports
 from faremill.operators.reports import REPORTS
 from faremill.session import run_concurrently
@@ -33,8 +35,14 @@ def with_load_time(raw: DataFrame, at: datetime | None = None) -> DataFrame:
 
 
 def gathered_by_month(silver: DataFrame) -> DataFrame:
-    """Trips arranged for a write by month; else every task would leave tiny files of strays."""
-    return silver.hint("rebalance", "pickup_month", SOURCE_FILE)
+    """Trips arranged for a write by month and file.
+
+    Nearly all lie in the month that their file is named for, and are written by the task that read
+    them. Only the strays are shuffled, since every task would otherwise leave tiny files of them.
+    """
+    at_home = F.to_date("pickup_month").eqNullSafe(file_month(SOURCE_FILE))
+    strays = silver.where(~at_home).hint("rebalance", "pickup_month", SOURCE_FILE)
+    return silver.where(at_home).union(strays)
 
 
 def provenance(source: Table) -> dict[str, int]:
@@ -63,7 +71,8 @@ def store_silver(lake: Lakehouse, silver: DataFrame, notes: dict[str, int] | Non
 def build_silver(lake: Lakehouse, zones: DataFrame) -> int:
     """Replace Silver with the valid rows of the stored Bronze, enriched. Returns its rows."""
     notes = provenance(lake.bronze)
-    return store_silver(lake, cleaning.silver_trips(lake.bronze.read(), zones, lake.settings), notes)
+    trips = cleaning.silver_trips(lake.bronze.read(), zones, lake.settings)
+    return store_silver(lake, trips, notes)
 
 
 def build_quarantine(lake: Lakehouse, raw: DataFrame) -> int:
@@ -73,14 +82,21 @@ def build_quarantine(lake: Lakehouse, raw: DataFrame) -> int:
     return rows
 
 
-def build_gold(lake: Lakehouse) -> dict[str, int]:
-    """Replace the four reports from one pass over the stored Silver. Returns the rows of each."""
-    notes = provenance(lake.silver)
+def store_gold(
+    lake: Lakehouse, silver: DataFrame, notes: dict[str, int] | None = None
+) -> dict[str, int]:
+    """Replace the four reports, and the totals that later updates start from."""
     by, layout = ([SOURCE_FILE], BY_FILE) if lake.settings.incremental else ([], None)
-    lake.totals.replace(reports.report_totals(lake.silver.read(), by), layout)
+    lake.totals.replace(reports.report_totals(silver, by), layout)
     return store_reports(lake, lake.totals.read(), REPORTS, notes)
 
 
+def build_gold(lake: Lakehouse) -> dict[str, int]:
+    """Replace the four reports from the stored Silver. Returns the rows of each."""
+    notes = provenance(lake.silver)
+    return store_gold(lake, lake.silver.read(), notes)
+
+
 def build_report(lake: Lakehouse, name: str) -> int:
     """Replace a single report, reading only what it needs of the stored Silver."""
     notes = provenance(lake.silver)

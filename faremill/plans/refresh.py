@@ -71,7 +71,7 @@ def build_all(lake: Lakehouse, source: TripSource) -> dict[str, int]:
 def check_layer(lake: Lakehouse, source: TripSource, layer: str) -> DataFrame:
     """The report of one stored layer's checks."""
     if layer == "bronze":
-        return checks.bronze_checks(lake.bronze.read(), source.file_names(), lake.settings)
+        return checks.bronze_checks(lake.bronze.read(), source.names(), lake.settings)
     if layer == "silver":
         return checks.silver_checks(lake.silver.read(), lake.bronze.read(), lake.settings)
     return checks.gold_checks(lake.gold(DEMAND).read(), lake.gold(IMPACT).read(), lake.silver.read())

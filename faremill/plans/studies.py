@@ -56,7 +56,7 @@ def _distinct_routes(on: Inputs) -> DataFrame:
 
 STUDIES: dict[str, Callable[[Inputs], DataFrame]] = {
     "file-counts": lambda on: profiles.file_counts(
-        on.source.file_names(), on.source.trips(), on.settings
+        on.source.listing(), on.source.trips(), on.settings
     ),
     "file-schemas": lambda on: profiles.schema_drift(on.source.file_schemas()),
     "rows-per-file": lambda on: profiles.rows_per_file(on.bronze),

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -41,9 +42,16 @@ class WithDeliveries:
     def zones(self) -> DataFrame:
         return self.source.zones()
 
-    def file_names(self) -> DataFrame:
-        monthly = self.delivered.where(is_monthly_file(SOURCE_FILE, self.settings.file_prefix))
-        return self.source.file_names().union(monthly.select(SOURCE_FILE)).distinct()
+    def names(self) -> list[str]:
+        return self.source.names()
+
+
+def newest_files(
+    delivered: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[list[str], DataFrame]:
+    """The names of the monthly files among the deliveries, and the rows of each one's latest."""
+    offered = _offered_versions(delivered, settings)
+    return sorted(offered), _rows_of(delivered, offered)
 
 
 def merge_deliveries(
@@ -58,18 +66,13 @@ def merge_deliveries(
     A delivery older than the stored one is discarded. One as old as the stored one replaces it,
     unless ``partial`` says that deliveries come in pieces, in which case it is added.
     """
-    monthly = delivered.where(is_monthly_file(SOURCE_FILE, settings.file_prefix))
-    offered = dict(deliveries.latest_versions(monthly).collect())
-    held = {}
+    offered, held = _offered_versions(delivered, settings), {}
     if table.exists() and DELIVERED_AT in (stored := table.read({"file": offered})).columns:
         held = dict(deliveries.latest_versions(stored).dropna().collect())
 
     taken = {name: time for name, time in offered.items() if time >= held.get(name, time)}
     evicted = [name for name, time in taken.items() if not (partial and held.get(name) == time)]
-    schema = f"{SOURCE_FILE} string, {DELIVERED_AT} timestamp_ntz"
-    versions = broadcast_if_small(small_table(delivered.sparkSession, taken.items(), schema))
-    rows = deliveries.rows_of(monthly, versions)
-    table.append(rows, layers.BY_FILE, notes, instead_of={"file": evicted})
+    table.append(_rows_of(delivered, taken), layers.BY_FILE, notes, instead_of={"file": evicted})
     return sorted(taken)
 
 
@@ -80,31 +83,39 @@ def upsert_bronze(lake: Lakehouse, delivered: DataFrame) -> list[str]:
     return changed
 
 
-def update_silver(lake: Lakehouse, changed: Sequence[str], zones: DataFrame) -> int:
-    """Clean the changed files again; their old trips leave every month. Returns the new trips."""
-    files, notes = {"file": changed}, layers.provenance(lake.bronze)
-    trips = cleaning.silver_trips(lake.bronze.read(files), zones, lake.settings)
-    return _stored(lake.silver).append(
-        layers.gathered_by_month(trips), notes=notes, instead_of=files
-    )
+def update_silver(lake: Lakehouse, changed: Sequence[str], trips: DataFrame) -> int:
+    """Make ``trips`` the only trips of the changed files, in every month. Returns their number."""
+    arranged, notes = layers.gathered_by_month(trips), layers.provenance(lake.bronze)
+    return _stored(lake.silver).append(arranged, notes=notes, instead_of={"file": changed})
 
 
-def update_gold(lake: Lakehouse, changed: Sequence[str]) -> dict[str, int]:
-    """Swap the changed files' totals and replace the reports. Returns the rows of each."""
-    files, notes = {"file": changed}, layers.provenance(lake.silver)
-    totals = reports.report_totals(lake.silver.read(files), [SOURCE_FILE])
-    _stored(lake.totals).append(totals, instead_of=files)
+def update_gold(lake: Lakehouse, changed: Sequence[str], trips: DataFrame) -> dict[str, int]:
+    """Count ``trips`` in place of the changed files' old trips. Returns each report's rows."""
+    totals, notes = reports.report_totals(trips, [SOURCE_FILE]), layers.provenance(lake.silver)
+    _stored(lake.totals).append(totals, instead_of={"file": changed})
     return layers.store_reports(lake, lake.totals.read(), reports.REPORTS, notes)
 
 
 def update_all(lake: Lakehouse, delivered: DataFrame, zones: DataFrame) -> list[str]:
     """Carry deliveries through Bronze, Silver and Gold. Returns the files that changed."""
     changed = upsert_bronze(lake, delivered)
-    update_silver(lake, changed, zones)
-    update_gold(lake, changed)
+    raw = lake.bronze.read({"file": changed})
+    update_silver(lake, changed, cleaning.silver_trips(raw, zones, lake.settings))
+    update_gold(lake, changed, lake.silver.read({"file": changed}))
     return changed
 
 
+def _offered_versions(delivered: DataFrame, settings: Settings) -> dict[str, datetime]:
+    monthly = delivered.where(is_monthly_file(SOURCE_FILE, settings.file_prefix))
+    return dict(deliveries.latest_versions(monthly).collect())
+
+
+def _rows_of(delivered: DataFrame, versions: Mapping[str, datetime]) -> DataFrame:
+    schema = f"{SOURCE_FILE} string, {DELIVERED_AT} timestamp_ntz"
+    listed = small_table(delivered.sparkSession, versions.items(), schema)
+    return deliveries.rows_of(delivered, broadcast_if_small(listed))
+
+
 def _stored(table: Table) -> Table:
     if not table.exists():
         raise FileNotFoundError(f"nothing to update at {table.path}; build the layer in full first")

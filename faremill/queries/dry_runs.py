@@ -62,7 +62,7 @@ def gold_congestion_impact_has_both_eras(spark: SparkSession, archive_dir: str)
 def _dry_run(spark: SparkSession, archive_dir: str, name: str) -> DataFrame:
     archive = TripArchive(spark, archive_dir)
     if name.startswith("bronze"):
-        report = checks.bronze_checks(archive.trips(), archive.file_names())
+        report = checks.bronze_checks(archive.trips())
     elif name.startswith("silver"):
         report = checks.silver_checks(inputs.silver(spark, archive_dir), archive.trips())
     else:

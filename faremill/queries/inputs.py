@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from typing import Any
-
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.operators import cleaning
@@ -49,8 +47,8 @@ def lake_with_snapshots(spark: SparkSession, archive_dir: str) -> Lakehouse:
     return lake
 
 
-def lake_with_all_layers(archive: TripArchive, **settings: Any) -> Lakehouse:
+def lake_with_all_layers(archive: TripArchive) -> Lakehouse:
     """A fresh root that holds Bronze, Silver and Gold, built without checks."""
-    lake = Lakehouse.scratch(archive.spark, **settings)
+    lake = Lakehouse.scratch(archive.spark)
     refresh.build_all(lake, archive)
     return lake

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.columns import INGESTED_AT, SOURCE_FILE
-from faremill.operators import deliveries, reports
+from faremill.operators import cleaning, deliveries, reports
 from faremill.plans import layers, refresh, updates, verification
 from faremill.queries import inputs
 from faremill.sources.lakehouse import Lakehouse
@@ -35,11 +35,9 @@ def bronze_file_upsert(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def silver_incremental_update(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The stored Silver per month and file, after only the delivered files were cleaned again."""
-    archive, lake = TripArchive(spark, archive_dir), Lakehouse.scratch(spark, incremental=True)
-    zones = archive.zones()
-    layers.ingest_bronze(lake, archive.trips())
-    layers.build_silver(lake, zones)
-    updates.update_silver(lake, updates.upsert_bronze(lake, archive.deliveries()), zones)
+    lake = Lakehouse.scratch(spark, incremental=True)
+    layers.store_silver(lake, inputs.silver(spark, archive_dir))
+    updates.update_silver(lake, *_cleaned_deliveries(TripArchive(spark, archive_dir)))
     parts = lake.silver.read().groupBy("pickup_month", SOURCE_FILE)
     return parts.agg(
         F.count("*").alias("trips"),
@@ -50,9 +48,9 @@ def silver_incremental_update(spark: SparkSession, archive_dir: str) -> DataFram
 
 def gold_incremental_update(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The four reports, stacked, after an update that read only the delivered files."""
-    archive = TripArchive(spark, archive_dir)
-    lake = inputs.lake_with_all_layers(archive, incremental=True)
-    updates.update_all(lake, archive.deliveries(), archive.zones())
+    lake = Lakehouse.scratch(spark, incremental=True)
+    layers.store_gold(lake, inputs.silver(spark, archive_dir))
+    updates.update_gold(lake, *_cleaned_deliveries(TripArchive(spark, archive_dir)))
     return reports.stack_reports(layers.stored_reports(lake))
 
 
@@ -71,3 +69,8 @@ def gold_snapshot_diff(spark: SparkSession, archive_dir: str) -> DataFrame:
     layers.export_gold(lake)
     updated = updates.WithDeliveries(archive, archive.deliveries())
     return verification.verify(lake, updated).differences
+
+
+def _cleaned_deliveries(archive: TripArchive) -> tuple[list[str], DataFrame]:
+    changed, raw = updates.newest_files(archive.deliveries())
+    return changed, cleaning.silver_trips(raw, archive.zones())

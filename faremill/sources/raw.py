@@ -31,8 +31,8 @@ class TripSource(Protocol):
     def zones(self) -> DataFrame:
         """The lookup, with ``locationid``, ``borough`` and ``zone_name``."""
 
-    def file_names(self) -> DataFrame:
-        """One ``_source_file`` per raw file."""
+    def names(self) -> list[str]:
+        """The monthly files that lie in the source as files of their own, with or without rows."""
 
 
 @dataclass(frozen=True)
@@ -70,7 +70,8 @@ class LandingFolder:
     def zones(self) -> DataFrame:
         return read_zone_csv(self.spark, files.child(self.path, ZONE_FILE))
 
-    def file_names(self) -> DataFrame:
+    def listing(self) -> DataFrame:
+        """:meth:`names` as a table of ``_source_file``."""
         return small_table(self.spark, [(name,) for name in self.names()], f"{SOURCE_FILE} string")
 
     def file_schemas(self) -> DataFrame:
@@ -126,8 +127,9 @@ class TripArchive:
     def zones(self) -> DataFrame:
         return self.spark.read.schema(ZONE_SCHEMA).parquet(files.literal(self._locate("zones")))
 
-    def file_names(self) -> DataFrame:
-        return self.trips().select(SOURCE_FILE).distinct()
+    def names(self) -> list[str]:
+        """None: a bundled file is known only through its rows."""
+        return []
 
     def file_schemas(self) -> DataFrame:
         """One row per table and file, with the table's names and types in ``columns``."""

@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.columns import quoted, record_names
+from faremill.operators.joins import as_lookup, join_null_safe
 from faremill.sources.lakehouse import Lakehouse
 from faremill.sources.parquet import widening_union
 from faremill.sources.tables import Table
 from faremill.streaming.runner import Batch, drain
 
 PICKUP_MONTH = "trunc(date(tpep_pickup_datetime), 'month')"
+TIMES = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
+# A month with less than this share of a batch is only touched by the batch's strays.
+STRAY_SHARE = 0.02
 
 
 def stream_distinct(lake: Lakehouse, raw: DataFrame) -> Table:
     """Append each record when it is first seen, however much later a repeat arrives.
 
     ``dropDuplicates`` would keep every record in the state store for ever, under a key that cannot
-    gain a column. Here the output table is the memory. A repeat has the pickup time of its
-    original, so a batch is compared only with the pickup months that occur in it.
+    gain a column. Here the output table, stored by pickup month, is the memory.
     """
     table = lake.table("distinct_trips")
 
@@ -28,7 +31,7 @@ def stream_distinct(lake: Lakehouse, raw: DataFrame) -> Table:
             return
         parts = [batch.rows.withColumn("_seen", F.lit(False))]
         if table.exists():
-            parts.append(table.read(table.folders_for(batch.rows)).withColumn("_seen", F.lit(True)))
+            parts.append(_possible_originals(table, batch.rows).withColumn("_seen", F.lit(True)))
         both = widening_union(parts)
         record = list(map(quoted, both.drop("_seen").columns))
         fresh = both.groupBy(record).agg(F.max("_seen").alias("_seen")).where("NOT _seen")
@@ -36,3 +39,19 @@ def stream_distinct(lake: Lakehouse, raw: DataFrame) -> Table:
 
     drain(lake, "distinct", raw.select(*map(quoted, record_names(raw))), store)
     return table
+
+
+def _possible_originals(table: Table, arrived: DataFrame) -> DataFrame:
+    """The stored records that one of the arrived rows could repeat.
+
+    A repeat has the times of its original, so only the months of the arrived rows are read. Every
+    file has a few strays in many old months; those months are narrowed to the strays' times at the
+    scan, or each batch would shuffle the whole history.
+    """
+    month = F.expr(PICKUP_MONTH)
+    sizes = dict(arrived.groupBy(month).count().collect())
+    few = STRAY_SHARE * sum(sizes.values())
+    grazed = [first_day for first_day, rows in sizes.items() if first_day and rows < few]
+    stray_times = as_lookup(arrived.where(month.isin(grazed)).select(TIMES).distinct())
+    narrowed = join_null_safe(table.read({"month": grazed}), stray_times, TIMES, "left_semi")
+    return narrowed.unionByName(table.read({"month": sizes.keys() - grazed}))

@@ -12,6 +12,7 @@ from faremill.functions.clock import hour_start
 from faremill.functions.file_names import file_month
 from faremill.operators import cleaning, deliveries
 from faremill.sources.lakehouse import Lakehouse
+from faremill.sources.scratch import materialize
 from faremill.sources.tables import Table
 from faremill.streaming.runner import Batch, drain
 
@@ -29,33 +30,37 @@ def stream_hourly_demand(lake: Lakehouse, raw: DataFrame, grace_days: int = 1) -
     order. The counts live in the table, and a batch rewrites only the months that it touches.
     """
     hourly, strays = lake.table("hourly_demand"), lake.table(STRAYS)
-    keys = ["window_start", "pickup_location_id"]
 
     def store(batch: Batch) -> None:
         if batch.is_new_to(strays):
             strays.append(batch.rows.where("NOT on_time").drop("on_time"), notes=batch.receipt)
         if batch.is_new_to(hourly):
-            rows = batch.rows.where("on_time").select(
+            trips = batch.rows.where("on_time").select(
                 hour_start("pickup_datetime").alias("window_start"),
                 "pickup_location_id",
                 F.expr("1L AS trips"),
                 F.col("total_amount").alias("revenue"),
             )
-            touched = None
+            hours, touched = _sum_by_hour(trips), None
             if hourly.exists():
-                touched = hourly.folders_for(rows)
-                rows = rows.unionByName(hourly.read(touched))
-            sums = (F.sum(name).alias(name) for name in ("trips", "revenue"))
-            hourly.append(rows.groupBy(keys).agg(*sums), BY_MONTH, batch.receipt, touched)
-
-    trips = cleaning.standard_columns(cleaning.valid_rows(raw))
-    dated = trips.withColumn("named", file_month(SOURCE_FILE))
-    on_time = f"date(pickup_datetime) BETWEEN named - {grace_days} AND last_day(named) + {grace_days}"
-    marked = dated.withColumn("on_time", F.expr(f"({on_time}) IS TRUE")).drop("named")
-    drain(lake, "hourly_demand", marked, store)
+                hours = materialize(hours)
+                touched = hourly.folders_for(hours)
+                hours = _sum_by_hour(hours.unionByName(hourly.read(touched)))
+            hourly.append(hours, BY_MONTH, batch.receipt, touched)
+
+    month = file_month(SOURCE_FILE)
+    first, last = F.date_sub(month, grace_days), F.date_add(F.last_day(month), grace_days)
+    on_time = F.to_date("pickup_datetime").between(first, last).eqNullSafe(True)
+    valid = cleaning.standard_columns(cleaning.valid_rows(raw))
+    drain(lake, "hourly_demand", valid.withColumn("on_time", on_time), store)
     return hourly
 
 
+def _sum_by_hour(rows: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("trips", "revenue"))
+    return rows.groupBy("window_start", "pickup_location_id").agg(*sums)
+
+
 def stream_quality(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
     """Keep the removed and unmatched shares of each file and vendor, with a ``status``.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from faremill import Settings
 from faremill.operators import checks, reports
-from faremill.session import small_table
 from tests.made_up import AFTER, file_name, trip
 
 
@@ -15,16 +14,15 @@ def failed(report) -> set[str]:
     return {row.check_name for row in report.collect() if not row.passed}
 
 
-def test_bronze_checks(spark, raw_of):
-    def listing(*months):
-        return small_table(spark, [(file_name(m),) for m in months], "_source_file string")
-
-    bronze = raw_of([trip()])
+def test_bronze_checks(raw_of):
+    bronze, january = raw_of([trip()]), [file_name("2025-01")]
     without_fee = bronze.drop("cbd_congestion_fee")
-    assert failed(checks.bronze_checks(bronze, listing("2025-01"))) == set()
-    assert failed(checks.bronze_checks(without_fee, listing("2024-12"))) == set()
-    assert failed(checks.bronze_checks(without_fee, listing("2025-01"))) == {"bronze_schema_evolved"}
-    assert failed(checks.bronze_checks(bronze.limit(0), listing())) == {"bronze_not_empty"}
+    later_without_fee = raw_of([trip(AFTER)]).drop("cbd_congestion_fee")
+    assert failed(checks.bronze_checks(bronze, january)) == set()
+    assert failed(checks.bronze_checks(without_fee, [file_name("2024-12")])) == set()
+    assert failed(checks.bronze_checks(without_fee, january)) == {"bronze_schema_evolved"}
+    assert failed(checks.bronze_checks(later_without_fee)) == {"bronze_schema_evolved"}
+    assert failed(checks.bronze_checks(bronze.limit(0))) == {"bronze_not_empty"}
 
 
 @pytest.mark.parametrize(

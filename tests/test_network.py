@@ -74,13 +74,14 @@ def test_travel_times_on_awkward_trips(awkward_silver, as_if_huge):
     assert_same_rows(network.travel_times(awkward_silver), floyd_warshall(awkward_silver))
 
 
-def test_travel_times_along_a_long_line_with_shortcuts(silver_of):
+@pytest.mark.parametrize("block_size", [512, 10])
+def test_travel_times_along_a_long_line_with_shortcuts(silver_of, block_size):
     line = [trip(minutes=2, route=link) for link in pairwise(range(100, 137))]
     # One link ties with its chain, one is slower and one is faster.
     shortcuts = [((100, 104), 8), ((101, 130), 500), ((120, 125), 3), ((136, 100), 1)]
     odd = [trip(AFTER, route=route) for route in ODD_ROUTES]
     silver = silver_of(line + [trip(minutes=m, route=link) for link, m in shortcuts] + odd)
-    assert_same_rows(network.travel_times(silver), floyd_warshall(silver))
+    assert_same_rows(network.travel_times(silver, block_size), floyd_warshall(silver))
 
 
 def test_catchments_span_long_chains_and_large_loops(silver_of):

@@ -59,7 +59,7 @@ def test_columns_and_types_may_drift_between_files(spark, tmp_path):
         [(2.0, None, None, None), (1.5, "1", None, None), (1.0, "flat", 0.75, 1.75)],
     )
 
-    counts = profiles.file_counts(landing.file_names(), landing.trips())
+    counts = profiles.file_counts(landing.listing(), landing.trips())
     assert dict(counts.collect())[file_name("2023-12")] == 0
     drift = profiles.schema_drift(landing.file_schemas()).where("drift != 'same'")
     in_december = drift.where(drift.source_file == file_name("2024-12"))
