@@ -48,9 +48,21 @@ REASONS = {
     "distance": "route_distance",
     "speed": "greatest(pace, duration_distance)",
     "fare": "least(route_fare, coalesce(meter_fare, distance_fare))",
-    "tip": "tip",
+    "tip": "IF(tip_amount < 0, double('inf'), tip)",
     "total": "total",
 }
+SHOWN_COLUMNS = (
+    "vendor_id",
+    "pickup_datetime",
+    *ROUTE,
+    "pickup_zone",
+    "dropoff_zone",
+    "trip_distance",
+    "trip_duration_min",
+    "fare_amount",
+    "tip_amount",
+    "total_amount",
+)
 MIN_PEERS = 8
 MAX_SCORE = 1000.0
 STEPS_PER_SPREAD = 10
@@ -76,24 +88,20 @@ def anomaly_scores(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
         measured = measured.join(_norms_of(kind, norms), f"{kind}_peers", "left")
 
     deviations = measured.withColumns({name: _deviation(name) for name in SIGNALS})
-    scores = {f"{reason}_score": F.expr(f"coalesce({sql}, 0D)") for reason, sql in REASONS.items()}
-    scores["tip_score"] = F.when(F.col("tip_amount") < 0, MAX_SCORE).otherwise(scores["tip_score"])
-    scored = deviations.withColumns(scores).withColumn("anomaly_score", F.greatest(*scores))
-    cases = " ".join(f"WHEN {reason}_score THEN '{reason}'" for reason in REASONS)
-    return scored.selectExpr(
-        "vendor_id",
-        "pickup_datetime",
-        *ROUTE,
-        "pickup_zone",
-        "dropoff_zone",
-        "trip_distance",
-        "trip_duration_min",
-        "fare_amount",
-        "tip_amount",
-        "total_amount",
-        "anomaly_score",
-        f"CASE anomaly_score WHEN 0 THEN NULL {cases} END AS main_reason",
-        f"anomaly_score >= {threshold} AS is_anomaly",
+    # As a lambda, this step is compiled apart from the joins. Together they would make a method
+    # so long that the JVM only interprets it, which is several times slower.
+    scores = F.transform(
+        F.array(*map(F.expr, REASONS.values())),
+        lambda score: F.least(F.coalesce(score, F.lit(0.0)), F.lit(MAX_SCORE)),
+    )
+    scored = deviations.select(*SHOWN_COLUMNS, scores.alias("scores"))
+    top = F.array_max("scores")
+    reason = F.lit(list(REASONS))[F.array_position("scores", top) - 1]
+    return scored.select(
+        *SHOWN_COLUMNS,
+        top.alias("anomaly_score"),
+        F.when(top > 0, reason).alias("main_reason"),
+        (top >= threshold).alias("is_anomaly"),
     )
 
 
@@ -124,6 +132,8 @@ def _norms_of(kind: str, norms: DataFrame) -> DataFrame:
 
 
 def _deviation(name: str) -> Column:
-    """Null without a value or without peers, and never above :data:`MAX_SCORE`."""
-    size = f"abs({name} - {name}_centre) / {name}_spread"
-    return F.expr(f"IF(abs({name}) >= double('inf') OR {size} > {MAX_SCORE}D, {MAX_SCORE}D, {size})")
+    """Null without a value or without peers; NaN and infinity stay as they are even then."""
+    return F.expr(
+        f"""IF(abs({name}) < double('inf'),
+               abs({name} - {name}_centre) / {name}_spread, abs({name}))"""
+    )

@@ -14,6 +14,7 @@ from faremill.columns import ERA, SOURCE_FILE, quoted, record_names
 from faremill.functions.file_names import is_monthly_file
 from faremill.functions.numbers import round_to, tally, tally_mean
 from faremill.operators.cleaning import FEE, with_fee_column
+from faremill.operators.joins import as_lookup
 from faremill.operators.ranks import busiest_first, top_k
 from faremill.settings import DEFAULTS, Settings
 
@@ -78,22 +79,29 @@ def column_profile(bronze: DataFrame) -> DataFrame:
     for name in record_names(bronze):
         names_by_kind.setdefault(kinds[name], []).append(name)
 
-    def profile(kind: str, names: list[str]) -> DataFrame:
-        cells = bronze.unpivot(SOURCE_FILE, list(map(quoted, names)), "column_name", "value")
-        values = cells.groupBy(SOURCE_FILE, "column_name", "value").count()
-        amount = "value" if kind in ("double", "float") else "NULL"
-        time = "value" if kind.startswith("timestamp") else "NULL"
-        return values.groupBy(SOURCE_FILE, "column_name").agg(
-            F.expr("sum(count) AS row_count"),
-            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
-            F.expr("count(value) AS distinct_count"),
-            F.expr(f"min(double({amount})) AS min_value"),
-            F.expr(f"max(double({amount})) AS max_value"),
-            F.expr(f"min(CAST({time} AS timestamp_ntz)) AS min_time"),
-            F.expr(f"max(CAST({time} AS timestamp_ntz)) AS max_time"),
-        )
-
-    return reduce(DataFrame.union, (profile(*entry) for entry in names_by_kind.items()))
+    # Every cell is hashed with its file and column, so both travel as numbers rather than names.
+    file_names = bronze.select(SOURCE_FILE).distinct()
+    file_ids = as_lookup(file_names.withColumn("_file_id", F.monotonically_increasing_id()))
+    numbered = bronze.join(file_ids, SOURCE_FILE)
+    profiles = (_profile_of_type(numbered, kind, names) for kind, names in names_by_kind.items())
+    return file_ids.join(reduce(DataFrame.union, profiles), "_file_id").drop("_file_id")
+
+
+def _profile_of_type(numbered: DataFrame, kind: str, names: list[str]) -> DataFrame:
+    row = F.array(*map(quoted, names))
+    cells = numbered.select("_file_id", F.posexplode(row).alias("position", "value"))
+    values = cells.groupBy("_file_id", "position", "value").count()
+    amount = "value" if kind in ("double", "float") else "NULL"
+    time = "value" if kind.startswith("timestamp") else "NULL"
+    return values.groupBy("_file_id", F.lit(names)[F.col("position")].alias("column_name")).agg(
+        F.expr("sum(count) AS row_count"),
+        F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+        F.expr("count(value) AS distinct_count"),
+        F.expr(f"min(double({amount})) AS min_value"),
+        F.expr(f"max(double({amount})) AS max_value"),
+        F.expr(f"min(CAST({time} AS timestamp_ntz)) AS min_time"),
+        F.expr(f"max(CAST({time} AS timestamp_ntz)) AS max_time"),
+    )
 
 
 def trips_by_era(silver: DataFrame) -> DataFrame:
