@@ -102,21 +102,20 @@ class Commands:
         self._answer(studies.STUDIES[self.options.name](studies.Inputs(self.lake, self.source)))
 
     def sql(self) -> None:
-        """Run SQL over the stored layers, which are views under their own names."""
-        opened = views.open_views(self.lake.spark, **inventory.layer_tables(self.lake))
+        """Run SQL over the stored tables, which are views under their own names."""
+        opened = views.open_views(self.lake.spark, **self.lake.stored_tables())
         self._answer(opened.sql(self.options.query))
 
     def status(self) -> None:
-        """Print the size of each stored table, and the folders that it no longer uses."""
+        """Print the size of each layer, and the folders that no table uses any more."""
         self._show(inventory.table_sizes(self.lake))
-        for table in inventory.layer_tables(self.lake).values():
+        for table in self.lake.stored_tables().values():
             for folder in table.unused_folders():
                 print(f"unused: {folder}")
 
     def _deliver(self, result: refresh.RefreshResult) -> bool:
-        report = result.report(self.lake.spark)
-        self.lake.table("check_report").replace(report.coalesce(1))
-        self._show(report)
+        refresh.record(self.lake, result)
+        self._show(result.report(self.lake.spark))
         return result.ok
 
     def _answer(self, result: DataFrame) -> None:
@@ -148,8 +147,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(method: Callable) -> argparse.ArgumentParser:
-        text = method.__doc__
-        command = commands.add_parser(method.__name__, help=text, description=text, parents=[shared])
+        name, text = method.__name__, method.__doc__
+        command = commands.add_parser(name, help=text, description=text, parents=[shared])
         command.set_defaults(run=method)
         return command
 

@@ -6,7 +6,7 @@ times in an hour that a clock change skips. The expressions here never do.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def wall_clock(moment: date) -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
+def utc_now() -> Column:
+    """The moment of this call in whole UTC seconds: one literal, even for retried tasks."""
+    return wall_clock(datetime.now(UTC).replace(tzinfo=None, microsecond=0))
+
+
 def minute_number(time: str) -> Column:
     """The minute that a time falls in, counted from 1970-01-01 00:00."""
     # unix_timestamp is a plain division here, several times cheaper than calendar fields. It cuts

@@ -30,19 +30,20 @@ def demand_clusters(trips: DataFrame, k: int = 4) -> DataFrame:
     """
     locations = materialize(_profiles(trips))
     clusters = _settle(locations, k)
-    names = F.lit(list(clusters)).cast("array<bigint>")
+    cluster_id = F.lit(list(clusters)).cast("array<bigint>")[F.col("nearest")]
     return _with_nearest(locations, list(clusters.values())).select(
-        "pickup_location_id", "trips", names[F.col("nearest")].alias("cluster_id"), "centre_distance"
+        "pickup_location_id", "trips", cluster_id.alias("cluster_id"), "centre_distance"
     )
 
 
 def _profiles(trips: DataFrame) -> DataFrame:
     located = trips.where("pickup_location_id IS NOT NULL")
     hourly = located.groupBy("pickup_location_id", "pickup_hour").count()
-    counts = hourly.groupBy("pickup_location_id").agg(
-        F.sum("count").alias("trips"),
-        *(F.expr(f"sum(IF(pickup_hour = {h}, count, 0)) AS {name}") for h, name in enumerate(HOURS)),
+    per_hour = (
+        F.expr(f"sum(IF(pickup_hour = {hour}, count, 0)) AS {name}")
+        for hour, name in enumerate(HOURS)
     )
+    counts = hourly.groupBy("pickup_location_id").agg(F.sum("count").alias("trips"), *per_hour)
     return counts.selectExpr("*", f"array({', '.join(f'{n} / trips' for n in HOURS)}) AS profile")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +30,12 @@ def fare_regression(trips: DataFrame) -> DataFrame:
     logs = trips.selectExpr(
         ERA, "ln(trip_distance) AS x", "ln(trip_duration_min) AS t", "ln(fare_amount) AS y"
     )
+    pairs = combinations_with_replacement("xty", 2)
     moments = logs.groupBy(ERA).agg(
         F.count("*").alias("trips"),
         *(F.expr(f"avg({name}) AS {name}") for name in "xty"),
         *(F.expr(f"min({name}) < max({name}) AS {name}_varies") for name in "xty"),
-        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in ("xx", "xt", "tt", "xy", "ty", "yy")),
+        *(F.expr(f"covar_pop({a}, {b}) AS {a}{b}") for a, b in pairs),
     )
     unique = f"x_varies AND t_varies AND xx * tt - xt * xt > {COLLINEAR} * xx * tt"
     slopes = moments.withColumn("determinant", F.expr(f"IF({unique}, xx * tt - xt * xt, NULL)"))
@@ -42,13 +44,14 @@ def fare_regression(trips: DataFrame) -> DataFrame:
         "(xy * tt - ty * xt) / determinant AS distance_slope",
         "(ty * xx - xy * xt) / determinant AS duration_slope",
     )
+    explained = "distance_slope * xy + duration_slope * ty"
     return slopes.selectExpr(
         ERA,
         "trips",
         "y - distance_slope * x - duration_slope * t AS intercept",
         "distance_slope",
         "duration_slope",
-        "IF(y_varies, try_divide(distance_slope * xy + duration_slope * ty, yy), NULL) AS r_squared",
+        f"IF(y_varies, try_divide({explained}, yy), NULL) AS r_squared",
     )
 
 
@@ -93,7 +96,8 @@ def _within_route_equations(routes: DataFrame) -> tuple[np.ndarray, int, int]:
             for start in range(0, batch.num_rows, routes_at_once):
                 lists = batch.column("cells").slice(start, routes_at_once)
                 route = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-                hour, is_after, trips, *logs = (part.to_numpy() for part in lists.flatten().flatten())
+                fields = lists.flatten().flatten()
+                hour, is_after, trips, *logs = (field.to_numpy() for field in fields)
                 dense = np.column_stack([trips * is_after, *logs])
 
                 np.add.at(sums, (hour, hour), trips)

@@ -63,8 +63,8 @@ class Check:
 
 def _reported(*measurements: str) -> dict[str, str]:
     """Metrics named after their measurements; shares are judged unrounded but shown to 4 places."""
-    rounded = ("removed_share", "unmatched_share")
-    return {name: f"round({name} * 1e4) / 1e4" if name in rounded else name for name in measurements}
+    rounded = {name: f"round({name} * 1e4) / 1e4" for name in ("removed_share", "unmatched_share")}
+    return {name: rounded.get(name, name) for name in measurements}
 
 
 CHECKS = {

@@ -177,13 +177,15 @@ def _resampled_sums(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple[str, str], np.ndarray] = {}
         for batch in batches:
-            for metric, era, value, count, own_seed in zip(*batch.to_pydict().values(), strict=True):
+            rows = zip(*batch.to_pydict().values(), strict=True)
+            for metric, era, value, count, own_seed in rows:
                 copies = np.append(count, np.random.default_rng(own_seed).poisson(count, resamples))
                 trips, total = sums.setdefault((metric, era), np.zeros((2, resamples + 1)))
                 trips += copies
                 total += copies * value
         for (metric, era), (trips, total) in sums.items():
-            yield pa.record_batch({"metric": [metric], ERA: [era], "trips": [trips], "total": [total]})
+            row = {"metric": metric, ERA: era, "trips": trips, "total": total}
+            yield pa.RecordBatch.from_pylist([row])
 
     # Seeding by value makes the draws the same under any partitioning and on any retry.
     own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "metric", ERA, "value"), 1)

@@ -19,7 +19,7 @@ def layer_tables(lake: Lakehouse) -> dict[str, Table]:
 
 
 def table_sizes(lake: Lakehouse, names: Iterable[str] | None = None) -> DataFrame:
-    """Each stored table's ``row_count``, ``version`` and, for a report, the sum of its ``trips``."""
+    """Each stored table's ``row_count``, ``version`` and, for a report, its total ``trips``."""
     tables = layer_tables(lake)
     if not tables:
         raise FileNotFoundError(f"no layer is stored under {lake.root}")

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.columns import INGESTED_AT, SOURCE_FILE, quoted
-from faremill.functions.clock import wall_clock
+from faremill.functions.clock import utc_now, wall_clock
 from faremill.functions.file_names import file_month
 from faremill.operators import cleaning, reports
 from faremill.operators.reports import REPORTS
@@ -28,9 +28,9 @@ BUILT_FROM = "built_from"
 
 def with_load_time(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     """Raw rows with ``_ingested_at`` before their ``_source_file``: now, in whole UTC seconds."""
-    at = at or datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+    stamp = utc_now() if at is None else wall_clock(at)
     columns = [raw[quoted(name)] for name in raw.columns]
-    columns.insert(raw.columns.index(SOURCE_FILE), wall_clock(at).alias(INGESTED_AT))
+    columns.insert(raw.columns.index(SOURCE_FILE), stamp.alias(INGESTED_AT))
     return raw.select(columns)
 
 

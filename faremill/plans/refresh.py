@@ -7,7 +7,9 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
+from faremill.functions.clock import utc_now
 from faremill.operators import checks
 from faremill.operators.reports import DEMAND, IMPACT, REPORTS
 from faremill.plans import layers
@@ -74,7 +76,8 @@ def check_layer(lake: Lakehouse, source: TripSource, layer: str) -> DataFrame:
         return checks.bronze_checks(lake.bronze.read(), source.names(), lake.settings)
     if layer == "silver":
         return checks.silver_checks(lake.silver.read(), lake.bronze.read(), lake.settings)
-    return checks.gold_checks(lake.gold(DEMAND).read(), lake.gold(IMPACT).read(), lake.silver.read())
+    demand, impact = lake.gold(DEMAND).read(), lake.gold(IMPACT).read()
+    return checks.gold_checks(demand, impact, lake.silver.read())
 
 
 def check_all(lake: Lakehouse, source: TripSource) -> DataFrame:
@@ -106,6 +109,13 @@ def refresh(lake: Lakehouse, source: TripSource, resume: bool = False) -> Refres
     return result
 
 
+def record(lake: Lakehouse, result: RefreshResult) -> None:
+    """Add a run's check report to the history, with its ``run_no`` and its UTC ``checked_at``."""
+    run_no = F.lit(lake.check_history.current().number + 1).alias("run_no")
+    report = result.report(lake.spark).select(run_no, utc_now().alias("checked_at"), "*")
+    lake.check_history.append(report.coalesce(1))
+
+
 def _is_current(lake: Lakehouse, layer: str) -> bool:
     if layer == "bronze":
         return lake.bronze.exists()

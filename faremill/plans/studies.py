@@ -14,6 +14,7 @@ from faremill.operators import (
     audits,
     demand,
     distributions,
+    district,
     estimates,
     impact,
     network,
@@ -41,6 +42,10 @@ class Inputs:
     def silver(self) -> DataFrame:
         return self.lake.silver.read()
 
+    @property
+    def zones(self) -> DataFrame:
+        return self.source.zones()
+
     @property
     def settings(self) -> Settings:
         return self.lake.settings
@@ -67,10 +72,10 @@ STUDIES: dict[str, Callable[[Inputs], DataFrame]] = {
     "fee-by-era": lambda on: profiles.fee_by_era(on.silver),
     "averages": lambda on: profiles.overall_averages(on.silver),
     "rule-failures": lambda on: audits.rule_failures(on.bronze),
-    "sensitivity": lambda on: audits.cleaning_sensitivity(on.bronze, on.source.zones(), on.settings),
+    "sensitivity": lambda on: audits.cleaning_sensitivity(on.bronze, on.zones, on.settings),
     "duplicates": lambda on: audits.duplicate_records(on.bronze),
     "out-of-month": lambda on: audits.out_of_month(on.silver, on.settings),
-    "unmatched": lambda on: audits.unmatched_locations(on.silver, on.source.zones()),
+    "unmatched": lambda on: audits.unmatched_locations(on.silver, on.zones),
     "voided": lambda on: audits.voided_revenue(on.silver, on.bronze),
     "drift": lambda on: distributions.file_drift(on.silver),
     "fare-outliers": lambda on: distributions.fare_outliers(on.silver),
@@ -81,6 +86,9 @@ STUDIES: dict[str, Callable[[Inputs], DataFrame]] = {
     "route-shift": lambda on: impact.route_shift(on.silver, on.settings),
     "duration-split": lambda on: impact.duration_change_split(on.silver, on.settings),
     "fee-flows": lambda on: impact.fee_flows(on.silver),
+    "district": lambda on: district.infer_district(on.silver),
+    "fee-collection": lambda on: district.collection_audit(district.with_liability(on.silver)),
+    "event-study": lambda on: district.event_study(district.with_liability(on.silver), on.settings),
     "week-grid": lambda on: demand.weekday_hour_grid(on.silver),
     "daily-trend": lambda on: demand.daily_trend(on.silver),
     "revenue-rollup": lambda on: demand.revenue_rollup(on.silver),

@@ -54,10 +54,10 @@ def verify(
 
     rebuilt = build_all(lake, source)
     differences = differing_rows(published, stack_reports(stored_reports(lake)))
-    result = Verification(
-        *materialize_measured(differences, F.count("*")),
-        {name: (rows, rebuilt[name]) for name, rows in expected_rows.items() if rows != rebuilt[name]},
-    )
+    changed_counts = {
+        name: (rows, rebuilt[name]) for name, rows in expected_rows.items() if rows != rebuilt[name]
+    }
+    result = Verification(*materialize_measured(differences, F.count("*")), changed_counts)
     if not result.ok:
         log.error(
             "verification failed: %d report rows differ; row counts (expected, found): %s",

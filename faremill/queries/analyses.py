@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.operators import demand, distributions, estimates, impact, network, traffic
+from faremill.operators import demand, distributions, district, estimates, impact, network, traffic
 from faremill.plans import summaries
 from faremill.queries import inputs
 from faremill.sources.lakehouse import Lakehouse
@@ -72,8 +72,8 @@ def approx_trip_quantiles(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def approx_distinct_routes(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Estimated distinct routes per day and trailing four weeks, from stored daily sketches."""
-    trips = inputs.cleaned(spark, archive_dir)
-    return estimates.trailing_routes(summaries.store_route_sketches(Lakehouse.scratch(spark), trips))
+    lake, trips = Lakehouse.scratch(spark), inputs.cleaned(spark, archive_dir)
+    return estimates.trailing_routes(summaries.store_route_sketches(lake, trips))
 
 
 def approx_heavy_routes(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -104,3 +104,18 @@ def zone_travel_times(spark: SparkSession, archive_dir: str) -> DataFrame:
 def zone_catchments(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each era's travel areas, formed by the locations' dominant flows."""
     return network.catchments(inputs.cleaned(spark, archive_dir))
+
+
+def fee_district(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Which locations lie in the charged district, judged by the fees paid there."""
+    return district.infer_district(inputs.cleaned(spark, archive_dir))
+
+
+def fee_collection_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Per vendor and month, the trips that were billed too little or too much of the fee."""
+    return district.collection_audit(district.with_liability(inputs.cleaned(spark, archive_dir)))
+
+
+def fee_event_study(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Week by week, demand and speed of the trips liable to the fee against all others."""
+    return district.event_study(district.with_liability(inputs.cleaned(spark, archive_dir)))

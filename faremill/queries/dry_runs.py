@@ -67,6 +67,6 @@ def _dry_run(spark: SparkSession, archive_dir: str, name: str) -> DataFrame:
         report = checks.silver_checks(inputs.silver(spark, archive_dir), archive.trips())
     else:
         silver = inputs.silver(spark, archive_dir)
-        demand, impact = (reports.report(table, silver) for table in (reports.DEMAND, reports.IMPACT))
-        report = checks.gold_checks(demand, impact, silver)
+        demand = reports.report(reports.DEMAND, silver)
+        report = checks.gold_checks(demand, reports.report(reports.IMPACT, silver), silver)
     return report.where(report.check_name == name)

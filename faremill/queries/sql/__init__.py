@@ -14,7 +14,8 @@ from string import Template
 def statement(name: str) -> str:
     """The complete SQL text of ``<name>.sql``."""
     template = Template(files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
-    return template.substitute({part: "\n" + statement(part) for part in template.get_identifiers()})
+    parts = {part: "\n" + statement(part) for part in template.get_identifiers()}
+    return template.substitute(parts)
 
 
 def has_statement(name: str) -> bool:

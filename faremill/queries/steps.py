@@ -79,8 +79,9 @@ def dropoff_zone_join(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def gold_scope_filters(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row with the number of trips that fall in the scope of each report."""
-    scopes = (F.count_if(spec.scope(DEFAULTS)).alias(name) for name, spec in reports.REPORTS.items())
-    return inputs.silver(spark, archive_dir).agg(*scopes)
+    return inputs.silver(spark, archive_dir).agg(
+        *(F.count_if(spec.scope(DEFAULTS)).alias(name) for name, spec in reports.REPORTS.items())
+    )
 
 
 def metric_rounding(spark: SparkSession, archive_dir: str) -> DataFrame:

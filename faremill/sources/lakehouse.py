@@ -57,6 +57,11 @@ class Lakehouse:
         """The unrounded sums behind the reports."""
         return self.table("report_totals")
 
+    @property
+    def check_history(self) -> Table:
+        """The outcome and metrics of the checks of every run so far."""
+        return self.table("check_history")
+
     @property
     def snapshots(self) -> SnapshotFolder:
         """The published reports."""
@@ -70,6 +75,14 @@ class Lakehouse:
         """Any table of this root."""
         return Table(self.spark, files.child(self.root, "lakehouse", name))
 
+    def stored_tables(self) -> dict[str, Table]:
+        """Every table that was ever written under this root, by name."""
+        folder = files.child(self.root, "lakehouse")
+        reports = files.list_names(self.spark, files.child(folder, "gold"))
+        tables = {name: self.table(name) for name in files.list_names(self.spark, folder)}
+        tables |= {name: self.gold(name) for name in reports}
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def progress(self, job: str) -> str:
         """The checkpoint folder of a streaming job."""
         return files.child(self.root, "progress", job)

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 
@@ -124,15 +125,21 @@ class Table:
             widening_union([*(self._scan(earlier, []) for earlier in kept), rows])
         written, count = self._write(rows, base.layout)
         folders = {**kept, schema: kept.get(schema, []) + written}
-        self._commit(Version(base.number + 1, base.layout, folders, {**base.notes, **(notes or {})}))
+        self._commit(Version(base.number + 1, base.layout, folders, base.notes | dict(notes or {})))
         return count
 
     def unused_folders(self) -> list[str]:
-        """Writes that are wholly superseded or never finished, for a retention job to expire."""
-        groups = self.current().folders.values()
-        used = {folder.partition("/")[0] for folders in groups for folder in folders}
-        names = files.list_names(self.spark, self._data())
-        return [self._data(name) for name in names if name not in used]
+        """The folders that were superseded or never finished, for a retention job to expire."""
+        used = {folder for folders in self.current().folders.values() for folder in folders}
+        parents = {str(parent) for folder in used for parent in PurePosixPath(folder).parents[:-1]}
+        found = files.list_names(self.spark, self._data()) + [
+            files.child(parent, name)
+            for parent in sorted(parents)
+            for name in files.list_names(self.spark, self._data(parent))
+            if "=" in name
+        ]
+        needed = used | parents
+        return [self._data(folder) for folder in found if folder not in needed]
 
     def _data(self, *names: str) -> str:
         return files.child(self.path, "data", *names)

@@ -52,7 +52,7 @@ def drain(
     store: Callable[[Batch], None],
     output_mode: str = "append",
 ) -> None:
-    """Pass everything that the named job has not yet seen to ``store``, batch by batch, and stop."""
+    """Pass all that the named job has not yet seen to ``store``, batch by batch, and stop."""
 
     def handle(rows: DataFrame, number: int) -> None:
         store(Batch(rows, number, lake.spark.sparkContext.getLocalProperty(QUERY_ID)))

@@ -141,7 +141,8 @@ def write_archive(folder: Path, tables: dict[str, list[dict]]) -> str:
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
     pq.write_table(zone_table(), folder / "zones.parquet")
 
-    lines = [*zone_lines(), "", "1,Queens,Midtown East,", "x,A,B,C", "10,A", "11,A,B,C,D", "99,N,\\,"]
+    edits = ["", "1,Queens,Midtown East,", "x,A,B,C", "10,A", "11,A,B,C,D", "99,N,\\,"]
+    lines = zone_lines() + edits
     numbered = {"line_no": range(1, len(lines) + 1), "line_text": lines}
     pq.write_table(pa.table(numbered), folder / "zone_lines.parquet")
 
@@ -189,7 +190,8 @@ def random_trips(months: list[str], count: int, seed: int, damage: float = 0.02)
 
     def one() -> dict:
         first = datetime.fromisoformat(f"{dice.choice(months)}-01")
-        start = first + timedelta(days=dice.choice([0, 1, 7, 20, 27]), seconds=dice.randrange(86400))
+        day = first + timedelta(days=dice.choice([0, 1, 7, 20, 27]))
+        start = day + timedelta(seconds=dice.randrange(86400))
         fare = dice.randrange(500, 4000, 25) / 100
         record = trip(
             start,
@@ -201,7 +203,9 @@ def random_trips(months: list[str], count: int, seed: int, damage: float = 0.02)
             tip_amount=dice.choice([0.0, 2.0, 3.25]),
             total_amount=fare + 4.5,
         )
-        return record | {c: dice.choice(odd) for c, odd in ODD_VALUES.items() if dice.random() < damage}
+        return record | {
+            name: dice.choice(odd) for name, odd in ODD_VALUES.items() if dice.random() < damage
+        }
 
     return [one() for _ in range(count)]
 
@@ -221,7 +225,10 @@ def write_awkward_archive(folder: Path) -> str:
         trip(AFTER, source_file=""),
         *[copied] * 450,
         *[copied | {"total_amount": -20.0}] * 3,
-        *(r | {"source_file": file_name("2025-01"), "cbd_congestion_fee": None} for r in autumn[:5]),
+        *(
+            record | {"source_file": file_name("2025-01"), "cbd_congestion_fee": None}
+            for record in autumn[:5]
+        ),
     ]
 
     def delivery(records: list[dict], day: int, **changes) -> list[dict]:

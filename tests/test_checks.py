@@ -77,6 +77,6 @@ def test_gold_checks(silver_of):
 def test_a_callers_own_conditions(raw_of):
     raw = raw_of([trip(tip_amount=-1.0), trip(tip_amount=None), trip()])
     counts = checks.violation_counts(raw, {"it's negative": "tip_amount < 0", "never": "false"})
-    assert list(map(tuple, counts.collect())) == [("it's negative", 1, 3, False), ("never", 0, 3, True)]
+    assert counts.collect() == [("it's negative", 1, 3, False), ("never", 0, 3, True)]
     with pytest.raises(ValueError):
         checks.violation_counts(raw, {})

@@ -18,7 +18,9 @@ def test_refresh_signals_a_blocking_failure_and_stores_its_report(lake, capsys):
     assert main(["refresh", lake.root]) == FAILED
     assert "skipped" in capsys.readouterr().out
     assert main(["refresh", lake.root, "--resume", *LENIENT]) == 0
-    assert lake.table("check_report").read().select("check_name").distinct().count() == 10
+    runs = lake.check_history.read().select("run_no", "check_name").distinct().groupBy("run_no")
+    assert dict(runs.count().collect()) == {1: 8, 2: 10}
+    assert main(["sql", lake.root, "SELECT * FROM check_history WHERE NOT passed"]) == 0
     assert [main(["check", lake.root, *limit]) for limit in ((), LENIENT)] == [FAILED, 0]
 
 

@@ -63,7 +63,8 @@ def test_a_leap_day_a_year_earlier_is_the_28th():
 
 
 def test_rounding_follows_the_binary_value(spark):
-    rounded = evaluate(spark, [1.005, 0.285, 2.675, -0.125], "double", numbers.round_to(F.col("x"), 2))
+    halves = [1.005, 0.285, 2.675, -0.125]
+    rounded = evaluate(spark, halves, "double", numbers.round_to(F.col("x"), 2))
     assert rounded == [1.0, 0.28, 2.68, -0.13]
 
 

@@ -44,7 +44,7 @@ def test_ten_trips_through_all_layers(lake):
 
     silver = lake.silver.read()
     assert_same_rows(
-        silver.select("congestion_era", "pickup_borough", "pickup_day_of_week", "cbd_congestion_fee"),
+        silver["congestion_era", "pickup_borough", "pickup_day_of_week", "cbd_congestion_fee"],
         [
             *[("before", "Manhattan", "Tuesday", 0.0)] * 2,
             ("before", "Queens", "Tuesday", 0.0),
@@ -76,7 +76,7 @@ def test_ten_trips_through_all_layers(lake):
 
 
 def test_reports_are_read_in_their_order_however_they_are_stored(silver_of):
-    silver = silver_of([trip(f"2024-12-10 {hour:02}:00") for hour in (10, 2)] + [trip("2025-01-01 10")])
+    silver = silver_of([trip("2024-12-10 10:00"), trip("2024-12-10 02:00"), trip("2025-01-01 10")])
     demand = reports.report(reports.DEMAND, silver).repartition(3)
     ordered = dashboard.in_report_order(reports.DEMAND, demand).collect()
     assert [row[:2] for row in ordered] == [(2, "before"), (10, "after"), (10, "before")]
@@ -84,7 +84,8 @@ def test_reports_are_read_in_their_order_however_they_are_stored(silver_of):
 
 def test_routes_go_by_name_and_ties_by_code_point(silver_of):
     routes = [(1, 2), (5, 2), (6, 2), (4, 4), (3, 1), (3, 3), (1, 99), (1, 9)]
-    top = reports.report(reports.ROUTES, silver_of([trip(route=r) for r in routes]), Settings(top_routes=4))
+    silver = silver_of([trip(route=route) for route in routes])
+    top = reports.report(reports.ROUTES, silver, Settings(top_routes=4))
     assert [row[:3] for row in top.collect()] == [
         ("Midtown", "Upper East Side", 2),
         ("Astoria", "Astoria", 1),

@@ -93,7 +93,8 @@ def test_predicted_durations_beat_a_constant_pace_without_seeing_later_ones(medi
     baseline = (rows.trip_distance * pace - rows.trip_duration_min).abs().mean()
     assert (rows.predicted_min - rows.trip_duration_min).abs().mean() < 0.6 * baseline
 
-    hidden = medium_silver.withColumn("trip_duration_min", F.expr(f"IF({LATER}, 1, trip_duration_min)"))
+    masked = F.expr(f"IF({LATER}, 1, trip_duration_min)")
+    hidden = medium_silver.withColumn("trip_duration_min", masked)
     blind = counterfactual.durations_without_fee(hidden)
     assert_same_rows(blind.drop("trip_duration_min"), predicted.drop("trip_duration_min"))
 
@@ -102,7 +103,8 @@ def test_durations_are_predicted_for_anything_once_there_is_one_earlier_trip(sil
     later = [trip(AFTER, route=(None, 77), trip_distance=miles) for miles in (5e-324, 2.0, 99.9)]
 
     def predictions(records):
-        return [r.predicted_min for r in counterfactual.durations_without_fee(silver_of(records)).collect()]
+        predicted = counterfactual.durations_without_fee(silver_of(records))
+        return [row.predicted_min for row in predicted.collect()]
 
     assert predictions(later) == [None] * 3
     for earlier in ([trip()], [trip(minutes=2)], [trip(), trip(minutes=1440, trip_distance=1e-9)]):
@@ -112,7 +114,8 @@ def test_durations_are_predicted_for_anything_once_there_is_one_earlier_trip(sil
 def test_tip_chances_beat_the_borough_share_without_seeing_later_tips(medium_silver):
     scored = counterfactual.tip_propensity(medium_silver)
     earlier = medium_silver.where(f"NOT {LATER} AND payment_type = 1 AND tip_amount IS NOT NULL")
-    shares = dict(earlier.groupBy("pickup_borough").agg(F.expr("avg(int(tip_amount > 0))")).collect())
+    tipped_share = F.expr("avg(int(tip_amount > 0))")
+    shares = dict(earlier.groupBy("pickup_borough").agg(tipped_share).collect())
     rows = scored.collect()
     error = sum((row.tip_probability - row.tipped) ** 2 for row in rows)
     assert error < 0.95 * sum((shares[row.pickup_borough] - row.tipped) ** 2 for row in rows)
@@ -122,7 +125,9 @@ def test_tip_chances_beat_the_borough_share_without_seeing_later_tips(medium_sil
     assert_same_rows(blind.drop("tipped"), scored.drop("tipped"), tolerance=1e-6)
 
 
-@pytest.mark.parametrize(("tips", "chance"), [([], None), ([0.0], 0), ([2.0], 1), ([0.0, 2.0], 0.5)])
+@pytest.mark.parametrize(
+    ("tips", "chance"), [([], None), ([0.0], 0), ([2.0], 1), ([0.0, 2.0], 0.5)]
+)
 def test_tip_chances_from_very_few_trips(silver_of, tips, chance):
     unseen = trip(AFTER, route=(None, 77), vendorid=None, fare_amount=NAN, tolls_amount=None)
     records = [unseen, trip(payment_type=2), *(trip(tip_amount=tip) for tip in tips)]
@@ -153,13 +158,19 @@ def test_clusters_of_the_city_are_settled(medium_silver):
 
 def test_there_are_no_more_clusters_than_profiles(silver_of):
     hours = {1: [8], 2: [8, 8, 8], 3: [8, 20, 20], 4: [8, 20, 20] * 7, None: [3]}
-    records = [trip(f"2024-12-10 {h:02}", route=(place, 1)) for place in hours for h in hours[place]]
+    records = [
+        trip(f"2024-12-10 {hour:02}", route=(place, 1)) for place in hours for hour in hours[place]
+    ]
     assert assert_settled(silver_of(records), 2).cluster_id.tolist() == [1, 1, 3, 3]
 
 
 def test_clusters_go_to_busy_types_rather_than_to_lone_trips(silver_of):
     day = [f"2024-12-10 {hour:02}" for hour in range(24)]
-    busy = [trip(t, route=(place, 1)) for place in range(8) for t in day * 4 + [day[place // 2]] * 40]
+    busy = [
+        trip(time, route=(place, 1))
+        for place in range(8)
+        for time in day * 4 + [day[place // 2]] * 40
+    ]
     lone = [trip(day[hour], route=(100 + hour, 1)) for hour in range(10, 16)]
     found = assert_settled(silver_of(busy + lone), 4)
     assert found.cluster_id.tolist()[:8] == [0, 0, 2, 2, 4, 4, 6, 6]
@@ -181,7 +192,8 @@ def test_the_forecast_beats_last_week_without_seeing_the_future(medium_silver):
     assert (rows.actual_trips == counted(rows.hour_start)).all()
     week = pd.Timedelta(weeks=1)
     baseline = counted(start - week + (rows.hour_start - start) % week)
-    errors = [((guess - rows.actual_trips) ** 2).mean() for guess in (rows.forecast_trips, baseline)]
+    guesses = (rows.forecast_trips, baseline)
+    errors = [((guess - rows.actual_trips) ** 2).mean() for guess in guesses]
     assert errors[0] < 0.6 * errors[1]
 
     past = medium_silver.where(F.to_date("pickup_datetime") < FORECAST_START)
@@ -213,7 +225,8 @@ def test_synthetic_control_tells_a_planted_effect_from_the_season(silver_of, sep
     for day in pd.date_range("2024-10-01 12:00", "2025-03-31 12:00").to_pydatetime():
         demand = dice.randint(1, 3) + 2 * (day.year == 2024)
         records += [trip(day)] * demand * (5 if day.year == 2024 else 4)
-        records += [trip(day, route=(3, 4))] * demand + [trip(day, route=(4, 3))] * dice.randint(1, 9)
+        records += [trip(day, route=(3, 4))] * demand
+        records += [trip(day, route=(4, 3))] * dice.randint(1, 9)
         # Trips into the borough, or from a variant spelling of it, feel the fee too.
         records += [trip(day, route=(3, 1)), trip(day, route=(6, 3))] * (day.year == 2024)
     control = fit_synthetic_control(silver_of(records), separate_locations=separate_locations)
@@ -225,7 +238,10 @@ def test_synthetic_control_tells_a_planted_effect_from_the_season(silver_of, sep
 
 
 def test_the_prior_year_is_matched_by_weekday_up_to_the_last_day(silver_of):
-    winters = [*pd.date_range("2023-10-01", "2024-03-31"), *pd.date_range("2024-10-01", "2025-03-31")]
+    winters = [
+        *pd.date_range("2023-10-01", "2024-03-31"),
+        *pd.date_range("2024-10-01", "2025-03-31"),
+    ]
     records = [trip(day.to_pydatetime()) for day in winters for _ in range(1 + day.weekday())]
     gaps = fit_synthetic_control(silver_of(records)).daily_gaps().collect()
     assert [row.gap_trips for row in gaps] == pytest.approx([0] * 182, abs=1e-9)

@@ -20,7 +20,9 @@ from tests.made_up import trip
 @pytest.fixture
 def plan_of(configure):
     """The physical plan as text, with Spark's own broadcasts turned off."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 5000})
+    configure(
+        {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 5000}
+    )
 
     def explain(table) -> str:
         with redirect_stdout(io.StringIO()) as text:

@@ -73,7 +73,8 @@ def test_columns_and_types_may_drift_between_files(spark, tmp_path):
 def test_a_delivery_is_as_old_as_its_newest_part(spark, tmp_path):
     times = [datetime(2025, 3, 9, hour, 30) for hour in (2, 7)]
     for time in times:
-        path = land(tmp_path, "2025-02", [trip()], name=f"{file_name('2025-02')}/{time.hour}.parquet")
+        part = f"{file_name('2025-02')}/{time.hour}.parquet"
+        path = land(tmp_path, "2025-02", [trip()], name=part)
         os.utime(path, (0, time.replace(tzinfo=UTC).timestamp()))
     delivered = LandingFolder(spark, str(tmp_path)).deliveries()
     assert [row.delivered_at for row in delivered.collect()] == [max(times)] * 2

@@ -38,7 +38,8 @@ def test_replace_swaps_rows_and_schema_without_disturbing_a_reader(spark, table)
 @pytest.mark.parametrize("write", [Table.replace, Table.append])
 def test_a_write_that_fails_midway_changes_nothing(spark, table, write):
     table.replace(spark.range(3))
-    failing = spark.range(100, numPartitions=4).selectExpr("IF(id < 90, id, raise_error('x')) AS id")
+    rows = spark.range(100, numPartitions=4)
+    failing = rows.selectExpr("IF(id < 90, id, raise_error('x')) AS id")
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         write(table, failing)
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
@@ -75,7 +76,8 @@ def test_an_append_that_would_make_the_table_unreadable_is_refused(spark, table)
 
 def test_folders_are_swapped_and_read_by_any_value(spark, table):
     names = ["a", "a/b=c%41 ", "é*", None]
-    table.replace(small_table(spark, [(n, 1) for n in names], "name string, v int"), {"key": "name"})
+    older = small_table(spark, [(name, 1) for name in names], "name string, v int")
+    table.replace(older, {"key": "name"})
     untouched = table.read({"key": ["a"]}).inputFiles()
 
     newer = small_table(spark, [(name, 2) for name in names[1:]], "name string, v int")
@@ -83,6 +85,9 @@ def test_folders_are_swapped_and_read_by_any_value(spark, table):
     assert_same_rows(table.read(), [("a", 1), *((name, 2) for name in names[1:])])
     assert table.read({"key": ["a"]}).inputFiles() == untouched
     assert table.read({"key": []}).isEmpty()
+    swapped_out = [Path(folder).name for folder in table.unused_folders()]
+    assert len(swapped_out) == 3
+    assert "key=a" not in swapped_out
 
 
 def test_swapping_needs_a_layout_by_that_key(spark, table):
