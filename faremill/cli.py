@@ -76,7 +76,7 @@ class Commands:
             self._show(dashboard.for_display(name, report))
 
     def verify(self) -> bool:
-        """Rebuild everything and fail if it differs from what was published."""
+        """Fail unless the raw files still give the stored row counts and published reports."""
         result = verification.verify(self.lake, self.source)
         self._show(result.differences)
         return result.ok

@@ -59,6 +59,11 @@ def merge_totals(totals: DataFrame) -> DataFrame:
     return groups.agg(F.sum("trips").alias("trips"), *tallies)
 
 
+def trips_in_totals() -> Column:
+    """Aggregate: how many trips the totals were made from."""
+    return F.expr("coalesce(sum(IF(grain = 'hour', trips, 0)), 0)")
+
+
 def in_fee_borough(settings: Settings = DEFAULTS) -> Column:
     """Whether a trip was picked up in the fee's borough; case and white space matter."""
     return F.col("pickup_borough") == settings.fee_borough
@@ -164,5 +169,7 @@ def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def differing_rows(snapshot: DataFrame, rebuilt: DataFrame) -> DataFrame:
     """The whole rows found on one ``side`` only; a changed group therefore appears twice."""
-    vanished = snapshot.exceptAll(rebuilt).selectExpr("'snapshot' AS side", "*")
-    return vanished.unionByName(rebuilt.exceptAll(snapshot).selectExpr("'rebuilt' AS side", "*"))
+    old, new = snapshot.withColumn("_gain", F.lit(-1)), rebuilt.withColumn("_gain", F.lit(1))
+    rows = old.unionByName(new).groupBy(snapshot.columns).agg(F.sum("_gain").alias("_gain"))
+    side = F.expr("IF(_gain > 0, 'rebuilt', 'snapshot') AS side")
+    return rows.where("_gain != 0").select(side, *snapshot.columns)

@@ -45,6 +45,11 @@ def gathered_by_month(silver: DataFrame) -> DataFrame:
     return silver.where(at_home).union(strays)
 
 
+def totals_by_file(silver: DataFrame) -> DataFrame:
+    """Each source file's totals, gathered so that its folder does not get a part per task."""
+    return reports.report_totals(silver, [SOURCE_FILE]).hint("rebalance", SOURCE_FILE)
+
+
 def provenance(source: Table) -> dict[str, int]:
     """The notes for a table that is about to be built from ``source``."""
     return {BUILT_FROM: source.current().number}
@@ -86,8 +91,10 @@ def store_gold(
     lake: Lakehouse, silver: DataFrame, notes: dict[str, int] | None = None
 ) -> dict[str, int]:
     """Replace the four reports, and the totals that later updates start from."""
-    by, layout = ([SOURCE_FILE], BY_FILE) if lake.settings.incremental else ([], None)
-    lake.totals.replace(reports.report_totals(silver, by), layout)
+    if lake.settings.incremental:
+        lake.totals.replace(totals_by_file(silver), BY_FILE)
+    else:
+        lake.totals.replace(reports.report_totals(silver))
     return store_reports(lake, lake.totals.read(), REPORTS, notes)
 
 

@@ -91,7 +91,7 @@ def update_silver(lake: Lakehouse, changed: Sequence[str], trips: DataFrame) ->
 
 def update_gold(lake: Lakehouse, changed: Sequence[str], trips: DataFrame) -> dict[str, int]:
     """Count ``trips`` in place of the changed files' old trips. Returns each report's rows."""
-    totals, notes = reports.report_totals(trips, [SOURCE_FILE]), layers.provenance(lake.silver)
+    totals, notes = layers.totals_by_file(trips), layers.provenance(lake.silver)
     _stored(lake.totals).append(totals, instead_of={"file": changed})
     return layers.store_reports(lake, lake.totals.read(), reports.REPORTS, notes)
 

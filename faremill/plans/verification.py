@@ -9,9 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faremill.operators.reports import differing_rows, stack_reports
-from faremill.plans.layers import published_reports, stored_reports
-from faremill.plans.refresh import build_all
+from faremill.operators import cleaning, reports
+from faremill.plans.layers import published_reports
 from faremill.sources.lakehouse import Lakehouse
 from faremill.sources.raw import TripSource
 from faremill.sources.scratch import materialize_measured
@@ -42,18 +41,23 @@ class Verification:
 def verify(
     lake: Lakehouse, source: TripSource, expected_rows: Mapping[str, int] | None = None
 ) -> Verification:
-    """Rebuild all layers and compare them with the published snapshots, which stay unchanged.
+    """Work the reports out anew from the raw files and compare them with the published snapshots.
 
-    ``expected_rows`` gives the rows that ``bronze`` and ``silver`` should have. By default these
-    are the rows that they hold before the rebuild.
+    No check runs, so nothing under the root is replaced. ``expected_rows`` gives the rows that
+    ``bronze`` and ``silver`` should come to; by default, those that the stored layers hold.
     """
-    published = stack_reports(published_reports(lake))
+    published = reports.stack_reports(published_reports(lake))
     if expected_rows is None:
         earlier = {"bronze": lake.bronze, "silver": lake.silver}
         expected_rows = {name: t.read().count() for name, t in earlier.items() if t.exists()}
 
-    rebuilt = build_all(lake, source)
-    differences = differing_rows(published, stack_reports(stored_reports(lake)))
+    raw = source.trips()
+    silver = cleaning.silver_trips(raw, source.zones(), lake.settings)
+    totals, trips = materialize_measured(reports.report_totals(silver), reports.trips_in_totals())
+    gold = {name: spec.build(totals, lake.settings) for name, spec in reports.REPORTS.items()}
+    differences = reports.differing_rows(published, reports.stack_reports(gold))
+
+    rebuilt = {"bronze": raw.count(), "silver": trips}
     changed_counts = {
         name: (rows, rebuilt[name]) for name, rows in expected_rows.items() if rows != rebuilt[name]
     }

@@ -40,9 +40,9 @@ def lake_with_silver(spark: SparkSession, archive_dir: str) -> Lakehouse:
 
 
 def lake_with_snapshots(spark: SparkSession, archive_dir: str) -> Lakehouse:
-    """A fresh root that holds Silver, Gold and the published snapshots."""
-    lake = lake_with_silver(spark, archive_dir)
-    layers.build_gold(lake)
+    """A fresh root that holds Gold and its published snapshots, which need no other layer."""
+    lake = Lakehouse.scratch(spark)
+    layers.store_gold(lake, silver(spark, archive_dir))
     layers.export_gold(lake)
     return lake
 

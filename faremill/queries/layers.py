@@ -97,8 +97,9 @@ def gold_snapshot_serve(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def era_comparison(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The published headline figures of both eras side by side, with their change."""
-    lake = inputs.lake_with_silver(spark, archive_dir)
-    layers.build_report(lake, reports.IMPACT)
+    lake = Lakehouse.scratch(spark)
+    totals = reports.report_totals(inputs.silver(spark, archive_dir))
+    layers.store_reports(lake, totals, [reports.IMPACT])
     lake.snapshots.publish(reports.IMPACT, lake.gold(reports.IMPACT).read())
     return dashboard.era_comparison(lake.snapshots.read(reports.IMPACT))
 

@@ -64,11 +64,11 @@ def late_file_refresh(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def gold_snapshot_diff(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The report rows in which a rebuild after the deliveries differs from what was published."""
-    archive = TripArchive(spark, archive_dir)
-    lake = inputs.lake_with_all_layers(archive)
-    layers.export_gold(lake)
+    archive, lake = TripArchive(spark, archive_dir), inputs.lake_with_snapshots(spark, archive_dir)
+    (trips,) = lake.totals.read().agg(reports.trips_in_totals()).first()
+    earlier_rows = {"bronze": archive.trips().count(), "silver": trips}
     updated = updates.WithDeliveries(archive, archive.deliveries())
-    return verification.verify(lake, updated).differences
+    return verification.verify(lake, updated, earlier_rows).differences
 
 
 def _cleaned_deliveries(archive: TripArchive) -> tuple[list[str], DataFrame]:

@@ -20,6 +20,8 @@ TUNING = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of Parquet holds some 50,000 trips, which is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # A task that writes to a few folders keeps them open instead of sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches for some hundred locations fit in memory; the default sorts beyond 128 groups.

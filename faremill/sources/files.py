@@ -71,6 +71,7 @@ def publish_file(spark: SparkSession, finished: str, target: str) -> None:
     """Give a finished file its public name, so that readers never open a partial one."""
     system, source = _locate(spark, finished)
     _, destination = _locate(spark, target)
+    system.mkdirs(destination.getParent())
     rename = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE

@@ -52,15 +52,15 @@ def widening_union(parts: Sequence[DataFrame]) -> DataFrame:
 def stream_files(
     spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream over the named files or sub-folders, with the columns of all of them.
+    """A stream over the named files or sub-folders, with all their columns and widest types.
 
     A stream's schema is fixed when it starts. It is therefore held to the names whose schemas were
     read: a file that lands meanwhile waits for the next start rather than lose a new column.
     """
     choices = ",".join(files.literal(name).replace(",", r"\,") for name in names)
     pattern = files.child(files.literal(folder), "{" + choices + "}")
-    schema = spark.read.option("mergeSchema", True).parquet(pattern).schema
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    scans = compatible_scans(spark, [files.child(folder, name) for name in names])
+    reader = spark.readStream.schema(widening_union(scans).schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

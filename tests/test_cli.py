@@ -27,7 +27,7 @@ def test_refresh_signals_a_blocking_failure_and_stores_its_report(lake, capsys):
 def test_single_layers_through_to_the_dashboard(lake, capsys, tmp_path):
     assert main(["dashboard", lake.root]) == MISSING_INPUT
     assert main(["build", lake.root, "silver"]) == MISSING_INPUT
-    for layer in ("bronze", "silver", "gold"):
+    for layer in ("bronze", "bronze", "silver", "gold"):
         assert main(["build", lake.root, layer]) == 0
     for command in ("quarantine", "export", "dashboard", "verify", "status"):
         assert main([command, lake.root]) == 0

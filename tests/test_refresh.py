@@ -97,3 +97,4 @@ def test_verification_notices_changed_reports_and_changed_counts(lake):
     assert (result.ok, result.changed_counts) == (False, {})
     tips = result.differences.select("side", "avg_tip").collect()
     assert sorted(tips) == [("rebuilt", 4.0), ("snapshot", 3.0)]
+    assert set(versions(lake).values()) == {1}

@@ -69,6 +69,13 @@ def test_bronze_gets_every_row_once(empty_lake, run_roughly):
     assert bronze.where("_ingested_at IS NULL").isEmpty()
 
 
+def test_a_stream_goes_on_after_a_column_has_widened(empty_lake):
+    for month, riders in (("2023-12", 2), ("2024-12", 1.5)):
+        land(empty_lake.landing.path, month, [trip(passenger_count=riders)])
+        bronze = streamed.stream_bronze(empty_lake, empty_lake.landing.stream())
+    assert_same_rows(bronze.read().select("passenger_count", "rate_code"), [(2.0, None), (1.5, 1)])
+
+
 def test_every_row_goes_to_silver_or_to_quarantine(empty_lake, run_roughly, zones):
     silver = run_roughly(streamed.stream_silver, zones)
     raw = empty_lake.landing.trips()
