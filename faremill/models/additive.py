@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.numbers import doubles
+from faremill.models.bursts import without_bursts
 from faremill.sources.scratch import materialize_measured
 
 # The ridge penalty, in trips: a level seen less often than this keeps an effect near 0.
@@ -56,7 +57,8 @@ def fit_mean(rows: DataFrame, factors: Sequence[Factor], outcome: Column) -> Col
     cells = rows.groupBy(_levels(factors)).agg(
         F.count("*").alias("weight"), F.avg(outcome).alias("label")
     )
-    return _fit(cells, factors, LinearRegression(solver="normal"))
+    steady = cells.withColumn("weight", without_bursts("weight", series=cells.columns[0]))
+    return _fit(steady, factors, LinearRegression(solver="normal"))
 
 
 def fit_probability(rows: DataFrame, factors: Sequence[Factor], outcome: Column) -> Column:

@@ -1,0 +1,25 @@
+"""Keeping a few huge counts, such as one record resent endlessly, from steering a model."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, Window
+from pyspark.sql import functions as F
+
+# A peak that a series reaches this often belongs to it.
+RECURRENCES = 5
+# The peak that is assumed for a series too short to show one.
+ASSUMED_PEAK = 10
+BURST_FACTOR = 3
+
+
+def without_bursts(count: str, series: str) -> Column:
+    """The count, or its series' median if it lies far above that series' recurring peak.
+
+    Rows must be totals, such as trips per hour, so that a series is short. This is for what a model
+    learns from; reported counts are never changed.
+    """
+    largest_first = Window.partitionBy(series).orderBy(F.desc(count))
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    peak = F.coalesce(F.nth_value(count, RECURRENCES).over(whole), F.lit(ASSUMED_PEAK))
+    usual = F.least(F.percentile(count, 0.5).over(Window.partitionBy(series)), peak)
+    return F.when(F.col(count) > BURST_FACTOR * peak, usual).otherwise(F.col(count))

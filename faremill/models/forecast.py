@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.clock import HOURS_PER_WEEK, wall_clock
+from faremill.models.bursts import without_bursts
 from faremill.sources.scratch import materialize
 
 LOCATION = "pickup_location_id"
@@ -44,7 +45,8 @@ def _typical_week(history: DataFrame) -> DataFrame:
     share of the hour of day, times the share of the weekday at that hour. Older weeks fade, and
     the last two shares lean on the city's where a location has few trips.
     """
-    aged = history.selectExpr(
+    steady = history.withColumn("count", without_bursts("count", LOCATION))
+    aged = steady.selectExpr(
         LOCATION,
         "count",
         f"pmod(ahead, {HOURS_PER_WEEK}) AS hour",

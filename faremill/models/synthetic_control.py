@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from faremill.columns import ERA
 from faremill.functions.clock import era_of, picked_up_between, year_before
+from faremill.models.bursts import without_bursts
 from faremill.operators.ranks import top_k
 from faremill.operators.reports import in_fee_borough
 from faremill.session import small_table
@@ -34,7 +35,8 @@ class SyntheticControl:
     """A fitted blend.
 
     Attributes:
-        panel: The trips of each ``series`` on each ``pickup_date``.
+        panel: The ``trips`` of each ``series`` on each ``pickup_date``, and the ``steady_trips``,
+            without bursts, that are blended.
         donors: Each ``donor`` with its ``weight``, its ``trips_before`` the fee and the ``scale``
             that brings it to the borough's level.
         settings: The dates that it was fitted for.
@@ -61,7 +63,7 @@ class SyntheticControl:
         days = calendar.join(weighted, "pickup_date", "left").groupBy("pickup_date", era.alias(ERA))
         compared = days.agg(
             F.expr(f"sum(IF(series = '{TARGET}', trips, 0)) AS actual_trips"),
-            F.expr(f"coalesce(sum(trips * scale * weight), {quiet_day}) AS synthetic_trips"),
+            F.expr(f"coalesce(sum(steady_trips * scale * weight), {quiet_day}) AS synthetic_trips"),
         ).withColumn("gap_trips", F.expr("actual_trips - synthetic_trips"))
         so_far = Window.partitionBy(ERA).orderBy("pickup_date")
         return compared.withColumn("cumulative_gap", F.sum("gap_trips").over(so_far))
@@ -78,7 +80,7 @@ def fit_synthetic_control(
     """
     panel = materialize(_panel(silver, settings, separate_locations))
     fitted = panel.where(F.col("pickup_date") < settings.fee_start).toPandas()
-    table = fitted.pivot(index="pickup_date", columns="series", values="trips").fillna(0)
+    table = fitted.pivot(index="pickup_date", columns="series", values="steady_trips").fillna(0)
     rows = []
     if TARGET in table and len(table.columns) > 1:
         target = table.pop(TARGET).to_numpy(float)
@@ -146,4 +148,5 @@ def _panel(silver: DataFrame, settings: Settings, separate_locations: int) -> Da
         .unionByName(locations)
     )
     in_study = series.where((day >= start) & (day < end))
-    return in_study.groupBy("series", "pickup_date").agg(F.sum("trips").alias("trips"))
+    days = in_study.groupBy("series", "pickup_date").agg(F.sum("trips").alias("trips"))
+    return days.withColumn("steady_trips", without_bursts("trips", "series"))

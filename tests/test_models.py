@@ -211,6 +211,25 @@ def test_the_forecast_repeats_a_steady_week_and_survives_ancient_strays(silver_o
     assert [row.forecast_trips for row in alone.collect()] == [0.0] * 168
 
 
+@pytest.mark.parametrize("location", [1, 10**9], ids=["known location", "new location"])
+def test_a_flood_of_copies_hardly_moves_the_models(medium_silver, silver_of, location):
+    resent = silver_of([trip("2024-12-10 08:30", minutes=1400)])
+    copies = resent.withColumn("copy", F.explode(F.expr("sequence(1, 15000)"))).drop("copy")
+    flooded = medium_silver.union(copies.withColumn("pickup_location_id", F.lit(location)))
+
+    def figures(silver) -> list[float]:
+        hours = forecast.forecast_demand(silver, FORECAST_START)
+        durations = counterfactual.durations_without_fee(silver)
+        days = fit_synthetic_control(silver).daily_gaps()
+        return [
+            hours.selectExpr("avg(pow(forecast_trips - actual_trips, 2))").first()[0],
+            durations.selectExpr("avg(abs(predicted_min - trip_duration_min))").first()[0],
+            days.selectExpr("sum(synthetic_trips)").first()[0],
+        ]
+
+    assert figures(flooded) == pytest.approx(figures(medium_silver), rel=0.1)
+
+
 def test_simplex_weights_recover_a_blend_and_stay_on_the_simplex():
     donors = np.random.default_rng(0).uniform(50, 150, (90, 6))
     blend = np.array([0.5, 0.3, 0.2, 0, 0, 0])
