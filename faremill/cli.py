@@ -88,7 +88,11 @@ class Commands:
         delivered = inbox.deliveries()
         verdicts = materialize(deliveries.quality_gate(delivered, zones, settings))
         self._show(verdicts)
-        updates.update_all(self.lake, deliveries.accepted_rows(delivered, verdicts), zones)
+        accepted = deliveries.accepted_rows(delivered, verdicts)
+        if self.options.dry_run:
+            self._show(deliveries.changed_records(self.lake.bronze.read(), accepted))
+        else:
+            updates.update_all(self.lake, accepted, zones)
         return verdicts.where("verdict = 'blocked'").isEmpty()
 
     def stream(self) -> None:
@@ -165,7 +169,11 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.status,
     ):
         add(plain)
-    add(Commands.update).add_argument("inbox", help="the folder with the delivered monthly files")
+    update = add(Commands.update)
+    update.add_argument("inbox", help="the folder with the delivered monthly files")
+    update.add_argument(
+        "--dry-run", action="store_true", help="only show the verdicts and what re-issues change"
+    )
     stream, study, sql = add(Commands.stream), add(Commands.study), add(Commands.sql)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int)

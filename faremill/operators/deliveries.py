@@ -12,7 +12,7 @@ from faremill.functions.file_names import is_monthly_file
 from faremill.functions.numbers import share
 from faremill.functions.validity import is_valid
 from faremill.operators.cleaning import with_duration
-from faremill.operators.joins import as_lookup
+from faremill.operators.joins import as_lookup, scan_filter
 from faremill.settings import DEFAULTS, Settings
 from faremill.sources.parquet import widening_union
 
@@ -43,13 +43,16 @@ def changed_records(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The records whose number of copies differs between a file and its latest re-issue.
 
     Trips have no key, so an edit shows as one record that went and one that came. Only the rows of
-    re-issued files are shuffled, once.
+    re-issued files are read in full, and they are shuffled once.
     """
     known = raw.select(SOURCE_FILE).distinct()
     reissued = as_lookup(latest_versions(deliveries).join(known, SOURCE_FILE))
-    new = rows_of(deliveries, reissued).withColumn("_is_new", F.lit(True))
-    old = raw.join(reissued, SOURCE_FILE, "left_semi").withColumn("_is_new", F.lit(False))
-    both = widening_union([new, old])
+    wanted = scan_filter(reissued, SOURCE_FILE)
+    new = rows_of(deliveries.where(wanted), reissued)
+    old = raw.where(wanted).join(reissued, SOURCE_FILE, "left_semi")
+    both = widening_union(
+        [new.withColumn("_is_new", F.lit(True)), old.withColumn("_is_new", F.lit(False))]
+    )
     record = map(quoted, record_names(both.drop("_is_new")))
     copies = both.groupBy(F.col(SOURCE_FILE).alias("source_file"), *record).agg(
         F.expr("count_if(NOT _is_new) AS old_copies"), F.expr("count_if(_is_new) AS new_copies")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.columns import ERA, quoted
@@ -13,6 +13,7 @@ from faremill.sources.scratch import materialize
 MAX_BROADCAST_BYTES = 64 * 2**20
 # Files this many times smaller than the limit are not worth a job to measure them unpacked.
 COMPRESSION_ALLOWANCE = 100
+MAX_LISTED_KEYS = 200
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -36,6 +37,15 @@ def as_lookup(computed: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(computed))
 
 
+def scan_filter(lookup: DataFrame, key: str) -> Column:
+    """A condition that lets a scan skip what an equi-join with the lookup would drop anyway.
+
+    It lists the lookup's keys if they are few, and is simply true otherwise.
+    """
+    keys = [row[0] for row in lookup.select(key).take(MAX_LISTED_KEYS + 1)]
+    return F.col(key).isin(keys) if len(keys) <= MAX_LISTED_KEYS else F.lit(True)
+
+
 def join_by_era(rows: DataFrame, era_totals: DataFrame) -> DataFrame:
     """Attach an aggregate by era, which has two rows at most and so needs no size check."""
     return rows.join(F.broadcast(era_totals), ERA)

@@ -50,20 +50,20 @@ def _block_of(location: str, blocks: int) -> str:
 
 
 def flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_size: int = 1024
+    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_links: int = 500_000
 ) -> DataFrame:
     """Weighted PageRank: where a cab spends its time if it follows trip after trip.
 
-    This is block Jacobi iteration. Locations are hashed into blocks of about ``block_size``. In
-    each pass a join sums the flow between blocks, and a task then solves the flow within one block
-    exactly. A city that fits one block needs a single pass; otherwise passes end when they move
-    less than ``tolerance`` of the whole.
+    This is block Jacobi iteration. Locations are hashed into one block per ``block_links`` links.
+    In each pass a join sums the flow between blocks, and a task then settles the flow within one
+    block. With one block that is the answer; otherwise passes end when they move less than
+    ``tolerance`` of the whole.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    flows = materialize(_links(trips).groupBy(LINK).count())
-    locations, size = materialize_measured(_locations(flows), _largest_era())
-    blocks = max(1, math.ceil(size / block_size))
+    flows, links = materialize_measured(_links(trips).groupBy(LINK).count(), _largest_era())
+    locations = materialize(_locations(flows))
+    blocks = max(1, math.ceil(links / block_links))
 
     origins = locations.withColumnRenamed("location_id", "from_id")
     moves = flows.join(broadcast_if_small(origins), [ERA, "from_id"]).selectExpr(
@@ -106,9 +106,14 @@ def _walk(walker: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
 
     def settle(block: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
         position = pd.Index(block["location_id"]).get_indexer
-        balance = np.eye(len(block))
-        balance[position(inner["to_id"]), position(inner["from_id"])] -= inner["chance"].to_numpy()
-        return block.assign(mass=np.linalg.solve(balance, block["mass"]))
+        starts, ends = position(inner["from_id"]), position(inner["to_id"])
+        chance, from_outside = inner["chance"].to_numpy(), block["mass"].to_numpy()
+        earlier, mass = 0.0, from_outside
+        # Every step follows the flow one trip further, so masses only grow until they are exact.
+        while np.any(mass > earlier):
+            passed_on = np.bincount(ends, mass[starts] * chance, len(block))
+            earlier, mass = mass, from_outside + passed_on
+        return block.assign(mass=mass)
 
     within = moves.where("block = to_block").groupBy(ERA, "block")
     return inflow.groupBy(ERA, "block").cogroup(within).applyInPandas(settle, inflow.schema)

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -26,6 +27,9 @@ TUNING = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Sketches for some hundred locations fit in memory; the default sorts beyond 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Keep generated code between jobs, and share it with the session copies that streams run in.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 MAX_CONCURRENT_JOBS = 8
@@ -39,6 +43,19 @@ def start_session(
     return SparkSession.builder.appName(name).config(map=options).getOrCreate()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change SQL settings of the session for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few known rows, such as a run's outcome, that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -60,7 +60,8 @@ def stream_files(
     choices = ",".join(files.literal(name).replace(",", r"\,") for name in names)
     pattern = files.child(files.literal(folder), "{" + choices + "}")
     scans = compatible_scans(spark, [files.child(folder, name) for name in names])
-    reader = spark.readStream.schema(widening_union(scans).schema).option("maxFileAge", ANY_FILE_AGE)
+    schema = widening_union(scans).schema
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(pattern)

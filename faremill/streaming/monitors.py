@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 
 STRAYS = "stray_trips"
 BY_MONTH = {"month": "trunc(date(window_start), 'month')"}
+# Spark keeps a state store per shuffle partition; a few counters do not need thousands of them.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def stream_hourly_demand(lake: Lakehouse, raw: DataFrame, grace_days: int = 1) -> Table:
@@ -77,5 +79,5 @@ def stream_quality(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
     shares = deliveries.cleaning_yield(raw, zones, [SOURCE_FILE, "vendorid"])
     graded = shares.withColumn("status", deliveries.grade(lake.settings, "alarm", "ok"))
     status = graded.withColumnRenamed(SOURCE_FILE, "source_file")
-    drain(lake, "quality", status, store, output_mode="complete")
+    drain(lake, "quality", status, store, output_mode="complete", session_settings=SMALL_STATE)
     return table

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from faremill.session import configured
 from faremill.sources.lakehouse import Lakehouse
 from faremill.sources.tables import Table
 
@@ -51,19 +52,24 @@ def drain(
     stream: DataFrame,
     store: Callable[[Batch], None],
     output_mode: str = "append",
+    session_settings: Mapping[str, str] | None = None,
 ) -> None:
-    """Pass all that the named job has not yet seen to ``store``, batch by batch, and stop."""
+    """Pass all that the named job has not yet seen to ``store``, batch by batch, and stop.
+
+    ``session_settings`` apply to this stream alone: it takes a copy of the session when it starts.
+    """
 
     def handle(rows: DataFrame, number: int) -> None:
         store(Batch(rows, number, lake.spark.sparkContext.getLocalProperty(QUERY_ID)))
 
-    query = (
+    writer = (
         stream.writeStream.foreachBatch(handle)
         .outputMode(output_mode)
         .option("checkpointLocation", lake.progress(job))
         .trigger(availableNow=True)
-        .start()
     )
+    with configured(stream.sparkSession, session_settings or {}):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -41,10 +41,13 @@ def test_single_layers_through_to_the_dashboard(lake, capsys, tmp_path):
     assert "Queens" in capsys.readouterr().out
 
 
-def test_update_loads_good_deliveries_and_reports_blocked_ones(lake, tmp_path):
+def test_update_loads_good_deliveries_and_reports_blocked_ones(lake, tmp_path, capsys):
     assert main(["refresh", lake.root, "--incremental", *LENIENT]) == 0
     land(tmp_path / "inbox", "2025-01", [trip(AFTER)] * 4)
     land(tmp_path / "inbox", "2025-02", [trip(AFTER), trip(AFTER, fare_amount=0.0)])
+    assert main(["update", lake.root, str(tmp_path / "inbox"), "--dry-run"]) == FAILED
+    assert "2025-01-10 18:15:00" in capsys.readouterr().out
+    assert lake.silver.read().count() == 5
     assert main(["update", lake.root, str(tmp_path / "inbox")]) == FAILED
     assert lake.silver.read().count() == 3 + 4
 

@@ -66,7 +66,7 @@ def test_flow_rank_with_dead_ends_and_traps(silver_of):
 
 
 def test_flow_rank_converges_across_blocks(awkward_silver):
-    ranked = network.flow_rank(awkward_silver, block_size=6)
+    ranked = network.flow_rank(awkward_silver, block_links=50)
     assert_same_rows(ranked, dense_page_rank(awkward_silver))
 
 

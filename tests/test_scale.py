@@ -10,11 +10,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from faremill.operators import checks, cleaning, joins, ranks, reports
+from faremill.operators import checks, cleaning, deliveries, joins, ranks, reports
+from faremill.plans import layers
 from faremill.sources.raw import TripArchive
 from faremill.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.made_up import trip
+from tests.made_up import file_name, trip
 
 
 @pytest.fixture
@@ -52,6 +53,25 @@ def test_a_single_report_reads_only_its_own_rows_and_columns(awkward_silver, pla
     assert "EqualTo(pickup_borough,Manhattan)" in plan_of(reports.report(reports.IMPACT, silver))
 
 
+def test_comparing_a_reissue_skips_the_other_files(spark, small_archive, plan_of, monkeypatch):
+    archive = TripArchive(spark, small_archive)
+    changes = deliveries.changed_records(archive.trips(), archive.deliveries())
+    assert plan_of(changes).count(f"EqualTo(source_file,{file_name('2025-02')})") == 2
+
+    monkeypatch.setattr(joins, "MAX_LISTED_KEYS", 0)
+    assert_same_rows(deliveries.changed_records(archive.trips(), archive.deliveries()), changes)
+
+
+def test_only_strays_are_shuffled_for_the_layout_by_month(silver_of):
+    stray = trip("2024-10-05", source_file=file_name("2024-12"))
+    silver = materialize(silver_of([trip(), trip(), stray] * 40).repartition(4))
+    arranged = layers.gathered_by_month(silver.withColumn("read_by", F.spark_partition_id()))
+    placed = arranged.withColumn("written_by", F.spark_partition_id()).collect()
+    assert len(placed) == 120
+    assert all(row.read_by == row.written_by for row in placed if row.pickup_month.month == 12)
+    assert len({row.written_by for row in placed if row.pickup_month.month == 10}) == 1
+
+
 def test_the_six_silver_checks_share_one_scan(spark, awkward_silver, plan_of):
     plan = plan_of(checks.silver_checks(materialize(awkward_silver), spark.range(10)))
     assert plan.count("FileScan") == 1

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -112,7 +113,7 @@ def test_quality_status_counts_all_rows_so_far(empty_lake, run_roughly, zones):
     assert_same_rows(status.drop("status"), shares)
 
 
-def test_an_alarm_can_clear(empty_lake, zones):
+def test_an_alarm_can_clear(spark, empty_lake, zones):
     def status_after(part: str, records: list[dict]) -> str:
         land(empty_lake.landing.path, "2025-01", records, f"{file_name('2025-01')}/{part}.parquet")
         table = monitors.stream_quality(empty_lake, empty_lake.landing.stream(), zones)
@@ -120,6 +121,8 @@ def test_an_alarm_can_clear(empty_lake, zones):
 
     assert status_after("a", [trip(AFTER, fare_amount=0.0)]) == "alarm"
     assert status_after("b", [trip(AFTER)] * 9) == "ok"
+    state_stores = list(Path(empty_lake.progress("quality"), "state", "0").glob("[0-9]*"))
+    assert len(state_stores) < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_a_repeat_is_dropped_across_restarts_and_schemas(empty_lake, run_roughly):
