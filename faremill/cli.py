@@ -107,8 +107,10 @@ class Commands:
 
     def sql(self) -> None:
         """Run SQL over the stored tables, which are views under their own names."""
-        opened = views.open_views(self.lake.spark, **self.lake.stored_tables())
-        self._answer(opened.sql(self.options.query))
+        query, stored = self.options.query, self.lake.stored_tables()
+        # Opening a table lists all its files, so those that the query cannot mean stay closed.
+        mentioned = {name: table for name, table in stored.items() if name in query.lower()}
+        self._answer(views.open_views(self.lake.spark, **mentioned).sql(query))
 
     def status(self) -> None:
         """Print the size of each layer, and the folders that no table uses any more."""

@@ -14,6 +14,7 @@ from faremill.operators import checks
 from faremill.operators.reports import DEMAND, IMPACT, REPORTS
 from faremill.plans import layers
 from faremill.session import small_table
+from faremill.sources import files
 from faremill.sources.lakehouse import Lakehouse
 from faremill.sources.raw import TripSource
 
@@ -90,10 +91,12 @@ def refresh(lake: Lakehouse, source: TripSource, resume: bool = False) -> Refres
 
     The layer that failed stays stored, so that it can be examined; later layers stay as they were.
 
-    With ``resume``, a run that broke down is continued: Bronze is kept if it is stored, and so is
-    each layer that was built from the current version of the one before. Kept layers are checked
-    again, so resuming cannot get past a gate.
+    With ``resume``, a run that broke down is continued: Bronze is kept if that run completed it,
+    and so is each layer that was built from the current version of the one before. Kept layers are
+    checked again, so resuming cannot get past a gate.
     """
+    if not resume and _is_current(lake, "bronze"):
+        files.create_text(lake.spark, _outdated_mark(lake), "")
     result = RefreshResult()
     for layer in LAYERS:
         if not (resume and _is_current(lake, layer)):
@@ -116,9 +119,14 @@ def record(lake: Lakehouse, result: RefreshResult) -> None:
     lake.check_history.append(report.coalesce(1))
 
 
+def _outdated_mark(lake: Lakehouse) -> str:
+    """The file that says that a refresh has set out to replace the Bronze that is stored now."""
+    return files.child(lake.progress("refresh"), f"outdated-bronze-{lake.bronze.current().number}")
+
+
 def _is_current(lake: Lakehouse, layer: str) -> bool:
     if layer == "bronze":
-        return lake.bronze.exists()
+        return lake.bronze.exists() and not files.exists(lake.spark, _outdated_mark(lake))
     source = lake.bronze if layer == "silver" else lake.silver
     tables = [lake.silver] if layer == "silver" else map(lake.gold, REPORTS)
     version = source.current().number

@@ -82,6 +82,18 @@ def test_resuming_rebuilds_only_what_the_broken_run_left_stale(lake, monkeypatch
     assert refresh(lake, lake.landing, resume=True).built == {}
 
 
+def test_resuming_does_not_settle_for_the_bronze_that_a_broken_run_was_replacing(lake, monkeypatch):
+    layers.ingest_bronze(lake, lake.landing.trips())
+    land(lake.landing.path, "2025-02", [trip("2025-02-01")])
+    failure = F.raise_error("disk full").cast("int")
+    with monkeypatch.context() as patch:
+        patch.setattr(layers, "with_load_time", lambda raw: raw.withColumn("x", failure))
+        for _ in range(2):
+            with pytest.raises(Exception, match="disk full"):
+                refresh(lake, lake.landing)
+    assert refresh(lake, lake.landing, resume=True).built == {"bronze": 11, "silver": 6, "gold": 10}
+
+
 def test_verification_notices_changed_reports_and_changed_counts(lake):
     build_all(lake, lake.landing)
     layers.export_gold(lake)
