@@ -110,3 +110,13 @@ def test_running_totals_spread_a_hot_group_over_tasks(spark, as_if_huge):
     assert_same_rows(totals, expected)
     tasks = totals.withColumn("task", F.spark_partition_id()).where("k IS NULL AND n_so_far >= 0")
     assert max(count for _, count in tasks.groupBy("task").count().collect()) < 3200 / 2
+
+
+def test_running_totals_keep_their_ranges_when_shuffle_output_is_lost(spark, as_if_huge):
+    rows = spark.range(50_000).selectExpr("0 AS k", "id", "1L AS n")
+    totals = ranks.running_totals(rows, ["k"], "id", ["n"])
+    shuffles = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    only_executor = spark.sparkContext._jsc.sc().env().executorId()
+    for _ in range(2):
+        assert sorted(row.n_so_far - row.id for row in totals.collect()) == [1] * 50_000
+        shuffles.removeOutputsOnExecutor(only_executor)
