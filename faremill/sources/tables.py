@@ -28,6 +28,8 @@ Layout = Mapping[str, str]
 Selection = Mapping[str, Collection]
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# Folders are named by_<key>=<value>, so that a key cannot collide with a column called "file".
+KEY_PREFIX = "by_"
 
 
 @dataclass(frozen=True)
@@ -49,7 +51,8 @@ class Version:
         }
 
         def selected(folder: str) -> bool:
-            keys = dict(part.split("=", 1) for part in folder.split("/")[1:])
+            parts = folder.split("/")[1:]
+            keys = dict(part.removeprefix(KEY_PREFIX).split("=", 1) for part in parts)
             return all(unquote(keys[key]) in values for key, values in wanted.items())
 
         return {
@@ -156,9 +159,10 @@ class Table:
         folders = [files.unique_name("write")]
         observation = Observation()
         counted = rows.observe(observation, F.expr("count(*) AS rows"))
-        keyed = counted.selectExpr("*", *(f"{value} AS {key}" for key, value in layout.items()))
-        keyed.write.parquet(self._data(folders[0]), partitionBy=list(layout) or None)
-        for key in layout:
+        keys = {KEY_PREFIX + key: value for key, value in layout.items()}
+        keyed = counted.selectExpr("*", *(f"{value} AS {key}" for key, value in keys.items()))
+        keyed.write.parquet(self._data(folders[0]), partitionBy=list(keys) or None)
+        for key in keys:
             folders = [
                 files.child(folder, name)
                 for folder in folders

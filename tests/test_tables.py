@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import permutations
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -87,7 +88,13 @@ def test_folders_are_swapped_and_read_by_any_value(spark, table):
     assert table.read({"key": []}).isEmpty()
     swapped_out = [Path(folder).name for folder in table.unused_folders()]
     assert len(swapped_out) == 3
-    assert "key=a" not in swapped_out
+    assert "by_key=a" not in swapped_out
+    assert "by_key=a" in unquote(untouched[0])
+
+
+def test_a_column_may_have_the_name_of_a_folder_key(spark, table):
+    table.replace(spark.range(2).selectExpr("id", "'raw' AS file"), {"file": "id"})
+    assert_same_rows(table.read({"file": [1]}), [(1, "raw")])
 
 
 def test_swapping_needs_a_layout_by_that_key(spark, table):
