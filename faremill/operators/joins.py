@@ -22,11 +22,16 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     A larger one gets no hint: the join then shuffles, and adaptive execution splits the partitions
     of hot keys.
     """
+    return F.broadcast(stored) if fits_broadcast(stored) else stored
+
+
+def fits_broadcast(stored: DataFrame, share: float = 1.0) -> bool:
+    """Whether a flat, stored table takes at most that share of :data:`MAX_BROADCAST_BYTES`."""
+    limit = MAX_BROADCAST_BYTES * share
     on_disk = int(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if on_disk > MAX_BROADCAST_BYTES:
-        return stored
-    tiny = on_disk * COMPRESSION_ALLOWANCE <= MAX_BROADCAST_BYTES
-    return F.broadcast(stored) if tiny or _unpacked_bytes(stored) <= MAX_BROADCAST_BYTES else stored
+    if on_disk > limit:
+        return False
+    return on_disk * COMPRESSION_ALLOWANCE <= limit or _unpacked_bytes(stored) <= limit
 
 
 def as_lookup(computed: DataFrame) -> DataFrame:

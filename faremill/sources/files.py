@@ -8,6 +8,8 @@ import uuid
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_transient_folders: set[str] = set()
+
 
 def child(folder: str, *names: str) -> str:
     """A path below the folder."""
@@ -85,9 +87,18 @@ def make_transient_folder(spark: SparkSession, parent: str) -> str:
     system, location = _locate(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _transient_folders.add(folder)
     return folder
 
 
+def remove_transient_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder early; any that this process has not made itself raises ``KeyError``."""
+    _transient_folders.remove(folder)
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def _hadoop(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 

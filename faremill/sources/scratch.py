@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,30 +14,69 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir``, removed when the application ends."""
+    """A new, empty folder under ``spark.checkpoint.dir``, removed when the application ends.
+
+    Only a local master may leave the setting out; it then uses the machine's temporary folder.
+    """
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-        shared = tempfile.mkdtemp(prefix="faremill-")
-        spark.sparkContext.setCheckpointDir(shared)
+        shared = Path(tempfile.gettempdir()).as_uri()
     return files.make_transient_folder(spark, shared)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and continue from the stored copy.
+    """Compute the rows once and continue from the stored copy, which lasts as the application does.
 
     This cuts lineage as ``checkpoint()`` does, but the copy is columnar and the optimizer sees its
     real size instead of an estimate that compounds with every pass of a loop.
     """
-    spark = rows.sparkSession
-    folder = files.child(scratch_folder(spark), "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(files.literal(folder))
+    return Workspace().store(rows)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     """:func:`materialize`, plus the value of one aggregate taken during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("value")))
-    return stored, observation.get["value"]
+    return Workspace().store_measured(rows, measure)
+
+
+class Workspace:
+    """Stored copies that only one job needs; leaving its ``with`` block deletes them.
+
+    It can delete nothing but the folders that it has made itself.
+    """
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and continue from the stored copy."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        path = files.child(folder, "rows")
+        rows.write.parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(files.literal(path))
+        self._folders[stored] = folder
+        return stored
+
+    def store_measured(self, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+        """:meth:`store`, plus the value of one aggregate taken during the same pass."""
+        observation = Observation()
+        stored = self.store(rows.observe(observation, measure.alias("value")))
+        return stored, observation.get["value"]
+
+    def release(self, *copies: DataFrame) -> None:
+        """Delete copies that nothing will read again, such as the last pass of a loop."""
+        for stored in copies:
+            files.remove_transient_folder(stored.sparkSession, self._folders.pop(stored))
+
+    def keep(self, stored: DataFrame) -> DataFrame:
+        """Let a copy outlive the ``with`` block, because the job's result reads it."""
+        del self._folders[stored]
+        return stored
