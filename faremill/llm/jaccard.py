@@ -76,7 +76,7 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """
     depths = forest.depths()
     sketch = portionwise(
-        partial(_sketches, size=forest.shingle_words, digits=forest.trees * depths[0]),
+        partial(sketches, size=forest.shingle_words, digits=forest.trees * depths[0]),
         "signature binary, bytes long",
     )
     shingle_sets = portionwise(lambda t: shingles(t, forest.shingle_words).to_binary(), "binary")
@@ -173,7 +173,7 @@ def _digest() -> Column:
     return F.unhex(F.md5("text"))
 
 
-def _sketches(texts: pa.Array, size: int, digits: int) -> pa.StructArray:
+def sketches(texts: pa.Array, size: int, digits: int) -> pa.StructArray:
     """Each text's min-hash signature, and the bytes that its shingles take."""
     grams = words.gram_hashes(words.word_hashes(texts, words.BETWEEN_SPACES), size)
     filled = np.flatnonzero(grams.lengths)

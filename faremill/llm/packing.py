@@ -78,7 +78,7 @@ def pack(
         line = line.agg(F.min("route").alias("route"), F.sum("size").alias("size"))
         line = with_sum_before(work, line, ["route", "key"], "size")
         places = work.keep(work.store(line.select("key", "before")))
-    rarity = np.log1p((corpus.documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+    rarity = rarities(holders, corpus.documents)
     mean_words = max(corpus.words or 0, 1) / max(corpus.documents, 1)
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,11 +140,14 @@ class InvertedIndex:
         return np.where(self.used, -1.0, np.bincount(docs, weights, len(self.used)))
 
     def take_neighbours(self, seed: int) -> Iterator[int]:
-        """The unused documents, best first; each is used up once it has been handed out."""
-        scores = self.scores(seed)
-        while self.unused:
+        """The unused documents that share a term with the seed, best first, then a new seed.
+
+        Each is used up once it has been handed out.
+        """
+        scores, related = self.scores(seed), True
+        while self.unused and related:
             best = int(scores.argmax())
-            scores[best] = -1
+            related, scores[best] = scores[best] > 0, -1
             yield self.take(best)
 
     def take(self, doc: int) -> int:
@@ -173,6 +176,11 @@ def fill_order(index: InvertedIndex, lengths: list[int], window: int) -> list[in
     return order
 
 
+def rarities(holders: np.ndarray, documents: int) -> np.ndarray:
+    """BM25's inverse document frequency of terms that so many of all documents hold."""
+    return np.log1p((documents - holders + 0.5) / (holders + 0.5)).astype(np.float32)
+
+
 def term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The distinct terms of each text, which are its words in lower case, and their counts."""
     found = words.word_hashes(texts, words.WORDS_ONLY)

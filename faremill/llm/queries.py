@@ -33,6 +33,47 @@ FOLDS = 5
 SHARDS = 24
 QUERY_STRIDE = 20
 
+# What two of the queries return, by brute force in DuckDB's SQL; the tests hold them to it.
+HAMMING_NEIGHBOURS_SQL = f"""
+WITH codes AS (
+    SELECT vec_id, list_transform(embedding, lambda x: IF(x > 0, 1.0, -1.0)::DOUBLE) AS signs
+    FROM embeddings
+    WHERE len(embedding) > 0 AND list_filter(embedding, lambda x: x IS NULL OR isnan(x)) = []
+),
+distances AS (
+    SELECT asked.vec_id AS query_id, codes.vec_id,
+        ((len(codes.signs) - list_dot_product(asked.signs, codes.signs)) / 2)::BIGINT AS distance
+    FROM codes AS asked JOIN codes ON len(asked.signs) = len(codes.signs)
+    WHERE asked.vec_id % {QUERY_STRIDE} = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY distance, vec_id))::INT AS rank,
+    vec_id, distance
+FROM distances
+QUALIFY rank <= 10
+"""
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, embedding::DOUBLE[] AS vector
+    FROM embeddings
+    WHERE list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x)) = []
+        AND list_filter(embedding, lambda x: x <> 0) <> []
+),
+links AS (
+    SELECT a.vec_id, b.vec_id AS other
+    FROM usable AS a JOIN usable AS b ON a.label = b.label AND a.vec_id <> b.vec_id
+    WHERE IF(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.98
+),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM embeddings
+    UNION
+    SELECT links.vec_id, reached.other FROM links JOIN reached ON reached.vec_id = links.other
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.vec_id = reached.vec_id) AS n_links,
+    min(other) AS component_id, vec_id = min(other) AS kept
+FROM reached
+GROUP BY vec_id
+"""
+
 
 def read_table(spark: SparkSession, corpus_dir: str, name: str) -> DataFrame:
     """One table of a corpus folder."""
