@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.columns import ROUTE
@@ -16,6 +16,8 @@ from faremill.sources.scratch import materialize
 PEERS = {
     "route": """IF(pickup_location_id IS NULL OR dropoff_location_id IS NULL, NULL,
                    xxhash64(pickup_location_id, dropoff_location_id))""",
+    "boroughs": """IF(pickup_borough IS NULL OR dropoff_borough IS NULL, NULL,
+                      xxhash64(pickup_borough, dropoff_borough))""",
     "distance": "floor(6 * ln(trip_distance))",
     "meter": "floor(6 * ln(trip_distance)) * 100 + floor(2 * ln(trip_duration_min))",
     "payment": "coalesce(payment_type, -1)",
@@ -24,20 +26,25 @@ PEERS = {
 
 @dataclass(frozen=True)
 class Signal:
-    """A value that should be about the same among peers, and the least spread to allow it."""
+    """A value that should be about the same among peers, and the least spread to allow it.
+
+    Where the peers are few, it leans on the signal ``coarser``, which must be listed before it.
+    """
 
     value: str
     peers: str
     min_spread: float
+    coarser: str | None = None
 
 
 _ITEMISED = ("tip_amount", "tolls_amount", "congestion_surcharge", "cbd_congestion_fee")
 SIGNALS = {
-    "route_distance": Signal("ln(trip_distance)", "route", 0.2),
+    "borough_distance": Signal("ln(trip_distance)", "boroughs", 0.2),
+    "route_distance": Signal("ln(trip_distance)", "route", 0.2, "borough_distance"),
     "pace": Signal("ln(trip_duration_min + 1)", "distance", 0.25),
-    "route_fare": Signal("ln(fare_amount)", "route", 0.15),
-    "meter_fare": Signal("ln(fare_amount)", "meter", 0.15),
     "distance_fare": Signal("ln(fare_amount)", "distance", 0.15),
+    "meter_fare": Signal("ln(fare_amount)", "meter", 0.15, "distance_fare"),
+    "route_fare": Signal("ln(fare_amount)", "route", 0.15, "meter_fare"),
     "duration_distance": Signal("ln(trip_distance) - ln(trip_duration_min)", "payment", 0.4),
     "tip": Signal("tip_amount / greatest(fare_amount, 10)", "payment", 0.15),
     "total": Signal(f"total_amount - fare_amount - {' - '.join(_ITEMISED)}", "payment", 1.0),
@@ -45,11 +52,11 @@ SIGNALS = {
 # Reason -> its score, from the signals' deviations. Flat fares are unusual for their distance and
 # detours for their route, so a fare counts only as far as it is unusual for both.
 REASONS = {
-    "distance": "route_distance",
-    "speed": "greatest(pace, duration_distance)",
-    "fare": "least(route_fare, coalesce(meter_fare, distance_fare))",
-    "tip": "IF(tip_amount < 0, double('inf'), tip)",
-    "total": "total",
+    "distance": "{route_distance}",
+    "speed": "greatest({pace}, {duration_distance})",
+    "fare": "least({route_fare}, {meter_fare})",
+    "tip": "IF(tip_amount < 0, double('inf'), {tip})",
+    "total": "{total}",
 }
 SHOWN_COLUMNS = (
     "vendor_id",
@@ -63,20 +70,23 @@ SHOWN_COLUMNS = (
     "tip_amount",
     "total_amount",
 )
-MIN_PEERS = 8
-MAX_SCORE = 1000.0
+# With this many peers beside the trip itself, its group counts as much as the coarser signal.
+PRIOR_PEERS = 2
+IMPOSSIBLE_SCORE = 1000.0
 STEPS_PER_SPREAD = 10
-# The quartiles of a normal distribution lie this many standard deviations apart.
-QUARTILE_SPAN = 1.349
+# The 34th and 66th percentiles of a normal distribution lie this many standard deviations apart.
+# Unlike quartiles, they are not moved by one odd trip among three.
+MIDDLE_SPAN = 0.825
 
 
 def anomaly_scores(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
     """Every trip with an ``anomaly_score``, its ``main_reason`` and whether it ``is_anomaly``.
 
     The score is the trip's largest deviation from the median of its peers, in robust standard
-    deviations; medians and quartiles are not dragged along by the anomalies themselves. Peer groups
-    too small to judge by give no deviation. A negative tip or an amount that is not a number needs
-    no peers and gets :data:`MAX_SCORE`.
+    deviations and without an upper limit; percentiles are not dragged along by the anomalies
+    themselves. Every peer group counts, by its size: a rare route leans on its pair of boroughs.
+    A negative tip or an amount that is not finite needs no peers and gets
+    :data:`IMPOSSIBLE_SCORE`.
     """
     measured = silver.selectExpr(
         "*",
@@ -87,14 +97,14 @@ def anomaly_scores(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
     for kind in PEERS:
         measured = measured.join(_norms_of(kind, norms), f"{kind}_peers", "left")
 
-    deviations = measured.withColumns({name: _deviation(name) for name in SIGNALS})
+    deviations = {name: _deviation(name) for name in SIGNALS}
     # As a lambda, this step is compiled apart from the joins. Together they would make a method
     # so long that the JVM only interprets it, which is several times slower.
     scores = F.transform(
-        F.array(*map(F.expr, REASONS.values())),
-        lambda score: F.least(F.coalesce(score, F.lit(0.0)), F.lit(MAX_SCORE)),
+        F.array(*(F.expr(score.format(**deviations)) for score in REASONS.values())),
+        lambda score: F.when(score < float("inf"), score).otherwise(IMPOSSIBLE_SCORE),
     )
-    scored = deviations.select(*SHOWN_COLUMNS, scores.alias("scores"))
+    scored = measured.select(*SHOWN_COLUMNS, scores.alias("scores"))
     top = F.array_max("scores")
     reason = F.lit(list(REASONS))[F.array_position("scores", top) - 1]
     return scored.select(
@@ -106,7 +116,7 @@ def anomaly_scores(silver: DataFrame, threshold: float = 6.0) -> DataFrame:
 
 
 def _norms(measured: DataFrame) -> DataFrame:
-    """The quartiles of each signal in each peer group, counted in small steps of its value."""
+    """The middle percentiles of each signal in each peer group, counted in small steps."""
     observations = ", ".join(
         f"""named_struct('signal', {index}, 'peers', {signal.peers}_peers,
                          'steps', rint({name} * {STEPS_PER_SPREAD / signal.min_spread}D))"""
@@ -114,26 +124,28 @@ def _norms(measured: DataFrame) -> DataFrame:
     )
     values = measured.selectExpr(f"inline(array({observations}))")
     finite = values.where("peers IS NOT NULL AND abs(steps) < double('inf')")
-    quartiles = exact_percentiles(finite, ["signal", "peers"], "steps", [25, 50, 75])
-    return materialize(quartiles.where(f"trips >= {MIN_PEERS}"))
+    return materialize(exact_percentiles(finite, ["signal", "peers"], "steps", [34, 50, 66]))
 
 
 def _norms_of(kind: str, norms: DataFrame) -> DataFrame:
-    """One row per peer group of that kind, with the centre and spread of each of its signals."""
+    """One row per peer group of that kind, with each signal's centre, spread and trust."""
     own = {index: name for index, name in enumerate(SIGNALS) if SIGNALS[name].peers == kind}
     columns = []
     for index, name in own.items():
-        step = f"FILTER (WHERE signal = {index}) * {SIGNALS[name].min_spread / STEPS_PER_SPREAD}D"
-        spread = f"greatest((p75 - p25) / {QUARTILE_SPAN}D, {STEPS_PER_SPREAD})"
+        of_signal = f"FILTER (WHERE signal = {index})"
+        step = f"{of_signal} * {SIGNALS[name].min_spread / STEPS_PER_SPREAD}D"
+        spread = f"greatest((p66 - p34) / {MIDDLE_SPAN}D, {STEPS_PER_SPREAD})"
         columns.append(F.expr(f"max(p50) {step} AS {name}_centre"))
         columns.append(F.expr(f"max({spread}) {step} AS {name}_spread"))
+        trust = f"(trips - 1) / (trips - 1 + {PRIOR_PEERS})"
+        columns.append(F.expr(f"max({trust}) {of_signal} AS {name}_trust"))
     groups = norms.where(F.col("signal").isin(*own)).groupBy(F.col("peers").alias(f"{kind}_peers"))
     return as_lookup(groups.agg(*columns))
 
 
-def _deviation(name: str) -> Column:
-    """Null without a value or without peers; NaN and infinity stay as they are even then."""
-    return F.expr(
-        f"""IF(abs({name}) < double('inf'),
-               abs({name} - {name}_centre) / {name}_spread, abs({name}))"""
-    )
+def _deviation(name: str) -> str:
+    """SQL that is 0 without a value or without any peers; NaN and infinity stay as they are."""
+    coarser = SIGNALS[name].coarser
+    own = f"coalesce({name}_trust * abs({name} - {name}_centre) / {name}_spread, 0)"
+    rest = f"(1 - coalesce({name}_trust, 0)) * {_deviation(coarser)}" if coarser else "0"
+    return f"IF(abs({name}) >= double('inf'), abs({name}), {own} + {rest})"

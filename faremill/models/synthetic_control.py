@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from faremill.columns import ERA
 from faremill.functions.clock import era_of, picked_up_between, year_before
-from faremill.models.bursts import without_bursts
 from faremill.operators.ranks import top_k
 from faremill.operators.reports import in_fee_borough
 from faremill.session import small_table
@@ -27,7 +26,7 @@ from faremill.sources.scratch import materialize
 TARGET = "target"
 PRIOR_YEAR = "prior year"
 OTHER_LOCATIONS = "other locations"
-SOLVER_STEPS = 5000
+SOLVER_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -35,8 +34,7 @@ class SyntheticControl:
     """A fitted blend.
 
     Attributes:
-        panel: The ``trips`` of each ``series`` on each ``pickup_date``, and the ``steady_trips``,
-            without bursts, that are blended.
+        panel: The ``trips`` of each ``series`` on each ``pickup_date``.
         donors: Each ``donor`` with its ``weight``, its ``trips_before`` the fee and the ``scale``
             that brings it to the borough's level.
         settings: The dates that it was fitted for.
@@ -63,7 +61,7 @@ class SyntheticControl:
         days = calendar.join(weighted, "pickup_date", "left").groupBy("pickup_date", era.alias(ERA))
         compared = days.agg(
             F.expr(f"sum(IF(series = '{TARGET}', trips, 0)) AS actual_trips"),
-            F.expr(f"coalesce(sum(steady_trips * scale * weight), {quiet_day}) AS synthetic_trips"),
+            F.expr(f"coalesce(sum(trips * scale * weight), {quiet_day}) AS synthetic_trips"),
         ).withColumn("gap_trips", F.expr("actual_trips - synthetic_trips"))
         so_far = Window.partitionBy(ERA).orderBy("pickup_date")
         return compared.withColumn("cumulative_gap", F.sum("gap_trips").over(so_far))
@@ -80,7 +78,7 @@ def fit_synthetic_control(
     """
     panel = materialize(_panel(silver, settings, separate_locations))
     fitted = panel.where(F.col("pickup_date") < settings.fee_start).toPandas()
-    table = fitted.pivot(index="pickup_date", columns="series", values="steady_trips").fillna(0)
+    table = fitted.pivot(index="pickup_date", columns="series", values="trips").fillna(0)
     rows = []
     if TARGET in table and len(table.columns) > 1:
         target = table.pop(TARGET).to_numpy(float)
@@ -95,21 +93,31 @@ def fit_synthetic_control(
 def simplex_least_squares(donors: np.ndarray, target: np.ndarray) -> np.ndarray:
     """Weights of at least 0 that add up to 1 and bring ``donors @ weights`` closest to ``target``.
 
-    Each step moves the best amount of weight from the worst donor in use to the best of all.
+    This is Wolfe's method: take in the most promising donor, solve exactly for the donors in use,
+    and let go of those that this would push below 0. It ends after finitely many steps, however
+    alike the donors are; should rounding keep it from that, it raises ``RuntimeError``.
     """
-    gram, pull = donors.T @ donors, donors.T @ target
-    weights = np.full(len(gram), 1 / len(gram))
+    gaps = donors - target[:, None]
+    weights = np.eye(gaps.shape[1])[np.square(gaps).sum(axis=0).argmin()]
     for _ in range(SOLVER_STEPS):
-        slope = gram @ weights - pull
-        best, worst = slope.argmin(), np.where(weights > 0, slope, -np.inf).argmax()
-        gain = slope[worst] - slope[best]
-        if gain <= 1e-12 * gram.max():
-            break
-        curvature = np.square(donors[:, best] - donors[:, worst]).sum()
-        amount = min(weights[worst], gain / curvature)
-        weights[worst] -= amount
-        weights[best] += amount
-    return weights
+        slope = gaps.T @ (gaps @ weights)
+        if slope @ weights - slope.min() <= 1e-12 * np.square(gaps).sum():
+            return weights
+        used = np.union1d(np.flatnonzero(weights), slope.argmin())
+        while (goal := _blend_of_any_sign(gaps[:, used])).min() < 0:
+            falling, below = used[goal < 0], goal[goal < 0]
+            reach = weights[falling] / (weights[falling] - below)
+            weights[used] += reach.min() * (goal - weights[used])
+            weights[falling[reach.argmin()]] = 0
+            used = used[used != falling[reach.argmin()]]
+        weights[used] = goal
+    raise RuntimeError(f"the donor weights did not settle within {SOLVER_STEPS} steps")
+
+
+def _blend_of_any_sign(gaps: np.ndarray) -> np.ndarray:
+    """Weights that add up to 1 and bring the blend of the columns closest to 0."""
+    others = np.linalg.lstsq(gaps[:, 1:] - gaps[:, :1], -gaps[:, 0])[0]
+    return np.append(1 - others.sum(), others)
 
 
 def _panel(silver: DataFrame, settings: Settings, separate_locations: int) -> DataFrame:
@@ -148,5 +156,4 @@ def _panel(silver: DataFrame, settings: Settings, separate_locations: int) -> Da
         .unionByName(locations)
     )
     in_study = series.where((day >= start) & (day < end))
-    days = in_study.groupBy("series", "pickup_date").agg(F.sum("trips").alias("trips"))
-    return days.withColumn("steady_trips", without_bursts("trips", "series"))
+    return in_study.groupBy("series", "pickup_date").agg(F.sum("trips").alias("trips"))

@@ -5,13 +5,21 @@ from __future__ import annotations
 import math
 import random
 from datetime import date, datetime, timedelta
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from faremill.models import anomalies, clusters, counterfactual, forecast, regression
+from faremill.models import (
+    anomalies,
+    clusters,
+    counterfactual,
+    forecast,
+    regression,
+    synthetic_control,
+)
 from faremill.models.synthetic_control import fit_synthetic_control, simplex_least_squares
 from tests.compare import assert_same_rows
 from tests.made_up import AFTER, NAN, random_trips, trip
@@ -211,23 +219,49 @@ def test_the_forecast_repeats_a_steady_week_and_survives_ancient_strays(silver_o
     assert [row.forecast_trips for row in alone.collect()] == [0.0] * 168
 
 
-@pytest.mark.parametrize("location", [1, 10**9], ids=["known location", "new location"])
-def test_a_flood_of_copies_hardly_moves_the_models(medium_silver, silver_of, location):
-    resent = silver_of([trip("2024-12-10 08:30", minutes=1400)])
-    copies = resent.withColumn("copy", F.explode(F.expr("sequence(1, 15000)"))).drop("copy")
-    flooded = medium_silver.union(copies.withColumn("pickup_location_id", F.lit(location)))
+def test_every_trip_of_a_short_or_peaked_history_counts(silver_of):
+    def weekly_forecast(weeks: int, trips: int) -> float:
+        saturdays = [datetime(2025, 3, 15, 20) - timedelta(weeks=back) for back in range(weeks)]
+        records = [trip(day + timedelta(seconds=n)) for day in saturdays for n in range(trips)]
+        city = [trip(day, route=(2, 1)) for day in pd.date_range("2025-01-01", "2025-03-17")]
+        hours = forecast.forecast_demand(silver_of(records + city * 5), FORECAST_START, weeks=1)
+        return hours.where("pickup_location_id = 1").agg(F.sum("forecast_trips")).first()[0]
+
+    forecasts = [weekly_forecast(*history) for history in ((4, 30), (4, 31), (4, 500), (5, 500))]
+    assert all(lower < higher for lower, higher in pairwise(forecasts))
+
+
+def test_repeated_trips_all_count_for_predicted_durations(silver_of):
+    def predicted(copies: int) -> float:
+        earlier = [trip("2024-12-10 09:30", minutes=10)] * 20 + [trip(minutes=40)] * copies
+        rows = counterfactual.durations_without_fee(silver_of([*earlier, trip(TUESDAY_AFTER)]))
+        return rows.first().predicted_min
+
+    assert predicted(30) < predicted(31) < predicted(3000) == pytest.approx(40, rel=0.01)
+
 
-    def figures(silver) -> list[float]:
-        hours = forecast.forecast_demand(silver, FORECAST_START)
-        durations = counterfactual.durations_without_fee(silver)
-        days = fit_synthetic_control(silver).daily_gaps()
-        return [
-            hours.selectExpr("avg(pow(forecast_trips - actual_trips, 2))").first()[0],
-            durations.selectExpr("avg(abs(predicted_min - trip_duration_min))").first()[0],
-            days.selectExpr("sum(synthetic_trips)").first()[0],
-        ]
+def test_a_surge_in_the_whole_city_is_counted_and_is_no_effect(silver_of):
+    records = []
+    for day in pd.date_range("2024-12-01 12:00", "2025-01-31 12:00").to_pydatetime():
+        demand = 200 if day.day == 20 else 2
+        records += [trip(day)] * 3 * demand + [trip(day, route=(3, 4))] * demand
+    control = fit_synthetic_control(silver_of(records))
+    assert_same_rows(control.donors, [("location 3", 1.0, 30 * 2 + 200, 3.0)])
+    assert {row.gap_trips for row in control.daily_gaps().collect()} == {0}
 
-    assert figures(flooded) == pytest.approx(figures(medium_silver), rel=0.1)
+
+def test_the_simplex_solver_settles_on_alike_donors_or_says_that_it_did_not(monkeypatch):
+    dice = np.random.default_rng(1)
+    donors = dice.uniform(50, 150, (90, 1)) + dice.normal(0, 0.01, (90, 22))
+    target = donors.mean(axis=1) + dice.normal(0, 0.01, 90)
+    weights = simplex_least_squares(donors, target)
+    slope = (donors - target[:, None]).T @ (donors @ weights - target)
+    assert (weights.min(), weights.sum()) == pytest.approx((0, 1))
+    assert slope[weights > 0] == pytest.approx(slope.min())
+
+    monkeypatch.setattr(synthetic_control, "SOLVER_STEPS", 2)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        simplex_least_squares(donors, target)
 
 
 def test_simplex_weights_recover_a_blend_and_stay_on_the_simplex():
@@ -299,8 +333,24 @@ def test_planted_anomalies_stand_out_with_their_reason(silver_of):
     }
 
 
+def test_a_wrong_distance_stands_out_on_a_route_of_three_trips_or_of_one(silver_of):
+    dice = random.Random(1)
+    usual = [metered(miles, miles * 5) for miles in (dice.uniform(1.6, 2.4) for _ in range(100))]
+    rare = [metered(miles, miles * 5, (3, 4)) for miles in (2.0, 2.2, 30.0)]
+    lone = [metered(2.1, 11, (2, 5)), metered(31.0, 155, (5, 2))]
+    flagged = anomalies.anomaly_scores(silver_of(usual + rare + lone)).where("is_anomaly")
+    expected = [(30.0, "distance"), (31.0, "distance")]
+    assert_same_rows(flagged.select("trip_distance", "main_reason"), expected)
+
+
+def test_huge_deviations_keep_their_order(silver_of):
+    records = [metered(2, 11)] * 20 + [metered(2, 11, total_amount=paid) for paid in (1e4, 1e5)]
+    scored = anomalies.anomaly_scores(silver_of(records)).orderBy("total_amount").tail(2)
+    assert scored[1].anomaly_score == pytest.approx(10 * scored[0].anomaly_score, rel=0.01)
+
+
 def test_every_trip_gets_a_finite_score(silver_of, as_if_huge):
     silver = silver_of(random_trips(["2024-12"], 400, seed=9, damage=0.05) + [trip()] * 200)
     scores = [row.anomaly_score for row in anomalies.anomaly_scores(silver).collect()]
     assert len(scores) == silver.count()
-    assert all(0 <= score <= anomalies.MAX_SCORE for score in scores)
+    assert all(0 <= score < math.inf for score in scores)
