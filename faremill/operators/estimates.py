@@ -23,8 +23,6 @@ HAS_ROUTE = "pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL"
 STRATUM = ("pickup_borough", ERA)
 # 2**14 registers: 8 KB per sketch and a standard error of 0.8%.
 SKETCH_PRECISION = 14
-# Values within about a percent of each other are resampled together.
-BAND_WIDTH = 0.01
 
 
 def approximate_quantiles(trips: DataFrame, rank_error: float = 0.005) -> DataFrame:
@@ -147,17 +145,12 @@ def bootstrap_interval(
 ) -> DataFrame:
     """A standard error and 95% interval for the headline change in each metric's mean.
 
-    This is the Poisson bootstrap: a trip enters a resample Poisson(1) times. So the n trips in a
-    narrow band of values enter it Poisson(n) times together, and only the bands need a draw.
+    This is the Poisson bootstrap: a trip enters a resample Poisson(1) times. So the n trips with
+    exactly the same value enter it Poisson(n) times together, which takes a single draw.
     """
     values = metric_values(silver.where(in_fee_borough(settings)), [ERA])
-    band = F.rint(F.ln("value") / BAND_WIDTH).alias("band")
-    bands = values.groupBy("metric", ERA, band).agg(
-        F.count("*").alias("trips"),
-        F.avg("value").alias("mean"),
-        F.stddev_pop("value").alias("spread"),
-    )
-    sums = _resampled_sums(bands, resamples, seed).selectExpr(
+    counts = values.groupBy("metric", ERA, "value").agg(F.count("*").alias("trips"))
+    sums = _resampled_sums(counts, resamples, seed).selectExpr(
         "metric", ERA, "posexplode(arrays_zip(trips, total)) AS (resample, sums)"
     )
     eras = sums.groupBy("metric", "resample").agg(
@@ -179,27 +172,22 @@ def bootstrap_interval(
     )
 
 
-def _resampled_sums(bands: DataFrame, resamples: int, seed: int) -> DataFrame:
-    """Per task, metric and era: arrays of trips and value sums. Entry 0 is the data itself.
-
-    The little that values differ within a band is added back as a normal deviate.
-    """
+def _resampled_sums(counts: DataFrame, resamples: int, seed: int) -> DataFrame:
+    """Per task, metric and era: arrays of trips and value sums. Entry 0 is the data itself."""
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = defaultdict(lambda: np.zeros((2, resamples + 1)))
-        for band in (row for batch in batches for row in batch.to_pylist()):
-            dice = np.random.default_rng(band["seed"])
-            copies = np.append(band["trips"], dice.poisson(band["trips"], resamples))
-            deviates = np.append(0.0, dice.standard_normal(resamples))
-            trips, total = sums[band["metric"], band[ERA]]
+        for equal in (row for batch in batches for row in batch.to_pylist()):
+            dice = np.random.default_rng(equal["seed"])
+            copies = np.append(equal["trips"], dice.poisson(equal["trips"], resamples))
+            trips, total = sums[equal["metric"], equal[ERA]]
             trips += copies
-            total += copies * band["mean"] + np.sqrt(copies) * deviates * band["spread"]
+            total += copies * equal["value"]
         for (metric, era), (trips, total) in sums.items():
             row = {"metric": metric, ERA: era, "trips": trips, "total": total}
             yield pa.RecordBatch.from_pylist([row])
 
-    # Seeding by band makes the draws the same under any partitioning and on any retry.
-    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "metric", ERA, "band"), 1)
-    seeded = bands.withColumns({"seed": own_seed, "spread": F.nanvl("spread", F.lit(0.0))})
+    # Seeding by value makes the draws the same under any partitioning and on any retry.
+    own_seed = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "metric", ERA, "value"), 1)
     schema = f"metric string, {ERA} string, trips array<double>, total array<double>"
-    return seeded.mapInArrow(draw, schema)
+    return counts.withColumn("seed", own_seed).mapInArrow(draw, schema)
