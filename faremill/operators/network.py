@@ -1,26 +1,24 @@
 """The city as a graph of locations linked by trips, one graph per era.
 
 Trips are reduced to links in one pass. Location ids are taken from the trips, not the lookup, so
-their number has no bound: every algorithm spreads them over tasks and stores each pass's state.
+their number has no bound: every algorithm is a loop of joins and aggregates, which stores each
+pass and deletes the one before.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from faremill.columns import ERA, ERAS
-from faremill.operators.joins import broadcast_if_small, join_by_era
+from faremill.operators.joins import broadcast_if_small
 from faremill.operators.ranks import exact_percentiles
-from faremill.sources.scratch import materialize, materialize_measured
+from faremill.sources.scratch import Workspace
 
 LINK = [ERA, "from_id", "to_id"]
 LOCATION = [ERA, "location_id"]
 
+STEPS_PER_PASS = 10
 HOPS_PER_PASS = 4
 # A chain's cost is minutes * LEG_LIMIT + legs, so one minimum finds the quickest, then shortest.
 LEG_LIMIT = 2**24
@@ -41,138 +39,98 @@ def _locations(flows: DataFrame) -> DataFrame:
     )
 
 
-def _largest_era() -> Column:
-    return F.greatest(*(F.count_if(F.col(ERA) == era) for era in ERAS))
+def _each_era(function: str, value: str) -> Column:
+    """Aggregate: a struct of the SQL function over each era's values."""
+    return F.struct(*(F.expr(f"{function}(IF({ERA} = '{era}', {value}, NULL))") for era in ERAS))
 
 
-def _block_of(location: str, blocks: int) -> str:
-    return f"pmod(hash({location}), {blocks})"
+def _own_era(values: Row) -> Column:
+    """A row's own value from a result of :func:`_each_era`."""
+    return F.create_map(*(F.lit(part) for pair in zip(ERAS, values) for part in pair))[F.col(ERA)]
 
 
-def flow_rank(
-    trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, block_links: int = 500_000
-) -> DataFrame:
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank: where a cab spends its time if it follows trip after trip.
 
-    This is block Jacobi iteration. Locations are hashed into one block per ``block_links`` links.
-    In each pass a join sums the flow between blocks, and a task then settles the flow within one
-    block. With one block that is the answer; otherwise passes end when they move less than
-    ``tolerance`` of the whole.
+    This is power iteration. A step joins each location's mass to its links and sums what arrives,
+    several steps make one stored pass, and the last pass is the one that moves less than
+    ``tolerance`` of the whole mass.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    flows, links = materialize_measured(_links(trips).groupBy(LINK).count(), _largest_era())
-    locations = materialize(_locations(flows))
-    blocks = max(1, math.ceil(links / block_links))
-
-    origins = locations.withColumnRenamed("location_id", "from_id")
-    moves = flows.join(broadcast_if_small(origins), [ERA, "from_id"]).selectExpr(
-        *LINK,
-        f"{damping}D * count / trips_out AS chance",
-        f"{_block_of('from_id', blocks)} AS block",
-        f"{_block_of('to_id', blocks)} AS to_block",
+    measures = F.struct(
+        _each_era("avg", f"mass * IF(trips_out > 0, 1 - {damping}D, 1)").alias("jumping"),
+        _each_era("sum", "mass").alias("mass"),
+        F.expr("coalesce(sum(abs(mass - earlier)) / sum(mass), 0)").alias("moved"),
     )
-    moves = materialize(moves)
-    walker = locations.selectExpr("*", f"{_block_of('location_id', blocks)} AS block", "1D AS mass")
-    while True:
-        walker, moved = materialize_measured(
-            _walk(walker, moves, damping), F.expr("sum(abs(mass - earlier)) / sum(mass)")
+    with Workspace() as work:
+        flows = work.store(_links(trips).groupBy(LINK).count())
+        walker, state = work.store_measured(
+            _locations(flows).selectExpr("*", "1D AS mass", "0D AS earlier"), measures
         )
-        if blocks == 1 or moved <= tolerance:
-            break
-
-    eras = walker.groupBy(ERA).agg(F.sum("mass").alias("era_mass"))
-    return join_by_era(walker, eras).selectExpr(*locations.columns, "mass / era_mass AS score")
-
-
-def _walk(walker: DataFrame, moves: DataFrame, damping: float) -> DataFrame:
-    """One pass: each location's new ``mass`` beside its ``earlier`` one."""
-    jumps = walker.groupBy(ERA).agg(
-        F.expr(f"avg(mass * IF(trips_out > 0, 1 - {damping}D, 1)) AS jumped")
-    )
-    masses = broadcast_if_small(walker.selectExpr(ERA, "location_id AS from_id", "mass"))
-    crossing = moves.where("block != to_block").join(masses, [ERA, "from_id"])
-    arrivals = crossing.groupBy(ERA, F.col("to_id").alias("location_id")).agg(
-        F.expr("sum(mass * chance) AS arrived")
+        moves = broadcast_if_small(work.store(_moves(flows, walker, damping)))
+        while state.moved > tolerance:
+            masses = walker.select(*LOCATION, "mass")
+            arrived = (_own_era(state.jumping) + F.expr("sum(mass * chance)")).alias("mass")
+            for _ in range(STEPS_PER_PASS):
+                passed_on = masses.join(moves, LOCATION)
+                masses = passed_on.groupBy(ERA, F.col("to_id").alias("location_id")).agg(arrived)
+            earlier = walker.drop("earlier").withColumnRenamed("mass", "earlier")
+            following, state = work.store_measured(earlier.join(masses, LOCATION), measures)
+            work.release(walker)
+            walker = following
+        score = (F.col("mass") / _own_era(state.mass)).alias("score")
+        return work.keep(walker).select(*LOCATION, "trips_out", "trips_in", score)
+
+
+def _moves(flows: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of each move; one of 0 to itself keeps a location that nothing leads to."""
+    origins = flows.withColumnRenamed("from_id", "location_id")
+    driven = origins.join(broadcast_if_small(locations), LOCATION).selectExpr(
+        *LOCATION, "to_id", f"{damping}D * count / trips_out AS chance"
     )
-    inflow = join_by_era(walker.join(arrivals, LOCATION, "left"), jumps).selectExpr(
-        *LOCATION,
-        "trips_out",
-        "trips_in",
-        "block",
-        "mass AS earlier",
-        "jumped + coalesce(arrived, 0) AS mass",
-    )
-
-    def settle(block: pd.DataFrame, inner: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(block["location_id"]).get_indexer
-        starts, ends = position(inner["from_id"]), position(inner["to_id"])
-        chance, from_outside = inner["chance"].to_numpy(), block["mass"].to_numpy()
-        earlier, mass = 0.0, from_outside
-        # Every step follows the flow one trip further, so masses only grow until they are exact.
-        while np.any(mass > earlier):
-            passed_on = np.bincount(ends, mass[starts] * chance, len(block))
-            earlier, mass = mass, from_outside + passed_on
-        return block.assign(mass=mass)
-
-    within = moves.where("block = to_block").groupBy(ERA, "block")
-    return inflow.groupBy(ERA, "block").cogroup(within).applyInPandas(settle, inflow.schema)
+    return driven.union(locations.selectExpr(*LOCATION, "location_id", "0D"))
 
 
-def travel_times(trips: DataFrame, block_size: int = 512) -> DataFrame:
+def travel_times(trips: DataFrame) -> DataFrame:
     """The quickest chain of links between every two connected locations.
 
-    A link takes the median duration of its trips. This is the blocked Floyd-Warshall algorithm:
-    locations are hashed into blocks of about ``block_size``, and each pass lets chains change legs
-    in one more block. A task holds one tile of the matrix, so a hub that is linked to everything
-    costs no more than any other location.
+    A link takes the median duration of its trips. Each pass extends by one link only the chains
+    that the last pass improved, and keeps the cheapest for each pair, until none improves.
     """
     between = _links(trips, "trip_duration_min").where("from_id != to_id")
     medians = exact_percentiles(between, LINK, "trip_duration_min", [50], few_values=True)
-    direct, size = materialize_measured(
-        medians.selectExpr(*LINK, "p50 AS direct_minutes"),
-        F.greatest(F.approx_count_distinct("from_id"), F.approx_count_distinct("to_id")),
-    )
-    blocks = max(1, math.ceil(size / block_size))
-    links = direct.selectExpr(*LINK, f"direct_minutes * {LEG_LIMIT} + 1 AS cost")
-    best = _chains_through(links, 0, blocks)
-    for via in range(1, blocks):
-        best = _chains_through(materialize(best), via, blocks)
-    return best.join(broadcast_if_small(direct), LINK, "left").selectExpr(
-        *LINK,
-        f"cost DIV {LEG_LIMIT} AS best_minutes",
-        f"int(cost % {LEG_LIMIT}) AS legs",
-        "direct_minutes",
-    )
-
-
-def _chains_through(chains: DataFrame, via: int, blocks: int) -> DataFrame:
-    """The cheapest chains once they may also change legs at the locations of block ``via``."""
-    copies = chains
-    for end in ("from", "to"):
-        # A chain that starts or ends in that block can be part of one in any row or column.
-        own = _block_of(f"{end}_id", blocks)
-        tiles = f"IF({own} = {via}, sequence(0, {blocks - 1}), array({own}))"
-        copies = copies.selectExpr("*", f"{own} AS {end}_block", f"explode({tiles}) AS {end}_tile")
-
-    def relax(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        era, from_tile, to_tile = key
-        rows, starts = pd.factorize(tile["from_id"].to_numpy())
-        columns, ends = pd.factorize(tile["to_id"].to_numpy())
-        cost = np.full((len(starts), len(ends)), np.inf)
-        cost[rows, columns] = tile["cost"]
-        _, leaving, arriving = np.intersect1d(starts, ends, return_indices=True)
-        for row, column in zip(leaving, arriving, strict=True):
-            np.minimum(cost, cost[:, [column]] + cost[row], out=cost)
-
-        own_starts = np.isin(starts, tile["from_id"][tile["from_block"] == from_tile])
-        own_ends = np.isin(ends, tile["to_id"][tile["to_block"] == to_tile])
-        rows, columns = np.nonzero(np.isfinite(cost) & np.outer(own_starts, own_ends))
-        found = pd.DataFrame({ERA: era, "from_id": starts[rows], "to_id": ends[columns]})
-        return found.assign(cost=cost[rows, columns].astype("int64"))
-
-    relaxed = copies.groupBy(ERA, "from_tile", "to_tile").applyInPandas(relax, chains.schema)
-    return relaxed.where("from_id != to_id")
+    any_improved = F.max("improved")
+    with Workspace() as work:
+        direct, improving = work.store_measured(
+            medians.selectExpr(
+                *LINK, f"p50 * {LEG_LIMIT} + 1 AS cost", "p50 AS direct_minutes", "true AS improved"
+            ),
+            any_improved,
+        )
+        legs = direct.selectExpr(ERA, "from_id AS to_id", "to_id AS next_id", "cost AS leg_cost")
+        best, legs = direct, broadcast_if_small(legs)
+        while improving:
+            longer = best.where("improved").join(legs, [ERA, "to_id"]).where("from_id != next_id")
+            offers = best.withColumn("known", F.col("cost")).unionByName(
+                longer.selectExpr(ERA, "from_id", "next_id AS to_id", "cost + leg_cost AS cost"),
+                allowMissingColumns=True,
+            )
+            cheapest = offers.groupBy(LINK).agg(
+                F.min("cost").alias("cost"),
+                F.min("direct_minutes").alias("direct_minutes"),
+                F.expr("NOT min(cost) <=> min(known) AS improved"),
+            )
+            following, improving = work.store_measured(cheapest, any_improved)
+            if best is not direct:
+                work.release(best)
+            best = following
+        return work.keep(best).selectExpr(
+            *LINK,
+            f"cost DIV {LEG_LIMIT} AS best_minutes",
+            f"int(cost % {LEG_LIMIT}) AS legs",
+            "direct_minutes",
+        )
 
 
 def catchments(trips: DataFrame) -> DataFrame:
@@ -184,8 +142,9 @@ def catchments(trips: DataFrame) -> DataFrame:
     flows = _links(trips).where("from_id != to_id").groupBy(LINK).count()
     ends = flows.selectExpr("*", "explode(array(from_id, to_id)) AS location_id")
     main = "min_by(to_id, struct(-count, to_id)) FILTER (WHERE location_id = from_id)"
-    locations, size = materialize_measured(
-        ends.groupBy(LOCATION).agg(F.expr(main).alias("main_destination")), _largest_era()
+    work, passes = Workspace(), []
+    locations, sizes = work.store_measured(
+        ends.groupBy(LOCATION).agg(F.expr(main).alias("main_destination")), _each_era("count", "1")
     )
 
     # `ahead` is where a location's path is after `reach` steps; `lowest` the least id passed.
@@ -193,14 +152,15 @@ def catchments(trips: DataFrame) -> DataFrame:
         *LOCATION, "coalesce(main_destination, location_id) AS ahead", "location_id AS lowest"
     )
     reach = 1
-    while reach < size:
+    while reach < max(sizes):
         onward = _onward(paths)
         for _ in range(HOPS_PER_PASS - 1):
             paths = paths.join(onward, [ERA, "ahead"]).selectExpr(
                 *LOCATION, "further AS ahead", "least(lowest, lowest_onward) AS lowest"
             )
-        paths = materialize(paths)
-        reach *= HOPS_PER_PASS
+        paths = work.store(paths)
+        work.release(*passes)
+        passes, reach = [paths], reach * HOPS_PER_PASS
 
     members = paths.join(_onward(paths), [ERA, "ahead"]).selectExpr(
         *LOCATION, "lowest_onward AS loop"

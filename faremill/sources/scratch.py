@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,17 +12,18 @@ from faremill.sources import files
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under ``spark.checkpoint.dir``, removed when the application ends.
+def shared_folder(spark: SparkSession) -> str:
+    """``spark.checkpoint.dir``; only a local master may leave it out and use a temporary folder."""
+    if named := spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir():
+        return named
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
+    return f"file://{tempfile.gettempdir()}"
 
-    Only a local master may leave the setting out; it then uses the machine's temporary folder.
-    """
-    shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-        shared = Path(tempfile.gettempdir()).as_uri()
-    return files.make_transient_folder(spark, shared)
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new, empty folder in the shared one, removed when the application ends."""
+    return files.make_transient_folder(spark, shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from faremill.operators import network
+from faremill.sources import scratch
 from tests.compare import assert_same_rows
 from tests.made_up import AFTER, trip
 
@@ -65,23 +66,28 @@ def test_flow_rank_with_dead_ends_and_traps(silver_of):
     assert_same_rows(network.flow_rank(silver), dense_page_rank(silver))
 
 
-def test_flow_rank_converges_across_blocks(awkward_silver):
-    ranked = network.flow_rank(awkward_silver, block_links=50)
-    assert_same_rows(ranked, dense_page_rank(awkward_silver))
+def test_flow_rank_on_awkward_trips(awkward_silver, as_if_huge):
+    assert_same_rows(network.flow_rank(awkward_silver), dense_page_rank(awkward_silver))
+
+
+@pytest.mark.parametrize("job", [network.flow_rank, network.travel_times, network.catchments])
+def test_old_passes_are_released(silver_of, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    assert job(silver_of([trip(route=link) for link in pairwise(range(6))])).collect()
+    assert len(list(tmp_path.iterdir())) <= 2
 
 
 def test_travel_times_on_awkward_trips(awkward_silver, as_if_huge):
     assert_same_rows(network.travel_times(awkward_silver), floyd_warshall(awkward_silver))
 
 
-@pytest.mark.parametrize("block_size", [512, 10])
-def test_travel_times_along_a_long_line_with_shortcuts(silver_of, block_size):
+def test_travel_times_along_a_long_line_with_shortcuts(silver_of):
     line = [trip(minutes=2, route=link) for link in pairwise(range(100, 137))]
     # One link ties with its chain, one is slower and one is faster.
     shortcuts = [((100, 104), 8), ((101, 130), 500), ((120, 125), 3), ((136, 100), 1)]
     odd = [trip(AFTER, route=route) for route in ODD_ROUTES]
     silver = silver_of(line + [trip(minutes=m, route=link) for link, m in shortcuts] + odd)
-    assert_same_rows(network.travel_times(silver, block_size), floyd_warshall(silver))
+    assert_same_rows(network.travel_times(silver), floyd_warshall(silver))
 
 
 def test_catchments_span_long_chains_and_large_loops(silver_of):
