@@ -9,7 +9,7 @@ from faremill.columns import ERA, ROUTE, SOURCE_FILE, quoted, record_names
 from faremill.functions import clock, validity
 from faremill.functions.file_names import file_month
 from faremill.operators import checks, cleaning
-from faremill.operators.joins import as_lookup
+from faremill.operators.joins import mark_possible_matches
 from faremill.operators.reports import in_fee_borough
 from faremill.settings import DEFAULTS, Settings
 from faremill.sources.scratch import materialize
@@ -68,20 +68,20 @@ def cleaning_sensitivity(
 def duplicate_records(raw: DataFrame) -> DataFrame:
     """The records that occur more than once, with their copies, files and first file.
 
-    Nearly all records are unique, so an 8-byte fingerprint of each is counted first. Only rows
-    whose fingerprint repeats are compared in full, which also sorts out collisions.
+    Nearly all records are unique, so an 8-byte fingerprint of each is counted first. A filter made
+    of those that repeat then drops the other rows at the scan. The rest are grouped in full, with
+    copies counted before the shuffle, which also sorts out collisions and the filter's mistakes.
     """
     record = list(map(quoted, record_names(raw)))
-    marked = raw.withColumn("_fingerprint", F.xxhash64(*record))
-    repeated = marked.groupBy("_fingerprint").count().where("count > 1").select("_fingerprint")
-    suspects = marked.join(as_lookup(repeated), "_fingerprint", "left_semi")
-    per_file = suspects.groupBy(*record, SOURCE_FILE).agg(F.count("*").alias("copies"))
-    groups = per_file.groupBy(*record).agg(
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("file_count"),
+    fingerprint = F.xxhash64(*record)
+    repeated = raw.groupBy(fingerprint.alias("fingerprint")).count().where("count > 1")
+    marked = mark_possible_matches(raw, fingerprint, repeated.drop("count"), "_suspect")
+    groups = marked.where("_suspect").groupBy(*record)
+    return groups.agg(
+        F.count("*").alias("copies"),
+        F.size(F.collect_set(SOURCE_FILE)).cast("bigint").alias("file_count"),
         F.min(SOURCE_FILE).alias("first_file"),
-    )
-    return groups.where("copies > 1")
+    ).where("copies > 1")
 
 
 def out_of_month(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -138,26 +138,27 @@ def voided_revenue(silver: DataFrame, raw: DataFrame) -> DataFrame:
     """Per era and borough, the trips and revenue that a reversal record cancels.
 
     A reversal repeats a trip's vendor, times and locations with the opposite total. Equal trips and
-    equal reversals are counted, not paired: the smaller count is the number voided.
+    equal reversals are counted, not paired: the smaller count is the number voided. Only the trips
+    that pass a filter made of the reversals keep their key; all others collapse before the shuffle.
     """
-    same = ("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE)
+    key = F.struct("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount")
     negative = cleaning.standard_columns(cleaning.with_duration(raw.where("total_amount < 0")))
-    undone = negative.withColumn("total_amount", -F.col("total_amount"))
-    key = {name: f"reversed_{name}" for name in (*same, "total_amount")}
-    reversals = undone.groupBy(*key).agg(F.count("*").alias("reversals")).withColumnsRenamed(key)
-
-    cancels = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in key.items()))
-    matched = silver.join(as_lookup(reversals), cancels, "left")
-    # Trips without a reversal have nulls in its key, so they collapse before the shuffle.
-    groups = matched.groupBy(ERA, "pickup_borough", *key.values(), "reversals").agg(
+    undone = negative.withColumn("total_amount", -F.col("total_amount")).groupBy(key.alias("key"))
+    reversals = materialize(undone.agg(F.count("*").alias("reversals")))
+
+    fingerprints = reversals.select(F.xxhash64("key").alias("fingerprint"))
+    marked = mark_possible_matches(silver, F.xxhash64(key), fingerprints, "_suspect")
+    counts = marked.groupBy(ERA, "pickup_borough", F.when(F.col("_suspect"), key).alias("key")).agg(
         F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
     )
-    voided = groups.withColumn("voided", F.expr("least(trips, coalesce(reversals, 0))"))
+    voided = counts.join(reversals, "key", "left").withColumn(
+        "voided", F.expr("least(trips, coalesce(reversals, 0))")
+    )
     return voided.groupBy(ERA, "pickup_borough").agg(
         F.sum("trips").alias("trips"),
         F.sum("revenue").alias("gross_revenue"),
         F.sum("voided").alias("voided_trips"),
-        F.expr("coalesce(sum(voided * reversed_total_amount), 0D) AS voided_revenue"),
+        F.expr("sum(IF(voided > 0, voided * key.total_amount, 0)) AS voided_revenue"),
     )
 
 

@@ -1,8 +1,9 @@
-"""Choosing between a broadcast and a shuffle by the size of a join's smaller side."""
+"""Keeping the large side of a join out of the shuffle: checked broadcasts and filters."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 # Files this many times smaller than the limit are not worth a job to measure them unpacked.
 COMPRESSION_ALLOWANCE = 100
 MAX_LISTED_KEYS = 200
+# A Bloom filter has at most this many rows of 64 bits, and a key sets this many bits in one row.
+FILTER_WORDS = 2**21
+BITS_PER_KEY = 3
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -51,6 +55,34 @@ def scan_filter(lookup: DataFrame, key: str) -> Column:
     return F.col(key).isin(keys) if len(keys) <= MAX_LISTED_KEYS else F.lit(True)
 
 
+def mark_possible_matches(
+    rows: DataFrame, fingerprint: Column, fingerprints: DataFrame, name: str
+) -> DataFrame:
+    """Add a flag that is true if a row's 64-bit hash is in the one column of ``fingerprints``.
+
+    The flag comes from a Bloom filter, whose size is bounded, so ``rows`` is never shuffled. It is
+    also true for some other rows: one in a hundred at ten million fingerprints, and nearly all
+    beyond a hundred million.
+    """
+
+    def word(hashed: Column) -> Column:
+        return F.pmod(hashed, F.lit(FILTER_WORDS))
+
+    def bits(hashed: Column) -> Column:
+        places = (F.shiftright(hashed, 58 - 6 * n).bitwiseAND(63) for n in range(BITS_PER_KEY))
+        single = (F.call_function("shiftleft", F.expr("1L"), at.cast("int")) for at in places)
+        return reduce(lambda a, b: a.bitwiseOR(b), single)
+
+    words = fingerprints.groupBy(word(fingerprints[0]).alias("_word"))
+    bloom = F.broadcast(materialize(words.agg(F.bit_or(bits(fingerprints[0])).alias("_bits"))))
+    own = F.col("_fingerprint")
+    looked_up = rows.withColumn("_fingerprint", fingerprint).join(
+        bloom, word(own) == F.col("_word"), "left"
+    )
+    all_set = F.col("_bits").bitwiseAND(bits(own)).eqNullSafe(bits(own))
+    return looked_up.withColumn(name, all_set).drop("_fingerprint", "_word", "_bits")
+
+
 def join_by_era(rows: DataFrame, era_totals: DataFrame) -> DataFrame:
     """Attach an aggregate by era, which has two rows at most and so needs no size check."""
     return rows.join(F.broadcast(era_totals), ERA)
