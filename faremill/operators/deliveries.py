@@ -63,16 +63,37 @@ def changed_records(raw: DataFrame, deliveries: DataFrame) -> DataFrame:
 def cleaning_yield(raw: DataFrame, zones: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group of raw rows, the share that cleaning removes and the share left without a borough.
 
-    These are the two shares that a refresh puts limits on. ``raw`` may be a stream.
+    These are the two shares that a refresh puts limits on.
     """
-    resolved = zones.where("borough IS NOT NULL").select("locationid").distinct()
+    return with_shares(cleaning_counts(raw, resolved_locations(zones), keys))
+
+
+def resolved_locations(zones: DataFrame) -> DataFrame:
+    """The ids that have a borough, ready to be joined."""
+    return as_lookup(zones.where("borough IS NOT NULL").select("locationid").distinct())
+
+
+def cleaning_counts(raw: DataFrame, resolved: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its raw rows, the valid ones, and those of them whose pickup is not resolved."""
     marked = with_duration(raw).withColumn("valid", is_valid())
-    rows = marked.join(as_lookup(resolved), F.expr("pulocationid = locationid"), "left")
-    counts = rows.groupBy(*keys).agg(
+    rows = marked.join(resolved, F.expr("pulocationid = locationid"), "left")
+    return rows.groupBy(*keys).agg(
         F.expr("count(*) AS raw_rows"),
         F.expr("count_if(valid) AS valid_rows"),
         F.expr("count_if(valid AND locationid IS NULL) AS unmatched"),
     )
+
+
+def add_counts(counts: DataFrame, earlier_yield: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The counts, plus those behind an earlier result of :func:`cleaning_yield`."""
+    unmatched = F.expr("bigint(rint(unmatched_share * valid_rows))")
+    earlier = earlier_yield.withColumn("unmatched", unmatched).select(counts.columns)
+    sums = (F.sum(name).alias(name) for name in counts.columns if name not in keys)
+    return widening_union([counts, earlier]).groupBy(*keys).agg(*sums)
+
+
+def with_shares(counts: DataFrame) -> DataFrame:
+    """The result of :func:`cleaning_counts` with the two shares."""
     shares = {
         "removed_share": share(F.expr("raw_rows - valid_rows"), "raw_rows"),
         "unmatched_share": share("unmatched", "valid_rows"),

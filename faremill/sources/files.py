@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,37 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def data_files(spark: SparkSession, path: str) -> Iterator[str]:
+    """The file at the path, or the files below it that Spark does not hide, as they are needed."""
+    system, location = _locate(spark, path)
+    if system.getFileStatus(location).isFile():
+        yield path
+        return
+    for entry in system.listStatus(location):
+        if not (name := entry.getPath().getName()).startswith(("_", ".")):
+            yield from data_files(spark, child(path, name))
+
+
+def count_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder, and their size together."""
+    system, location = _locate(spark, folder)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """A file's schema in Parquet's own notation, which shows types that Spark does not have."""
+    system, location = _locate(spark, path)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    reader = parquet.ParquetFileReader.open(
+        parquet.util.HadoopInputFile.fromPath(location, system.getConf())
+    )
+    try:
+        return reader.getFileMetaData().getSchema().toString()
+    finally:
+        reader.close()
+
+
 def encoded_path(spark: SparkSession, path: str) -> str:
     """The absolute, percent-encoded path, as it appears inside ``_metadata.file_path``."""
     system, location = _locate(spark, path)

@@ -2,34 +2,80 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+import re
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import groupby
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.columns import quoted
+from faremill.session import run_concurrently
 from faremill.sources import files
 
 # The file source skips files a week older than the newest it has seen; late copies can be older.
 ANY_FILE_AGE = "36500d"
+FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+NANOS_AS_LONG = "spark.sql.legacy.parquet.nanosAsLong"
+# A top-level column in Parquet's own notation: its name, and whether its times have a zone.
+NANOSECOND_COLUMN = re.compile(r"^  \w+ int64 (.+) \(TIMESTAMP\(NANOS,(true|false)\)\)", re.M)
 
 
 def compatible_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
     """As few scans as cover the paths: one, unless a column changes its type.
 
-    Spark merges footers in parallel but refuses differing types. Types change rarely and then
-    stay, so halving the sorted paths until each part merges takes few attempts.
+    Nanosecond times, which Spark has no type for, are cut to microseconds. Spark reads them only as
+    numbers and under a session setting, which is turned on, for good, when such a file is met. From
+    then on one footer per path is read to tell those columns from other numbers.
+    """
+    if spark.conf.get(NANOS_AS_LONG) != "true":
+        try:
+            return _merged_scans(spark, paths)
+        except (Py4JJavaError, PySparkException) as error:
+            if "TIMESTAMP(NANOS" not in str(error):
+                raise
+        spark.conf.set(NANOS_AS_LONG, "true")
+    in_nanos = run_concurrently(spark, partial(_nanosecond_columns, spark), paths)
+    alike = (list(group) for _, group in groupby(paths, in_nanos.get))
+    return [scan for group in alike for scan in _merged_scans(spark, group)]
+
+
+def _merged_scans(spark: SparkSession, paths: Sequence[str]) -> list[DataFrame]:
+    """Spark merges footers in parallel but refuses differing types.
+
+    Types change rarely and then stay, so halving the sorted paths until each part merges takes few
+    attempts. A folder whose own parts differ is split likewise.
     """
     try:
-        return [spark.read.option("mergeSchema", True).parquet(*map(files.literal, paths))]
+        scan = spark.read.option("mergeSchema", True).parquet(*map(files.literal, paths))
     except (Py4JJavaError, PySparkException) as error:
-        if len(paths) == 1 or "CANNOT_MERGE_SCHEMAS" not in str(error):
+        if "CANNOT_MERGE_SCHEMAS" not in str(error):
+            raise
+        if len(paths) == 1 and len(paths := list(files.data_files(spark, paths[0]))) == 1:
             raise
-    middle = len(paths) // 2
-    return compatible_scans(spark, paths[:middle]) + compatible_scans(spark, paths[middle:])
+        middle = len(paths) // 2
+        return _merged_scans(spark, paths[:middle]) + _merged_scans(spark, paths[middle:])
+    if spark.conf.get(NANOS_AS_LONG) == "true":
+        for name, zoned in _nanosecond_columns(spark, paths[0]).items():
+            scan = scan.withColumn(name, _from_nanoseconds(quoted(name), zoned))
+    return [scan]
+
+
+def _nanosecond_columns(spark: SparkSession, path: str) -> dict[str, bool]:
+    """For each column of nanosecond times in the path's first file, whether it has a zone."""
+    first = next(files.data_files(spark, path), None)
+    found = NANOSECOND_COLUMN.findall(files.parquet_schema(spark, first)) if first else []
+    return {name: zoned == "true" for name, zoned in found}
+
+
+def _from_nanoseconds(nanos: str, zoned: bool) -> Column:
+    micros = f"({nanos} DIV 1000 - int({nanos} % 1000 < 0))"
+    on_the_wall = f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * {micros}"
+    return F.expr(f"timestamp_micros({micros})" if zoned else on_the_wall)
 
 
 def widening_union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -49,19 +95,38 @@ def widening_union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(widened, parts))
 
 
-def stream_files(
-    spark: SparkSession, folder: str, names: Sequence[str], files_per_batch: int | None = None
-) -> DataFrame:
-    """A stream over the named files or sub-folders, with all their columns and widest types.
+@dataclass(frozen=True)
+class FileStream:
+    """A stream of the ``paths`` of Parquet files, and how to ``read`` a batch of them.
 
-    A stream's schema is fixed when it starts. It is therefore held to the names whose schemas were
-    read: a file that lands meanwhile waits for the next start rather than lose a new column.
+    A stream of rows has one schema for all its files. This one lets each batch be read as a batch
+    job would read it, with its own columns and types, and with filters pushed to its scans.
     """
+
+    paths: DataFrame
+    read: Callable[[Sequence[str]], DataFrame]
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> FileStream:
+        """The same stream with a step applied to the rows of each batch."""
+        return FileStream(self.paths, lambda paths: step(self.read(paths)))
+
+
+def stream_files(
+    spark: SparkSession,
+    folder: str,
+    names: Sequence[str],
+    files_per_batch: int | None = None,
+    each_scan: Callable[[DataFrame], DataFrame] = lambda scan: scan,
+) -> FileStream:
+    """A stream over the named files or sub-folders; ``each_scan`` can still see ``_metadata``."""
+
+    def read(paths: Sequence[str]) -> DataFrame:
+        return widening_union([each_scan(scan) for scan in compatible_scans(spark, paths)])
+
     choices = ",".join(files.literal(name).replace(",", r"\,") for name in names)
-    pattern = files.child(files.literal(folder), "{" + choices + "}")
-    scans = compatible_scans(spark, [files.child(folder, name) for name in names])
-    schema = widening_union(scans).schema
-    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_FILE_AGE)
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA)
+    reader = reader.option("maxFileAge", ANY_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    listed = reader.load(files.child(files.literal(folder), "{" + choices + "}"))
+    return FileStream(listed.select("path"), read)

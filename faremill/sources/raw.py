@@ -13,11 +13,12 @@ from faremill.functions.file_names import FILE_SUFFIX
 from faremill.session import run_concurrently, small_table
 from faremill.settings import DEFAULTS
 from faremill.sources import files
-from faremill.sources.parquet import compatible_scans, stream_files, widening_union
+from faremill.sources.parquet import FileStream, compatible_scans, stream_files, widening_union
 from faremill.sources.scratch import materialize
 from faremill.sources.zones import parse_zone_lines, read_zone_csv
 
 ZONE_FILE = "taxi_zone_lookup.csv"
+DISTRICT_FILE = "district_zones.parquet"
 ZONE_SCHEMA = "locationid bigint, borough string, zone_name string, service_zone string"
 FILE_COLUMNS = "array<struct<column_name: string, data_type: string>>"
 
@@ -70,6 +71,10 @@ class LandingFolder:
     def zones(self) -> DataFrame:
         return read_zone_csv(self.spark, files.child(self.path, ZONE_FILE))
 
+    def district(self) -> DataFrame | None:
+        """The published list of the charged district, by ``locationid``, if it lies here."""
+        return _optional_table(self.spark, files.child(self.path, DISTRICT_FILE))
+
     def listing(self) -> DataFrame:
         """:meth:`names` as a table of ``_source_file``."""
         return small_table(self.spark, [(name,) for name in self.names()], f"{SOURCE_FILE} string")
@@ -78,15 +83,16 @@ class LandingFolder:
         """One row per file, with the names and types from its footer in ``columns``."""
 
         def footer(name: str) -> list[tuple[str, str]]:
-            return self.spark.read.parquet(files.literal(files.child(self.path, name))).dtypes
+            scans = compatible_scans(self.spark, [files.child(self.path, name)])
+            return widening_union(scans).dtypes
 
         footers = run_concurrently(self.spark, footer, self.names())
         schema = f"source_file string, columns {FILE_COLUMNS}"
         return small_table(self.spark, footers.items(), schema)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> FileStream:
         """:meth:`trips` as a stream over the files that have landed so far."""
-        return self._named(stream_files(self.spark, self.path, self.names(), files_per_batch))
+        return stream_files(self.spark, self.path, self.names(), files_per_batch, self._named)
 
     def _scans(self) -> list[DataFrame]:
         return compatible_scans(self.spark, [files.child(self.path, n) for n in self.names()])
@@ -104,8 +110,8 @@ class TripArchive:
     """A folder of ``<table>.parquet`` datasets in which monthly files are bundled by year.
 
     A ``source_file`` column names the file that each trip came in. Beside the trip tables lie
-    ``zones``, the revised lookup ``zone_lines``, the later ``trip_deliveries`` and the landing
-    folder's listing ``raw_files``.
+    ``zones``, the revised lookup ``zone_lines``, the later ``trip_deliveries``, the landing
+    folder's listing ``raw_files`` and, optionally, ``district_zones``.
     """
 
     spark: SparkSession
@@ -146,10 +152,10 @@ class TripArchive:
 
         return widening_union([describe(name) for name in self.trip_tables])
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, files_per_batch: int | None = None) -> FileStream:
         """:meth:`trips` as a stream."""
         names = [name + FILE_SUFFIX for name in self.trip_tables]
-        return _lineage_last(stream_files(self.spark, self.path, names, files_per_batch))
+        return stream_files(self.spark, self.path, names, files_per_batch).transform(_lineage_last)
 
     def deliveries(self) -> DataFrame:
         """Raw rows of late and re-issued files, with the time each landed in ``delivered_at``."""
@@ -159,6 +165,10 @@ class TripArchive:
         """The hand-edited later edition of the lookup."""
         return parse_zone_lines(self._table("zone_lines"))
 
+    def district(self) -> DataFrame | None:
+        """The published list of the charged district, by ``locationid``, if it lies here."""
+        return _optional_table(self.spark, files.child(self.path, DISTRICT_FILE))
+
     def listing(self) -> DataFrame:
         """Every name in the landing folder, strays and empty files included."""
         return self._table("raw_files").select(F.col("file_name").alias(SOURCE_FILE))
@@ -173,6 +183,10 @@ class TripArchive:
         return path
 
 
+def _optional_table(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(files.literal(path)) if files.exists(spark, path) else None
+
+
 def _lineage_last(table: DataFrame) -> DataFrame:
     renamed = table.withColumnRenamed("source_file", SOURCE_FILE)
     return renamed.selectExpr(*map(quoted, sorted(renamed.columns, key=LINEAGE.__contains__)))

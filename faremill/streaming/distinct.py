@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.columns import quoted, record_names
-from faremill.operators.joins import as_lookup, join_null_safe
+from faremill.operators.joins import broadcast_if_small, join_null_safe
 from faremill.sources.lakehouse import Lakehouse
-from faremill.sources.parquet import widening_union
+from faremill.sources.parquet import FileStream, widening_union
+from faremill.sources.scratch import Workspace
 from faremill.sources.tables import Table
 from faremill.streaming.runner import Batch, drain
 
@@ -18,7 +19,7 @@ TIMES = ["tpep_pickup_datetime", "tpep_dropoff_datetime"]
 STRAY_SHARE = 0.02
 
 
-def stream_distinct(lake: Lakehouse, raw: DataFrame) -> Table:
+def stream_distinct(lake: Lakehouse, raw: FileStream) -> Table:
     """Append each record when it is first seen, however much later a repeat arrives.
 
     ``dropDuplicates`` would keep every record in the state store for ever, under a key that cannot
@@ -29,19 +30,22 @@ def stream_distinct(lake: Lakehouse, raw: DataFrame) -> Table:
     def store(batch: Batch) -> None:
         if not batch.is_new_to(table):
             return
-        parts = [batch.rows.withColumn("_seen", F.lit(False))]
-        if table.exists():
-            parts.append(_possible_originals(table, batch.rows).withColumn("_seen", F.lit(True)))
-        both = widening_union(parts)
-        record = list(map(quoted, both.drop("_seen").columns))
-        fresh = both.groupBy(record).agg(F.max("_seen").alias("_seen")).where("NOT _seen")
-        table.append(fresh.drop("_seen"), {"month": PICKUP_MONTH}, batch.receipt)
-
-    drain(lake, "distinct", raw.select(*map(quoted, record_names(raw))), store)
+        arrived = batch.rows.select(*map(quoted, record_names(batch.rows)))
+        parts = [arrived.withColumn("_seen", F.lit(False))]
+        with Workspace() as work:
+            if table.exists():
+                originals = _possible_originals(work, table, arrived)
+                parts.append(originals.withColumn("_seen", F.lit(True)))
+            both = widening_union(parts)
+            record = list(map(quoted, both.drop("_seen").columns))
+            fresh = both.groupBy(record).agg(F.max("_seen").alias("_seen")).where("NOT _seen")
+            table.append(fresh.drop("_seen"), {"month": PICKUP_MONTH}, batch.receipt)
+
+    drain(lake, "distinct", raw, store)
     return table
 
 
-def _possible_originals(table: Table, arrived: DataFrame) -> DataFrame:
+def _possible_originals(work: Workspace, table: Table, arrived: DataFrame) -> DataFrame:
     """The stored records that one of the arrived rows could repeat.
 
     A repeat has the times of its original, so only the months of the arrived rows are read. Every
@@ -52,6 +56,7 @@ def _possible_originals(table: Table, arrived: DataFrame) -> DataFrame:
     sizes = dict(arrived.groupBy(month).count().collect())
     few = STRAY_SHARE * sum(sizes.values())
     grazed = [first_day for first_day, rows in sizes.items() if first_day and rows < few]
-    stray_times = as_lookup(arrived.where(month.isin(grazed)).select(TIMES).distinct())
+    strays = arrived.where(month.isin(grazed))
+    stray_times = broadcast_if_small(work.store(strays.select(TIMES).distinct()))
     narrowed = join_null_safe(table.read({"month": grazed}), stray_times, TIMES, "left_semi")
     return narrowed.unionByName(table.read({"month": sizes.keys() - grazed}))

@@ -8,11 +8,12 @@ from faremill.operators import cleaning, reports
 from faremill.plans import layers
 from faremill.plans.updates import merge_deliveries
 from faremill.sources.lakehouse import Lakehouse
+from faremill.sources.parquet import FileStream
 from faremill.sources.tables import Table
 from faremill.streaming.runner import Batch, drain
 
 
-def stream_bronze(lake: Lakehouse, raw: DataFrame) -> Table:
+def stream_bronze(lake: Lakehouse, raw: FileStream) -> Table:
     """Append new raw rows to Bronze, which widens when a later start brings new columns."""
 
     def store(batch: Batch) -> None:
@@ -24,7 +25,7 @@ def stream_bronze(lake: Lakehouse, raw: DataFrame) -> Table:
     return lake.bronze
 
 
-def stream_silver(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
+def stream_silver(lake: Lakehouse, raw: FileStream, zones: DataFrame) -> Table:
     """Append each new row either to Silver or, with the rules it breaks, to the quarantine."""
 
     def store(batch: Batch) -> None:
@@ -38,7 +39,7 @@ def stream_silver(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
     return lake.silver
 
 
-def stream_gold(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
+def stream_gold(lake: Lakehouse, raw: FileStream, zones: DataFrame) -> Table:
     """Add each batch to the stored totals and replace the four reports from them.
 
     The totals hold every route, so one outside the top list can enter it later. They are bounded
@@ -47,20 +48,17 @@ def stream_gold(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
 
     def store(batch: Batch) -> None:
         if batch.is_new_to(lake.totals):
-            totals = reports.report_totals(batch.rows)
+            totals = reports.report_totals(cleaning.silver_trips(batch.rows, zones, lake.settings))
             if lake.totals.exists():
                 totals = reports.merge_totals(totals.unionByName(lake.totals.read()))
             lake.totals.replace(totals, notes=batch.receipt)
         layers.store_reports(lake, lake.totals.read(), reports.REPORTS)
 
-    trips = cleaning.silver_trips(raw, zones, lake.settings)
-    # Spark cannot prune columns across a batch boundary, so the stream itself is narrowed.
-    needed = trips.select(*reports.HOUR_KEYS, *reports.ROUTE_KEYS, *reports.AMOUNTS)
-    drain(lake, "gold", needed, store)
+    drain(lake, "gold", raw, store)
     return lake.totals
 
 
-def stream_deliveries(lake: Lakehouse, delivered: DataFrame) -> Table:
+def stream_deliveries(lake: Lakehouse, delivered: FileStream) -> Table:
     """Keep the newest delivery of each monthly file, in whatever order and pieces they arrive."""
     table = lake.table("current_deliveries")
 

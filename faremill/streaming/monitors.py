@@ -12,7 +12,8 @@ from faremill.functions.clock import hour_start
 from faremill.functions.file_names import file_month
 from faremill.operators import cleaning, deliveries
 from faremill.sources.lakehouse import Lakehouse
-from faremill.sources.scratch import materialize
+from faremill.sources.parquet import FileStream
+from faremill.sources.scratch import Workspace
 from faremill.sources.tables import Table
 from faremill.streaming.runner import Batch, drain
 
@@ -20,11 +21,9 @@ log = logging.getLogger(__name__)
 
 STRAYS = "stray_trips"
 BY_MONTH = {"month": "trunc(date(window_start), 'month')"}
-# Spark keeps a state store per shuffle partition; a few counters do not need thousands of them.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
-def stream_hourly_demand(lake: Lakehouse, raw: DataFrame, grace_days: int = 1) -> Table:
+def stream_hourly_demand(lake: Lakehouse, raw: FileStream, grace_days: int = 1) -> Table:
     """Keep trips and revenue per pickup location and clock hour.
 
     A trip dated more than ``grace_days`` outside its file's month goes to ``stray_trips`` instead.
@@ -32,29 +31,30 @@ def stream_hourly_demand(lake: Lakehouse, raw: DataFrame, grace_days: int = 1) -
     order. The counts live in the table, and a batch rewrites only the months that it touches.
     """
     hourly, strays = lake.table("hourly_demand"), lake.table(STRAYS)
+    month = file_month(SOURCE_FILE)
+    first, last = F.date_sub(month, grace_days), F.date_add(F.last_day(month), grace_days)
+    on_time = F.to_date("pickup_datetime").between(first, last).eqNullSafe(True)
 
     def store(batch: Batch) -> None:
+        valid = cleaning.standard_columns(cleaning.valid_rows(batch.rows))
         if batch.is_new_to(strays):
-            strays.append(batch.rows.where("NOT on_time").drop("on_time"), notes=batch.receipt)
+            strays.append(valid.where(~on_time), notes=batch.receipt)
         if batch.is_new_to(hourly):
-            trips = batch.rows.where("on_time").select(
+            trips = valid.where(on_time).select(
                 hour_start("pickup_datetime").alias("window_start"),
                 "pickup_location_id",
                 F.expr("1L AS trips"),
                 F.col("total_amount").alias("revenue"),
             )
             hours, touched = _sum_by_hour(trips), None
-            if hourly.exists():
-                hours = materialize(hours)
-                touched = hourly.folders_for(hours)
-                hours = _sum_by_hour(hours.unionByName(hourly.read(touched)))
-            hourly.append(hours, BY_MONTH, batch.receipt, touched)
-
-    month = file_month(SOURCE_FILE)
-    first, last = F.date_sub(month, grace_days), F.date_add(F.last_day(month), grace_days)
-    on_time = F.to_date("pickup_datetime").between(first, last).eqNullSafe(True)
-    valid = cleaning.standard_columns(cleaning.valid_rows(raw))
-    drain(lake, "hourly_demand", valid.withColumn("on_time", on_time), store)
+            with Workspace() as work:
+                if hourly.exists():
+                    hours = work.store(hours)
+                    touched = hourly.folders_for(hours)
+                    hours = _sum_by_hour(hours.unionByName(hourly.read(touched)))
+                hourly.append(hours, BY_MONTH, batch.receipt, touched)
+
+    drain(lake, "hourly_demand", raw, store)
     return hourly
 
 
@@ -63,21 +63,26 @@ def _sum_by_hour(rows: DataFrame) -> DataFrame:
     return rows.groupBy("window_start", "pickup_location_id").agg(*sums)
 
 
-def stream_quality(lake: Lakehouse, raw: DataFrame, zones: DataFrame) -> Table:
+def stream_quality(lake: Lakehouse, raw: FileStream, zones: DataFrame) -> Table:
     """Keep the removed and unmatched shares of each file and vendor, with a ``status``.
 
-    The status reflects all rows so far, so an ``alarm`` can clear. The state is three counters per
-    file and vendor.
+    The status reflects all rows so far, so an ``alarm`` can clear. Each batch adds its counts to
+    those in the table.
     """
-    table = lake.table("quality_status")
+    table, keys = lake.table("quality_status"), ["source_file", "vendorid"]
+    resolved = deliveries.resolved_locations(zones)
 
     def store(batch: Batch) -> None:
-        table.replace(batch.rows)
+        if not batch.is_new_to(table):
+            return
+        rows = batch.rows.withColumnRenamed(SOURCE_FILE, "source_file")
+        counts = deliveries.cleaning_counts(rows, resolved, keys)
+        if table.exists():
+            counts = deliveries.add_counts(counts, table.read(), keys)
+        status = deliveries.grade(lake.settings, "alarm", "ok").alias("status")
+        table.replace(deliveries.with_shares(counts).select("*", status), notes=batch.receipt)
         if alarms := table.read().where("status = 'alarm'").count():
             log.warning("cleaning removes too much for %d pairs of file and vendor", alarms)
 
-    shares = deliveries.cleaning_yield(raw, zones, [SOURCE_FILE, "vendorid"])
-    graded = shares.withColumn("status", deliveries.grade(lake.settings, "alarm", "ok"))
-    status = graded.withColumnRenamed(SOURCE_FILE, "source_file")
-    drain(lake, "quality", status, store, output_mode="complete", session_settings=SMALL_STATE)
+    drain(lake, "quality", raw, store)
     return table

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from faremill.session import configured
 from faremill.sources.lakehouse import Lakehouse
+from faremill.sources.parquet import FileStream
 from faremill.sources.tables import Table
 
 # Spark sets this for the jobs of a stream. The id lives in the checkpoint and survives restarts.
@@ -46,30 +46,20 @@ class Batch:
         return version.notes["batch"] < self.number
 
 
-def drain(
-    lake: Lakehouse,
-    job: str,
-    stream: DataFrame,
-    store: Callable[[Batch], None],
-    output_mode: str = "append",
-    session_settings: Mapping[str, str] | None = None,
-) -> None:
-    """Pass all that the named job has not yet seen to ``store``, batch by batch, and stop.
+def drain(lake: Lakehouse, job: str, stream: FileStream, store: Callable[[Batch], None]) -> None:
+    """Pass all that the named job has not yet seen to ``store``, batch by batch, and stop."""
 
-    ``session_settings`` apply to this stream alone: it takes a copy of the session when it starts.
-    """
-
-    def handle(rows: DataFrame, number: int) -> None:
-        store(Batch(rows, number, lake.spark.sparkContext.getLocalProperty(QUERY_ID)))
+    def handle(landed: DataFrame, number: int) -> None:
+        if paths := sorted(row.path for row in landed.collect()):
+            stream_id = lake.spark.sparkContext.getLocalProperty(QUERY_ID)
+            store(Batch(stream.read(paths), number, stream_id))
 
-    writer = (
-        stream.writeStream.foreachBatch(handle)
-        .outputMode(output_mode)
+    query = (
+        stream.paths.writeStream.foreachBatch(handle)
         .option("checkpointLocation", lake.progress(job))
         .trigger(availableNow=True)
+        .start()
     )
-    with configured(stream.sparkSession, session_settings or {}):
-        query = writer.start()
     try:
         query.awaitTermination()
     finally:

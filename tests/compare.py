@@ -9,24 +9,14 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-ARCHIVE_TABLES = (
-    "trips_prior",
-    "trips_2024",
-    "trips_2025",
-    "trip_deliveries",
-    "zones",
-    "zone_lines",
-    "raw_files",
-)
-
 
 def run_sql(archive_dir: str, sql: str) -> pa.Table:
     """The result of a DuckDB statement over the archive's tables."""
     with duckdb.connect() as connection:
-        for name in ARCHIVE_TABLES:
-            path = Path(archive_dir, f"{name}.parquet")
-            source = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE TABLE {name} AS FROM read_parquet('{source}')")
+        for path in Path(archive_dir).glob("*.parquet"):
+            if path.stem in sql:
+                source = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE TABLE {path.stem} AS FROM read_parquet('{source}')")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -61,14 +61,20 @@ def as_if_huge(configure, monkeypatch):
     )
 
 
+def sample_archive(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the archive {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")

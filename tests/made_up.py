@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
 NAN = float("nan")
@@ -134,12 +135,24 @@ def land(folder: str | Path, month: str, records: list[dict], name: str | None =
     return path
 
 
+def to_nanoseconds(path: Path) -> None:
+    """Rewrite a landed file with its times in nanoseconds, and 999 of them later."""
+    table = pq.read_table(path)
+    for place, field in enumerate(table.schema):
+        if field.type == TIME:
+            later = pc.add(table[place].cast(pa.timestamp("ns")), pa.scalar(999, pa.duration("ns")))
+            table = table.set_column(place, field.name, later)
+    pq.write_table(table, path)
+
+
 def write_archive(folder: Path, tables: dict[str, list[dict]]) -> str:
     """An archive with these trip records; tables that are not given are empty."""
     for name in MISSING_FROM:
         table = trip_table(tables.get(name, []), name)
         pq.write_table(table, folder / f"{name}.parquet", row_group_size=100)
     pq.write_table(zone_table(), folder / "zones.parquet")
+    district = {"locationid": [1, 5, 1, 400, None]}
+    pq.write_table(pa.table(district), folder / "district_zones.parquet")
 
     edits = ["", "1,Queens,Midtown East,", "x,A,B,C", "10,A", "11,A,B,C,D", "99,N,\\,"]
     lines = zone_lines() + edits

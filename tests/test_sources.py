@@ -15,11 +15,12 @@ from hypothesis import strategies as st
 
 from faremill.operators import profiles
 from faremill.session import small_table
-from faremill.sources import scratch, views
+from faremill.sources import files, scratch, views
+from faremill.sources.parquet import NANOS_AS_LONG
 from faremill.sources.raw import LandingFolder, TripArchive
 from faremill.sources.zones import parse_zone_lines, read_zone_csv
 from tests.compare import assert_same_rows
-from tests.made_up import AFTER, ZONES, csv_line, file_name, land, trip
+from tests.made_up import AFTER, ZONES, csv_line, file_name, land, to_nanoseconds, trip
 
 
 def test_a_folder_without_monthly_files_is_an_error(spark, tmp_path):
@@ -70,6 +71,19 @@ def test_columns_and_types_may_drift_between_files(spark, tmp_path):
     }
 
 
+def test_nanosecond_times_are_cut_to_microseconds(spark, tmp_path, configure):
+    configure({NANOS_AS_LONG: "false"})
+    # Before 1970, and in an hour that the session's clock skips.
+    times = [datetime(1969, 12, 31, 23, 59, 59, 999_999), datetime(2024, 3, 10, 2, 30)]
+    for part in ("a", "b"):
+        path = land(tmp_path, "2024-03", [trip(times[1])], f"{file_name('2024-03')}/{part}.parquet")
+    for old in (path, land(tmp_path, "2023-12", [trip(time) for time in times])):
+        to_nanoseconds(old)
+    pickups = LandingFolder(spark, str(tmp_path)).deliveries().select("tpep_pickup_datetime")
+    assert pickups.dtypes[0][1] == "timestamp_ntz"
+    assert_same_rows(pickups, [(times[0],), *[(times[1],)] * 3])
+
+
 def test_a_delivery_is_as_old_as_its_newest_part(spark, tmp_path):
     times = [datetime(2025, 3, 9, hour, 30) for hour in (2, 7)]
     for time in times:
@@ -142,9 +156,22 @@ def test_views_do_not_leak_between_callers(spark, empty_lake, configure):
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
-    shared = spark.conf.get(scratch.SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     assert stored.count() == 3
-    assert all(shared.removeprefix("file:") in path for path in stored.inputFiles())
+    assert all(scratch.shared_folder(spark).removeprefix("file:") in f for f in stored.inputFiles())
+    cluster = SimpleNamespace(conf={scratch.SHARED_FOLDER: "hdfs:///scratch"})
+    assert scratch.shared_folder(cluster) == "hdfs:///scratch"
+
+
+def test_a_workspace_deletes_its_own_copies_and_nothing_else(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path))
+    foreign = scratch.materialize(spark.range(1))
+    with scratch.Workspace() as work:
+        kept = work.keep(work.store(work.store(spark.range(3))))
+        with pytest.raises(KeyError):
+            work.release(foreign)
+    with pytest.raises(KeyError):
+        files.remove_transient_folder(spark, str(tmp_path))
+    assert (len(list(tmp_path.iterdir())), foreign.count(), kept.count()) == (2, 1, 3)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import os
 from datetime import datetime
-from pathlib import Path
 
 import pytest
 
 from faremill.operators import cleaning, deliveries, reports
 from faremill.plans import layers
-from faremill.sources.parquet import stream_files
+from faremill.sources.parquet import NANOS_AS_LONG, stream_files
 from faremill.sources.tables import Table
 from faremill.streaming import distinct, monitors
 from faremill.streaming import layers as streamed
 from tests.compare import assert_same_rows
-from tests.made_up import AFTER, file_name, land, random_trips, trip
+from tests.made_up import AFTER, file_name, land, random_trips, to_nanoseconds, trip
 
 REPEATED = trip("2024-11-30 23:30")
 # Files land out of order. The second wave brings the fee column and repeats an earlier record.
@@ -77,6 +76,25 @@ def test_a_stream_goes_on_after_a_column_has_widened(empty_lake):
     assert_same_rows(bronze.read().select("passenger_count", "rate_code"), [(2.0, None), (1.5, 1)])
 
 
+@pytest.mark.parametrize(
+    "waves",
+    [
+        [["2023-11", "2023-12", "2024-12", "2025-01"]],
+        [["2025-01"], ["2023-12", "2024-12"], ["2023-11"]],
+    ],
+)
+def test_files_of_every_schema_stream_as_they_load(empty_lake, configure, waves):
+    configure({NANOS_AS_LONG: "false"})
+    for months in waves:
+        for month in months:
+            path = land(empty_lake.landing.path, month, random_trips([month], 20, seed=1))
+            if month == "2023-11":
+                to_nanoseconds(path)
+        bronze = streamed.stream_bronze(empty_lake, empty_lake.landing.stream())
+    raw = empty_lake.landing.trips()
+    assert_same_rows(bronze.read().select(raw.columns), raw)
+
+
 def test_every_row_goes_to_silver_or_to_quarantine(empty_lake, run_roughly, zones):
     silver = run_roughly(streamed.stream_silver, zones)
     raw = empty_lake.landing.trips()
@@ -113,7 +131,7 @@ def test_quality_status_counts_all_rows_so_far(empty_lake, run_roughly, zones):
     assert_same_rows(status.drop("status"), shares)
 
 
-def test_an_alarm_can_clear(spark, empty_lake, zones):
+def test_an_alarm_can_clear(empty_lake, zones):
     def status_after(part: str, records: list[dict]) -> str:
         land(empty_lake.landing.path, "2025-01", records, f"{file_name('2025-01')}/{part}.parquet")
         table = monitors.stream_quality(empty_lake, empty_lake.landing.stream(), zones)
@@ -121,8 +139,6 @@ def test_an_alarm_can_clear(spark, empty_lake, zones):
 
     assert status_after("a", [trip(AFTER, fare_amount=0.0)]) == "alarm"
     assert status_after("b", [trip(AFTER)] * 9) == "ok"
-    state_stores = list(Path(empty_lake.progress("quality"), "state", "0").glob("[0-9]*"))
-    assert len(state_stores) < int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def test_a_repeat_is_dropped_across_restarts_and_schemas(empty_lake, run_roughly):
