@@ -1,4 +1,4 @@
-"""The charged district. No lookup names it, so it is read off the fees that were paid.
+"""The charged district: as it was published, or as the fees that were paid show it.
 
 The headline lets a whole borough stand in for the district. The operators here look at the trips
 that are really liable: those with an end inside it.
@@ -11,48 +11,56 @@ from pyspark.sql import functions as F
 
 from faremill.columns import ERA, ROUTE
 from faremill.functions.clock import picked_up_between
-from faremill.operators.cleaning import FEE, TRIP_ENDS
-from faremill.operators.joins import as_lookup
+from faremill.operators.cleaning import FEE
+from faremill.operators.joins import as_lookup, join_null_safe
 from faremill.settings import DEFAULTS, Settings
 
 CHARGED = f"{FEE} > 0"
 SINCE_THE_FEE = f"{ERA} = 'after'"
+VENDOR_DAY = ("vendor_id", "day")
 
 
-def infer_district(trips: DataFrame, min_share: float = 0.9) -> DataFrame:
+def infer_district(trips: DataFrame, min_share: float = 0.9, min_trips: int = 8) -> DataFrame:
     """Per location: the trips since the fee that touch it, those charged, and ``in_district``.
 
-    A location is inside if ``min_share`` of them were charged. One charged and one free trip are
-    added to each count, so that a few trips that all happen to go downtown prove nothing.
+    A trip is evidence, and counted in ``telling_trips``, only if its vendor billed the fee at all
+    on that day; a vendor that fails to bill thus cannot erase the district. A location is inside
+    if ``min_share`` of its telling trips were charged, and unknown (null) below ``min_trips``.
     """
-    ends = trips.where(SINCE_THE_FEE).select(
-        F.explode(F.array(ROUTE[0], F.nullif(ROUTE[1], ROUTE[0]))).alias("location_id"), FEE
+    since = trips.where(SINCE_THE_FEE).withColumn("day", F.to_date("pickup_datetime"))
+    billing = since.where(CHARGED).select(*VENDOR_DAY, F.lit(True).alias("telling")).distinct()
+    ends = join_null_safe(since, as_lookup(billing), VENDOR_DAY, "left").withColumn(
+        "location_id", F.explode(F.array(ROUTE[0], F.nullif(ROUTE[1], ROUTE[0])))
     )
     counts = ends.groupBy("location_id").agg(
-        F.count("*").alias("trips"), F.expr(f"count_if({CHARGED}) AS charged_trips")
+        F.count("*").alias("trips"),
+        F.count("telling").alias("telling_trips"),
+        F.expr(f"count_if({CHARGED}) AS charged_trips"),
     )
-    inside = F.expr("(charged_trips + 1) / (trips + 2)") >= min_share
+    share = F.try_divide("charged_trips", "telling_trips")
+    inside = F.when(F.col("telling_trips") >= min_trips, share >= min_share)
     return counts.where("location_id IS NOT NULL").withColumn("in_district", inside)
 
 
-def with_liability(trips: DataFrame, locations: DataFrame | None = None) -> DataFrame:
-    """Add ``liable``: whether an end lies in the district; null if a missing id leaves it open.
+def with_liability(trips: DataFrame, published: DataFrame | None = None) -> DataFrame:
+    """Add ``liable``: whether an end lies in the district; null if an unknown end leaves it open.
 
-    ``locations`` has one row per ``location_id`` with ``in_district``. By default it is inferred
-    from the same trips.
+    ``published`` lists the district by ``locationid``, and every other location is outside. Without
+    it the district is inferred from the same trips, and a location may then be unknown.
     """
-    locations = infer_district(trips) if locations is None else locations
-    inside = as_lookup(locations.where("in_district").select("location_id"))
-    marked = trips
-    for end in TRIP_ENDS:
-        matches = F.expr(f"{end}_location_id = _{end}_inside")
-        marked = marked.join(inside.toDF(f"_{end}_inside"), matches, "left")
-    liable = F.expr(
-        """CASE WHEN coalesce(_pickup_inside, _dropoff_inside) IS NOT NULL THEN true
-                WHEN pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL THEN false
-           END"""
-    )
-    return marked.withColumn("liable", liable).drop("_pickup_inside", "_dropoff_inside")
+    if published is None:
+        locations = infer_district(trips).select("location_id", "in_district")
+    else:
+        locations = published.select("locationid", F.lit(True).alias("in_district")).distinct()
+    locations, marked = as_lookup(locations), trips.withColumn("liable", F.lit(False))
+    for end in ROUTE:
+        unlisted = F.when(F.lit(published is not None) & F.isnotnull(end), False)
+        marked = (
+            marked.join(locations.toDF("_listed", "_inside"), F.expr(f"{end} = _listed"), "left")
+            .withColumn("liable", F.col("liable") | F.coalesce("_inside", unlisted))
+            .drop("_listed", "_inside")
+        )
+    return marked
 
 
 def collection_audit(marked: DataFrame) -> DataFrame:

@@ -55,6 +55,10 @@ def _backtest(on: Inputs) -> DataFrame:
     return forecast.forecast_demand(on.silver, on.settings.study_end - timedelta(weeks=2), weeks=2)
 
 
+def _with_liability(on: Inputs) -> DataFrame:
+    return district.with_liability(on.silver, on.source.district())
+
+
 def _distinct_routes(on: Inputs) -> DataFrame:
     return estimates.trailing_routes(summaries.store_route_sketches(on.lake, on.silver))
 
@@ -87,8 +91,8 @@ STUDIES: dict[str, Callable[[Inputs], DataFrame]] = {
     "duration-split": lambda on: impact.duration_change_split(on.silver, on.settings),
     "fee-flows": lambda on: impact.fee_flows(on.silver),
     "district": lambda on: district.infer_district(on.silver),
-    "fee-collection": lambda on: district.collection_audit(district.with_liability(on.silver)),
-    "event-study": lambda on: district.event_study(district.with_liability(on.silver), on.settings),
+    "fee-collection": lambda on: district.collection_audit(_with_liability(on)),
+    "event-study": lambda on: district.event_study(_with_liability(on), on.settings),
     "week-grid": lambda on: demand.weekday_hour_grid(on.silver),
     "daily-trend": lambda on: demand.daily_trend(on.silver),
     "revenue-rollup": lambda on: demand.revenue_rollup(on.silver),

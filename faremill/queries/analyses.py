@@ -8,6 +8,7 @@ from faremill.operators import demand, distributions, district, estimates, impac
 from faremill.plans import summaries
 from faremill.queries import inputs
 from faremill.sources.lakehouse import Lakehouse
+from faremill.sources.raw import TripArchive
 
 
 def seasonal_adjusted_impact(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -113,9 +114,14 @@ def fee_district(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def fee_collection_audit(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Per vendor and month, the trips that were billed too little or too much of the fee."""
-    return district.collection_audit(district.with_liability(inputs.cleaned(spark, archive_dir)))
+    return district.collection_audit(_with_liability(spark, archive_dir))
 
 
 def fee_event_study(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Week by week, demand and speed of the trips liable to the fee against all others."""
-    return district.event_study(district.with_liability(inputs.cleaned(spark, archive_dir)))
+    return district.event_study(_with_liability(spark, archive_dir))
+
+
+def _with_liability(spark: SparkSession, archive_dir: str) -> DataFrame:
+    published = TripArchive(spark, archive_dir).district()
+    return district.with_liability(inputs.cleaned(spark, archive_dir), published)

@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
+import pytest
+
 from faremill.operators import district
+from faremill.queries import analyses
 from faremill.session import small_table
+from faremill.sources.raw import TripArchive
 from tests.compare import assert_same_rows
-from tests.made_up import AFTER, trip
+from tests.made_up import AFTER, trip, write_archive
 
 
 def free(pickup, route, **changes) -> dict:
     return trip(pickup, route=route, cbd_congestion_fee=0.0, **changes)
 
 
-def test_a_few_charged_trips_do_not_put_a_location_inside(silver_of):
+def test_a_location_with_few_trips_is_unknown(silver_of):
     downtown = [trip(AFTER, route=route) for route in [(1, 1), (1, 3), (3, 1)] * 5 + [(4, 1)] * 3]
     uptown = [free(AFTER, (3, 3))] * 5 + [free(AFTER, (None, 3)), trip(route=(1, 9))]
     assert_same_rows(
         district.infer_district(silver_of(downtown + uptown)),
-        [(1, 18, 18, True), (3, 16, 10, False), (4, 3, 3, False)],
+        [(1, 18, 18, 18, True), (3, 16, 16, 10, False), (4, 3, 3, 3, None)],
     )
 
 
 def test_the_audit_blames_no_vendor_for_trips_with_an_unknown_end(spark, silver_of):
-    official = small_table(spark, [(1, True), (3, False)], "location_id long, in_district boolean")
+    official = small_table(spark, [(1,), (1,), (None,)], "locationid long")
     right = [trip(AFTER, route=(1, 3)), free(AFTER, (3, 3))]
     wrong = [free(AFTER, (3, 1)), free(AFTER, (1, None)), trip(AFTER, route=(3, 4))]
     undecided = [free(AFTER, (3, None)), trip(AFTER, route=(None, 3))]
@@ -33,13 +37,33 @@ def test_the_audit_blames_no_vendor_for_trips_with_an_unknown_end(spark, silver_
     assert_same_rows(district.collection_audit(marked), [expected])
 
 
+@pytest.mark.parametrize("published", [True, False])
+def test_a_vendor_that_never_bills_is_found_and_leaves_the_district_alone(
+    spark, tmp_path, monkeypatch, published
+):
+    honest = [trip(AFTER, route=(1, 3))] * 10 + [free(AFTER, (3, 3))] * 10
+    honest += [trip(AFTER, route=(5, 3))]
+    faulty = [free(AFTER, route, vendorid=2) for route in [(1, 3)] * 30 + [(3, 3)] * 4]
+    earlier = [trip("2024-12-28", route=route) for route in ((1, 3), (3, 3))]
+    folder = write_archive(tmp_path, {"trips_2024": earlier, "trips_2025": honest + faulty})
+    if not published:
+        monkeypatch.setattr(TripArchive, "district", lambda archive: None)
+
+    inferred = analyses.fee_district(spark, folder).select("location_id", "in_district")
+    assert dict(inferred.collect()) == {1: True, 3: False, 5: None}
+    audit = analyses.fee_collection_audit(spark, folder)
+    faults = audit.select("vendor_id", "unbilled_trips", "overbilled_trips")
+    assert_same_rows(faults, [(1, 0, 0), (2, 30, 0)])
+    assert all(row.trips_effect for row in analyses.fee_event_study(spark, folder).collect())
+
+
 def test_the_event_study_tells_a_planted_effect_from_the_season(silver_of):
     records = []
     for week, season in {-2: 3, -1: 4, 0: 1, 1: 2}.items():
         day = datetime(2025, 1, 1, 12) + timedelta(weeks=week)
         count, minutes = (10, 5 * season) if week < 0 else (9, 4 * season)
         records += [trip(day, minutes, route=(1, 1))] * count * season
-        records += [free(day, (3, 4), minutes=3 * season)] * 2 * season
+        records += [free(day, (3, 4), minutes=3 * season)] * 3 * season
     weeks = district.event_study(district.with_liability(silver_of(records)))
     assert_same_rows(
         weeks.select("week", "trips_effect", "speed_effect"),
