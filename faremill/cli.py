@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from faremill.operators import dashboard, deliveries, reports
-from faremill.plans import inventory, layers, refresh, studies, updates, verification
+from faremill.plans import history, inventory, layers, refresh, studies, updates, verification
 from faremill.session import start_session
 from faremill.settings import Settings
 from faremill.sources import views
@@ -52,8 +52,8 @@ class Commands:
 
     def build(self) -> None:
         """Rebuild one layer from the one before it, without checks."""
-        rows = refresh.build_layer(self.lake, self.source, self.options.layer)
-        print(f"{self.options.layer}: {rows} rows")
+        for table, rows in refresh.build_layer(self.lake, self.source, self.options.layer).items():
+            print(f"{table}: {rows} rows")
 
     def check(self) -> bool:
         """Run all ten checks on the stored layers."""
@@ -82,18 +82,23 @@ class Commands:
         return result.ok
 
     def update(self) -> bool:
-        """Merge a folder of late or re-issued files into layers built with --incremental."""
+        """Merge late or re-issued files into layers built with --incremental, and check them."""
         settings, zones = self.lake.settings, self.source.zones()
         inbox = LandingFolder(self.lake.spark, self.options.inbox, settings.file_prefix)
         delivered = inbox.deliveries()
         verdicts = materialize(deliveries.quality_gate(delivered, zones, settings))
         self._show(verdicts)
         accepted = deliveries.accepted_rows(delivered, verdicts)
+        none_blocked = verdicts.where("verdict = 'blocked'").isEmpty()
         if self.options.dry_run:
             self._show(deliveries.changed_records(self.lake.bronze.read(), accepted))
-        else:
-            updates.update_all(self.lake, accepted, zones)
-        return verdicts.where("verdict = 'blocked'").isEmpty()
+            return none_blocked
+        return self._deliver(updates.gated_update(self.lake, accepted, zones)) and none_blocked
+
+    def history(self) -> None:
+        """Print the figures of all runs, newest first, each beside its previous value."""
+        runs = history.with_previous_values(self.lake)
+        self._show(runs.orderBy(runs.run_no.desc(), "step", "metric"))
 
     def stream(self) -> None:
         """Run a streaming job over the files that it has not yet seen, then stop."""
@@ -120,8 +125,8 @@ class Commands:
                 print(f"unused: {folder}")
 
     def _deliver(self, result: refresh.RefreshResult) -> bool:
-        refresh.record(self.lake, result)
-        self._show(result.report(self.lake.spark))
+        history.record(self.lake, result)
+        self._show(history.figures(self.lake.spark, result))
         return result.ok
 
     def _answer(self, result: DataFrame) -> None:
@@ -168,6 +173,7 @@ def build_parser() -> argparse.ArgumentParser:
         Commands.export,
         Commands.dashboard,
         Commands.verify,
+        Commands.history,
         Commands.status,
     ):
         add(plain)

@@ -26,6 +26,7 @@ ROUTES = "gold_top_routes"
 
 HOUR_KEYS = (ERA, "pickup_hour", "pickup_borough")
 ROUTE_KEYS = ("pickup_zone", "dropoff_zone")
+GRAINS = {"hour": HOUR_KEYS, "route": ROUTE_KEYS}
 AMOUNTS = (
     "fare_amount",
     "tip_amount",
@@ -39,17 +40,17 @@ AMOUNTS = (
 def report_totals(silver: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The totals of the trips, optionally kept apart by further columns such as the source file.
 
-    The two grains read different columns, so two narrow aggregates cost no more than one scan and
-    collapse far better before the shuffle than one aggregate by all five keys.
+    Both grains come from one scan, so trips that are not stored are cleaned only once. As grouping
+    sets they collapse far better before the shuffle than one aggregate by all five keys.
     """
+    sets = [[*by, *keys] for keys in GRAINS.values()]
+    grain = F.when(F.grouping(ERA) == 0, "hour").otherwise("route")
+    groups = silver.groupingSets(sets, *by, *HOUR_KEYS, *ROUTE_KEYS)
+    return groups.agg(*_sums(), grain.alias("grain"))
 
-    def at(grain: str, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
-        tallies = (tally(name).alias(name) for name in amounts)
-        sums = silver.groupBy(*by, *keys).agg(F.count("*").alias("trips"), *tallies)
-        return sums.withColumn("grain", F.lit(grain))
 
-    routes = at("route", ROUTE_KEYS, ["fare_amount"])
-    return at("hour", HOUR_KEYS, AMOUNTS).unionByName(routes, allowMissingColumns=True)
+def _sums() -> list[Column]:
+    return [F.count("*").alias("trips"), *(tally(name).alias(name) for name in AMOUNTS)]
 
 
 def merge_totals(totals: DataFrame) -> DataFrame:
@@ -98,8 +99,12 @@ class Report:
     ranked_by: str | None = None
     top_only: bool = False
 
+    def own_totals(self, silver: DataFrame) -> DataFrame:
+        """Totals at this report's grain only, so that its scope and columns reach the scan."""
+        return silver.groupBy(*GRAINS[self.grain]).agg(*_sums(), F.lit(self.grain).alias("grain"))
+
     def build(self, totals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-        """The report's rows. On unstored totals, Spark prunes the grain and sums it doesn't use."""
+        """The report's rows."""
         measures = (
             round_to(measure.aggregate(measure.amount), measure.places).alias(name)
             for name, measure in self.measures.items()
@@ -156,7 +161,7 @@ REPORTS = {
 
 def report(name: str, silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One report straight from the trips."""
-    return REPORTS[name].build(report_totals(silver), settings)
+    return REPORTS[name].build(REPORTS[name].own_totals(silver), settings)
 
 
 def stack_reports(tables: Mapping[str, DataFrame]) -> DataFrame:

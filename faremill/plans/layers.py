@@ -7,11 +7,9 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from faremill.columns import INGESTED_AT, SOURCE_FILE, quoted
 from faremill.functions.clock import utc_now, wall_clock
-from faremill.functions.file_names import file_month
 from faremill.operators import cleaning, reports
 from faremill.operators.reports import REPORTS
 from faremill.session import run_concurrently
@@ -34,17 +32,6 @@ def with_load_time(raw: DataFrame, at: datetime | None = None) -> DataFrame:
     return raw.select(columns)
 
 
-def gathered_by_month(silver: DataFrame) -> DataFrame:
-    """Trips arranged for a write by month and file.
-
-    Nearly all lie in the month that their file is named for, and are written by the task that read
-    them. Only the strays are shuffled, since every task would otherwise leave tiny files of them.
-    """
-    at_home = F.to_date("pickup_month").eqNullSafe(file_month(SOURCE_FILE))
-    strays = silver.where(~at_home).hint("rebalance", "pickup_month", SOURCE_FILE)
-    return silver.where(at_home).union(strays)
-
-
 def totals_by_file(silver: DataFrame) -> DataFrame:
     """Each source file's totals, gathered so that its folder does not get a part per task."""
     return reports.report_totals(silver, [SOURCE_FILE]).hint("rebalance", SOURCE_FILE)
@@ -64,9 +51,13 @@ def ingest_bronze(lake: Lakehouse, raw: DataFrame) -> int:
 
 
 def store_silver(lake: Lakehouse, silver: DataFrame, notes: dict[str, int] | None = None) -> int:
-    """Replace Silver with cleaned trips, in the layout that the settings ask for."""
+    """Replace Silver with cleaned trips, in the layout that the settings ask for.
+
+    Each trip is cleaned once and written by the task that read it. In the layout by month, that
+    leaves tiny parts of the strays, and only those are then shuffled together.
+    """
     if lake.settings.incremental:
-        rows = lake.silver.replace(gathered_by_month(silver), BY_MONTH_AND_FILE, notes)
+        rows = lake.silver.replace(silver, BY_MONTH_AND_FILE, notes, compact=True)
     else:
         rows = lake.silver.replace(silver, notes=notes)
     log.info("silver holds %d rows", rows)
@@ -92,9 +83,9 @@ def store_gold(
 ) -> dict[str, int]:
     """Replace the four reports, and the totals that later updates start from."""
     if lake.settings.incremental:
-        lake.totals.replace(totals_by_file(silver), BY_FILE)
+        lake.totals.replace(totals_by_file(silver), BY_FILE, notes)
     else:
-        lake.totals.replace(reports.report_totals(silver))
+        lake.totals.replace(reports.report_totals(silver), notes=notes)
     return store_reports(lake, lake.totals.read(), REPORTS, notes)
 
 
@@ -107,7 +98,8 @@ def build_gold(lake: Lakehouse) -> dict[str, int]:
 def build_report(lake: Lakehouse, name: str) -> int:
     """Replace a single report, reading only what it needs of the stored Silver."""
     notes = provenance(lake.silver)
-    return store_reports(lake, reports.report_totals(lake.silver.read()), [name], notes)[name]
+    totals = REPORTS[name].own_totals(lake.silver.read())
+    return store_reports(lake, totals, [name], notes)[name]
 
 
 def store_reports(

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from faremill.functions.clock import utc_now
 from faremill.operators import checks
 from faremill.operators.reports import DEMAND, IMPACT, REPORTS
 from faremill.plans import layers
@@ -25,11 +24,16 @@ LAYERS = ("bronze", "silver", "gold")
 
 @dataclass
 class RefreshResult:
-    """The rows of each layer that a run built, and one report row per metric of its checks."""
+    """The rows of the tables that a run wrote, by layer, and one row per metric of its checks."""
 
-    built: dict[str, int] = field(default_factory=dict)
+    tables: dict[str, dict[str, int]] = field(default_factory=dict)
     metrics: list[Row] = field(default_factory=list)
 
+    @property
+    def built(self) -> dict[str, int]:
+        """The rows of each layer that was written; for Gold, those of all four reports."""
+        return {layer: sum(rows.values()) for layer, rows in self.tables.items()}
+
     @property
     def outcomes(self) -> dict[str, bool]:
         """Whether each check that ran has passed."""
@@ -57,24 +61,24 @@ class RefreshResult:
         return small_table(spark, rows, schema)
 
 
-def build_layer(lake: Lakehouse, source: TripSource, layer: str) -> int:
-    """Rebuild one layer without checks. Returns its rows; for Gold, those of all four reports."""
+def build_layer(lake: Lakehouse, source: TripSource, layer: str) -> dict[str, int]:
+    """Rebuild one layer without checks. Returns the rows of each of its tables."""
     if layer == "bronze":
-        return layers.ingest_bronze(lake, source.trips())
+        return {layer: layers.ingest_bronze(lake, source.trips())}
     if layer == "silver":
-        return layers.build_silver(lake, source.zones())
-    return sum(layers.build_gold(lake).values())
+        return {layer: layers.build_silver(lake, source.zones())}
+    return layers.build_gold(lake)
 
 
 def build_all(lake: Lakehouse, source: TripSource) -> dict[str, int]:
     """Rebuild every layer without checks. Returns the rows of each."""
-    return {layer: build_layer(lake, source, layer) for layer in LAYERS}
+    return RefreshResult({layer: build_layer(lake, source, layer) for layer in LAYERS}).built
 
 
-def check_layer(lake: Lakehouse, source: TripSource, layer: str) -> DataFrame:
-    """The report of one stored layer's checks."""
+def check_layer(lake: Lakehouse, layer: str, listed_files: Sequence[str] = ()) -> DataFrame:
+    """The report of one stored layer's checks; ``listed_files`` count even without rows."""
     if layer == "bronze":
-        return checks.bronze_checks(lake.bronze.read(), source.names(), lake.settings)
+        return checks.bronze_checks(lake.bronze.read(), listed_files, lake.settings)
     if layer == "silver":
         return checks.silver_checks(lake.silver.read(), lake.bronze.read(), lake.settings)
     demand, impact = lake.gold(DEMAND).read(), lake.gold(IMPACT).read()
@@ -83,40 +87,48 @@ def check_layer(lake: Lakehouse, source: TripSource, layer: str) -> DataFrame:
 
 def check_all(lake: Lakehouse, source: TripSource) -> DataFrame:
     """The report of all ten checks on the stored layers. No failure stops it."""
-    return reduce(DataFrame.union, (check_layer(lake, source, layer) for layer in LAYERS))
-
+    listed = source.names()
+    return reduce(DataFrame.union, (check_layer(lake, layer, listed) for layer in LAYERS))
 
-def refresh(lake: Lakehouse, source: TripSource, resume: bool = False) -> RefreshResult:
-    """Rebuild and check Bronze, Silver and Gold, and stop at a failed blocking check.
 
-    The layer that failed stays stored, so that it can be examined; later layers stay as they were.
+def run_gated(
+    lake: Lakehouse, write: Callable[[str], dict[str, int]], listed_files: Sequence[str] = ()
+) -> RefreshResult:
+    """Write each layer in turn, check it whole and as stored, and stop at a blocking failure.
 
-    With ``resume``, a run that broke down is continued: Bronze is kept if that run completed it,
-    and so is each layer that was built from the current version of the one before. Kept layers are
-    checked again, so resuming cannot get past a gate.
+    ``write`` is given a layer's name and returns the rows of the tables that it has written.
     """
-    if not resume and _is_current(lake, "bronze"):
-        files.create_text(lake.spark, _outdated_mark(lake), "")
     result = RefreshResult()
     for layer in LAYERS:
-        if not (resume and _is_current(lake, layer)):
-            result.built[layer] = build_layer(lake, source, layer)
-        measured = check_layer(lake, source, layer).collect()
+        if written := write(layer):
+            result.tables[layer] = written
+        measured = check_layer(lake, layer, listed_files).collect()
         result.metrics += measured
         for row in measured:
             if not row.passed:
                 log.warning("%s failed: %s is %s", row.check_name, row.metric, row.metric_value)
         if not result.ok:
-            log.error("the refresh stops after %s", layer)
+            log.error("the run stops after %s", layer)
             break
     return result
 
 
-def record(lake: Lakehouse, result: RefreshResult) -> None:
-    """Add a run's check report to the history, with its ``run_no`` and its UTC ``checked_at``."""
-    run_no = F.lit(lake.check_history.current().number + 1).alias("run_no")
-    report = result.report(lake.spark).select(run_no, utc_now().alias("checked_at"), "*")
-    lake.check_history.append(report.coalesce(1))
+def refresh(lake: Lakehouse, source: TripSource, resume: bool = False) -> RefreshResult:
+    """Rebuild and check Bronze, Silver and Gold, and stop at a failed blocking check.
+
+    The layer that failed stays stored, so that it can be examined; later layers stay as they were.
+
+    With ``resume``, a run that broke down is continued: Bronze is kept if that run completed it,
+    and so is each layer that was built from the current version of the one before. Kept layers are
+    checked again, so resuming cannot get past a gate.
+    """
+    if not resume and _is_current(lake, "bronze"):
+        files.create_text(lake.spark, _outdated_mark(lake), "")
+
+    def write(layer: str) -> dict[str, int]:
+        return {} if resume and _is_current(lake, layer) else build_layer(lake, source, layer)
+
+    return run_gated(lake, write, source.names())
 
 
 def _outdated_mark(lake: Lakehouse) -> str:

@@ -1,8 +1,8 @@
 """Bring the layers up to date with late and re-issued files.
 
 The incremental jobs need layers that were built with ``Settings.incremental``. Each swaps the
-folders of the delivered files and reads no other trips, so its cost follows the delivery and not
-the table. Each can be repeated safely.
+folders of the delivered files and loads or cleans no other trips; only the checks of
+:func:`gated_update` scan the whole layers. Each job can be repeated safely.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from faremill.functions.file_names import is_monthly_file
 from faremill.operators import cleaning, deliveries, reports
 from faremill.operators.joins import broadcast_if_small
 from faremill.plans import layers
+from faremill.plans.refresh import RefreshResult, run_gated
 from faremill.session import small_table
 from faremill.settings import DEFAULTS, Settings
 from faremill.sources.lakehouse import Lakehouse
@@ -77,32 +78,87 @@ def merge_deliveries(
 
 
 def upsert_bronze(lake: Lakehouse, delivered: DataFrame) -> list[str]:
-    """Merge deliveries into the stored Bronze. Returns the files that were replaced or added."""
-    changed = merge_deliveries(lake.bronze, layers.with_load_time(delivered), lake.settings)
+    """Merge files into the stored Bronze. Returns those that were replaced or added.
+
+    Without a ``delivered_at`` to compare, every file simply replaces the stored rows of its name.
+    """
+    rows = layers.with_load_time(delivered)
+    if DELIVERED_AT in rows.columns:
+        changed = merge_deliveries(lake.bronze, rows, lake.settings)
+    else:
+        changed = sorted(name for (name,) in rows.select(SOURCE_FILE).distinct().collect())
+        lake.bronze.append(rows, layers.BY_FILE, instead_of={"file": changed})
     log.info("bronze took in %s", ", ".join(changed) or "nothing")
     return changed
 
 
 def update_silver(lake: Lakehouse, changed: Sequence[str], trips: DataFrame) -> int:
     """Make ``trips`` the only trips of the changed files, in every month. Returns their number."""
-    arranged, notes = layers.gathered_by_month(trips), layers.provenance(lake.bronze)
-    return _stored(lake.silver).append(arranged, notes=notes, instead_of={"file": changed})
+    silver = _stored(lake.silver)
+    notes = _provenance_after(silver, lake.bronze, changed)
+    return silver.append(trips, notes=notes, instead_of={"file": changed}, compact=True)
 
 
 def update_gold(lake: Lakehouse, changed: Sequence[str], trips: DataFrame) -> dict[str, int]:
     """Count ``trips`` in place of the changed files' old trips. Returns each report's rows."""
-    totals, notes = layers.totals_by_file(trips), layers.provenance(lake.silver)
-    _stored(lake.totals).append(totals, instead_of={"file": changed})
-    return layers.store_reports(lake, lake.totals.read(), reports.REPORTS, notes)
+    totals = _stored(lake.totals)
+    notes = _provenance_after(totals, lake.silver, changed)
+    totals.append(layers.totals_by_file(trips), notes=notes, instead_of={"file": changed})
+    return layers.store_reports(lake, totals.read(), reports.REPORTS, notes)
 
 
-def update_all(lake: Lakehouse, delivered: DataFrame, zones: DataFrame) -> list[str]:
-    """Carry deliveries through Bronze, Silver and Gold. Returns the files that changed."""
-    changed = upsert_bronze(lake, delivered)
-    raw = lake.bronze.read({"file": changed})
-    update_silver(lake, changed, cleaning.silver_trips(raw, zones, lake.settings))
-    update_gold(lake, changed, lake.silver.read({"file": changed}))
-    return changed
+def catch_up_silver(lake: Lakehouse, zones: DataFrame) -> None:
+    """Clean the files that have changed in Bronze since Silver last took them in."""
+    changed = _files_behind(lake.silver, lake.bronze)
+    if changed is None:
+        layers.build_silver(lake.with_settings(incremental=True), zones)
+    else:
+        raw = lake.bronze.read({"file": changed})
+        update_silver(lake, changed, cleaning.silver_trips(raw, zones, lake.settings))
+
+
+def catch_up_gold(lake: Lakehouse) -> dict[str, int]:
+    """Count the files that have changed in Silver since then. Returns each report's rows."""
+    changed = _files_behind(lake.totals, lake.silver)
+    if changed is None:
+        return layers.build_gold(lake.with_settings(incremental=True))
+    return update_gold(lake, changed, lake.silver.read({"file": changed}))
+
+
+def gated_update(lake: Lakehouse, delivered: DataFrame, zones: DataFrame) -> RefreshResult:
+    """Carry new and re-issued files through the layers, behind the same gate as a refresh.
+
+    Each layer is checked whole before the next is touched, so a blocked run leaves Gold as it was.
+    What a layer lacks is read off the stored tables, not off the delivery: files that a blocked or
+    broken run left in an earlier layer are carried on too, and after a run that is ``ok`` every
+    table equals a full rebuild. A changed zone lookup needs a full refresh.
+    """
+    _stored(lake.bronze)
+
+    def write(layer: str) -> dict[str, int]:
+        if layer == "gold":
+            return catch_up_gold(lake)
+        if layer == "silver":
+            catch_up_silver(lake, zones)
+        else:
+            upsert_bronze(lake, delivered)
+        return {layer: lake.table(layer).read().count()}
+
+    return run_gated(lake, write)
+
+
+def _files_behind(table: Table, source: Table) -> list[str] | None:
+    """The files in which a table lags its source; None if only a rebuild can make sure."""
+    version = table.current()
+    if "file" not in version.layout:
+        return None
+    return source.changed_since(version.notes.get(layers.BUILT_FROM), "file")
+
+
+def _provenance_after(table: Table, source: Table, changed: Sequence[str]) -> dict[str, int]:
+    """The note that a table is current, but only if it lags in no other than the changed files."""
+    behind = _files_behind(table, source)
+    return layers.provenance(source) if behind is not None and {*behind} <= {*changed} else {}
 
 
 def _offered_versions(delivered: DataFrame, settings: Settings) -> dict[str, datetime]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.operators import checks, cleaning
-from faremill.plans import layers, refresh
+from faremill.plans import history, layers, refresh, updates
 from faremill.plans.inventory import table_sizes
 from faremill.queries import inputs
 from faremill.settings import DEFAULTS
@@ -46,7 +46,7 @@ def silver_checks(spark: SparkSession, archive_dir: str) -> DataFrame:
     archive, lake = TripArchive(spark, archive_dir), Lakehouse.scratch(spark)
     layers.ingest_bronze(lake, archive.trips())
     layers.build_silver(lake, archive.zones())
-    return refresh.check_layer(lake, archive, "silver").drop("layer")
+    return refresh.check_layer(lake, "silver").drop("layer")
 
 
 def silver_checks_unfiltered(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -80,3 +80,30 @@ def gated_refresh_strict_limit(spark: SparkSession, archive_dir: str) -> DataFra
     run = refresh.refresh(lake.with_settings(max_removed_share=STRICT_REMOVED_SHARE), archive)
     outcome = {"rebuilt": F.col("version") > 1, "run_ok": F.lit(run.ok)}
     return table_sizes(lake).withColumns(outcome).drop("version")
+
+
+def gated_update(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """What is stored after a refresh, an update under a stricter limit, and a further update."""
+    archive, lake = TripArchive(spark, archive_dir), Lakehouse.scratch(spark, incremental=True)
+    strict, zones = lake.with_settings(max_removed_share=STRICT_REMOVED_SHARE), archive.zones()
+
+    def stored_after(run_no: int, run: refresh.RefreshResult) -> DataFrame:
+        sizes = table_sizes(lake).drop("version")
+        return sizes.select(F.lit(run_no).alias("run_no"), "*", F.lit(run.ok).alias("run_ok"))
+
+    first = stored_after(1, refresh.refresh(lake, archive.only("trips_2024")))
+    new_year = archive.only("trips_2025").trips()
+    second = stored_after(2, updates.gated_update(strict, new_year, zones))
+    third = stored_after(3, updates.gated_update(lake, archive.deliveries(), zones))
+    return first.union(second).union(third)
+
+
+def refresh_run_history(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The stored reports of three refreshes, the second under a stricter limit."""
+    archive, lake = TripArchive(spark, archive_dir), Lakehouse.scratch(spark)
+    strict = lake.with_settings(max_removed_share=STRICT_REMOVED_SHARE)
+    for root, source in ((lake, archive.only("trips_2024")), (strict, archive), (lake, archive)):
+        history.record(root, refresh.refresh(root, source))
+    return history.with_previous_values(lake).select(
+        "run_no", "step", "status", "metric", "metric_value", "previous_value", "run_ok"
+    )

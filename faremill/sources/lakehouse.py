@@ -58,9 +58,9 @@ class Lakehouse:
         return self.table("report_totals")
 
     @property
-    def check_history(self) -> Table:
-        """The outcome and metrics of the checks of every run so far."""
-        return self.table("check_history")
+    def run_history(self) -> Table:
+        """The table sizes and check metrics of every run so far."""
+        return self.table("run_history")
 
     @property
     def snapshots(self) -> SnapshotFolder:

@@ -30,6 +30,7 @@ Selection = Mapping[str, Collection]
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 # Folders are named by_<key>=<value>, so that a key cannot collide with a column called "file".
 KEY_PREFIX = "by_"
+SMALL_PART_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,22 @@ class Version:
         if unknown := set(selection) - set(self.layout):
             raise ValueError(f"the table is not laid out by {', '.join(sorted(unknown))}")
         wanted = {
-            key: {NULL_FOLDER if value is None else str(value) for value in values}
+            key: {NULL_FOLDER if value in (None, "") else str(value) for value in values}
             for key, values in selection.items()
         }
 
         def selected(folder: str) -> bool:
-            parts = folder.split("/")[1:]
-            keys = dict(part.removeprefix(KEY_PREFIX).split("=", 1) for part in parts)
-            return all(unquote(keys[key]) in values for key, values in wanted.items())
+            return all(_keys_of(folder)[key] in values for key, values in wanted.items())
 
         return {
             schema: [folder for folder in folders if selected(folder) == inside]
             for schema, folders in self.folders.items()
         }
 
+    def all_folders(self) -> set[str]:
+        """The folders of every schema."""
+        return {folder for folders in self.folders.values() for folder in folders}
+
 
 @dataclass(frozen=True)
 class Table:
@@ -72,9 +75,18 @@ class Table:
         """The latest version; number 0 if the table was never written."""
         folder = files.child(self.path, "versions")
         names = [name for name in files.list_names(self.spark, folder) if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, files.child(folder, names[-1]))))
+        return self._version(int(names[-1].removesuffix(".json"))) if names else Version()
+
+    def changed_since(self, number: int | None, key: str) -> list[str] | None:
+        """The values of a folder key whose rows were added, replaced or removed since a version.
+
+        None means that this cannot be told, because one of the two is not laid out by the key.
+        """
+        earlier, current = self._version(number) if number else Version(), self.current()
+        if key not in earlier.layout or key not in current.layout:
+            return None
+        differing = earlier.all_folders() ^ current.all_folders()
+        return sorted({_keys_of(folder)[key] for folder in differing})
 
     def exists(self) -> bool:
         """Whether a write has ever completed."""
@@ -98,11 +110,18 @@ class Table:
         return {key: {row[index] for row in found} for index, key in enumerate(layout)}
 
     def replace(
-        self, rows: DataFrame, layout: Layout | None = None, notes: Mapping | None = None
+        self,
+        rows: DataFrame,
+        layout: Layout | None = None,
+        notes: Mapping | None = None,
+        compact: bool = False,
     ) -> int:
-        """Replace rows, schema, layout and notes. Returns the number of rows written."""
+        """Replace rows, schema, layout and notes. Returns the number of rows written.
+
+        With ``compact``, folders in which the tasks left only small parts are written again in few.
+        """
         number, layout = self.current().number + 1, dict(layout or {})
-        written, count = self._write(rows, layout)
+        written, count = self._write(rows, layout, compact)
         self._commit(Version(number, layout, {_schema_text(rows): written}, dict(notes or {})))
         return count
 
@@ -112,6 +131,7 @@ class Table:
         layout: Layout | None = None,
         notes: Mapping | None = None,
         instead_of: Selection | None = None,
+        compact: bool = False,
     ) -> int:
         """Add rows, widening the schema as needed. Returns the number of rows written.
 
@@ -126,14 +146,14 @@ class Table:
         if schema not in kept:
             # Raises before anything is written if the types have nothing in common.
             widening_union([*(self._scan(earlier, []) for earlier in kept), rows])
-        written, count = self._write(rows, base.layout)
+        written, count = self._write(rows, base.layout, compact)
         folders = {**kept, schema: kept.get(schema, []) + written}
         self._commit(Version(base.number + 1, base.layout, folders, base.notes | dict(notes or {})))
         return count
 
     def unused_folders(self) -> list[str]:
         """The folders that were superseded or never finished, for a retention job to expire."""
-        used = {folder for folders in self.current().folders.values() for folder in folders}
+        used = self.current().all_folders()
         parents = {str(parent) for folder in used for parent in PurePosixPath(folder).parents[:-1]}
         found = files.list_names(self.spark, self._data()) + [
             files.child(parent, name)
@@ -155,12 +175,13 @@ class Table:
         paths = [files.literal(self._data(folder)) for folder in folders]
         return self.spark.read.schema(fields).parquet(*paths)
 
-    def _write(self, rows: DataFrame, layout: Layout) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, layout: Layout, compact: bool) -> tuple[list[str], int]:
         folders = [files.unique_name("write")]
         observation = Observation()
         counted = rows.observe(observation, F.expr("count(*) AS rows"))
         keys = {KEY_PREFIX + key: value for key, value in layout.items()}
-        keyed = counted.selectExpr("*", *(f"{value} AS {key}" for key, value in keys.items()))
+        key_columns = [f"{value} AS {key}" for key, value in keys.items()]
+        keyed = counted.selectExpr("*", *key_columns)
         keyed.write.parquet(self._data(folders[0]), partitionBy=list(keys) or None)
         for key in keys:
             folders = [
@@ -169,11 +190,30 @@ class Table:
                 for name in files.list_names(self.spark, self._data(folder))
                 if name.startswith(f"{key}=")
             ]
+        if compact and (scattered := list(filter(self._is_scattered, folders))):
+            few = self._scan(_schema_text(rows), scattered).selectExpr("*", *key_columns)
+            gathered = few.hint("rebalance", *keys).drop(*keys)
+            folders = sorted({*folders} - {*scattered}) + self._write(gathered, layout, False)[0]
         return folders, observation.get["rows"]
 
+    def _is_scattered(self, folder: str) -> bool:
+        parts, size = files.count_and_bytes(self.spark, self._data(folder))
+        return parts > 1 and size < parts * SMALL_PART_BYTES
+
+    def _version_file(self, number: int) -> str:
+        return files.child(self.path, "versions", f"{number:010d}.json")
+
+    def _version(self, number: int) -> Version:
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+
     def _commit(self, version: Version) -> None:
-        path = files.child(self.path, "versions", f"{version.number:010d}.json")
-        files.create_text(self.spark, path, json.dumps(asdict(version), indent=1))
+        text = json.dumps(asdict(version), indent=1)
+        files.create_text(self.spark, self._version_file(version.number), text)
+
+
+def _keys_of(folder: str) -> dict[str, str]:
+    pairs = (part.removeprefix(KEY_PREFIX).split("=", 1) for part in folder.split("/")[1:])
+    return {key: unquote(value) for key, value in pairs}
 
 
 def _schema_text(rows: DataFrame) -> str:

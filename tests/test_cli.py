@@ -18,9 +18,11 @@ def test_refresh_signals_a_blocking_failure_and_stores_its_report(lake, capsys):
     assert main(["refresh", lake.root]) == FAILED
     assert "skipped" in capsys.readouterr().out
     assert main(["refresh", lake.root, "--resume", *LENIENT]) == 0
-    runs = lake.check_history.read().select("run_no", "check_name").distinct().groupBy("run_no")
+    checks = lake.run_history.read().where("status != 'built'")
+    runs = checks.select("run_no", "step").distinct().groupBy("run_no")
     assert dict(runs.count().collect()) == {1: 8, 2: 10}
-    assert main(["sql", lake.root, "SELECT * FROM check_history WHERE NOT passed"]) == 0
+    assert main(["sql", lake.root, "SELECT * FROM run_history WHERE status = 'failed'"]) == 0
+    assert main(["history", lake.root]) == 0
     assert [main(["check", lake.root, *limit]) for limit in ((), LENIENT)] == [FAILED, 0]
 
 
@@ -33,6 +35,7 @@ def test_single_layers_through_to_the_dashboard(lake, capsys, tmp_path):
         assert main([command, lake.root]) == 0
     printed = capsys.readouterr().out
     assert all(text in printed for text in ("silver: 5 rows", "-33.3%", "Avg fare ($)", "unused: "))
+    assert "gold_congestion_impact: 2 rows" in printed
 
     output = str(tmp_path / "answer")
     assert main(["sql", lake.root, "SELECT count(*) AS n FROM silver", "--output", output]) == 0
@@ -48,8 +51,17 @@ def test_update_loads_good_deliveries_and_reports_blocked_ones(lake, tmp_path, c
     assert main(["update", lake.root, str(tmp_path / "inbox"), "--dry-run"]) == FAILED
     assert "2025-01-10 18:15:00" in capsys.readouterr().out
     assert lake.silver.read().count() == 5
-    assert main(["update", lake.root, str(tmp_path / "inbox")]) == FAILED
+    limit = ("--max-removed-share", "0.4")
+    assert main(["update", lake.root, str(tmp_path / "inbox"), *limit]) == FAILED
     assert lake.silver.read().count() == 3 + 4
+    assert main(["update", lake.root, str(tmp_path / "inbox"), *LENIENT]) == 0
+
+
+def test_update_fails_on_a_root_whose_refresh_was_blocked(lake, tmp_path):
+    assert main(["refresh", lake.root, "--incremental"]) == FAILED
+    land(tmp_path / "inbox", "2025-02", [trip(AFTER)])
+    assert main(["update", lake.root, str(tmp_path / "inbox")]) == FAILED
+    assert not lake.totals.exists()
 
 
 def test_stream_from_an_archive(empty_lake, small_archive):

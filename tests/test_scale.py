@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import Window
@@ -12,10 +13,12 @@ from pyspark.sql import functions as F
 
 from faremill.operators import checks, cleaning, deliveries, joins, ranks, reports
 from faremill.plans import layers
+from faremill.queries import inputs, profiles
+from faremill.sources import tables
 from faremill.sources.raw import TripArchive
 from faremill.sources.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.made_up import file_name, trip
+from tests.made_up import file_name, random_trips, trip
 
 
 @pytest.fixture
@@ -62,14 +65,37 @@ def test_comparing_a_reissue_skips_the_other_files(spark, small_archive, plan_of
     assert_same_rows(deliveries.changed_records(archive.trips(), archive.deliveries()), changes)
 
 
-def test_only_strays_are_shuffled_for_the_layout_by_month(silver_of):
-    stray = trip("2024-10-05", source_file=file_name("2024-12"))
-    silver = materialize(silver_of([trip(), trip(), stray] * 40).repartition(4))
-    arranged = layers.gathered_by_month(silver.withColumn("read_by", F.spark_partition_id()))
-    placed = arranged.withColumn("written_by", F.spark_partition_id()).collect()
-    assert len(placed) == 120
-    assert all(row.read_by == row.written_by for row in placed if row.pickup_month.month == 12)
-    assert len({row.written_by for row in placed if row.pickup_month.month == 10}) == 1
+def test_the_layout_by_month_cleans_each_row_once_and_gathers_only_strays(
+    spark, empty_lake, silver_of, monkeypatch
+):
+    monkeypatch.setattr(tables, "SMALL_PART_BYTES", 20_000)
+    strays = [trip("2024-10-05", source_file=file_name("2024-12"), vendorid=n) for n in range(40)]
+    silver = materialize(silver_of(random_trips(["2024-12"], 4000, 0, 0) + strays).repartition(4))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda: reads.add(1) or True, "boolean").asNondeterministic()
+
+    lake = empty_lake.with_settings(incremental=True)
+    assert layers.store_silver(lake, silver.where(counted())) == reads.value == 4040
+    parts = (lake.silver.read({"month": [date(2024, month, 1)]}).inputFiles() for month in (10, 12))
+    assert list(map(len, parts)) == [1, silver.rdd.getNumPartitions()]
+    assert_same_rows(lake.silver.read(), silver)
+
+
+def test_totals_at_both_grains_share_one_scan(spark, small_archive, plan_of):
+    totals = reports.report_totals(inputs.silver(spark, small_archive), ["_source_file"])
+    assert plan_of(totals).count("trips_2024.parquet") == 1
+
+
+@pytest.mark.parametrize("audit", [profiles.voided_trips, profiles.duplicate_trips])
+def test_audits_shuffle_only_their_suspects(spark, medium_archive, as_if_huge, monkeypatch, audit):
+    silver = materialize(inputs.silver(spark, medium_archive))
+    monkeypatch.setattr(inputs, "silver", lambda *_: silver)
+    result = audit(spark, medium_archive)
+    assert result.collect()
+    with redirect_stdout(io.StringIO()) as plan:
+        result.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan.getvalue())
+    assert 0 < max(map(float, shuffled)) < silver.count() / 20
 
 
 def test_the_six_silver_checks_share_one_scan(spark, awkward_silver, plan_of):

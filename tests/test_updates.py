@@ -11,7 +11,7 @@ import pytest
 from faremill import Lakehouse
 from faremill.operators import deliveries, reports
 from faremill.plans import layers, updates
-from faremill.plans.refresh import build_all
+from faremill.plans.refresh import build_all, refresh
 from tests.compare import assert_same_rows
 from tests.made_up import AFTER, file_name, land, trip
 
@@ -40,6 +40,10 @@ def built(lake) -> Lakehouse:
     return incremental
 
 
+def hourly_trips(lake: Lakehouse) -> int:
+    return sum(row.trips for row in lake.gold(reports.DEMAND).read().collect())
+
+
 def assert_same_layers(lake: Lakehouse, other: Lakehouse) -> None:
     columns = other.bronze.read().drop("_ingested_at").columns
     assert_same_rows(lake.bronze.read().select(columns), other.bronze.read().select(columns))
@@ -51,7 +55,8 @@ def assert_same_layers(lake: Lakehouse, other: Lakehouse) -> None:
 @pytest.mark.parametrize("arrivals", [(OLDER, NEWER), (NEWER, OLDER, NEWER)])
 def test_updates_in_any_order_equal_a_full_rebuild(spark, built, raw_of, zones, arrivals):
     for records in arrivals:
-        updates.update_all(built, raw_of(records), zones)
+        assert updates.gated_update(built, raw_of(records), zones).ok
+        assert hourly_trips(built) == built.silver.read().count()
     rebuilt = Lakehouse.scratch(spark)
     build_all(rebuilt, updates.WithDeliveries(built.landing, raw_of(OLDER + NEWER)))
     assert_same_layers(built, rebuilt)
@@ -69,16 +74,44 @@ def test_an_update_neither_reads_nor_rewrites_unchanged_files(built, raw_of, zon
     for part in untouched:
         part.write_bytes(b"not parquet")
 
-    assert updates.update_all(built, raw_of(NEWER), zones) == [JANUARY_FILE, file_name("2025-04")]
+    assert updates.upsert_bronze(built, raw_of(NEWER)) == [JANUARY_FILE, file_name("2025-04")]
+    updates.catch_up_silver(built, zones)
+    updates.catch_up_gold(built)
     assert december_parts() == untouched
-    assert sum(row.trips for row in built.gold(reports.DEMAND).read().collect()) == 3 + 4
+    assert hourly_trips(built) == 3 + 4
 
 
 def test_a_reissue_without_valid_trips_removes_the_old_ones(built, raw_of, zones):
-    updates.update_all(built, raw_of(delivered(1, trip(AFTER, fare_amount=0.0))), zones)
+    reissue = raw_of(delivered(1, trip(AFTER, fare_amount=0.0)))
+    updates.gated_update(built.with_settings(max_removed_share=0.7), reissue, zones)
     assert [row.congestion_era for row in built.gold(reports.IMPACT).read().collect()] == ["before"]
 
 
+def test_an_update_cannot_get_past_a_blocked_refresh(spark, built, raw_of, zones):
+    february = [trip("2025-02-01")] * 5 + [trip("2025-02-01", fare_amount=0.0)] * 30
+    land(built.landing.path, "2025-02", february)
+    assert not refresh(built, built.landing).ok
+    assert not updates.gated_update(built, raw_of(NEWER), zones).ok
+    assert {built.gold(name).current().number for name in reports.REPORTS} == {1}
+
+    # Under a looser limit, an update also carries on what the blocked runs have loaded.
+    march = delivered(3, trip("2025-03-01"))
+    result = updates.gated_update(built.with_settings(max_removed_share=0.9), raw_of(march), zones)
+    assert result.ok
+    assert hourly_trips(built) == result.built["silver"] == 3 + 5 + 4 + 1
+    rebuilt = Lakehouse.scratch(spark)
+    build_all(rebuilt, updates.WithDeliveries(built.landing, raw_of(NEWER + march)))
+    assert_same_layers(built, rebuilt)
+
+
+def test_a_broken_update_is_completed_by_the_next_and_not_stamped_as_done(built, raw_of, zones):
+    updates.upsert_bronze(built, raw_of(NEWER))
+    updates.update_silver(built, [], built.silver.read().limit(0))
+    assert built.silver.current().notes == {layers.BUILT_FROM: 1}
+    assert updates.gated_update(built, raw_of([trip("2025-03-01")]), zones).ok
+    assert hourly_trips(built) == 3 + 4 + 1
+
+
 def test_layers_must_be_built_for_updates(lake, raw_of):
     layers.ingest_bronze(lake, lake.landing.trips())
     with pytest.raises(ValueError, match="not laid out by file"):
