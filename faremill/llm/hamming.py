@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from faremill.llm.arrays import Ragged, portions, ranges, runs
 from faremill.llm.batches import sorted_groups
 from faremill.llm.skew import lookup_join, shuffle_partitions, sized
+from faremill.session import small_table
 from faremill.sources.scratch import Workspace, materialize
 
 SEGMENT_BITS = 16
@@ -27,6 +28,7 @@ BLOCK_QUERIES = 2**14
 # Even a small search is split this many ways along each side.
 MIN_SPLITS = 2
 CANDIDATES_AT_ONCE = 2**18
+HITS_SCHEMA = "query binary, code binary, vec_id long, distance long"
 
 
 def sign_code(embedding: Column | str) -> Column:
@@ -106,7 +108,7 @@ def _best_codes(
     unbounded = F.length("query") * 8
     waiting = askers.select("query").distinct().withColumn("bound", unbounded)
     count = waiting.count()
-    finished = best = _search(index, waiting, shards, 1, range(0), k).limit(0)
+    finished = best = small_table(index.sparkSession, [], HITS_SCHEMA)
     for radii in _growing_radii():
         if not count:
             break
@@ -151,10 +153,7 @@ def _search(
         .drop("shard", "block")
         .repartition(shuffle_partitions(index), "tile")
         .sortWithinPartitions("tile", "vec_id")
-        .mapInArrow(
-            partial(_search_tiles, radii=radii, k=k),
-            "query binary, code binary, vec_id long, distance long",
-        )
+        .mapInArrow(partial(_search_tiles, radii=radii, k=k), HITS_SCHEMA)
     )
 
 

@@ -5,7 +5,6 @@ The index is that of Bawa, Condie and Ganesan, "LSH Forest" (2005).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -120,9 +119,8 @@ def matched_prefixes(work: Workspace, nodes: DataFrame, forest: Forest) -> DataF
     """For each ``node`` and tree in which it has company, the prefix where it stops, as ``bucket``.
 
     Sorted by label, a tree is a trie whose subtrees are runs of rows, and a row's longest match is
-    with a neighbour. The sort ranges over the node as well, so that a huge subtree spans tasks.
-    Rows that match nobody even at the shortest prefix go at once. The others shorten their
-    prefixes as far as the sizes of the subtrees above them allow.
+    with a neighbour. Rows that match nobody even at the shortest prefix go at once. The others
+    shorten their prefixes as far as the sizes of the subtrees above them allow.
     """
     depths = forest.depths()
     width = DIGIT_BYTES * depths[0]
@@ -130,11 +128,8 @@ def matched_prefixes(work: Workspace, nodes: DataFrame, forest: Forest) -> DataF
         F.concat(F.lit(bytes([tree])), F.substring("signature", 1 + tree * width, width))
         for tree in range(forest.trees)
     )
-    matched = work.store(
-        nodes.select(F.explode(F.array(*labels)).alias("label"), "node")
-        .orderBy("label", "node")
-        .mapInArrow(partial(_with_company, depth=depths[-1]), "label binary, node long")
-    )
+    entries = nodes.select(F.explode(F.array(*labels)).alias("label"), "node")
+    matched = work.store(links.with_company(entries, "label", 1 + DIGIT_BYTES * depths[-1]))
 
     def prefix(depth: int) -> Column:
         return F.xxhash64(F.substring("label", 1, 1 + DIGIT_BYTES * depth))
@@ -191,15 +186,6 @@ def sketches(texts: pa.Array, size: int, digits: int) -> pa.StructArray:
     )
 
 
-def _with_company(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """The sorted rows that share a prefix with a neighbour, or may do so in the next batch."""
-    for batch in batches:
-        labels = Ragged.of_binary(batch["label"], np.uint8).values.reshape(len(batch), -1)
-        prefixes = labels[:, : 1 + DIGIT_BYTES * depth]
-        same = np.concatenate([[True], (prefixes[1:] == prefixes[:-1]).all(axis=1), [True]])
-        yield batch.filter(same[:-1] | same[1:])
-
-
 def _intersections(rows: Ragged, columns: Ragged) -> np.ndarray:
     """The number of values that each set of ``rows`` has in common with each of ``columns``."""
     (own, own_holders), (other, other_holders) = _holders(rows), _holders(columns)

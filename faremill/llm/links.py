@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,23 @@ def collapse_copies(work: Workspace, items: DataFrame) -> tuple[DataFrame, DataF
     return members, nodes
 
 
+def with_company(entries: DataFrame, key: str, prefix_bytes: int | None = None) -> DataFrame:
+    """Sort by ``key`` and drop the rows that share it, or a prefix of it, with neither neighbour.
+
+    Nearly all entries of an index are alone, and this one shuffle is all that they cost. The sort
+    ranges over ``node`` as well, so that a huge bucket spans tasks. The first and last row of a
+    batch always stay, since their company may lie beyond it.
+    """
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pc.binary_slice(batch[key], 0, prefix_bytes) if prefix_bytes else batch[key]
+            same = np.concatenate([[True], pc.equal(keys[1:], keys[:-1]), [True]])
+            yield batch.filter(same[:-1] | same[1:])
+
+    return entries.orderBy(key, "node").mapInArrow(scan, entries.schema)
+
+
 def plan_tiles(
     work: Workspace, nodes: DataFrame, buckets: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
