@@ -190,4 +190,7 @@ def _with_blocks_deleted(docs: DataFrame, overlap: Overlap, listed_as: str) -> D
             listed_as: F.coalesce(removed, F.array()),
         }
 
-    return attach(docs, found.agg(blocks.alias("blocks")), _identity(), columns)
+    # The lists of blocks grow with the corpus and their files understate them, so Spark must not
+    # broadcast them on its own estimate. A hash join also spares the texts a sort.
+    listed = found.agg(blocks.alias("blocks")).hint("shuffle_hash")
+    return attach(docs, listed, _identity(), columns)
