@@ -48,7 +48,7 @@ def find_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFra
     the lines are shuffled. Each pair is aligned with patience diff. A passage that was moved, and
     so lies across the alignment, is a block as well.
 
-    A block has ``doc_id``, the ``version`` (``xxhash64``) of its text, ``first_line`` and
+    A block has ``doc_id``, its ``version`` (``xxhash64`` of id and text), ``first_line`` and
     ``last_line`` (from 0, inclusive) and the earlier document's ``source_id``.
     """
     profile = portionwise(partial(_profiles, overlap=overlap), PROFILE_SCHEMA)
@@ -67,19 +67,19 @@ def find_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFra
         telling = (F.col("holders") <= overlap.rare_holders) | (F.col("anchor") % 2 == 1)
         firsts = work.store(
             anchors.groupBy("anchor")
-            .agg(F.min("doc_id").alias("source_id"), F.count("*").alias("holders"))
+            .agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("holders"))
             .where((F.col("holders") > 1) & telling)
-            .drop("holders")
+            .selectExpr("anchor", "first.doc_id AS source_id", "first.version AS source")
         )
         pairs = work.store(
-            lookup_join(anchors, firsts, "anchor", "doc_id")
+            lookup_join(anchors, firsts, "anchor", "version")
             .where(F.col("source_id") < F.col("doc_id"))
             .drop("anchor")
             .distinct()
         )
-        sources = profiles.selectExpr("doc_id AS source_id", "outline AS source_outline")
+        sources = profiles.selectExpr("version AS source", "outline AS earlier")
         return materialize(
-            lookup_join(pairs, sources, "source_id", "doc_id")
+            lookup_join(pairs, sources, "source", "version")
             .join(profiles.select("doc_id", "version", "outline"), ["doc_id", "version"])
             .mapInArrow(partial(_aligned_pairs, overlap=overlap), BLOCKS_SCHEMA)
         )
@@ -93,17 +93,24 @@ def delete_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataF
     null texts and rows with a null id. The first holder of a line always keeps it. Rows with the
     same id are not earlier than one another, so repeated rows all get the same result.
     """
-    return _with_blocks_deleted(docs, overlap, "removed")
+    return _with_blocks(docs, overlap, "removed").withColumn("text", _without(F.col("removed")))
 
 
-def keep_new_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
-    """:func:`delete_common_blocks` with only the input's columns, less the texts it empties."""
-    removed = spare_name()
-    return (
-        _with_blocks_deleted(docs, overlap, removed)
-        .where((F.size(removed) == 0) | F.col("text").rlike(r"(?U)\S"))
-        .drop(removed)
-    )
+def keep_new_lines(
+    docs: DataFrame, overlap: Overlap = Overlap(), length_column: str | None = None
+) -> DataFrame:
+    """:func:`delete_common_blocks` with only the input's columns, less the texts it empties.
+
+    Where a text is shortened, its ``length_column``, if there is one, gets the new length.
+    """
+    name = spare_name()
+    untouched = F.size(name) == 0
+    cleaned = _with_blocks(docs, overlap, name).withColumn("text", _without(F.col(name)))
+    if length_column in docs.columns:
+        length = F.length("text").cast(docs.schema[length_column].dataType)
+        length = F.when(untouched, F.col(length_column)).otherwise(length)
+        cleaned = cleaned.withColumn(length_column, length)
+    return cleaned.where(untouched | F.col("text").rlike(r"(?U)\S")).drop(name)
 
 
 def common_blocks(later: np.ndarray, earlier: np.ndarray, overlap: Overlap) -> list[range]:
@@ -130,7 +137,7 @@ def _blocks(matches: Mapping[int, int], words: Sequence[int], least: int) -> lis
 
 
 def _identity() -> dict[str, Column]:
-    return {"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("text")}
+    return {"doc_id": F.col("doc_id").cast("long"), "version": F.xxhash64("doc_id", "text")}
 
 
 def _profiles(texts: pa.Array, overlap: Overlap) -> pa.StructArray:
@@ -160,7 +167,7 @@ def _profiles(texts: pa.Array, overlap: Overlap) -> pa.StructArray:
 def _aligned_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         later = Ragged.of_binary(batch["outline"], OUTLINE)
-        earlier = Ragged.of_binary(batch["source_outline"], OUTLINE)
+        earlier = Ragged.of_binary(batch["earlier"], OUTLINE)
         found = [
             (row, *later[row]["number"][[block[0], block[-1]]])
             for row in range(len(batch))
@@ -171,26 +178,24 @@ def _aligned_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Itera
         yield pairs.add_column(2, "first_line", first).add_column(3, "last_line", last)
 
 
-def _with_blocks_deleted(docs: DataFrame, overlap: Overlap, listed_as: str) -> DataFrame:
+def _with_blocks(docs: DataFrame, overlap: Overlap, name: str) -> DataFrame:
+    """The rows with the list of their blocks under that name."""
     blocks = F.array_sort(F.collect_set(F.struct("first_line", "last_line", "source_id")))
     found = find_common_blocks(docs, overlap).groupBy("doc_id", "version")
+    # The lists of blocks grow with the corpus and their files understate them, so Spark must not
+    # broadcast them on its own estimate. A hash join also spares the texts a sort.
+    listed = found.agg(blocks.alias("blocks")).hint("shuffle_hash")
+    return attach(docs, listed, _identity(), lambda own: {name: F.coalesce(own.blocks, F.array())})
 
-    def columns(match: Column) -> dict[str, Column]:
-        removed = match["blocks"]
-        gone = F.flatten(F.transform(removed, lambda b: F.sequence(b.first_line, b.last_line)))
 
-        def rest(lines: Column) -> Column:
-            kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
-            return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+def _without(blocks: Column) -> Column:
+    """The text less the lines of the blocks."""
+    gone = F.flatten(F.transform(blocks, lambda b: F.sequence(b.first_line, b.last_line)))
 
-        # The array of one element binds the lines to a name, so that the text is split only once.
-        shortened = F.transform(F.array(F.split("text", "\n")), rest)[0]
-        return {
-            "text": F.when(removed.isNull(), F.col("text")).otherwise(shortened),
-            listed_as: F.coalesce(removed, F.array()),
-        }
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
 
-    # The lists of blocks grow with the corpus and their files understate them, so Spark must not
-    # broadcast them on its own estimate. A hash join also spares the texts a sort.
-    listed = found.agg(blocks.alias("blocks")).hint("shuffle_hash")
-    return attach(docs, listed, _identity(), columns)
+    # The array of one element binds the lines to a name, so that the text is split only once.
+    shortened = F.transform(F.array(F.split("text", "\n")), rest)[0]
+    return F.when(F.size(blocks) == 0, F.col("text")).otherwise(shortened)

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.llm import words
@@ -71,13 +71,10 @@ def pack(
     with Workspace() as work:
         survey, corpus = work.store_measured(
             keyed.mapInArrow(_survey, SURVEY_SCHEMA),
-            F.struct(F.count("key").alias("documents"), F.sum("words").alias("words")),
+            F.expr("struct(count(key) AS documents, sum(words) AS words)"),
         )
         holders = sum_stripes(survey.where("key IS NULL"), 2**TERM_BITS)
-        line = survey.where("key IS NOT NULL").groupBy("key")
-        line = line.agg(F.min("route").alias("route"), F.sum("size").alias("size"))
-        line = with_sum_before(work, line, ["route", "key"], "size")
-        places = work.keep(work.store(line.select("key", "before")))
+        lined_up = _lined_up(work, keyed, survey.where("key IS NOT NULL"))
     rarity = rarities(holders, corpus.documents)
     mean_words = max(corpus.words or 0, 1) / max(corpus.documents, 1)
 
@@ -87,8 +84,7 @@ def pack(
             yield _pieces(shard, InvertedIndex(terms, counts.values, rarity, mean_words), window)
 
     return (
-        keyed.join(sized(places), "key")
-        .withColumn("shard", F.expr(f"before DIV {shard_bytes}"))
+        lined_up.withColumn("shard", F.expr(f"before DIV {shard_bytes}"))
         .repartition("shard")
         .sortWithinPartitions("before")
         .select("shard", "doc_id", "text")
@@ -189,6 +185,23 @@ def term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return distinct, Ragged(counts.astype(np.int32), distinct.offsets)
 
 
+def _lined_up(work: Workspace, keyed: DataFrame, surveyed: DataFrame) -> DataFrame:
+    """The documents with ``before``, the size of all that precede them in the order of routes."""
+    line = surveyed.groupBy("key").agg(
+        F.min("route").alias("route"), F.sum("size").alias("size"), F.count("*").alias("rows")
+    )
+    line = with_sum_before(work, line, ["route", "key"], "size")
+    places, repeats = work.store_measured(
+        line.selectExpr("key", "before", "IF(rows > 1, size DIV rows, 0) AS step"), F.max("step")
+    )
+    placed = keyed.join(sized(work.keep(places)), "key")
+    if not repeats:
+        return placed
+    # Repeated rows follow one another in line, so that they too fill only shards of bounded size.
+    repeat = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1
+    return placed.withColumn("before", F.col("before") + repeat * F.col("step"))
+
+
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, then the task's count of documents per term, in rows without a key."""
     holders = np.zeros(2**TERM_BITS, np.int64)

@@ -79,11 +79,11 @@ class PieceModel(NamedTuple):
         """Each run of byte pieces must be UTF-8 by itself; a stray byte becomes U+FFFD."""
         is_byte, is_control = self.is_byte[ids], self.is_control[ids]
         text = data.decode(errors="replace")
-        if "�" in text or (is_control[:-1] & is_byte[1:]).any():
+        if "\ufffd" in text or (is_control[:-1] & is_byte[1:]).any():
             stretches = (np.array(list(run)) for _, run in groupby(ids, self.is_byte.item))
             parts = (self.surfaces.take(run).values.tobytes() for run in stretches)
             escaped = "".join(part.decode(errors="surrogateescape") for part in parts)
-            text = re.sub(r"[\udc80-\udcff]", "�", escaped)
+            text = re.sub(r"[\udc80-\udcff]", "\ufffd", escaped)
         has_prefix = bool(text) and self.opens_word[ids[is_control.argmin()]]
         return text[len(self.prefix) :] if has_prefix else text
 

@@ -28,11 +28,12 @@ ODD_TEXTS = [
     "\n\n \t\r\n",
     "x",
     "12 345 !?",
-    "a\x00b ▁ c d  é � 🧿 灯台 İß",
+    "a\x00b ▁ c\u00a0d\u2003 e\u0301 \ufffd 🧿 灯台 İß",
     "it's <s> </s> <unk> <0x41> <|endoftext|> we'll   see\n\n  'em \n",
     " " * 3000 + "ab" * 3000,
 ]
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　'sdt.,-_0123aeinTé▁�灯🧿́#", "  ", " the", "'ll"]
+SPACES = " \n\t\r\x0b\x1c\x85\xa0\u2003\u3000"
+FRAGMENTS = [*SPACES, *"'sdt.,-_0123aeinTé▁\ufffd灯🧿\u0301#", "  ", " the", "'ll"]
 TEXTS = st.lists(
     st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join),
     min_size=1,

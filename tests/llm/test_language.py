@@ -32,6 +32,10 @@ def plain_profile(texts: list[str], size: int) -> list[int]:
     return sorted(counts, key=lambda gram: (-counts[gram], gram))[:size]
 
 
+def out_of_place(own: list[int], other: list[int]) -> int:
+    return sum(abs(other.index(g) - at) if g in other else SIZE for at, g in enumerate(own))
+
+
 @pytest.fixture(scope="module")
 def samples() -> list[tuple[str, str]]:
     dice = random.Random(0)
@@ -71,10 +75,7 @@ def test_scores_follow_the_out_of_place_distance(spark, samples, profiles):
     texts = [made_up.prose(dice, n, name) for name in made_up.SYLLABLES for n in (1, 5, 300)]
     for row in language.identify(made_up.documents(spark, texts), profiles).collect():
         own = plain_profile([row.text], SIZE)
-        distance, name = min(
-            (sum(abs(grams.index(g) - at) if g in grams else SIZE for at, g in enumerate(own)), name)
-            for name, grams in ranked.items()
-        )
+        distance, name = min((out_of_place(own, grams), name) for name, grams in ranked.items())
         assert (row.lang_pred, row.score) == (name, pytest.approx(1 - distance / SIZE / len(own)))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
-from collections import Counter, defaultdict
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -92,16 +92,15 @@ def test_windows_are_filled_with_documents_on_one_topic(spark, encoder):
 def test_copies_spread_over_shards_alike_under_any_partitioning(spark, encoder, as_if_huge):
     dice = random.Random(2)
     texts = [made_up.prose(dice, 50) for _ in range(100)] + [made_up.prose(dice, 50)] * 200
-    docs = made_up.documents(spark, texts)
+    docs = made_up.numbered(spark, [*enumerate(texts), *[(None, texts[0])] * 100])
     pieces, again = (
         packing.pack(docs.repartition(parts), encoder, window=128, shard_bytes=20_000).collect()
         for parts in (1, 3)
     )
     assert_same_rows(pieces, again)
-    shards = defaultdict(set)
-    for piece in pieces:
-        shards[piece.sequence_id >> packing.SEQUENCE_BITS].add(piece.doc_id)
-    assert max(map(len, shards.values())) < 30
+    shards = Counter(p.sequence_id >> packing.SEQUENCE_BITS for p in pieces if not p.start)
+    assert shards.total() == 400
+    assert max(shards.values()) < 30
     assert sum(length < 128 for length in sequence_lengths(pieces, 128)) <= len(shards)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,7 +30,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, tokenizer):
     junk = [made_up.prose(dice, 100).replace(" ", "### ") for _ in range(20)]
     numbers = " ".join(str(dice.randrange(10**6)) for _ in range(100))
     fresh = made_up.prose(dice, 100)
-    planted = [numbers, clean[0], clean[2].split("\n")[1] + "\n" + fresh, " ".join(clean[4].split())]
+    quoting, rewrapped = clean[2].split("\n")[1] + "\n" + fresh, " ".join(clean[4].split())
+    planted = [numbers, clean[0], quoting, rewrapped]
     texts = dict(enumerate(clean + junk + planted))
     rows = [(n, t, languages[n] if n < 60 else None, "made up", len(t)) for n, t in texts.items()]
     docs = small_table(spark, rows, DOCUMENTS)
@@ -57,8 +59,10 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path, tokenizer):
 @pytest.mark.parametrize("table", ["odd_docs", "no_docs"])
 def test_the_whole_run_on_odd_rows_and_on_none(spark, tmp_path, request, table):
     docs = request.getfixturevalue(table).withColumn("lang", F.expr("IF(doc_id > 9, 'a', NULL)"))
-    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, []))
-    packed = [piece.doc_id for piece in pieces.where("start = 0").collect()]
+    output = str(tmp_path / "sequences")
+    corpus_pipeline.main([write_corpus(spark, tmp_path, docs, []), output])
+    sequences = spark.read.parquet(output).orderBy("sequence_id").collect()
+    packed = [doc for doc, _ in groupby(doc for row in sequences for doc in row.doc_ids)]
     assert len(packed) == len(set(packed))
     assert set(packed) >= {50, 100, 101, None} if table == "odd_docs" else not packed
     assert not set(packed) & {0, 1, 2, 3, 5}
