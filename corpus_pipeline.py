@@ -7,13 +7,20 @@ operator for what it does with nulls, repeated rows and other odd input.
 
 from __future__ import annotations
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.llm import jaccard, language, line_dedup, packing, quality, queries
 from faremill.llm.byte_pairs import BytePairEncoder
+from faremill.session import start_session
 from faremill.sources.scratch import Workspace
 
+log = logging.getLogger(__name__)
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Drop what a classifier, trained on the corpus's labels, rejects; without labels, nothing."""
@@ -27,10 +34,7 @@ def filter_language(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> Da
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
     """Delete blocks of lines that an earlier document has, and the documents that this empties."""
-    cleaned = line_dedup.keep_new_lines(docs)
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return line_dedup.keep_new_lines(docs, length_column="n_chars")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, corpus_dir: str) -> DataFrame:
@@ -60,8 +64,25 @@ def run(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """
     work, stored = Workspace(), []
     docs = queries.read_table(spark, corpus_dir, "documents")
-    for _, stage in STAGES:
-        docs = work.store(stage(spark, docs, corpus_dir))
+    for name, stage in STAGES:
+        docs, rows = work.store_measured(stage(spark, docs, corpus_dir), F.count("*"))
+        log.info("%s leaves %d rows", name, rows)
         work.release(*stored)
         stored = [docs]
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
+    pieces = run(start_session("corpus-pipeline"), options.corpus)
+    packing.sequences(pieces).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
