@@ -33,6 +33,8 @@ GRAM_SIZES = (1, 2)
 INTERCEPT, DOUBLED_WORDS = 0, 1
 RESERVED_SLOTS = 2 + max(GRAM_SIZES)
 THRESHOLD = 0.3
+# A learner passes on no change below this share of what the L1 penalty cancels anyway.
+NEGLIGIBLE_PULL = 0.02
 
 
 class Training(NamedTuple):
@@ -40,7 +42,7 @@ class Training(NamedTuple):
 
     The sample is dealt to learners in shares of about ``share`` examples. In each of ``rounds``,
     every learner passes over its examples until it has made at least ``share`` updates, and their
-    states are then averaged. ``rate`` and ``smoothing`` set the step of each coordinate, and
+    changes are then averaged. ``rate`` and ``smoothing`` set the step of each coordinate, and
     ``l1`` and ``l2`` are the penalties.
     """
 
@@ -93,7 +95,7 @@ def train(docs: DataFrame, labels: DataFrame, training: Training = Training()) -
         for _ in range(training.rounds):
             learn = partial(_learn, start=state.astype(np.float32), training=training)
             total = sum_stripes(shares.mapInArrow(learn, STRIPES_SCHEMA), state.size)
-            state = total.reshape(state.shape) / learners
+            state += total.reshape(state.shape) / learners
     return training.weights(*state).astype(np.float32)
 
 
@@ -158,7 +160,7 @@ def _scorer(weights: np.ndarray) -> Callable[[str], Column]:
 def _learn(
     batches: Iterator[pa.RecordBatch], start: np.ndarray, training: Training
 ) -> Iterator[pa.RecordBatch]:
-    """Each learner's state after one round from the shared start."""
+    """How one round from the shared start changes each learner's state."""
     for share in sorted_groups(batches, "learner"):
         slots, values = map(Ragged.stacked, zip(*map(features, in_portions(share["text"]))))
         labels = share["label"].to_pylist()
@@ -172,4 +174,6 @@ def _learn(
             grown = squares + gradient**2
             damping = (np.sqrt(grown) - np.sqrt(squares)) / training.rate
             state[0][at], state[1][at] = pull + gradient - damping * weights, grown
+        state -= start
+        state[:, np.abs(state[0]) < NEGLIGIBLE_PULL * training.l1] = 0
         yield as_stripes(state.ravel())
