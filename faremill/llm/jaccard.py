@@ -5,17 +5,19 @@ The index is that of Bawa, Condie and Ganesan, "LSH Forest" (2005).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.llm import links, words
 from faremill.llm.arrays import Ragged, mix, portions, runs
-from faremill.llm.batches import portionwise, struct_of
+from faremill.llm.batches import PORTION_BYTES, portionwise, struct_of
 from faremill.llm.skew import attach, lookup_join, sized, spare_name
 from faremill.sources.scratch import Workspace
 
@@ -85,13 +87,17 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     )
     with Workspace() as work:
         members, nodes = links.collapse_copies(work, sketched)
-        homes, tiles = links.plan_tiles(work, nodes, matched_prefixes(work, nodes, forest))
-        payloads = (
+        buckets = matched_prefixes(work, nodes, forest)
+        matched = work.store(nodes.select("node", "digest").join(buckets, "node", "semi"))
+        sets = work.store(
             texts.withColumnRenamed("id", "node")
-            .join(sized(homes), ["node", "digest"])
+            .join(sized(matched), ["node", "digest"])
             .dropDuplicates(["node"])
-            .withColumns({"payload": shingle_sets("text"), "scope": F.lit("")})
+            .select("node", shingle_sets("text").alias("payload"), F.lit("").alias("scope"))
         )
+        loners = sized(work.store(too_original(sets, forest.threshold)))
+        homes, tiles = links.plan_tiles(work, nodes, buckets.join(loners, "node", "anti"))
+        payloads = sets.join(sized(homes), "node")
         verifier = partial(similar_sets, threshold=forest.threshold)
         groups = links.verified_groups(work, members, nodes, payloads, tiles, verifier)
     return groups.selectExpr("id AS doc_id", "root AS class_id", "n_links", "id = root AS kept")
@@ -149,6 +155,32 @@ def matched_prefixes(work: Workspace, nodes: DataFrame, forest: Forest) -> DataF
     return work.store(stopped.drop("label"))
 
 
+def too_original(sets: DataFrame, threshold: float) -> DataFrame:
+    """The nodes that can have no link, because too many of their shingles are in no other set.
+
+    This is what dissolves a crowd of texts that have only a passage in common, in linear time and
+    before any two of them are compared.
+    """
+
+    def one_row_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in portions(pc.binary_length(batch["payload"]).to_numpy(), PORTION_BYTES):
+                held = Ragged.of_binary(batch["payload"][part], np.int64)
+                nodes = batch["node"][part].take(held.owners)
+                yield pa.record_batch({"shingle": held.values, "node": nodes})
+
+    own = (
+        sets.mapInArrow(one_row_each, "shingle long, node long")
+        .groupBy("shingle")
+        .agg(F.min("node").alias("node"), F.count("*").alias("holders"))
+        .where("holders = 1")
+        .groupBy("node")
+        .count()
+    )
+    sizes = sets.selectExpr("node", "length(payload) DIV 8 AS size")
+    return own.join(sizes, "node").where(F.expr("(size - count) / size") < threshold).select("node")
+
+
 def shingles(texts: pa.Array, size: int) -> Ragged:
     """The distinct shingle hashes of each text."""
     grams = words.gram_hashes(words.word_hashes(texts, words.BETWEEN_SPACES), size)

@@ -52,6 +52,21 @@ def test_crowds_and_chains_that_span_many_blocks(spark, as_if_huge, monkeypatch)
     assert_matches_all_pairs(spark, dice.sample(texts, len(texts)))
 
 
+def test_texts_that_share_only_a_passage_are_never_compared(spark, monkeypatch):
+    dice, compared, plan_tiles = random.Random(1), [], links.plan_tiles
+    passage = made_up.prose(dice, 100)
+    texts = [f"{passage} {made_up.prose(dice, 40)}" for _ in range(200)]
+
+    def watched(*arguments):
+        homes, tiles = plan_tiles(*arguments)
+        compared.extend(row.node for row in homes.collect())
+        return homes, tiles
+
+    monkeypatch.setattr(links, "plan_tiles", watched)
+    assert_matches_all_pairs(spark, [*texts, texts[7] + " more"])
+    assert sorted(compared) == [7, 200]
+
+
 def test_signatures_agree_as_often_as_the_sets_overlap():
     words = [[f"{pair}x{n}" for n in range(104)] for pair in range(400)]
     texts = [" ".join(text[:count]) for text in words for count in (104, 84)]
