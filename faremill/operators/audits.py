@@ -134,27 +134,34 @@ def unmatched_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def voided_revenue(silver: DataFrame, raw: DataFrame) -> DataFrame:
+def voided_revenue(
+    silver: DataFrame, raw: DataFrame, zones: DataFrame, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Per era and borough, the trips and revenue that a reversal record cancels.
 
     A reversal repeats a trip's vendor, times and locations with the opposite total. Equal trips and
-    equal reversals are counted, not paired: the smaller count is the number voided. Only the trips
-    that pass a filter made of the reversals keep their key; all others collapse before the shuffle.
+    equal reversals are counted in one aggregate, not paired: the smaller count is the number
+    voided. Only the trips that pass a filter made of the reversals keep their key; all others
+    collapse before the shuffle.
     """
+    group = [ERA, "pickup_borough"]
     key = F.struct("vendor_id", "pickup_datetime", "dropoff_datetime", *ROUTE, "total_amount")
-    negative = cleaning.standard_columns(cleaning.with_duration(raw.where("total_amount < 0")))
-    undone = negative.withColumn("total_amount", -F.col("total_amount")).groupBy(key.alias("key"))
-    reversals = materialize(undone.agg(F.count("*").alias("reversals")))
+    negative = cleaning.unfiltered_trips(raw.where("total_amount < 0"), zones, settings)
+    undone = negative.withColumn("total_amount", -F.col("total_amount"))
+    reversals = materialize(undone.select(*group, key.alias("key")))
 
     fingerprints = reversals.select(F.xxhash64("key").alias("fingerprint"))
-    marked = mark_possible_matches(silver, F.xxhash64(key), fingerprints, "_suspect")
-    counts = marked.groupBy(ERA, "pickup_borough", F.when(F.col("_suspect"), key).alias("key")).agg(
-        F.count("*").alias("trips"), F.sum("total_amount").alias("revenue")
+    trips = mark_possible_matches(silver, F.xxhash64(key), fingerprints, "_suspect").select(
+        *group, F.when(F.col("_suspect"), key).alias("key"), F.col("total_amount").alias("paid")
     )
-    voided = counts.join(reversals, "key", "left").withColumn(
-        "voided", F.expr("least(trips, coalesce(reversals, 0))")
+    both = trips.unionByName(reversals, allowMissingColumns=True)
+    counts = both.groupBy(*group, "key").agg(
+        F.count("paid").alias("trips"),
+        F.sum("paid").alias("revenue"),
+        F.expr("least(count(paid), count_if(paid IS NULL)) AS voided"),
     )
-    return voided.groupBy(ERA, "pickup_borough").agg(
+    groups = counts.where("trips > 0").groupBy(group)
+    return groups.agg(
         F.sum("trips").alias("trips"),
         F.sum("revenue").alias("gross_revenue"),
         F.sum("voided").alias("voided_trips"),

@@ -80,7 +80,7 @@ STUDIES: dict[str, Callable[[Inputs], DataFrame]] = {
     "duplicates": lambda on: audits.duplicate_records(on.bronze),
     "out-of-month": lambda on: audits.out_of_month(on.silver, on.settings),
     "unmatched": lambda on: audits.unmatched_locations(on.silver, on.zones),
-    "voided": lambda on: audits.voided_revenue(on.silver, on.bronze),
+    "voided": lambda on: audits.voided_revenue(on.silver, on.bronze, on.zones, on.settings),
     "drift": lambda on: distributions.file_drift(on.silver),
     "fare-outliers": lambda on: distributions.fare_outliers(on.silver),
     "percentiles": lambda on: distributions.trip_percentiles(on.silver),

@@ -93,7 +93,9 @@ def unmatched_locations(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 def voided_trips(spark: SparkSession, archive_dir: str) -> DataFrame:
     """How much of the reported revenue was later reversed, per era and borough."""
-    return audits.voided_revenue(inputs.silver(spark, archive_dir), inputs.raw(spark, archive_dir))
+    archive = TripArchive(spark, archive_dir)
+    silver = inputs.silver(spark, archive_dir)
+    return audits.voided_revenue(silver, archive.trips(), archive.zones())
 
 
 def zone_revision_rebuild(spark: SparkSession, archive_dir: str) -> DataFrame:
