@@ -20,7 +20,7 @@ from faremill.llm.batches import (
     sum_stripes,
 )
 from faremill.llm.byte_pairs import BytePairEncoder
-from faremill.llm.skew import sized, with_sum_before
+from faremill.llm.skew import shuffle_partitions, sized, with_sum_before
 from faremill.sources.scratch import Workspace
 
 # Terms are hashed into a fixed number of slots, which bounds the table of corpus statistics.
@@ -71,7 +71,7 @@ def pack(
     with Workspace() as work:
         survey, corpus = work.store_measured(
             keyed.mapInArrow(_survey, SURVEY_SCHEMA),
-            F.expr("struct(count(key) AS documents, sum(words) AS words)"),
+            F.expr("struct(count(key) AS documents, sum(words) AS words, sum(size) AS size)"),
         )
         holders = sum_stripes(survey.where("key IS NULL"), 2**TERM_BITS)
         lined_up = _lined_up(work, keyed, survey.where("key IS NOT NULL"))
@@ -83,9 +83,12 @@ def pack(
             terms, counts = (Ragged.of_binary(shard[n], np.int32) for n in ("terms", "counts"))
             yield _pieces(shard, InvertedIndex(terms, counts.values, rarity, mean_words), window)
 
+    # Neighbouring shards share a task, so that tasks are equal and meet many words again.
+    shards = (corpus.size or 0) // shard_bytes + 1
+    tasks = min(shards, shuffle_partitions(docs))
     return (
         lined_up.withColumn("shard", F.expr(f"before DIV {shard_bytes}"))
-        .repartition("shard")
+        .repartitionById(tasks, F.expr(f"int(shard * {tasks} DIV {shards})"))
         .sortWithinPartitions("before")
         .select("shard", "doc_id", "text")
         .mapInArrow(pack_shards, PIECES_SCHEMA)
