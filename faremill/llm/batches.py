@@ -16,7 +16,7 @@ from faremill.llm.arrays import Ragged, portions, runs
 PORTION_BYTES = 2**18
 ROW_OVERHEAD_BYTES = 64
 # Equal words within this much text are worked on once.
-DICTIONARY_BYTES = 2**24
+DICTIONARY_BYTES = 2**23
 STRIPE_BITS = 14
 STRIPES_SCHEMA = "stripe long, places binary, amounts binary"
 
@@ -59,6 +59,8 @@ def distinct_words(
         words.append(Ragged(text.values, starts).to_binary().view(pa.string()))
         bounds.append(np.searchsorted(starts, text.offsets))
     encoded = pa.concat_arrays(words).dictionary_encode()
+    # Arrow's pool would keep the hash table's memory for as long as the reused worker lives.
+    pa.default_memory_pool().release_unused()
     numbers = np.split(encoded.indices.to_numpy(), np.cumsum([len(part) for part in words[:-1]]))
     return encoded.dictionary, list(map(Ragged, numbers, bounds))
 
