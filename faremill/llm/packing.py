@@ -31,7 +31,7 @@ ROUTE_HASHES = 3
 # Added to a text's bytes, so that a shard of very short documents is not a very long one.
 DOCUMENT_OVERHEAD_BYTES = 512
 SEQUENCE_BITS = 32
-SURVEY_SCHEMA = f"key long, route long, size long, words long, {STRIPES_SCHEMA}"
+CENSUS_SCHEMA = f"key long, route long, size long, words long, {STRIPES_SCHEMA}"
 PIECES_SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "token_ids binary"
@@ -69,12 +69,12 @@ def pack(
         F.xxhash64("doc_id", "text").alias("key"),
     )
     with Workspace() as work:
-        survey, corpus = work.store_measured(
-            keyed.mapInArrow(_survey, SURVEY_SCHEMA),
+        census, corpus = work.store_measured(
+            keyed.mapInArrow(_census, CENSUS_SCHEMA),
             F.expr("struct(count(key) AS documents, sum(words) AS words, sum(size) AS size)"),
         )
-        holders = sum_stripes(survey.where("key IS NULL"), 2**TERM_BITS)
-        lined_up = _lined_up(work, keyed, survey.where("key IS NOT NULL"))
+        holders = sum_stripes(census.where("key IS NULL"), 2**TERM_BITS)
+        lined_up = _lined_up(work, keyed, census.where("key IS NOT NULL"))
     rarity = rarities(holders, corpus.documents)
     mean_words = max(corpus.words or 0, 1) / max(corpus.documents, 1)
 
@@ -188,9 +188,9 @@ def term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return distinct, Ragged(counts.astype(np.int32), distinct.offsets)
 
 
-def _lined_up(work: Workspace, keyed: DataFrame, surveyed: DataFrame) -> DataFrame:
+def _lined_up(work: Workspace, keyed: DataFrame, counted: DataFrame) -> DataFrame:
     """The documents with ``before``, the size of all that precede them in the order of routes."""
-    line = surveyed.groupBy("key").agg(
+    line = counted.groupBy("key").agg(
         F.min("route").alias("route"), F.sum("size").alias("size"), F.count("*").alias("rows")
     )
     line = with_sum_before(work, line, ["route", "key"], "size")
@@ -205,7 +205,7 @@ def _lined_up(work: Workspace, keyed: DataFrame, surveyed: DataFrame) -> DataFra
     return placed.withColumn("before", F.col("before") + repeat * F.col("step"))
 
 
-def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, then the task's count of documents per term, in rows without a key."""
     holders = np.zeros(2**TERM_BITS, np.int64)
     blank = pa.table({name: pa.array([], pa.int64()) for name in ("key", "route", "size", "words")})
