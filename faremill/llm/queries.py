@@ -170,8 +170,7 @@ def word_piece_counts(spark: SparkSession, corpus_dir: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Every document encoded and decoded again, with digests of the ids and of the decoded text."""
     model = sentence_pieces.load_model(tokenizer_file(SENTENCE_PIECE_FILE))
-    encoded = sentence_pieces.encode(read_table(spark, corpus_dir, "documents"), model)
-    return sentence_pieces.decode(encoded, model).select(
+    return sentence_pieces.round_trip(read_table(spark, corpus_dir, "documents"), model).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 from itertools import groupby
 from pathlib import Path
 from typing import NamedTuple
@@ -14,12 +15,12 @@ from pyspark.sql import DataFrame
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from faremill.llm.arrays import Ragged
-from faremill.llm.batches import DICTIONARY_BYTES, portionwise
+from faremill.llm.batches import DICTIONARY_BYTES, in_portions, portionwise, struct_of
 from faremill.llm.merges import MergeTable, encode_by_words
 
 SPACE_MARK = "▁"
-# The ids take about twice the bytes of their text and pass through a second worker when decoded.
-ENCODING_BYTES = DICTIONARY_BYTES // 4
+# The ids take about twice the bytes of their text, and all those of one portion are held at once.
+ENCODING_BYTES = DICTIONARY_BYTES // 2
 
 
 class PieceModel(NamedTuple):
@@ -132,13 +133,22 @@ def encode(docs: DataFrame, model: PieceModel, begin_and_end: bool = True) -> Da
 
 def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``decoded``, the text that ``token_ids`` spell. Null or no ids give the empty text."""
-    text = portionwise(
-        lambda packed: pa.array(model.decode(Ragged.of_binary(packed, "<u4")), pa.string()),
-        "string",
-    )
+    text = portionwise(partial(_decoded, model), "string")
     return encoded.withColumn("decoded", text("token_ids"))
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one pass, which needs half as many Python workers."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        packed = model.encode(texts).to_binary()
+        decoded = pa.concat_arrays([_decoded(model, part) for part in in_portions(packed)])
+        return struct_of(token_ids=packed, decoded=decoded)
+
+    both = portionwise(there_and_back, "token_ids binary, decoded string", ENCODING_BYTES)("text")
+    return docs.withColumns({"token_ids": both["token_ids"], "decoded": both["decoded"]})
+
+
 def ordinary_pieces(path: str) -> dict[str, int]:
     """The id of each piece of a model that stands for text, with its spaces written as such."""
     pieces = ModelProto.FromString(Path(path).read_bytes()).pieces
@@ -149,6 +159,10 @@ def ordinary_pieces(path: str) -> dict[str, int]:
     }
 
 
+def _decoded(model: PieceModel, packed: pa.Array) -> pa.Array:
+    return pa.array(model.decode(Ragged.of_binary(packed, "<u4")), pa.string())
+
+
 def _first_spaces(text: Ragged) -> np.ndarray:
     """No piece has a space after another character, so the first of a run starts a word."""
     spaces = text.values == ord(" ")
