@@ -6,6 +6,7 @@ Based on p-Stable Distributions" (2004).
 
 from __future__ import annotations
 
+import itertools
 import math
 from functools import partial
 from typing import NamedTuple
@@ -22,8 +23,8 @@ from faremill.llm.batches import portionwise
 from faremill.llm.skew import sized
 from faremill.sources.scratch import Workspace
 
-# The width of a cell, in distances between two unit vectors whose cosine is at the threshold.
-CELL_WIDTH = 4.0
+# The widths of a cell that are tried, in distances between two unit vectors at the threshold.
+CELL_WIDTHS = (2, 4, 6, 8)
 UNRELATED_DISTANCE = math.sqrt(2)
 PROJECTIONS_AT_ONCE = 2**21
 SEED = 1
@@ -38,7 +39,7 @@ class Tables(NamedTuple):
 
     @classmethod
     def tuned(cls, vectors: int, threshold: float, recall: float) -> Tables:
-        """Tables that find a pair at the threshold with probability ``recall``.
+        """The fewest tables that find a pair at the threshold with probability ``recall``.
 
         Keys get longer, and the tables more, until a vector can expect to meet less than one
         unrelated vector among so many, which keeps the work close to linear.
@@ -46,14 +47,15 @@ class Tables(NamedTuple):
         if not (0 < threshold < 1 and 0 < recall < 1):
             raise ValueError("threshold and recall must lie between 0 and 1")
         near = math.sqrt(2 - 2 * threshold)
-        width = CELL_WIDTH * near
-        projections = 1
-        while True:
-            hit = collision_chance(near, width) ** projections
-            count = math.ceil(math.log1p(-recall) / math.log1p(-hit))
-            if vectors * count * collision_chance(UNRELATED_DISTANCE, width) ** projections < 1:
-                return cls(count, projections, width)
-            projections += 1
+
+        def with_width(width: float) -> Tables:
+            hit, stray = (collision_chance(apart, width) for apart in (near, UNRELATED_DISTANCE))
+            for projections in itertools.count(1):
+                count = math.ceil(math.log1p(-recall) / math.log1p(-(hit**projections)))
+                if vectors * count * stray**projections < 1:
+                    return cls(count, projections, width)
+
+        return min(with_width(near * factor) for factor in CELL_WIDTHS)
 
     def keys(self, packed: pa.Array) -> pa.Array:
         """Each vector's key in every table. The lines depend only on the number of dimensions."""
@@ -110,11 +112,9 @@ def near_duplicates(
     with Workspace() as work:
         members, nodes = links.collapse_copies(work, items)
         keys = portionwise(Tables.tuned(nodes.count(), threshold, recall).keys, "array<long>")
-        buckets = work.store(
-            nodes.select("node", "scope", F.explode(keys("payload")).alias("key")).select(
-                "node", F.xxhash64("scope", "key").alias("bucket")
-            )
-        )
+        entries = nodes.select("node", "scope", F.explode(keys("payload")).alias("key"))
+        entries = entries.select("node", F.xxhash64("scope", "key").alias("bucket"))
+        buckets = work.store(links.with_company(entries, "bucket"))
         homes, tiles = links.plan_tiles(work, nodes, buckets)
         payloads = nodes.select("node", "scope", "payload").join(sized(homes), "node")
         verifier = partial(similar_vectors, threshold=threshold)
