@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import itertools
 import math
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +19,6 @@ from pyspark.sql import functions as F
 from faremill.llm import links
 from faremill.llm.arrays import Ragged, mix, portions
 from faremill.llm.batches import portionwise
-from faremill.llm.skew import sized
 from faremill.sources.scratch import Workspace
 
 # The widths of a cell that are tried, in distances between two unit vectors at the threshold.
@@ -115,10 +113,11 @@ def near_duplicates(
         entries = nodes.select("node", "scope", F.explode(keys("payload")).alias("key"))
         entries = entries.select("node", F.xxhash64("scope", "key").alias("bucket"))
         buckets = work.store(links.with_company(entries, "bucket"))
-        homes, tiles = links.plan_tiles(work, nodes, buckets)
-        payloads = nodes.select("node", "scope", "payload").join(sized(homes), "node")
-        verifier = partial(similar_vectors, threshold=threshold)
-        groups = links.verified_groups(work, members, nodes, payloads, tiles, verifier)
+        contents = nodes.select("node", "scope", "payload")
+        # The angle between two vectors is the distance behind their cosine.
+        halfway = math.cos(math.acos(threshold) / 2)
+        measure = links.Measure(similar_vectors, mean_direction, threshold, halfway)
+        groups = links.verified_groups(work, members, nodes, buckets, contents, measure)
     return groups.selectExpr("id AS vec_id", "n_links", "root AS component_id", "id = root AS kept")
 
 
@@ -129,6 +128,12 @@ def similar_vectors(left: pa.Array, right: pa.Array, threshold: float) -> np.nda
     return rows @ columns.T / np.outer(row_norms, column_norms) >= threshold
 
 
+def mean_direction(packed: pa.Array) -> bytes:
+    """The mean of equally long vectors, each taken at unit length."""
+    matrix, norms = _scaled(Ragged.of_binary(packed, np.float64))
+    return (matrix / norms[:, None]).mean(axis=0).tobytes()
+
+
 def _scaled(vectors: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors and their norms, scaled by powers of two so that no square overflows."""
     matrix = vectors.values.reshape(len(vectors), -1)

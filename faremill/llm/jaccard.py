@@ -50,6 +50,11 @@ class Forest(NamedTuple):
         """The chance that a pair at the threshold shares a prefix this long in some tree."""
         return 1 - (1 - self.threshold**depth) ** self.trees
 
+    def measure(self) -> links.Measure:
+        """Jaccard similarity; one less the similarity is a distance."""
+        halfway = (1 + self.threshold) / 2
+        return links.Measure(similar_sets, majority_shingles, self.threshold, halfway)
+
     def depths(self) -> list[int]:
         """The prefix lengths at which a text may stop, longest first."""
         if not (0 < self.threshold <= 1 and 0 < self.trees <= 256 and self.shingle_words > 0):
@@ -96,10 +101,8 @@ def similarity_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
             .select("node", shingle_sets("text").alias("payload"), F.lit("").alias("scope"))
         )
         loners = sized(work.store(too_original(sets, forest.threshold)))
-        homes, tiles = links.plan_tiles(work, nodes, buckets.join(loners, "node", "anti"))
-        payloads = sets.join(sized(homes), "node")
-        verifier = partial(similar_sets, threshold=forest.threshold)
-        groups = links.verified_groups(work, members, nodes, payloads, tiles, verifier)
+        buckets = buckets.join(loners, "node", "anti")
+        groups = links.verified_groups(work, members, nodes, buckets, sets, forest.measure())
     return groups.selectExpr("id AS doc_id", "root AS class_id", "n_links", "id = root AS kept")
 
 
@@ -196,6 +199,12 @@ def similar_sets(left: pa.Array, right: pa.Array, threshold: float) -> np.ndarra
     return common / (rows.lengths[:, None] + columns.lengths - common) >= threshold
 
 
+def majority_shingles(sets: pa.Array) -> bytes:
+    """The set of the shingles that more than half of the sets hold."""
+    values, holders = np.unique(Ragged.of_binary(sets, np.uint64).values, return_counts=True)
+    return values[2 * holders > len(sets)].tobytes()
+
+
 def _digest() -> Column:
     return F.unhex(F.md5("text"))
 

@@ -3,19 +3,23 @@
 Equal items are first collapsed into one *node*. Nodes that share buckets are gathered into
 *blocks* of bounded size, and every two blocks that meet in a bucket form a *tile*, which one task
 compares as a matrix. Each pair of nodes lies in at most one tile, however many buckets it shares,
-and a tile reports only a count and one spanning edge per node. A crowd of near copies thus becomes
-many tiles of equal size. Its comparisons still grow with its square, as exact counts demand.
+and a tile reports only a count and one spanning edge per node.
+
+In a crowd of near copies, the nodes within half the linking distance of its centre are its *core*.
+By the triangle inequality all of them are linked with one another, so one comparison per node
+gives their exact counts. Only pairs with a node outside the core need tiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm.batches import sorted_groups
@@ -25,9 +29,23 @@ from faremill.sources.scratch import Workspace, materialize
 
 BLOCK_NODES = 512
 BLOCK_BYTES = 2**22
+NO_CORE = ""
+# Added to the similarity that a core demands, so that no rounding can admit a node wrongly.
+CORE_MARGIN = 1e-9
+
 
-# Given two columns of payloads, the matrix that tells which of their pairs are linked.
-Verifier = Callable[[pa.Array, pa.Array], np.ndarray]
+class Measure(NamedTuple):
+    """A similarity of payloads that derives from a distance with the triangle inequality.
+
+    ``similar`` tells which pairs of two columns of payloads reach a similarity. A link needs
+    ``threshold``, and ``halfway`` is the similarity at half that distance. ``centre`` makes a
+    payload amid the given ones; how well it does so affects only the amount of work.
+    """
+
+    similar: Callable[[pa.Array, pa.Array, float], np.ndarray]
+    centre: Callable[[pa.Array], bytes]
+    threshold: float
+    halfway: float
 
 
 def collapse_copies(work: Workspace, items: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,13 +92,14 @@ def with_company(entries: DataFrame, key: str, prefix_bytes: int | None = None)
 
 
 def plan_tiles(
-    work: Workspace, nodes: DataFrame, buckets: DataFrame
+    work: Workspace, nodes: DataFrame, buckets: DataFrame, contents: DataFrame, measure: Measure
 ) -> tuple[DataFrame, DataFrame]:
     """The ``block`` of each node that shares a bucket, and each block's ``other`` blocks to meet.
 
     ``nodes`` has the ``bytes`` of each payload, and ``buckets`` has rows of ``node`` and
     ``bucket``. A node follows the smallest node of its buckets, and that one's leader in turn,
-    which puts near copies together. A leader's followers are split by hash into enough blocks.
+    which puts near copies together. Followers that fill more than one block are a crowd. Its core
+    gets blocks of its own, which meet all others but never one another.
     """
     heads = work.store(
         buckets.groupBy("bucket")
@@ -92,18 +111,26 @@ def plan_tiles(
     nearest = work.store(
         shared.groupBy("node")
         .agg(F.min("head").alias("head"))
-        .join(nodes.select("node", "digest", "copies", "bytes"), "node")
+        .join(nodes.select("node", "copies", "bytes"), "node")
     )
     led = lookup_join(nearest, nearest.selectExpr("node AS head", "head AS leader"), "head", "node")
-    load = F.sum(F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_NODES)))
-    parts = work.store(led.groupBy("leader").agg(F.ceil(load / BLOCK_BYTES).alias("parts")))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("block")
-    homes = work.store(
-        lookup_join(led, parts, "leader", "node").select("node", "digest", "copies", block)
+    homes, crowded = _split_into_blocks(work, led.withColumn("core", F.lit(NO_CORE)))
+    if crowded:
+        cores = _cores(work, homes.where("parts > 1"), contents, measure)
+        marked = homes.drop("core").join(cores, "node", "left").fillna({"core": NO_CORE})
+        homes, _ = _split_into_blocks(work, marked)
+
+    present = work.store(
+        shared.join(sized(homes.select("node", "core", "block")), "node")
+        .select("bucket", "core", "block")
+        .distinct()
+    )
+    others = present.selectExpr("bucket", "core AS other_core", "block AS other")
+    tiles = (
+        present.join(others.drop("other").distinct(), "bucket")
+        .where((F.col("core") == NO_CORE) | (F.col("core") != F.col("other_core")))
+        .join(others, ["bucket", "other_core"])
     )
-    present = shared.join(sized(homes.select("node", "block")), "node").select("bucket", "block")
-    present = present.distinct()
-    tiles = present.join(present.withColumnRenamed("block", "other"), "bucket")
     return homes, work.store(tiles.select("block", "other").distinct())
 
 
@@ -111,20 +138,22 @@ def verified_groups(
     work: Workspace,
     members: DataFrame,
     nodes: DataFrame,
-    payloads: DataFrame,
-    tiles: DataFrame,
-    verifier: Verifier,
+    buckets: DataFrame,
+    contents: DataFrame,
+    measure: Measure,
 ) -> DataFrame:
     """For each member ``id``, its ``n_links`` and the smallest id that it reaches, as ``root``.
 
-    ``payloads`` is the first result of :func:`plan_tiles` with the binary ``payload`` that the
-    verifier reads, and a ``scope``; only nodes of equal scope are compared. Copies count as linked
-    with one another.
+    For each ``node`` of the buckets, ``contents`` has the binary ``payload`` that the measure
+    reads, and a ``scope``; only nodes of equal scope are compared. Copies count as linked with one
+    another.
     """
+    homes, tiles = plan_tiles(work, nodes, buckets, contents, measure)
     low, high = F.least("block", "other"), F.greatest("block", "other")
     tile = F.md5(F.concat_ws(" ", low, high, "scope"))
-    found = work.store(
-        payloads.join(sized(tiles), "block")
+    compared = work.store(
+        contents.join(sized(homes.select("node", "copies", "block")), "node")
+        .join(sized(tiles), "block")
         .select(
             tile.alias("tile"),
             (F.col("block") == low).alias("in_rows"),
@@ -135,8 +164,10 @@ def verified_groups(
         )
         .repartition(shuffle_partitions(tiles), "tile")
         .sortWithinPartitions("tile", "node")
-        .mapInArrow(partial(_verify, verifier=verifier), "node long, links long, parent long")
+        .mapInArrow(partial(_verify, measure=measure), "node long, links long, parent long")
     )
+    in_cores = homes.where(F.col("core") != NO_CORE)
+    found = compared.union(in_cores.selectExpr("node", "party_copies - copies", "first"))
     roots = component_roots(work, found.where("node <> parent").select("node", "parent"))
     outcomes = work.store(
         nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
@@ -157,13 +188,70 @@ def verified_groups(
     )
 
 
-def _verify(batches: Iterator[pa.RecordBatch], verifier: Verifier) -> Iterator[pa.RecordBatch]:
+def _split_into_blocks(work: Workspace, led: DataFrame) -> tuple[DataFrame, bool]:
+    """Deal each party, a core or the rest of a leader's followers, by hash into enough blocks.
+
+    A node learns its ``block`` and its party's number of ``parts``, ``party_copies`` and ``first``
+    node. The second result tells whether any party needs several blocks.
+    """
+    party = F.coalesce(F.nullif("core", F.lit(NO_CORE)), F.col("leader").cast("string"))
+    parties = led.select("node", "copies", "bytes", "leader", "core", party.alias("party"))
+    load = F.sum(F.greatest("bytes", F.lit(BLOCK_BYTES // BLOCK_NODES)))
+    totals = work.store(
+        parties.groupBy("party").agg(
+            F.ceil(load / BLOCK_BYTES).alias("parts"),
+            F.sum("copies").alias("party_copies"),
+            F.min("node").alias("first"),
+        )
+    )
+    homes = lookup_join(parties, totals, "party", "node").withColumn("block", _block_of("node"))
+    return work.store_measured(homes.drop("party"), F.count_if(F.col("parts") > 1) > 0)
+
+
+def _block_of(node: str) -> Column:
+    return F.xxhash64("first", F.pmod(F.xxhash64(node), "parts"))
+
+
+def _cores(work: Workspace, crowds: DataFrame, contents: DataFrame, measure: Measure) -> DataFrame:
+    """Each ``node`` that lies in a ``core``. A crowd's centre is made from one of its blocks."""
+
+    def centres(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in sorted_groups(batches, "core"):
+            centre = pa.array([measure.centre(block["payload"])], pa.binary())
+            yield pa.record_batch({"core": block["core"][:1], "centre": centre})
+
+    def central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in sorted_groups(batches, "piece"):
+            least = measure.halfway + CORE_MARGIN
+            close = measure.similar(block["payload"], block["centre"][:1], least)
+            yield block.select(["node", "core"]).filter(close[:, 0])
+
+    sampled = (F.col("block") == _block_of("first")).alias("sampled")
+    followers = contents.join(sized(crowds.select("node", "leader", "block", sampled)), "node")
+    followers = followers.withColumn("core", F.concat_ws(" ", "leader", "scope"))
+    found = work.store(
+        followers.where("sampled")
+        .select("core", "payload")
+        .repartition("core")
+        .sortWithinPartitions("core")
+        .mapInArrow(centres, "core string, centre binary")
+    )
+    return (
+        lookup_join(followers, found, "core", "block")
+        .selectExpr("node", "core", "payload", "centre", "concat_ws(' ', block, core) AS piece")
+        .sortWithinPartitions("piece")
+        .mapInArrow(central, "node long, core string")
+    )
+
+
+def _verify(batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
     """For each linked node of each tile, the copies linked with it and the least node reached."""
     for tile in sorted_groups(batches, "tile"):
         rows, columns = np.flatnonzero(tile["in_rows"]), np.flatnonzero(tile["in_columns"])
         if len(tile) < 2 or not len(rows) or not len(columns):
             continue
-        left, right = np.nonzero(verifier(*map(tile["payload"].take, (rows, columns))))
+        sides = map(tile["payload"].take, (rows, columns))
+        left, right = np.nonzero(measure.similar(*sides, measure.threshold))
         left, right = rows[left], columns[right]
         if len(rows) == len(tile):
             left, right = left[left < right], right[left < right]

@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from faremill.llm import queries
+from faremill.llm import links, queries
 from faremill.llm.byte_pairs import BytePairEncoder
 from tests.llm import made_up
 
@@ -32,6 +32,21 @@ def no_docs(spark):
     return made_up.documents(spark, [])
 
 
+@pytest.fixture
+def tile_counts(monkeypatch) -> list[int]:
+    """Makes blocks small, and gathers the number of tiles of each plan that the test makes."""
+    counts, plan_tiles = [], links.plan_tiles
+
+    def counted(*arguments):
+        homes, tiles = plan_tiles(*arguments)
+        counts.append(tiles.count())
+        return homes, tiles
+
+    monkeypatch.setattr(links, "BLOCK_NODES", 40)
+    monkeypatch.setattr(links, "plan_tiles", counted)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def tokenizer() -> Tokenizer:
     return Tokenizer.from_file(queries.tokenizer_file(queries.BYTE_PAIR_FILE))

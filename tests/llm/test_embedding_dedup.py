@@ -50,6 +50,25 @@ def test_pairs_crowds_and_chains(spark, as_if_huge, monkeypatch):
     assert_same_rows(found, linked_groups(by_id, linked))
 
 
+def test_tight_crowds_are_counted_without_comparing_their_pairs(spark, tile_counts):
+    dice = np.random.default_rng(2)
+    centre = dice.standard_normal(32)
+    rows = [(n, turned(dice, centre, 0.997).tolist(), n % 2) for n in range(2000)]
+    found = embedding_dedup.near_duplicates(small_table(spark, rows, SCHEMA), within="label")
+    assert_same_rows(found, [(n, 999, n % 2, n < 2) for n in range(2000)])
+    assert tile_counts == [0]
+
+
+def test_a_crowd_that_thins_out_from_its_core(spark, tile_counts):
+    dice = np.random.default_rng(3)
+    centre = dice.standard_normal(3)
+    vectors = [turned(dice, centre, math.cos(angle)) for angle in dice.uniform(0, 0.25, 300)]
+    by_id = dict(enumerate(vectors + vectors[:50]))
+    table = small_table(spark, [(n, vector.tolist(), 1) for n, vector in by_id.items()], SCHEMA)
+    expected = linked_groups(by_id, lambda a, b: a @ b >= 0.98)
+    assert_same_rows(embedding_dedup.near_duplicates(table), expected)
+
+
 def test_tables_collide_as_their_tuning_assumes():
     dice = np.random.default_rng(1)
     tables = embedding_dedup.Tables.tuned(10_000, threshold=0.98, recall=0.9)

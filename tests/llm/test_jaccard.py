@@ -105,3 +105,11 @@ def test_odd_rows(spark, odd_docs):
 
 def test_no_documents(no_docs):
     assert jaccard.similarity_classes(no_docs).collect() == []
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_pairs(spark, tile_counts):
+    plain = [f"word{n}" for n in range(120)]
+    texts = [" ".join([*plain[: n % 120], f"own{n}", *plain[n % 120 + 1 :]]) for n in range(1000)]
+    found = jaccard.similarity_classes(made_up.documents(spark, texts + texts[:100]))
+    assert_same_rows(found, [(n, 0, 1099, n == 0) for n in range(1100)])
+    assert tile_counts == [0]
