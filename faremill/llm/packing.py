@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm import words
@@ -20,7 +20,7 @@ from faremill.llm.batches import (
     sum_stripes,
 )
 from faremill.llm.byte_pairs import BytePairEncoder
-from faremill.llm.skew import shuffle_partitions, sized, with_sum_before
+from faremill.llm.skew import join_numbered, shuffle_partitions, sized, with_sum_before
 from faremill.sources.scratch import Workspace
 
 # Terms are hashed into a fixed number of slots, which bounds the table of corpus statistics.
@@ -191,18 +191,16 @@ def term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
 def _lined_up(work: Workspace, keyed: DataFrame, counted: DataFrame) -> DataFrame:
     """The documents with ``before``, the size of all that precede them in the order of routes."""
     line = counted.groupBy("key").agg(
-        F.min("route").alias("route"), F.sum("size").alias("size"), F.count("*").alias("rows")
+        F.min("route").alias("route"), F.sum("size").alias("size"), F.count("*").alias("count")
     )
     line = with_sum_before(work, line, ["route", "key"], "size")
-    places, repeats = work.store_measured(
-        line.selectExpr("key", "before", "IF(rows > 1, size DIV rows, 0) AS step"), F.max("step")
-    )
-    placed = keyed.join(sized(work.keep(places)), "key")
-    if not repeats:
-        return placed
+    places, most = work.store_measured(line.drop("route"), F.max("count"))
+    work.keep(places)
+    if most in (None, 1):
+        return keyed.join(sized(places.select("key", "before")), "key")
     # Repeated rows follow one another in line, so that they too fill only shards of bounded size.
-    repeat = F.row_number().over(Window.partitionBy("key").orderBy("doc_id")) - 1
-    return placed.withColumn("before", F.col("before") + repeat * F.col("step"))
+    placed = join_numbered(keyed, places, ["key"], most)
+    return placed.withColumn("before", F.expr("before + repeat * (size DIV count)"))
 
 
 def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,13 +11,13 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm.arrays import mix
-from faremill.llm.skew import lookup_join, with_sum_before
+from faremill.llm.skew import join_numbered, lookup_join, with_sum_before
 from faremill.session import small_table
-from faremill.sources.scratch import Workspace, materialize
+from faremill.sources.scratch import Workspace, materialize_measured
 
 # Keys enter the ring in this many waves, so that a full shard turns away keys from all its arcs.
 WAVES = 8
@@ -74,9 +74,10 @@ def assign_shards(
     fewer rows move when shards or documents are added. Texts that occur more than once enter
     first, so that copies lie side by side and are parted only where they overfill a shard.
 
-    Only the counts per arc are collected, and a text with any number of copies is spread over
-    tasks by id. A null text is an empty one. Every row gets a slot of its own, repeated rows and
-    null ids too, and equal texts are ordered by id. No result depends on the partitioning.
+    Only the counts per arc are collected, and any number of copies is spread over tasks, even if
+    they share their id. A null text is an empty one. Every row gets a slot of its own, repeated
+    rows and null ids too, and equal texts are ordered by id. Rows with the same id and text take
+    their slots in any order; nothing else depends on the partitioning.
     """
     if slack < 0:
         raise ValueError("slack must not be negative")
@@ -102,15 +103,14 @@ def assign_shards(
             ring.pour(counts, slack),
             "cell long, turn long, taken long, shard int, slot long",
         )
-        turns = materialize(
-            with_sum_before(work, cells, ["cell", *keys], "count").select(*keys, "cell", "before")
+        turns, most = materialize_measured(
+            with_sum_before(work, cells, ["cell", *keys], "count").drop("copies"), F.max("count")
         )
-    # The window tells repeated rows apart. It shares the join's shuffle, the only one of the texts.
-    repeat = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(0))) - 1
+    keyed = docs.select(F.struct("*").alias("row"), *(key.alias(n) for n, key in keys.items()))
+    # Numbering tells repeated rows apart. It shares the join's shuffle, the only one of the texts.
     placed = (
-        docs.select(F.struct("*").alias("row"), *(key.alias(name) for name, key in keys.items()))
-        .join(turns, list(keys))
-        .withColumn("before", F.col("before") + repeat)
+        join_numbered(keyed, turns, list(keys), most or 0)
+        .withColumn("before", F.col("before") + F.col("repeat"))
         .join(F.broadcast(poured), "cell")
         .where("before >= turn AND before < turn + taken")
     )

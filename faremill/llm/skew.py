@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.operators.joins import fits_broadcast
-from faremill.sources.scratch import Workspace
+from faremill.sources.scratch import Workspace, materialize
 
 # Executors also hold Python workers and long texts, so lookups get a part of the usual allowance.
 BROADCAST_SHARE = 0.25
+# The rows of a key that has more than this many are numbered by all tasks together.
+REPEATS_PER_TASK = 1_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -42,6 +44,36 @@ def lookup_join(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def join_numbered(rows: DataFrame, stored: DataFrame, keys: list[str], most: int) -> DataFrame:
+    """Join rows to a flat, stored table with one per key, and number each key's rows as ``repeat``.
+
+    The table has each key's ``count`` of rows, which is at ``most`` so many. Numbers run from 0, in
+    no stated order. Frequent keys are set apart before the shuffle and salted, and each salt goes
+    on from the count of the earlier ones.
+    """
+
+    def place_in(*group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*group).orderBy(F.lit(0))) - 1
+
+    def numbered(few: DataFrame) -> DataFrame:
+        return few.join(stored, keys).withColumn("repeat", place_in(*keys))
+
+    if most <= REPEATS_PER_TASK:
+        return numbered(rows)
+    frequent = sized(materialize(stored.where(F.col("count") > REPEATS_PER_TASK)))
+    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shuffle_partitions(rows)))
+    # Stored, so that both uses below and any retried task see the same salts.
+    salted = materialize(rows.join(frequent, keys).withColumn("_salt", salt))
+    earlier = F.sum("count").over(Window.partitionBy(*keys).orderBy("_salt")) - F.col("count")
+    starts = salted.groupBy(*keys, "_salt").count().select(*keys, "_salt", earlier.alias("repeat"))
+    return (
+        salted.join(starts, [*keys, "_salt"])
+        .withColumn("repeat", F.col("repeat") + place_in(*keys, "_salt"))
+        .drop("_salt")
+        .unionByName(numbered(rows.join(frequent, keys, "anti")))
+    )
+
+
 def spare_name() -> str:
     """A name for a passing column that no caller's column has."""
     return f"_{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby, pairwise
 
 import numpy as np
@@ -70,6 +71,15 @@ def test_a_lookup_without_broadcast_spreads_a_hot_key(spark, as_if_huge):
     assert max(count for _, count in tasks) < 3000 / 2
 
 
+def test_the_rows_of_a_hot_key_are_numbered_by_many_tasks(spark, as_if_huge):
+    rows = spark.range(8000).selectExpr("IF(id < 6000, 0, id DIV 2) AS key")
+    numbered = skew.join_numbered(rows, materialize(rows.groupBy("key").count()), ["key"], 6000)
+    expected = [(0, n) if n < 6000 else divmod(n, 2) for n in range(8000)]
+    found = numbered.select("key", "repeat", F.spark_partition_id()).collect()
+    assert_same_rows([row[:2] for row in found], expected)
+    assert max(Counter(task for key, _, task in found if not key).values()) < 6000 * 0.6
+
+
 def test_sums_before_run_through_all_ranges(spark, as_if_huge):
     rows = spark.range(500).selectExpr("id % 2 AS major", "id", "id % 7 AS amount")
     ordered = sorted(rows.collect())

@@ -104,6 +104,15 @@ def test_copies_spread_over_shards_alike_under_any_partitioning(spark, encoder,
     assert sum(length < 128 for length in sequence_lengths(pieces, 128)) <= len(shards)
 
 
+def test_a_row_that_is_repeated_very_often_fills_many_shards(spark, encoder):
+    docs = made_up.numbered(spark, [(1, "once"), *[(2, "twice")] * 2, *[(3, "again")] * 3000])
+    pieces = packing.pack(docs, encoder, window=64, shard_bytes=50_000).collect()
+    sequence_lengths(pieces, 64)
+    firsts = [piece for piece in pieces if not piece.start]
+    assert Counter(piece.doc_id for piece in firsts) == {1: 1, 2: 2, 3: 3000}
+    assert max(Counter(p.sequence_id >> packing.SEQUENCE_BITS for p in firsts).values()) < 100
+
+
 def test_odd_rows_and_none(odd_docs, no_docs, encoder, tokenizer):
     pieces = packing.pack(odd_docs, encoder).orderBy("sequence_id", "offset").collect()
     sequence_lengths(pieces, 1024)

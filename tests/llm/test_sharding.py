@@ -68,6 +68,14 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(odd_docs, tmp_path):
         assert stored["slot"].to_pylist() == list(range(size))
 
 
+def test_rows_that_share_id_and_text_keep_their_other_columns(spark):
+    docs = spark.range(4000).selectExpr("IF(id % 2 = 0, id, NULL) AS doc_id", "id AS serial")
+    docs = made_up.with_clashing_columns(docs.withColumn("text", F.col("doc_id").cast("string")))
+    rows = sharding.assign_shards(docs, 24).collect()
+    assert_balanced(rows, 24)
+    assert sorted(row.serial for row in rows) == list(range(4000))
+
+
 def test_fewer_rows_than_shards_or_none(spark, no_docs):
     assert_balanced(sharding.assign_shards(made_up.documents(spark, "aab"), 24).collect(), 24)
     assert sharding.assign_shards(no_docs, 24).collect() == []
