@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -55,9 +56,9 @@ class Tables(NamedTuple):
 
         return min(with_width(near * factor) for factor in CELL_WIDTHS)
 
-    def keys(self, packed: pa.Array) -> pa.Array:
+    def keys(self, packed: pa.Array, dtype: type = np.float64) -> pa.Array:
         """Each vector's key in every table. The lines depend only on the number of dimensions."""
-        vectors = Ragged.of_binary(packed, np.float64)
+        vectors = Ragged.of_binary(packed, dtype)
         keys = np.empty((len(vectors), self.count), np.int64)
         lines = self.count * self.projections
         salts = mix(np.arange(1, lines + 1)).view(np.int64)
@@ -96,7 +97,10 @@ def near_duplicates(
     left out. Rows that share an id are one vector, chosen by hash if they differ.
     """
     group = F.lit("") if within is None else F.col(within).cast("string")
-    packed = F.arrow_udf(_packed, "binary")(F.col("embedding").cast("array<double>"))
+    # Single precision is stored and shuffled as it is, and widened only to compute.
+    single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    kind, dtype = ("array<float>", np.float32) if single else ("array<double>", np.float64)
+    packed = F.arrow_udf(_packed, "binary")(F.col("embedding").cast(kind))
     items = vectors.select(
         F.col("vec_id").alias("id"),
         F.concat(F.size("embedding").cast("string"), F.lit(" "), group).alias("scope"),
@@ -109,34 +113,39 @@ def near_duplicates(
     )
     with Workspace() as work:
         members, nodes = links.collapse_copies(work, items)
-        keys = portionwise(Tables.tuned(nodes.count(), threshold, recall).keys, "array<long>")
+        tables = Tables.tuned(nodes.count(), threshold, recall)
+        keys = portionwise(partial(tables.keys, dtype=dtype), "array<long>")
         entries = nodes.select("node", "scope", F.explode(keys("payload")).alias("key"))
         entries = entries.select("node", F.xxhash64("scope", "key").alias("bucket"))
         buckets = work.store(links.with_company(entries, "bucket"))
         contents = nodes.select("node", "scope", "payload")
-        # The angle between two vectors is the distance behind their cosine.
-        halfway = math.cos(math.acos(threshold) / 2)
-        measure = links.Measure(similar_vectors, mean_direction, threshold, halfway)
+        measure = cosine_measure(threshold, dtype)
         groups = links.verified_groups(work, members, nodes, buckets, contents, measure)
     return groups.selectExpr("id AS vec_id", "n_links", "root AS component_id", "id = root AS kept")
 
 
-def similar_vectors(left: pa.Array, right: pa.Array, threshold: float) -> np.ndarray:
+def cosine_measure(threshold: float, dtype: type) -> links.Measure:
+    """The cosine of vectors with components of this type; their angle is a distance."""
+    similar, centre = partial(similar_vectors, dtype=dtype), partial(mean_direction, dtype=dtype)
+    return links.Measure(similar, centre, threshold, math.cos(math.acos(threshold) / 2))
+
+
+def similar_vectors(left: pa.Array, right: pa.Array, threshold: float, dtype: type) -> np.ndarray:
     """Which pairs of two columns of equally long vectors reach the threshold."""
-    rows, row_norms = _scaled(Ragged.of_binary(left, np.float64))
-    columns, column_norms = _scaled(Ragged.of_binary(right, np.float64))
+    rows, row_norms = _scaled(Ragged.of_binary(left, dtype))
+    columns, column_norms = _scaled(Ragged.of_binary(right, dtype))
     return rows @ columns.T / np.outer(row_norms, column_norms) >= threshold
 
 
-def mean_direction(packed: pa.Array) -> bytes:
+def mean_direction(packed: pa.Array, dtype: type) -> bytes:
     """The mean of equally long vectors, each taken at unit length."""
-    matrix, norms = _scaled(Ragged.of_binary(packed, np.float64))
-    return (matrix / norms[:, None]).mean(axis=0).tobytes()
+    matrix, norms = _scaled(Ragged.of_binary(packed, dtype))
+    return (matrix / norms[:, None]).mean(axis=0).astype(dtype).tobytes()
 
 
 def _scaled(vectors: Ragged) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors and their norms, scaled by powers of two so that no square overflows."""
-    matrix = vectors.values.reshape(len(vectors), -1)
+    matrix = vectors.values.reshape(len(vectors), -1).astype(np.float64, copy=False)
     matrix = np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
     return matrix, np.linalg.norm(matrix, axis=1)
 

@@ -50,11 +50,12 @@ def test_pairs_crowds_and_chains(spark, as_if_huge, monkeypatch):
     assert_same_rows(found, linked_groups(by_id, linked))
 
 
-def test_tight_crowds_are_counted_without_comparing_their_pairs(spark, tile_counts):
+@pytest.mark.parametrize("schema", [SCHEMA, SCHEMA.replace("double", "float")])
+def test_tight_crowds_are_counted_without_comparing_their_pairs(spark, tile_counts, schema):
     dice = np.random.default_rng(2)
     centre = dice.standard_normal(32)
     rows = [(n, turned(dice, centre, 0.997).tolist(), n % 2) for n in range(2000)]
-    found = embedding_dedup.near_duplicates(small_table(spark, rows, SCHEMA), within="label")
+    found = embedding_dedup.near_duplicates(small_table(spark, rows, schema), within="label")
     assert_same_rows(found, [(n, 999, n % 2, n < 2) for n in range(2000)])
     assert tile_counts == [0]
 
