@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm import words
@@ -17,10 +17,11 @@ from faremill.llm.batches import (
     as_stripes,
     in_portions,
     sorted_groups,
+    struct_of,
     sum_stripes,
 )
 from faremill.llm.byte_pairs import BytePairEncoder
-from faremill.llm.skew import join_numbered, shuffle_partitions, sized, with_sum_before
+from faremill.llm.skew import join_numbered, shuffle_partitions, with_sum_before
 from faremill.sources.scratch import Workspace
 
 # Terms are hashed into a fixed number of slots, which bounds the table of corpus statistics.
@@ -52,8 +53,8 @@ def pack(
     shards of ``shard_bytes``, however many documents are alike. Each shard has its own inverted
     index. A window starts with a seed document, whose terms are the query, and the shard's unused
     documents fill it, best score first. The one that does not fit is cut, and its rest seeds the
-    next window, so only a shard's last sequence is short. The texts are shuffled to their shards;
-    the result does not depend on how they were partitioned.
+    next window, so only a shard's last sequence is short. The texts are shuffled once, to their
+    shards, however many there are; the result does not depend on how they were partitioned.
 
     A piece has ``doc_id``, ``start`` and ``length`` within the document's ``doc_tokens`` ids, which
     end with ``end_id``, its ``offset`` in ``sequence_id``, and its ``token_ids`` as little-endian
@@ -74,23 +75,27 @@ def pack(
             F.expr("struct(count(key) AS documents, sum(words) AS words, sum(size) AS size)"),
         )
         holders = sum_stripes(census.where("key IS NULL"), 2**TERM_BITS)
-        lined_up = _lined_up(work, keyed, census.where("key IS NOT NULL"))
+        shards = (corpus.size or 0) // shard_bytes + 1
+        tasks = min(shards, shuffle_partitions(docs))
+
+        # Neighbouring shards share a task, so that tasks are equal and meet many words again.
+        def task_at(place: str) -> Column:
+            return F.expr(f"int(({place}) DIV {shard_bytes} * {tasks} DIV {shards})")
+
+        located = _located(work, keyed, census.where("key IS NOT NULL"), task_at)
     rarity = rarities(holders, corpus.documents)
     mean_words = max(corpus.words or 0, 1) / max(corpus.documents, 1)
 
     def pack_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard in sorted_groups(_analysed(batches, encoder, end_id), "shard"):
+        analysed = _analysed(_in_shards(batches, shard_bytes), encoder, end_id)
+        for shard in sorted_groups(analysed, "shard"):
             terms, counts = (Ragged.of_binary(shard[n], np.int32) for n in ("terms", "counts"))
             yield _pieces(shard, InvertedIndex(terms, counts.values, rarity, mean_words), window)
 
-    # Neighbouring shards share a task, so that tasks are equal and meet many words again.
-    shards = (corpus.size or 0) // shard_bytes + 1
-    tasks = min(shards, shuffle_partitions(docs))
     return (
-        lined_up.withColumn("shard", F.expr(f"before DIV {shard_bytes}"))
-        .repartitionById(tasks, F.expr(f"int(shard * {tasks} DIV {shards})"))
-        .sortWithinPartitions("before")
-        .select("shard", "doc_id", "text")
+        located.repartitionById(tasks, task_at("milestone"))
+        .sortWithinPartitions("route", "key", "milestone")
+        .select("milestone", "doc_id", "text")
         .mapInArrow(pack_shards, PIECES_SCHEMA)
     )
 
@@ -188,19 +193,58 @@ def term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     return distinct, Ragged(counts.astype(np.int32), distinct.offsets)
 
 
-def _lined_up(work: Workspace, keyed: DataFrame, counted: DataFrame) -> DataFrame:
-    """The documents with ``before``, the size of all that precede them in the order of routes."""
-    line = counted.groupBy("key").agg(
-        F.min("route").alias("route"), F.sum("size").alias("size"), F.count("*").alias("count")
+def _sizes(texts: pa.Array) -> np.ndarray:
+    return Ragged.of_binary(texts, np.uint8).lengths + DOCUMENT_OVERHEAD_BYTES
+
+
+def _located(
+    work: Workspace, keyed: DataFrame, counted: DataFrame, task_at: Callable[[str], Column]
+) -> DataFrame:
+    """The documents with their ``route`` and a ``milestone`` in their task's stretch of the line.
+
+    A place in line is the size of all documents before it, by route and key. Joining every text
+    to its place would shuffle it, so a text finds the first place of its task from its own route,
+    and the task counts on from there. Only repeated rows that reach into another task, of which
+    there is at most one group per task, are numbered to get their exact places.
+    """
+    line = counted.groupBy("route", "key").agg(
+        F.sum("size").alias("size"), F.count("*").alias("count")
+    )
+    line = work.store(with_sum_before(work, line, ["route", "key"], "size"))
+    first = F.min(F.struct("route", "key", "before")).alias("first")
+    firsts = sorted(row.first for row in line.groupBy(task_at("before")).agg(first).collect())
+    first_routes, first_keys, milestones = np.array(firsts, np.int64).reshape(-1, 3).T
+    fences = np.rec.fromarrays([first_routes, first_keys])
+
+    def locate(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        routes = np.concatenate([_routes(term_counts(part)[0]) for part in in_portions(texts)])
+        passed = np.searchsorted(fences, np.rec.fromarrays([routes, keys.to_numpy()]), "right")
+        return struct_of(route=routes, milestone=milestones[passed - 1])
+
+    def by_route(rows: DataFrame) -> DataFrame:
+        found = F.arrow_udf(locate, "route long, milestone long")("text", "key")
+        return rows.withColumn("found", found).select(*keyed.columns, "found.*")
+
+    parted, most = work.store_measured(
+        line.where(task_at("before") < task_at("before + size - size DIV count")), F.max("count")
+    )
+    if most is None:
+        return by_route(keyed)
+    parted = F.broadcast(work.keep(parted))
+    numbered = join_numbered(keyed, parted, ["key"], most).selectExpr(
+        *keyed.columns, "route", "before + repeat * (size DIV count) AS milestone"
     )
-    line = with_sum_before(work, line, ["route", "key"], "size")
-    places, most = work.store_measured(line.drop("route"), F.max("count"))
-    work.keep(places)
-    if most in (None, 1):
-        return keyed.join(sized(places.select("key", "before")), "key")
-    # Repeated rows follow one another in line, so that they too fill only shards of bounded size.
-    placed = join_numbered(keyed, places, ["key"], most)
-    return placed.withColumn("before", F.expr("before + repeat * (size DIV count)"))
+    return by_route(keyed.join(parted, "key", "anti")).unionByName(numbered)
+
+
+def _in_shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Add ``shard`` to a task's stretch of the line, whose first milestone is an exact place."""
+    reached = None
+    for batch in batches:
+        sizes = _sizes(batch["text"])
+        ends = sizes.cumsum() + (batch["milestone"][0].as_py() if reached is None else reached)
+        reached = ends[-1]
+        yield batch.append_column("shard", pa.array((ends - sizes) // shard_bytes))
 
 
 def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -218,7 +262,7 @@ def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms, counts = term_counts(texts)
             np.add.at(holders, terms.values, 1)
             routes.append(_routes(terms))
-            sizes.append(Ragged.of_binary(texts, np.uint8).lengths + DOCUMENT_OVERHEAD_BYTES)
+            sizes.append(_sizes(texts))
             lengths.append(np.bincount(counts.owners, counts.values, len(texts)).astype(np.int64))
         columns = [batch["key"], *map(np.concatenate, (routes, sizes, lengths))]
         yield from widened(pa.table(columns, schema=blank.schema), no_stripes)

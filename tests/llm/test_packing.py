@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -104,6 +105,25 @@ def test_copies_spread_over_shards_alike_under_any_partitioning(spark, encoder,
     assert sum(length < 128 for length in sequence_lengths(pieces, 128)) <= len(shards)
 
 
+def test_the_pieces_do_not_depend_on_the_number_of_tasks(spark, encoder, configure):
+    dice = random.Random(3)
+    rows = [(n, made_up.prose(dice, dice.choice([0, 5, 50, 3000]))) for n in range(60)]
+    docs = made_up.numbered(spark, [row for row in rows for _ in range(dice.choice([1, 1, 2, 9]))])
+    results = []
+    for tasks in (1, 23):
+        configure({"spark.sql.shuffle.partitions": str(tasks)})
+        results.append(packing.pack(docs, encoder, shard_bytes=8_000).collect())
+        configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    assert_same_rows(*results)
+
+
+def test_texts_are_shuffled_once_even_if_nothing_can_be_broadcast(
+    spark, corpus, as_if_huge, capsys
+):
+    queries.retrieval_packing(spark, corpus).explain()
+    assert re.findall(r"\w*(?:Exchange|Join)\b", capsys.readouterr().out) == ["Exchange"]
+
+
 def test_a_row_that_is_repeated_very_often_fills_many_shards(spark, encoder):
     docs = made_up.numbered(spark, [(1, "once"), *[(2, "twice")] * 2, *[(3, "again")] * 3000])
     pieces = packing.pack(docs, encoder, window=64, shard_bytes=50_000).collect()
