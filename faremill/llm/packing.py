@@ -29,6 +29,8 @@ TERM_BITS = 21
 # BM25's usual constants: how soon repeats of a term stop counting, and how much length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 ROUTE_HASHES = 3
+# The arrays made from this much text are small enough for the allocator to reuse their memory.
+SCAN_BYTES = 2**16
 # Added to a text's bytes, so that a shard of very short documents is not a very long one.
 DOCUMENT_OVERHEAD_BYTES = 512
 SEQUENCE_BITS = 32
@@ -217,7 +219,8 @@ def _located(
     fences = np.rec.fromarrays([first_routes, first_keys])
 
     def locate(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        routes = np.concatenate([_routes(term_counts(part)[0]) for part in in_portions(texts)])
+        terms = (term_counts(part)[0] for part in in_portions(texts, SCAN_BYTES))
+        routes = np.concatenate(list(map(_routes, terms)))
         passed = np.searchsorted(fences, np.rec.fromarrays([routes, keys.to_numpy()]), "right")
         return struct_of(route=routes, milestone=milestones[passed - 1])
 
@@ -258,7 +261,7 @@ def _census(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         routes, sizes, lengths = [], [], []
-        for texts in in_portions(batch["text"]):
+        for texts in in_portions(batch["text"], SCAN_BYTES):
             terms, counts = term_counts(texts)
             np.add.at(holders, terms.values, 1)
             routes.append(_routes(terms))

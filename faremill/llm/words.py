@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 
@@ -40,13 +42,12 @@ def word_hashes(texts: pa.Array, rule: tuple[int, ...], lower: bool = True) -> R
     points = text.values
     groups = np.array(rule, np.uint8)[kinds_up_to(points.max())].take(points)
     edges = np.flatnonzero(groups[1:] != groups[:-1])
-    opening = np.flatnonzero(groups[1:].take(edges))
+    opening = np.flatnonzero(groups[1:].take(edges) > 0)
     before, last = edges.take(opening), edges[1:].take(opening)
 
     # A difference of running sums is a word's polynomial times a power that depends on its place.
-    powers = np.full(len(points), BASE, np.uint64)
-    np.cumprod(powers, out=powers)
-    sums = points.view(np.uint64) * powers
+    powers, sums = _powers(len(points)), points.view(np.uint64)
+    sums *= powers
     np.cumsum(sums, out=sums)
     hashes = (sums.take(last) - sums.take(before)) * powers.take(len(points) - 1 - before)
     hashes *= np.uint64(pow(BASE, -len(points), 2**64))
@@ -64,3 +65,11 @@ def gram_hashes(words: Ragged, size: int) -> Ragged:
     whole = following >= size - 1
     whole[words.offsets[:-1][counts > 0]] = True
     return Ragged.of_lengths(mix(hashes[whole]), np.maximum(counts - size + 1, counts > 0))
+
+
+def _powers(count: int) -> np.ndarray:
+    """The first ``count`` powers of :data:`BASE`, as the products of two short runs of them."""
+    side = math.isqrt(count) + 1
+    low = np.full(side, BASE, np.uint64).cumprod()
+    high = low[-1] ** np.arange(side, dtype=np.uint64)
+    return np.outer(high, low).ravel()[:count]
