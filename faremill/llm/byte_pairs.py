@@ -19,6 +19,8 @@ from faremill.llm.merges import MergeTable, encode_by_words
 PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
 # The first UTF-8 bytes of all white space outside ASCII are 0xC2 and 0xE1 to 0xE3.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+# All characters from U+00C0 to U+023F begin with these bytes, and all are letters but two signs.
+LATIN_LEADS, LATIN_SIGNS = range(0xC3, 0xC9), "×÷"
 # The bytes that a byte-level vocabulary writes as themselves; the others follow from U+0100.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -53,6 +55,10 @@ class BytePairEncoder:
     def _word_starts(self, text: Ragged) -> np.ndarray:
         data = text.values
         letter = (data | 0x20) - ord("a") < 26
+        accented = data[:-1] - LATIN_LEADS.start < len(LATIN_LEADS)
+        for sign in LATIN_SIGNS:
+            accented &= data[1:] != sign.encode()[-1]
+        letter[1:] |= accented
         space, line_break = data == ord(" "), data == ord("\n")
         visible = data > ord(" ")
         for lead in WIDE_SPACE_LEADS:

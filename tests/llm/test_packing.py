@@ -38,6 +38,13 @@ def test_any_text_gets_the_tokenizers_ids(encoder, tokenizer, texts):
         assert ids[row].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_accented_letters_and_signs_before_punctuation_get_the_tokenizers_ids(encoder, tokenizer):
+    texts = [f"a{c}, {c}'s {c}1 {c}..." for c in map(chr, range(0x80, 0x300))]
+    ids = Ragged.stacked(encoder.encode(pa.array(texts)))
+    for row, text in enumerate(texts):
+        assert ids[row].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level BPE"):
         BytePairEncoder(queries.tokenizer_file("word_bpe_49k.json"))
