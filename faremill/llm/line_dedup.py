@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate, groupby
@@ -22,31 +22,28 @@ from faremill.sources.scratch import Workspace, materialize
 
 # An outline stands for a text: one of these for each line that has a word.
 OUTLINE = np.dtype([("hash", "<u8"), ("words", "<i4"), ("number", "<i4")])
-PROFILE_SCHEMA = "outline binary, lines array<long>, passages array<long>"
+PROFILE_SCHEMA = "outline binary, runs array<long>, fragments array<long>"
 BLOCKS_SCHEMA = "doc_id long, version long, first_line int, last_line int, source_id long"
 
 
 class Overlap(NamedTuple):
     """What counts as copied.
 
-    A line is rare if at most ``rare_holders`` documents have it. Lines that more have, such as
-    stock phrases, show an overlap only as part of a passage: consecutive lines with at least
-    ``passage_words`` words, or a whole text. An aligned block is deleted if it has
-    ``block_words`` words or is the whole text.
+    A block is a run of consecutive lines that has at least ``block_words`` words or is the whole
+    text. It is copied if an earlier document has the same run, however many others do. A shorter
+    run is a fragment, which goes only as part of a block.
     """
 
-    rare_holders: int = 10
-    passage_words: int = 50
     block_words: int = 10
 
 
 def find_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:
     """The blocks of lines that an earlier document, one with a smaller id, has too.
 
-    Each rare line and each passage pairs a document with the first one that holds it, so a passage
-    in any number of documents gives one pair for each, and none is left out. Only the hashes of
-    the lines are shuffled. Each pair is aligned with patience diff. A passage that was moved, and
-    so lies across the alignment, is a block as well.
+    Each shortest block pairs a document with the first one that holds it, so a block in any number
+    of documents gives one pair for each, and none is left out. Only the hashes of the lines are
+    shuffled. Each pair is aligned with patience diff. A block that was moved or doubled, and so
+    lies across the alignment, is found as well.
 
     A block has ``doc_id``, its ``version`` (``xxhash64`` of id and text), ``first_line`` and
     ``last_line`` (from 0, inclusive) and the earlier document's ``source_id``.
@@ -60,21 +57,27 @@ def find_common_blocks(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFra
             .dropDuplicates(["doc_id", "version"])
             .select("doc_id", "version", "profile.*")
         )
-        # Hashes of lines are even and those of passages are odd.
         anchors = profiles.select(
-            "doc_id", "version", F.explode(F.concat("lines", "passages")).alias("anchor")
-        )
-        telling = (F.col("holders") <= overlap.rare_holders) | (F.col("anchor") % 2 == 1)
+            "doc_id",
+            "version",
+            F.size("runs").alias("n_runs"),
+            F.posexplode(F.concat("runs", "fragments")).alias("place", "anchor"),
+        ).selectExpr("doc_id", "version", "anchor", "place < n_runs AS deletable")
         firsts = work.store(
             anchors.groupBy("anchor")
-            .agg(F.min(F.struct("doc_id", "version")).alias("first"), F.count("*").alias("holders"))
-            .where((F.col("holders") > 1) & telling)
+            .agg(
+                F.min(F.struct("doc_id", "version")).alias("first"),
+                F.count("*").alias("holders"),
+                # A fragment of one text may be the whole of another.
+                F.bool_or("deletable").alias("deletable"),
+            )
+            .where((F.col("holders") > 1) & F.col("deletable"))
             .selectExpr("anchor", "first.doc_id AS source_id", "first.version AS source")
         )
         pairs = work.store(
-            lookup_join(anchors, firsts, "anchor", "version")
+            lookup_join(anchors.where("deletable"), firsts, "anchor", "version")
             .where(F.col("source_id") < F.col("doc_id"))
-            .drop("anchor")
+            .drop("anchor", "deletable")
             .distinct()
         )
         sources = profiles.selectExpr("version AS source", "outline AS earlier")
@@ -117,15 +120,55 @@ def common_blocks(later: np.ndarray, earlier: np.ndarray, overlap: Overlap) -> l
     """The places in the outline ``later`` that are to be deleted on account of ``earlier``."""
     lines, others, words = later["hash"].tolist(), earlier["hash"].tolist(), later["words"].tolist()
     aligned = _blocks(patience.align(lines, others), words, min(overlap.block_words, sum(words)))
-    taken = {at for block in aligned for at in block}
-    first_place = dict(zip(reversed(others), range(len(others) - 1, -1, -1), strict=True))
-    moved: dict[int, int] = {}
-    for at, line in enumerate(lines):
-        if at not in taken and line in first_place:
-            following = moved.get(at - 1, -1) + 1
-            goes_on = following < len(others) and others[following] == line
-            moved[at] = following if goes_on else first_place[line]
-    return aligned + _blocks(moved, words, overlap.passage_words)
+    taken, shared = {at for block in aligned for at in block}, set(others)
+    if all(at in taken or line not in shared for at, line in enumerate(lines)):
+        return aligned
+    missed = [run for run in _runs(words, overlap) if not taken.issuperset(run)]
+    return aligned + _moved(lines, missed, earlier, overlap)
+
+
+def _moved(
+    lines: list[int], runs: list[range], earlier: np.ndarray, overlap: Overlap
+) -> list[range]:
+    """Those of the runs that ``earlier`` has anywhere, joined where they go on there too."""
+    others, words = earlier["hash"].tolist(), earlier["words"].tolist()
+    held = _runs(words, overlap) + _fragments(words, overlap)
+    first_place = {tuple(others[run.start : run.stop]): run.start for run in reversed(held)}
+    moved, shift = [], 0
+    for run in runs:
+        own = lines[run.start : run.stop]
+        adjoins = moved and run.start <= moved[-1].stop
+        if adjoins and others[run.start + shift : run.stop + shift] == own:
+            moved[-1] = range(moved[-1].start, max(moved[-1].stop, run.stop))
+        elif tuple(own) in first_place:
+            moved.append(run)
+            shift = first_place[tuple(own)] - run.start
+    return moved
+
+
+def _runs(words: list[int], overlap: Overlap) -> list[range]:
+    """The shortest blocks among lines of so many words each, in order.
+
+    They are counted both from and up to each line, so that every line of a longer block lies in a
+    shortest one within it.
+    """
+    before = [0, *accumulate(words)]
+    least, spans = min(overlap.block_words, before[-1]), set()
+    for at in range(len(words)):
+        spans.add((at, bisect_left(before, before[at] + least, at + 1)))
+        spans.add((bisect_right(before, before[at + 1] - least, hi=at + 1) - 1, at + 1))
+    return [range(start, stop) for start, stop in sorted(spans) if 0 <= start < stop < len(before)]
+
+
+def _fragments(words: list[int], overlap: Overlap) -> list[range]:
+    """All runs that are too short for a block; fewer than ``block_words`` start at each line."""
+    before = [0, *accumulate(words)]
+    least = min(overlap.block_words, before[-1])
+    return [
+        range(start, stop)
+        for start in range(len(words))
+        for stop in range(start + 1, bisect_left(before, before[start] + least))
+    ]
 
 
 def _blocks(matches: Mapping[int, int], words: Sequence[int], least: int) -> list[range]:
@@ -141,8 +184,8 @@ def _identity() -> dict[str, Column]:
 
 
 def _profiles(texts: pa.Array, overlap: Overlap) -> pa.StructArray:
-    """Each text's outline, and the distinct hashes of its lines and of its shortest passages."""
-    outlines, all_lines, all_passages = [], [], []
+    """Each text's outline, and the distinct hashes of its shortest blocks and fragments."""
+    outlines, all_runs, all_fragments = [], [], []
     for text in texts.to_pylist():
         entries = [
             (xxh3_64_intdigest(" ".join(words).encode()), len(words), number)
@@ -150,20 +193,22 @@ def _profiles(texts: pa.Array, overlap: Overlap) -> pa.StructArray:
             if words
         ]
         outline = np.array(entries, OUTLINE)
-        before = [0, *accumulate(words for _, words, _ in entries)]
-        least, hashes = min(overlap.passage_words, before[-1]), outline["hash"].copy()
-        stops = (bisect_left(before, words + least) for words in before[:-1])
-        passages = (hashes[at:stop] for at, stop in enumerate(stops) if stop < len(before))
+        hashes, counts = outline["hash"].copy(), outline["words"].tolist()
+        runs = _hashed(hashes, _runs(counts, overlap))
         outlines.append(outline.tobytes())
-        all_lines.append(list({line >> 2 << 1 for line, _, _ in entries}))
-        all_passages.append(list({xxh3_64_intdigest(passage) >> 1 | 1 for passage in passages}))
+        all_runs.append(list(runs))
+        all_fragments.append(list(_hashed(hashes, _fragments(counts, overlap)) - runs))
     return struct_of(
         outline=pa.array(outlines, pa.binary()),
-        lines=pa.array(all_lines, pa.list_(pa.int64())),
-        passages=pa.array(all_passages, pa.list_(pa.int64())),
+        runs=pa.array(all_runs, pa.list_(pa.int64())),
+        fragments=pa.array(all_fragments, pa.list_(pa.int64())),
     )
 
 
+def _hashed(hashes: np.ndarray, runs: list[range]) -> set[int]:
+    return {xxh3_64_intdigest(hashes[run.start : run.stop]) >> 1 for run in runs}
+
+
 def _aligned_pairs(batches: Iterator[pa.RecordBatch], overlap: Overlap) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         later = Ragged.of_binary(batch["outline"], OUTLINE)

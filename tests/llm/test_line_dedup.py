@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import combinations, pairwise
 
 import pytest
@@ -26,6 +27,26 @@ def cleaned(spark, texts: list[list[str]]) -> list[list[str]]:
     return [row.text.split("\n") if row.text else [] for row in rows]
 
 
+def copied_lines(texts: list[list[str]]) -> list[set[int]]:
+    """Each text's lines that lie in a block of an earlier text, by extending every equal pair."""
+    places, copied = defaultdict(list), []
+    for text in texts:
+        numbers = [n for n, line in enumerate(text) if line.split()]
+        own, gone = [tuple(text[n].split()) for n in numbers], set()
+        least = min(10, sum(map(len, own)))
+        for start, line in enumerate(own):
+            for other, at in places[line]:
+                stop = start
+                while stop < len(own) and at < len(other) and own[stop] == other[at]:
+                    stop, at = stop + 1, at + 1
+                if sum(map(len, own[start:stop])) >= least:
+                    gone.update(numbers[start:stop])
+        for at, line in enumerate(own):
+            places[line].append((own, at))
+        copied.append(gone)
+    return copied
+
+
 @EXAMPLES
 @given(left=st.lists(st.integers(0, 8)), right=st.lists(st.integers(0, 8)))
 def test_an_alignment_pairs_equal_lines_in_order(left, right):
@@ -66,32 +87,75 @@ def test_blocks_go_from_the_later_document_only(spark, request, plan):
     assert cleaned(spark, [text for text, _ in cases]) == [rest for _, rest in cases]
 
 
-def test_frequent_lines_stay_unless_they_form_a_passage(spark):
-    (stock,), passage, copied = lines(1), lines(6, 9), lines(2, 4)
-    own = lines(90)
+def test_frequent_lines_stay_unless_they_form_a_block(spark):
+    (stock,), (phrase,), passage, copied = lines(1), lines(1, 9), lines(6, 9), lines(2, 4)
+    own, beside_stock = lines(90), lines(40)
     # Each line of the passage is first seen alone, so no line's first holder has the passage.
     texts = [[line, own.pop()] for line in passage]
-    texts += [[stock, own.pop()] for _ in range(40)]
+    texts += [[phrase, own.pop()] for _ in range(40)]
     expected = [*texts, [own[0], *passage], *([line] for line in own[1:40]), copied, *[[]] * 299]
     texts += [[line, *passage] for line in own[:40]] + [copied] * 300
+    texts += [[stock, line] for line in beside_stock]
+    expected += [[stock, beside_stock[0]], *([line] for line in beside_stock[1:])]
+    assert cleaned(spark, texts) == expected
+
+
+@pytest.mark.parametrize("plan", ["configure", "as_if_huge"])
+@pytest.mark.parametrize("holders", [10, 11, 1000])
+def test_a_block_goes_however_many_documents_hold_it(spark, request, plan, holders):
+    request.getfixturevalue(plan)
+    texts, expected = [], []
+    for block in (lines(1, 20), lines(4, 5)):
+        own = [lines(2) for _ in range(holders)]
+        texts += [[head, *block, tail] for head, tail in own]
+        expected += [texts[-holders], *own[1:]]
+    assert cleaned(spark, texts) == expected
+
+
+@pytest.mark.parametrize("copies", [1, 20])
+def test_excerpts_go_however_many_copies_their_source_has(spark, copies):
+    (line, own), (head, tail, *short) = lines(2), lines(5, 3)
+    source = [head, line, tail, *lines(1), *short]
+    cases = [
+        ([line], [line]),
+        (source, [head, *source[2:]]),
+        *[(source, [])] * copies,
+        # The first holder of the long line lacks the short ones at the block's ends.
+        ([head, line, tail, own], [own]),
+        # Whole texts that are shorter than a block.
+        (short[:1], []),
+        (short[1:], []),
+    ]
+    assert cleaned(spark, [text for text, _ in cases]) == [rest for _, rest in cases]
+
+
+def test_exactly_the_lines_of_blocks_that_an_earlier_document_has_go(spark):
+    dice = random.Random(1)
+    pool = [f"{n} {made_up.prose(dice, dice.choice([1, 2, 4, 8, 11]))}" for n in range(15)]
+    texts = [dice.choices(pool, k=dice.randint(1, 12)) for _ in range(500)]
+    expected = [
+        [line for at, line in enumerate(text) if at not in gone]
+        for text, gone in zip(texts, copied_lines(texts), strict=True)
+    ]
     assert cleaned(spark, texts) == expected
 
 
-def test_on_the_corpus_no_passage_is_left_twice_and_no_line_is_lost(spark, corpus, corpus_texts):
+def test_on_the_corpus_no_block_is_left_twice_and_no_line_is_lost(spark, corpus, corpus_texts):
     rows = queries.aligned_line_dedup(spark, corpus).orderBy("doc_id").collect()
     assert [row.doc_id for row in rows] == sorted(corpus_texts)
-    seen = set()
-    for row in rows:
+    seen, expected = set(), copied_lines([corpus_texts[row.doc_id].split("\n") for row in rows])
+    for row, copied in zip(rows, expected, strict=True):
         original = corpus_texts[row.doc_id].split("\n")
         gone = {n for block in row.removed for n in range(block.first_line, block.last_line + 1)}
         assert row.text == "\n".join(line for n, line in enumerate(original) if n not in gone)
+        assert {n for n in gone if original[n].split()} == copied
         for first, last, source in row.removed:
             block = " ".join(" ".join(original[first : last + 1]).split())
             assert source < row.doc_id
             assert block in " ".join(corpus_texts[source].split())
-        assert not any(len(line.split()) >= 50 and line in seen for line in row.text.split("\n"))
+        assert not any(len(line.split()) >= 10 and line in seen for line in row.text.split("\n"))
         seen.update(original)
-    assert 0.05 < sum(bool(row.removed) for row in rows) / len(rows) < 0.2
+    assert 0.05 * len(rows) < sum(bool(row.removed) for row in rows) == sum(map(bool, expected))
 
 
 def test_odd_rows_stay_as_they_are_and_their_copies_go(spark, odd_docs):
