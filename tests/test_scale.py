@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import re
 from contextlib import redirect_stdout
 from datetime import date
@@ -12,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faremill.operators import checks, cleaning, deliveries, joins, ranks, reports
-from faremill.plans import layers
+from faremill.plans import layers, updates
 from faremill.queries import inputs, profiles
 from faremill.sources import tables
 from faremill.sources.raw import TripArchive
@@ -36,6 +37,39 @@ def plan_of(configure):
     return explain
 
 
+@pytest.fixture
+def task_memory(spark, tmp_path_factory):
+    """The most execution memory that a task of an action takes, read from an event log."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+
+    def measure(action, *arguments) -> int:
+        folder = tmp_path_factory.mktemp("events")
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "log", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+        )
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            action(*arguments)
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        return max(task["Peak On Heap Execution Memory"] for task in tasks)
+
+    return measure
+
+
+def repeated_in_one_part(rows, times: int):
+    copies = rows.sparkSession.range(times, numPartitions=1)
+    return materialize(copies.crossJoin(F.broadcast(rows)).drop("id"))
+
+
 def test_silver_is_one_filtered_scan_without_shuffle_or_python(spark, small_archive, plan_of):
     archive = TripArchive(spark, small_archive)
     plan = plan_of(cleaning.silver_trips(archive.trips(), archive.zones()))
@@ -81,6 +115,22 @@ def test_the_layout_by_month_cleans_each_row_once_and_gathers_only_strays(
     assert_same_rows(lake.silver.read(), silver)
 
 
+def test_a_task_that_writes_silver_does_not_hold_its_trips(empty_lake, silver_of, task_memory):
+    names = [file_name("2024-11"), file_name("2024-12")]
+    records = [trip(f"2024-{n:02}-05", source_file=name) for n in range(3, 13) for name in names]
+    lake = empty_lake.with_settings(incremental=True)
+
+    def peaks(times: int) -> tuple[int, int]:
+        trips = repeated_in_one_part(silver_of(records), times)
+        stored = task_memory(layers.store_silver, lake, trips)
+        updated = task_memory(updates.update_silver, lake, names, trips)
+        folders = lake.silver.read().groupBy("pickup_month", "_source_file").count()
+        assert_same_rows(folders.select("count"), [(times,)] * len(records))
+        return stored, updated
+
+    assert peaks(15_000) == peaks(10)
+
+
 def test_totals_at_both_grains_share_one_scan(spark, small_archive, plan_of):
     totals = reports.report_totals(inputs.silver(spark, small_archive), ["_source_file"])
     assert plan_of(totals).count("trips_2024.parquet") == 1

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import permutations
 from pathlib import Path
 from urllib.parse import unquote
@@ -9,7 +10,7 @@ from urllib.parse import unquote
 import pytest
 from pyspark.errors import AnalysisException
 
-from faremill.session import small_table
+from faremill.session import default_settings, small_table
 from faremill.sources import files
 from faremill.sources.tables import Table
 from tests.compare import assert_same_rows
@@ -92,6 +93,27 @@ def test_folders_are_swapped_and_read_by_any_value(spark, table):
     assert "by_key=a" in unquote(untouched[0])
 
 
+def test_a_write_by_folder_leaves_the_session_as_it_was(spark, table, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "5m"})
+    settings = spark.conf.getAll
+    table.replace(spark.range(3), {"part": "id"})
+    assert spark.conf.getAll == settings
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        table.append(spark.range(3).selectExpr("IF(id < 2, id, raise_error('x')) AS id"))
+    assert spark.conf.getAll == settings
+
+
+def test_defaults_yield_to_the_session_and_last_until_their_last_user_ends(spark, configure):
+    configure({"faremill.chosen": "own"})
+    defaults = {"faremill.chosen": "default", "faremill.unset": "default"}
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, defaults))
+        with default_settings(spark, defaults):
+            first.close()
+            assert [spark.conf.get(key, None) for key in defaults] == ["own", "default"]
+    assert [spark.conf.get(key, None) for key in defaults] == ["own", None]
+
+
 def test_a_column_may_have_the_name_of_a_folder_key(spark, table):
     table.replace(spark.range(2).selectExpr("id", "'raw' AS file"), {"file": "id"})
     assert_same_rows(table.read({"file": [1]}), [(1, "raw")])
