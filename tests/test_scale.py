@@ -6,7 +6,7 @@ import io
 import json
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Window
@@ -131,6 +131,21 @@ def test_a_task_that_writes_silver_does_not_hold_its_trips(empty_lake, silver_of
     assert peaks(15_000) == peaks(10)
 
 
+def test_a_task_that_writes_bronze_does_not_hold_its_rows(empty_lake, raw_of, task_memory):
+    records = [trip(f"2024-{n:02}-05", delivered_at=datetime(2025, 5, 1)) for n in range(1, 13)]
+    lake = empty_lake.with_settings(incremental=True)
+
+    def peaks(times: int) -> tuple[int, int]:
+        rows = repeated_in_one_part(raw_of(records), times)
+        stored = task_memory(layers.ingest_bronze, lake, rows.drop("delivered_at"))
+        merged = task_memory(updates.upsert_bronze, lake, rows)
+        folders = lake.bronze.read().groupBy("_source_file", F.isnotnull("delivered_at")).count()
+        assert_same_rows(folders.drop("_source_file"), [(True, times)] * len(records))
+        return stored, merged
+
+    assert peaks(25_000) == peaks(10)
+
+
 def test_totals_at_both_grains_share_one_scan(spark, small_archive, plan_of):
     totals = reports.report_totals(inputs.silver(spark, small_archive), ["_source_file"])
     assert plan_of(totals).count("trips_2024.parquet") == 1

@@ -93,6 +93,13 @@ def test_folders_are_swapped_and_read_by_any_value(spark, table):
     assert "by_key=a" in unquote(untouched[0])
 
 
+def test_a_task_may_meet_more_folders_than_it_keeps_open(spark, table):
+    rows = spark.range(300, numPartitions=1)
+    assert table.replace(rows, {"part": "id % 100"}) == 300
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(table.read({"part": [99]}), [(99,), (199,), (299,)])
+
+
 def test_a_write_by_folder_leaves_the_session_as_it_was(spark, table, configure):
     configure({"spark.sql.files.maxPartitionBytes": "5m"})
     settings = spark.conf.getAll
