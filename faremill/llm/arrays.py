@@ -8,6 +8,9 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
+# Most calls of ranges are short enough to share these numbers.
+COUNTING = np.arange(2**17)
+
 
 class Ragged:
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``; the offsets start at 0."""
@@ -85,7 +88,7 @@ class Ragged:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges of these starts and lengths, one after the other."""
     places = (starts - lengths.cumsum() + lengths).repeat(lengths)
-    places += np.arange(len(places))
+    places += COUNTING[: len(places)] if len(places) <= len(COUNTING) else np.arange(len(places))
     return places
 
 
@@ -103,9 +106,11 @@ def count_pairs(
     """The distinct (owner, value) pairs in order, and their counts. Values have ``bits`` bits."""
     keys = owners << bits
     keys |= values
-    keys.sort()
-    starts, counts = runs(keys)
-    keys = keys.take(starts)
+    # Keys of half the width sort about twice as fast.
+    ordered = keys.astype(np.uint32) if keys.max(initial=0) < 2**32 else keys
+    ordered.sort()
+    starts, counts = runs(ordered)
+    keys = ordered.take(starts).astype(keys.dtype, copy=False)
     return keys >> bits, keys & (1 << bits) - 1, counts
 
 

@@ -47,6 +47,7 @@ class BytePairEncoder:
         self.byte_ids = np.array([ids[letter] for letter in letters], np.int32)
         self.added = [token["content"].encode() for token in settings["added_tokens"]]
         self._tokenizer: Tokenizer | None = None
+        self._known = pa.array([], pa.string()), Ragged.of_lists([], np.int32)
 
     def encode(self, texts: pa.Array) -> Iterator[Ragged]:
         """The ids of each text, a portion of the texts at a time. Null counts as empty."""
@@ -75,6 +76,16 @@ class BytePairEncoder:
         return starts
 
     def _encode_words(self, words: pa.Array) -> Ragged:
+        """The ids of distinct words. Those that the last call had too are only looked up."""
+        known_words, known_ids = self._known
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy().astype(np.int64)
+        new = np.flatnonzero(places < 0)
+        places[new] = len(known_words) + np.arange(len(new))
+        ids = Ragged.stacked([known_ids, self._encode_new_words(words.take(new))]).take(places)
+        self._known = words, ids
+        return ids
+
+    def _encode_new_words(self, words: pa.Array) -> Ragged:
         self._tokenizer = self._tokenizer or Tokenizer.from_str(self.definition)
         plain = pc.match_substring_regex(words, PLAIN_WORD).to_numpy(zero_copy_only=False)
         data = Ragged.of_binary(words.filter(plain), np.uint8)

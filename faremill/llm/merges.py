@@ -8,11 +8,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from faremill.llm.arrays import Ragged, portions, top_bits
+from faremill.llm.arrays import Ragged, portions, runs, top_bits
 from faremill.llm.batches import distinct_words
 from faremill.llm.words import BASE
 
 NO_MERGE = 2**31 - 1
+NO_SYMBOL = -1
 SYMBOLS_PER_PORTION = 2**16
 # Rounds take time by the square of a word's length, so longer words are merged from a heap.
 LONGEST_ROUND_WORD = 512
@@ -62,46 +63,51 @@ class MergeTable:
     def apply(self, words: Ragged) -> Ragged:
         """Merge the symbols of each word until no pair has a rule. No word is empty."""
         lengths = words.lengths
-        short = np.flatnonzero(lengths <= LONGEST_ROUND_WORD)
-        long = np.flatnonzero(lengths > LONGEST_ROUND_WORD)
-        finished = [(long, Ragged.of_lists([self._from_heap(words[i]) for i in long], np.int32))]
-        for part in portions(lengths[short], SYMBOLS_PER_PORTION):
-            finished.extend(self._in_rounds(short[part], words.take(short[part])))
-        numbers, results = zip(*finished, strict=True)
+        order = np.minimum(lengths, LONGEST_ROUND_WORD + 1).astype(np.uint16).argsort(kind="stable")
+        short, long = np.split(order, [np.count_nonzero(lengths <= LONGEST_ROUND_WORD)])
+        # Words share a grid only if none is twice as long as another, which bounds its padding.
+        doublings, _ = runs(np.frexp(lengths[short])[1])
+        results = [
+            self._in_rounds(words.take(alike[part]))
+            for alike in np.split(short, doublings[1:])
+            for part in portions(lengths[alike], SYMBOLS_PER_PORTION)
+        ]
+        results.append(Ragged.of_lists([self._from_heap(words[i]) for i in long], np.int32))
         places = np.empty(len(words), np.int64)
-        places[np.concatenate(numbers)] = np.arange(len(words))
+        places[order] = np.arange(len(words))
         return Ragged.stacked(results).take(places)
 
-    def _in_rounds(self, numbers: np.ndarray, words: Ragged) -> Iterator[tuple[np.ndarray, Ragged]]:
-        """Each round merges the best pair of every word, and yields the words that have none."""
-        symbols, lengths = words.values.astype(np.int32), words.lengths
-        # slots[i] is the table's slot for symbols i and i + 1; a word's last has an empty one.
-        empty = self.keys.argmin()
-        slots = self.find(symbols, np.roll(symbols, -1))
-        slots[words.offsets[1:] - 1] = empty
-        while len(numbers):
-            ends = lengths.cumsum()
-            starts = ends - lengths
-            by_rank_then_place = self.ranks.take(slots).astype(np.int64) << 32
-            by_rank_then_place |= np.arange(len(slots))
-            best = np.minimum.reduceat(by_rank_then_place, starts)
-            going = best >> 32 != NO_MERGE
-            stays = going.repeat(lengths)
-            yield numbers[~going], Ragged.of_lengths(symbols[~stays], lengths[~going])
-
-            going = np.flatnonzero(going)
-            at = best[going] & 2**32 - 1
-            symbols[at] = self.merged.take(slots[at])
-            slots[at] = empty
-            inner = at[at + 2 < ends[going]]
-            slots[inner] = self.find(symbols[inner], symbols[inner + 2])
-            inner = at[at > starts[going]]
-            slots[inner - 1] = self.find(symbols[inner - 1], symbols[inner])
-
-            stays[at + 1] = False
-            stays = np.flatnonzero(stays)
-            symbols, slots = symbols.take(stays), slots.take(stays)
-            numbers, lengths = numbers[going], lengths[going] - 1
+    def _in_rounds(self, words: Ragged) -> Ragged:
+        """Each round merges the best pair of every word that has one.
+
+        A word is a linked list in one column of a grid, between two empty cells. So no symbol
+        moves, and one minimum over the rows finds the best pairs of all words.
+        """
+        step, lengths = len(words), words.lengths
+        grid = np.full((lengths.max() + 2, step), NO_SYMBOL, np.int32)
+        grid[1:-1].T[np.arange(lengths.max()) < lengths[:, None]] = words.values
+        symbols, cells = grid.ravel(), np.arange(grid.size)
+        before, after = cells - step, cells + step
+        slots, by_rank_then_cell = np.empty_like(cells), np.full(grid.size, NO_MERGE << 32)
+
+        def offer(at: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+            slots[at] = found = self.find(left, right)
+            by_rank_then_cell[at] = self.ranks.take(found).astype(np.int64) << 32 | at
+
+        offer(cells[step : -2 * step], grid[1:-2].ravel(), grid[2:-1].ravel())
+        while True:
+            best = by_rank_then_cell.reshape(grid.shape)[1:-1].min(axis=0)
+            at = best[best < NO_MERGE << 32] & 2**32 - 1
+            if not len(at):
+                filled = grid != NO_SYMBOL
+                return Ragged.of_lengths(grid.T.compress(filled.T.ravel()), filled.sum(axis=0))
+            earlier, gone = before.take(at), after.take(at)
+            after[at] = later = after.take(gone)
+            before[later] = at
+            symbols[at] = merged = self.merged.take(slots.take(at))
+            symbols[gone], by_rank_then_cell[gone] = NO_SYMBOL, NO_MERGE << 32
+            trio = np.concatenate([symbols.take(earlier), merged, symbols.take(later)])
+            offer(np.concatenate([earlier, at]), trio[: -len(at)], trio[len(at) :])
 
     def _from_heap(self, word: np.ndarray) -> list[int]:
         """The same merges for one long word, kept as a linked list."""

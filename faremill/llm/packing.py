@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,8 @@ from faremill.sources.scratch import Workspace
 TERM_BITS = 21
 # BM25's usual constants: how soon repeats of a term stop counting, and how much length matters.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
+# Once this share of a shard holds a term, adding a whole row of weights beats following a list.
+COMMON_SHARE = 1 / 16
 ROUTE_HASHES = 3
 # The arrays made from this much text are small enough for the allocator to reuse their memory.
 SCAN_BYTES = 2**16
@@ -114,7 +117,11 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 
 class InvertedIndex:
-    """For each term, the unused documents of one shard that hold it, with their BM25 weights."""
+    """For each term, the unused documents of one shard that hold it, with their BM25 weights.
+
+    A rare term lists its holders. A common one has a row of single-precision weights, with a
+    column for every document.
+    """
 
     def __init__(
         self, terms: Ragged, counts: np.ndarray, rarity: np.ndarray, mean_words: float
@@ -122,51 +129,89 @@ class InvertedIndex:
         docs = terms.owners
         relative_length = np.bincount(docs, counts, len(terms)) / mean_words
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-        by_term = np.sort(terms.values.astype(np.int64) << 32 | np.arange(len(docs)))
+        saturated = counts * (SATURATION + 1) / (counts + damping.take(docs))
+        self.terms, self.term_weights = terms, rarity.take(terms.values) * saturated
+        shifted = terms.values.astype(np.int64) << 32
+        by_term = np.sort(shifted | np.arange(len(docs)))
         starts, sizes = runs(by_term >> 32)
+
+        def inverted(chosen: np.ndarray) -> tuple[Ragged, np.ndarray, Ragged]:
+            """The chosen terms' holders and weights, and which of them each document has."""
+            order = by_term.take(ranges(starts[chosen], sizes[chosen])) & 2**32 - 1
+            postings = Ragged.of_lengths(docs.take(order), sizes[chosen])
+            numbers = np.full(len(docs), -1, np.int32)
+            numbers[order] = postings.owners
+            held = np.flatnonzero(numbers >= 0)
+            queries = Ragged(numbers.take(held), np.searchsorted(held, terms.offsets))
+            return postings, self.term_weights.take(order), queries
+
         # A term that only one document holds can lead to no other.
-        starts, sizes = starts[sizes > 1], sizes[sizes > 1]
-        order = by_term[ranges(starts, sizes)] & 2**32 - 1
-        self.postings = Ragged.of_lengths(docs[order], sizes)
-        saturated = counts[order] * (SATURATION + 1) / (counts[order] + damping[docs[order]])
-        self.weights = rarity[by_term[starts] >> 32].repeat(sizes) * saturated
-        by_doc = np.sort(self.postings.values << 32 | self.postings.owners)
-        self.queries = Ragged.of_owners(by_doc & 2**32 - 1, by_doc >> 32, len(terms))
+        common = sizes > max(1, len(terms) * COMMON_SHARE)
+        self.postings, self.weights, self.queries = inverted((sizes > 1) & ~common)
+        holders, weights, self.common_queries = inverted(common)
+        self.rows = np.zeros((len(holders), len(terms)), np.float32)
+        self.rows[holders.owners, holders.values] = weights
+        self.columns = np.arange(len(terms))
+
+        contents = Ragged(shifted | counts, terms.offsets).to_binary()
+        self.first_copies = pc.index_in(contents, contents).to_numpy()
+        self.asked = np.zeros(len(rarity), bool)
         self.used = np.zeros(len(terms), bool)
         self.unused = self.indexed = len(terms)
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every unused document for all terms of the seed."""
+        """The BM25 score of each unused document for all terms of the seed, to single precision."""
         if self.unused < self.indexed * 0.7:
             self._drop_used()
         terms, offsets = self.queries[seed], self.postings.offsets
         starts = offsets.take(terms)
         hits = ranges(starts, offsets[1:].take(terms) - starts)
-        docs, weights = self.postings.values.take(hits), self.weights.take(hits)
-        return np.where(self.used, -1.0, np.bincount(docs, weights, len(self.used)))
+        scores = np.zeros(len(self.used))
+        scores[self.columns] = self.rows.take(self.common_queries[seed], axis=0).sum(axis=0)
+        np.add.at(scores, self.postings.values.take(hits), self.weights.take(hits))
+        return np.where(self.used, -1.0, scores)
 
     def take_neighbours(self, seed: int) -> Iterator[int]:
         """The unused documents that share a term with the seed, best first, then a new seed.
 
-        Each is used up once it has been handed out.
+        Each is used up once it has been handed out. Scores so close that single precision could
+        have swapped them are compared in double precision.
         """
-        scores, related = self.scores(seed), True
+        scores, precise, related = self.scores(seed), np.zeros(len(self.used)), True
+        rounding = (len(self.common_queries[seed]) + 1) * 2**-22
         while self.unused and related:
-            best = int(scores.argmax())
-            related, scores[best] = scores[best] > 0, -1
-            yield self.take(best)
+            best = scores.argmax()
+            related = scores[best] > 0
+            if related and len(close := (scores >= scores[best] * (1 - rounding)).nonzero()[0]) > 1:
+                rivals = self.first_copies.take(close)
+                if len(new := np.bincount(rivals[precise.take(rivals) == 0]).nonzero()[0]):
+                    precise[new] = self._precise_scores(seed, new)
+                best = close[precise.take(rivals).argmax()]
+            scores[best] = -1
+            yield self.take(int(best))
 
     def take(self, doc: int) -> int:
         self.used[doc] = True
         self.unused -= 1
         return doc
 
+    def _precise_scores(self, seed: int, docs: np.ndarray) -> np.ndarray:
+        starts = self.terms.offsets.take(docs)
+        lengths = self.terms.offsets[1:].take(docs) - starts
+        held = ranges(starts, lengths)
+        self.asked[self.terms[seed]] = True
+        weights = self.term_weights.take(held) * self.asked.take(self.terms.values.take(held))
+        self.asked[self.terms[seed]] = False
+        return np.bincount(np.arange(len(docs)).repeat(lengths), weights, len(docs))
+
     def _drop_used(self) -> None:
         stays = ~self.used[self.postings.values]
         offsets = np.concatenate([[0], stays.cumsum()])[self.postings.offsets]
         stays = np.flatnonzero(stays)
         self.postings = Ragged(self.postings.values.take(stays), offsets)
         self.weights, self.indexed = self.weights.take(stays), self.unused
+        stays = np.flatnonzero(~self.used[self.columns])
+        self.rows, self.columns = self.rows.take(stays, axis=1), self.columns.take(stays)
 
 
 def fill_order(index: InvertedIndex, lengths: list[int], window: int) -> list[int]:
@@ -189,12 +234,17 @@ def rarities(holders: np.ndarray, documents: int) -> np.ndarray:
 
 def term_counts(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The distinct terms of each text, which are its words in lower case, and their counts."""
-    found = words.word_hashes(texts, words.WORDS_ONLY)
-    docs, terms, counts = count_pairs(found.owners, top_bits(found.values, TERM_BITS), TERM_BITS)
+    found = _terms(texts)
+    docs, terms, counts = count_pairs(found.owners, found.values, TERM_BITS)
     distinct = Ragged.of_owners(terms.astype(np.int32), docs, len(texts))
     return distinct, Ragged(counts.astype(np.int32), distinct.offsets)
 
 
+def _terms(texts: pa.Array) -> Ragged:
+    found = words.word_hashes(texts, words.WORDS_ONLY)
+    return Ragged(top_bits(found.values, TERM_BITS), found.offsets)
+
+
 def _sizes(texts: pa.Array) -> np.ndarray:
     return Ragged.of_binary(texts, np.uint8).lengths + DOCUMENT_OVERHEAD_BYTES
 
@@ -219,8 +269,7 @@ def _located(
     fences = np.rec.fromarrays([first_routes, first_keys])
 
     def locate(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        terms = (term_counts(part)[0] for part in in_portions(texts, SCAN_BYTES))
-        routes = np.concatenate(list(map(_routes, terms)))
+        routes = np.concatenate([_routes(_terms(part)) for part in in_portions(texts, SCAN_BYTES)])
         passed = np.searchsorted(fences, np.rec.fromarrays([routes, keys.to_numpy()]), "right")
         return struct_of(route=routes, milestone=milestones[passed - 1])
 

@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import math
+import sys
+from collections.abc import Callable, Hashable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from faremill.llm.arrays import Ragged, mix
+from faremill.llm.batches import PORTION_BYTES
 
 SPACE, LETTER, DIGIT, MARK = range(4)
 # A rule gives each of those four kinds a group. A word is a run of characters of one group, and
@@ -21,33 +25,37 @@ BASE = 0x9E3779B97F4A7C15
 
 def code_points(texts: pa.Array, lower: bool) -> Ragged:
     """Each text with a space at both ends, so that no word reaches into the next text."""
-    strings = texts.to_pylist()
+    strings = (pc.ascii_lower(texts) if lower else texts).to_pylist()
     if lower:
-        strings = [text.lower() for text in strings]
-    points = np.frombuffer(f" {'  '.join(strings)} ".encode("utf-32-le"), np.uint32)
-    return Ragged.of_lengths(points.astype(np.int64), [len(text) + 2 for text in strings])
+        # No table can lower these two: one becomes two characters, the other depends on its place.
+        strings = [text.lower() if "İ" in text or "Σ" in text else text for text in strings]
+    narrow = np.frombuffer(f" {'  '.join(strings)} ".encode("utf-32-le"), np.uint32)
+    points = narrow.astype(np.int64)
+    if lower and len(beyond_ascii := np.flatnonzero(narrow > 0x7F)):
+        others = points.take(beyond_ascii)
+        points[beyond_ascii] = _lower_case(int(others.max()).bit_length()).take(others)
+    return Ragged.of_lengths(points, [len(text) + 2 for text in strings])
 
 
 def kinds_up_to(highest: int) -> np.ndarray:
     """A table of the kind of every code point up to this one."""
-    characters = np.arange(highest + 1, dtype=np.uint32).view("U1")
-    tests = [np.strings.isspace, np.strings.isalpha, np.strings.isalnum]
-    kinds = np.select([test(characters) for test in tests], [SPACE, LETTER, DIGIT], MARK)
-    return kinds.astype(np.uint8)
+    return _kinds(int(highest).bit_length())[: int(highest) + 1]
 
 
 def word_hashes(texts: pa.Array, rule: tuple[int, ...], lower: bool = True) -> Ragged:
     """A 64-bit hash of each word of each text. ``texts`` holds no null."""
     text = code_points(texts, lower)
     points = text.values
-    groups = np.array(rule, np.uint8)[kinds_up_to(points.max())].take(points)
+    groups = _groups(rule, int(points.max()).bit_length()).take(points)
     edges = np.flatnonzero(groups[1:] != groups[:-1])
-    opening = np.flatnonzero(groups[1:].take(edges) > 0)
-    before, last = edges.take(opening), edges[1:].take(opening)
+    # With a single group of words, every other edge opens one.
+    opening = np.flatnonzero(groups[1:].take(edges) > 0) if max(rule) > 1 else slice(0, None, 2)
+    before, last = edges[opening], edges[1:][opening]
 
     # A difference of running sums is a word's polynomial times a power that depends on its place.
-    powers, sums = _powers(len(points)), points.view(np.uint64)
-    sums *= powers
+    powers = _powers(len(points)) if len(points) > PORTION_BYTES else _powers_for_a_portion()
+    sums = points.view(np.uint64)
+    sums *= powers[: len(points)]
     np.cumsum(sums, out=sums)
     hashes = (sums.take(last) - sums.take(before)) * powers.take(len(points) - 1 - before)
     hashes *= np.uint64(pow(BASE, -len(points), 2**64))
@@ -67,9 +75,50 @@ def gram_hashes(words: Ragged, size: int) -> Ragged:
     return Ragged.of_lengths(mix(hashes[whole]), np.maximum(counts - size + 1, counts > 0))
 
 
+def _built_once(build: Callable[..., np.ndarray]) -> Callable[..., np.ndarray]:
+    """Like ``functools.cache``, whose wrappers cannot travel with a job's task code."""
+    tables: dict[tuple, np.ndarray] = {}
+
+    def table(*arguments: Hashable) -> np.ndarray:
+        if arguments not in tables:
+            tables[arguments] = build(*arguments)
+        return tables[arguments]
+
+    return table
+
+
+def _characters(bits: int) -> np.ndarray:
+    return np.arange(min(2**bits, sys.maxunicode + 1), dtype=np.uint32).view("U1")
+
+
+@_built_once
+def _kinds(bits: int) -> np.ndarray:
+    tests = [np.strings.isspace, np.strings.isalpha, np.strings.isalnum]
+    kinds = np.select([test(_characters(bits)) for test in tests], [SPACE, LETTER, DIGIT], MARK)
+    return kinds.astype(np.uint8)
+
+
+@_built_once
+def _groups(rule: tuple[int, ...], bits: int) -> np.ndarray:
+    return np.array(rule, np.uint8)[_kinds(bits)]
+
+
+@_built_once
+def _lower_case(bits: int) -> np.ndarray:
+    characters = _characters(bits)
+    capitals = np.strings.istitle(characters)
+    characters[capitals] = np.strings.lower(characters[capitals])
+    return characters.view(np.uint32)
+
+
 def _powers(count: int) -> np.ndarray:
     """The first ``count`` powers of :data:`BASE`, as the products of two short runs of them."""
     side = math.isqrt(count) + 1
     low = np.full(side, BASE, np.uint64).cumprod()
     high = low[-1] ** np.arange(side, dtype=np.uint64)
     return np.outer(high, low).ravel()[:count]
+
+
+@_built_once
+def _powers_for_a_portion() -> np.ndarray:
+    return _powers(PORTION_BYTES)

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from faremill.llm import batches, components, skew, words
-from faremill.llm.arrays import portions
+from faremill.llm.arrays import count_pairs, portions
 from faremill.session import small_table
 from faremill.sources.scratch import Workspace, materialize
 from tests.compare import assert_same_rows
@@ -38,6 +38,30 @@ def test_shingles_have_equal_hashes_exactly_if_their_words_are_equal(texts, size
     assert len(set(expected)) == len(set(found)) == len(set(zip(expected, found, strict=True)))
 
 
+def test_every_character_is_lowered_as_python_does():
+    texts = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x110000))]
+    for batch in (texts, ["ΟΔΟΣ ΣΟΦΙΑΣ.", "A.Σ", "İSTANBUL É"], ["ÀB", "Ÿ"], ["Ⱥ"], ["Plain", ""]):
+        lowered = words.code_points(pa.array(batch), lower=True)
+        assert "".join(map(chr, lowered.values.tolist())) == f" {'  '.join(batch).lower()} "
+        assert lowered.lengths.tolist() == [len(text.lower()) + 2 for text in batch]
+
+
+def test_hashing_further_words_builds_no_table_again(monkeypatch):
+    texts = pa.array(["Größe 🙂 matters"])
+    first = words.word_hashes(texts, words.WORDS_ONLY)
+    monkeypatch.setattr(words, "_powers", None)
+    monkeypatch.setattr(np.strings, "isalpha", None)
+    assert words.word_hashes(texts, words.WORDS_ONLY).values.tolist() == first.values.tolist()
+
+
+@EXAMPLES
+@given(pairs=st.lists(st.tuples(st.integers(0, 5), st.sampled_from([0, 7, 2**30 - 1]))))
+def test_pairs_are_counted_alike_within_and_beyond_32_bits(pairs):
+    owners, values, counts = count_pairs(*np.array(pairs, np.int64).reshape(-1, 2).T, 30)
+    found = zip(zip(owners, values, strict=True), counts, strict=True)
+    assert list(found) == sorted(Counter(pairs).items())
+
+
 @EXAMPLES
 @given(sizes=st.lists(st.integers(0, 30)))
 def test_portions_cover_everything_within_the_budget(sizes):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 import random
 import re
@@ -45,6 +46,26 @@ def test_accented_letters_and_signs_before_punctuation_get_the_tokenizers_ids(en
         assert ids[row].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_words_of_the_previous_texts_are_not_merged_again(encoder, tokenizer):
+    encoder, earlier = copy.deepcopy(encoder), " the cab waited beside the river"
+    list(encoder.encode(pa.array([earlier])))
+
+    merged, merge = [], encoder.merges.apply
+    encoder.merges.apply = lambda words: merged.append(len(words)) or merge(words)
+    text = f"Unseen{earlier} bank, 42"
+    (ids,) = encoder.encode(pa.array([text]))
+    assert ids[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert merged == [2]
+
+
+def test_words_of_every_length_get_the_tokenizers_ids(encoder, tokenizer):
+    dice = random.Random(5)
+    texts = ["".join(dice.choices(letters, k=n)) for n in range(1, 530) for letters in ("a", "the")]
+    ids = Ragged.stacked(encoder.encode(pa.array(texts)))
+    for row, text in enumerate(texts):
+        assert ids[row].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_tokenizer_of_another_kind_is_refused():
     with pytest.raises(ValueError, match="byte-level BPE"):
         BytePairEncoder(queries.tokenizer_file("word_bpe_49k.json"))
@@ -87,6 +108,21 @@ def test_the_index_scores_unused_documents_by_bm25():
         assert scores[seed + 1 :] == pytest.approx([bm25(docs[seed], d) for d in docs[seed + 1 :]])
 
 
+def test_scores_beyond_single_precision_decide_and_equal_ones_go_to_the_first():
+    terms = Ragged.of_lists([[0, 1, 2], [0], [0, 1], [0, 2], [0, 1], [0, 2]], np.int32)
+    rarity = np.array([1, 1e-9, 2e-9], np.float32)
+    index = packing.InvertedIndex(terms, np.ones(12, np.int32), rarity, mean_words=math.inf)
+    assert list(index.take_neighbours(index.take(0))) == [3, 5, 2, 4, 1]
+
+
+def test_a_query_follows_no_list_of_a_common_terms_holders():
+    terms, counts = packing.term_counts(pa.array([f"the cab pair{n // 2}" for n in range(200)]))
+    rarity = packing.rarities(np.bincount(terms.values), 200)
+    index = packing.InvertedIndex(terms, counts.values, rarity, 3)
+    assert index.postings.lengths.max() == 2
+    assert list(index.take_neighbours(index.take(50))) == [51, *range(50), *range(52, 200)]
+
+
 def test_windows_are_filled_with_documents_on_one_topic(spark, encoder):
     dice = random.Random(1)
     topics = [[f"topic{topic}word{n}" for n in range(300)] for topic in range(20)]
