@@ -9,6 +9,7 @@ from contextlib import redirect_stdout
 from datetime import date, datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -146,6 +147,32 @@ def test_a_task_that_writes_bronze_does_not_hold_its_rows(empty_lake, raw_of, ta
     assert peaks(25_000) == peaks(10)
 
 
+def test_bronze_is_not_sorted_where_the_session_spells_out_sparks_defaults(
+    spark, empty_lake, raw_of, task_memory, configure
+):
+    configure({"spark.sql.maxConcurrentOutputFileWriters": "0"})
+    records = [trip(f"2024-{n:02}-05", delivered_at=datetime(2025, 5, 1)) for n in range(1, 13)]
+    lake, settings = empty_lake.with_settings(incremental=True), spark.conf.getAll
+
+    def peaks(times: int) -> tuple[int, int]:
+        rows = repeated_in_one_part(raw_of(records), times)
+        stored = task_memory(layers.ingest_bronze, lake, rows.drop("delivered_at"))
+        return stored, task_memory(updates.upsert_bronze, lake, rows)
+
+    assert peaks(25_000) == peaks(10)
+    assert spark.conf.getAll == settings
+
+
+@pytest.mark.parametrize(("own", "used"), [("1g", "32m"), ("134217728", "32m"), ("5m", "5m")])
+def test_a_write_by_folder_reads_small_splits_in_any_session(spark, tmp_path, configure, own, used):
+    key, table = "spark.sql.files.maxPartitionBytes", tables.Table(spark, str(tmp_path))
+    configure({key: own})
+    in_force = F.udf(lambda: TaskContext.get().getLocalProperty(key))
+    table.replace(spark.range(1, numPartitions=1).select("id", in_force()), {"part": "id"})
+    assert_same_rows(table.read(), [(0, used)])
+    assert spark.conf.get(key) == own
+
+
 def test_totals_at_both_grains_share_one_scan(spark, small_archive, plan_of):
     totals = reports.report_totals(inputs.silver(spark, small_archive), ["_source_file"])
     assert plan_of(totals).count("trips_2024.parquet") == 1
